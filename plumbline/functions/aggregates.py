@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from plumbline.functions.columns import packed
 from plumbline.functions.dates import epoch_micros
 
 LARGEST_BIGINT = 2**63 - 1
@@ -29,7 +30,7 @@ def latest_row(time: str, columns: Sequence[str]) -> Column:
 
 def row_digest(columns: Sequence[str]) -> Column:
     """SHA-256 of a row as JSON, which tells null from empty text and one column from the next."""
-    row = F.to_json(F.struct(*columns), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+    row = F.to_json(packed(columns), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
     return F.sha2(row, 256)
 
 

@@ -1,8 +1,9 @@
 """Conversions into a target table's types that never stop a job on a bad value."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, TimestampNTZType
 
 from plumbline.functions.columns import ColumnOrName, as_column
 
@@ -32,10 +33,13 @@ def indicator(condition: Column) -> Column:
     return F.when(condition, "1").otherwise("0")
 
 
-def as_text(value: Column, data_type: DataType) -> Column:
-    """A value as a findings report shows it: timestamps always have six decimals."""
-    text = value.cast("string")
-    if not isinstance(data_type, TimestampNTZType):
-        return text
-    fraction = F.split_part(text, F.lit("."), F.lit(2))
-    return F.concat(F.substring_index(text, ".", 1), F.lit("."), F.rpad(fraction, 6, "0"))
+def text_array(values: Iterable[str]) -> Column:
+    """The values of SQL expressions of any types, as one array of text. Null stays null."""
+    return F.expr(f"array({', '.join(f'CAST({value} AS string)' for value in values)})")
+
+
+def with_six_decimals(timestamp_text: ColumnOrName) -> Column:
+    """The text of a timestamp with its microseconds in full, where a cast drops trailing zeros."""
+    seconds = F.substring_index(timestamp_text, ".", 1)
+    fraction = F.split_part(timestamp_text, F.lit("."), F.lit(2))
+    return F.concat(seconds, F.lit("."), F.rpad(fraction, 6, "0"))

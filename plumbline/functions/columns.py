@@ -15,6 +15,20 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(names: Iterable[str]) -> list[str]:
+    """Column names as SQL text. For wide tables, text reaches Spark far faster than `Column`s."""
+    return ["`" + name.replace("`", "``") + "`" for name in names]
+
+
+def packed(names: Iterable[str]) -> Column:
+    """The columns as one struct.
+
+    Grouping by dozens of separate columns makes Spark generate a method too large for the JVM to
+    compile, which then runs several times slower than grouping by their struct.
+    """
+    return F.expr(f"struct({', '.join(quoted(names))})")
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """The expressions, each aliased to its name."""
     return [column.alias(name) for name, column in columns.items()]
@@ -32,7 +46,7 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 def any_null(names: Iterable[str]) -> Column:
     """True where at least one of the columns is null."""
-    return any_of(F.isnull(name) for name in names)
+    return F.expr(" OR ".join(f"{name} IS NULL" for name in quoted(names)) or "false")
 
 
 def first_label(cases: Mapping[str, Column], otherwise: str | None = None) -> Column:

@@ -99,9 +99,10 @@ def _leaders(edges: DataFrame, seed: int, edges_in_memory: int) -> DataFrame:
         held = []
         for batch in batches:
             held.append(batch)
-            if sum(map(len, held)) >= edges_in_memory:
-                yield join_up(pd.concat(held))
-                held = []
+            while sum(map(len, held)) > edges_in_memory:
+                waiting = pd.concat(held)
+                yield join_up(waiting.iloc[:edges_in_memory])
+                held = [waiting.iloc[edges_in_memory:]]
         if held:
             yield join_up(pd.concat(held))
 

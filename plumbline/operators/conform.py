@@ -5,19 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import any_null, first_label
+from plumbline.functions.columns import any_null, first_label, quoted
 from plumbline.operators.skew import lookup
 from plumbline.sources.schemas import Schema
 
 
 def conform(rows: DataFrame, schema: Schema, placeholders: Sequence[str] = ()) -> DataFrame:
     """Just the schema's columns, in its order and types, with typed nulls for `placeholders`."""
-    return rows.select(
-        [
-            (F.lit(None) if name in placeholders else F.col(name)).cast(sql_type).alias(name)
-            for name, sql_type in schema.items()
-        ]
-    )
+    casts = [
+        f"CAST({'NULL' if name in placeholders else column} AS {schema[name]}) AS {column}"
+        for name, column in zip(schema, quoted(schema), strict=True)
+    ]
+    return rows.selectExpr(*casts)
 
 
 def code_targets(cross_walk: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,15 +7,15 @@ once, to decide which rows may be loaded.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.casts import overflows
-from plumbline.functions.columns import any_of, first_label
+from plumbline.functions.columns import any_null, any_of, first_label
 from plumbline.operators.checks import duplicate_keys
 from plumbline.operators.ranking import number_rows
-from plumbline.operators.rows import inline_rows, union_all
-from plumbline.operators.skew import lookup
+from plumbline.operators.rows import count_copies, inline_rows
+from plumbline.operators.skew import lookup, per_key
 from plumbline.sources.schemas import Schema
 
 # Why a row can be rejected, in the order in which the reasons are tried.
@@ -72,10 +72,15 @@ def primary_key_violations(rows: DataFrame, keys: Sequence[str], row_id: str) ->
 
     `violation` tells which, `row_count` counts the rows and `distinct_rows` the different ones.
     """
-    variants = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    ids = variants.groupBy(*keys, row_id).agg(
-        F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows")
-    )
+
+    def count_variants(part: DataFrame) -> DataFrame:
+        return (
+            count_copies(part)
+            .groupBy(*keys, row_id)
+            .agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
+        )
+
+    ids = per_key(rows, [*keys, row_id], count_variants)
     violation = first_label({"null": F.isnull(row_id), "duplicate": F.col("row_count") > 1})
     return ids.where(violation.isNotNull()).select(
         *keys, row_id, violation.alias("violation"), "row_count", "distinct_rows"
@@ -134,27 +139,35 @@ def foreign_key_violations(
     return _broken(_with_parents(rows, rules, parents), rules, findings)
 
 
-def fill_serial_ids(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
-    """Give distinct rows without an id the next ones after their group's greatest, or after 0.
+def assign_serial_ids(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """The distinct rows without an id, with their `copies` and with new ids.
 
-    New ids follow the order of all columns, nulls first, and leave no gaps. Adds `key_assigned`.
+    A group's new ids go on from its greatest, or from 0, without gaps. They follow the order of
+    all columns, nulls first, so they don't depend on the order of the input.
     """
-    missing = F.isnull(row_id)
-    order = rows.drop(*keys, row_id).columns
     greatest = rows.groupBy(*keys).agg(F.coalesce(F.max(row_id), F.lit(0)).alias("_greatest"))
-    numbered = number_rows(rows.where(missing), keys, order, "_position")
-    assigned = (
+    order = rows.drop(*keys, row_id).columns
+    numbered = number_rows(count_copies(rows.where(F.isnull(row_id))), keys, order, "_position")
+    return (
         lookup(numbered, greatest, keys, "inner", nulls_match=True)
-        .withColumns({row_id: F.col("_greatest") + F.col("_position"), "key_assigned": F.lit(True)})
+        .withColumn(row_id, F.col("_greatest") + F.col("_position"))
         .drop("_greatest", "_position")
     )
-    return union_all([rows.where(~missing).withColumn("key_assigned", F.lit(False)), assigned])
 
 
 def flag_shared_ids(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `shares_id` to distinct rows: whether another one has the same non-null `keys`."""
-    flagged = lookup(rows, duplicate_keys(rows, keys), keys)
-    return flagged.select(*rows.columns, F.isnotnull("row_count").alias("shares_id"))
+    """The distinct rows with an id, with their `copies` and whether another one `shares_id`."""
+
+    def side_by_side(part: DataFrame) -> DataFrame:
+        holders = F.count("*").over(Window.partitionBy(*keys))
+        return count_copies(part).withColumn("shares_id", holders > 1)
+
+    def spread_out(part: DataFrame) -> DataFrame:
+        variants = count_copies(part)
+        flagged = lookup(variants, duplicate_keys(variants, keys), keys)
+        return flagged.select(*variants.columns, F.isnotnull("row_count").alias("shares_id"))
+
+    return per_key(rows.where(~any_null(keys)), keys, side_by_side, spread_out)
 
 
 def screen(
@@ -169,7 +182,7 @@ def screen(
     """
     broken = [
         F.lit(False) if shares_id is None else shares_id,
-        any_of(F.isnull(field.name) for field in rules.required),
+        any_null(field.name for field in rules.required),
         any_of(_too_long(field) for field in rules.limited_text),
         any_of(overflows(field.name, field.sql_type) for field in rules.limited_numbers),
         any_of(_orphaned(field) for field in rules.foreign_keys),
@@ -185,7 +198,7 @@ def _too_long(field: Field) -> Column:
 def _with_parents(
     rows: DataFrame, rules: TableRules, parents: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """Mark each foreign key that its parent has, in a column of the same name as the key."""
+    """Mark each foreign key that its parent has. It must have the name of the parent's key."""
     for field in rules.foreign_keys:
         ids = parents[field.parent].select(field.name).distinct()
         rows = lookup(rows, ids.withColumn(f"_has_{field.name}", F.lit(True)), [field.name])

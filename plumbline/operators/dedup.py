@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumbline.operators.rows import repeat_rows
+from plumbline.operators.rows import count_copies, repeat_rows
 
 
 def top_per_key(
@@ -33,12 +33,11 @@ def surplus_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Rows are counted instead of numbered, so no key has to pass through a single task.
     """
-    columns = rows.columns
-    counted = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
-    spared = (
-        counted.groupBy(*keys)
-        .agg(F.min(F.struct(*columns, "_copies")).alias("_row"))
-        .select(*[f"_row.{name}" for name in columns], F.lit(-1).alias("_copies"))
+    counted = count_copies(rows)
+    spared = counted.groupBy(*keys).agg(F.min(F.struct(*counted.columns)).alias("_row"))
+    left = (
+        counted.unionByName(spared.select("_row.*").withColumn("copies", F.lit(-1)))
+        .groupBy(*rows.columns)
+        .agg(F.sum("copies").alias("copies"))
     )
-    left = counted.unionByName(spared).groupBy(*columns).agg(F.sum("_copies").alias("_copies"))
-    return repeat_rows(left, "_copies")
+    return repeat_rows(left, "copies")

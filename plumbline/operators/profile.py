@@ -6,9 +6,11 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import total
+from plumbline.functions.casts import text_array
+from plumbline.functions.columns import named, packed, quoted, total
 from plumbline.functions.text import is_blank
 from plumbline.operators.rows import inline_rows, with_every_label
+from plumbline.operators.skew import per_key
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -17,8 +19,8 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     All columns are profiled from a single count of each column's values, so the table is read
     once and a frequent value is counted before the shuffle. Counts are exact.
     """
-    cells = F.array(*[F.col(name).cast("string") for name in rows.columns])
-    values = rows.select(F.posexplode(cells).alias("_at", "_value")).groupBy("_at", "_value").count()
+    cells = F.posexplode(text_array(quoted(rows.columns))).alias("_at", "_value")
+    values = rows.select(cells).groupBy("_at", "_value").count()
     filled, count = F.isnotnull("_value"), F.col("count")
     summary = values.groupBy("_at").agg(
         F.sum(count).alias("row_count"),
@@ -38,22 +40,28 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 
 def key_candidates(rows: DataFrame, base: Sequence[str], optional: Sequence[str]) -> DataFrame:
-    """How well `base` plus each subset of `optional` identifies a row. Null equals null.
+    """How well `base` plus each subset of `optional` identifies a distinct row. Null equals null.
 
-    One row per candidate, named by its `key_columns`. Rows are counted by the widest candidate
-    first, and all candidates are then counted from those totals in a single shuffle.
+    One row per candidate, named by its `key_columns`. All candidates contain `base`, so a single
+    shuffle by it serves to drop the repeats and to count every candidate's values.
     """
     subsets = [part for size in range(len(optional) + 1) for part in combinations(optional, size)]
-    masked = inline_rows(
-        {"_at": at, **{name: F.when(F.lit(name in subset), F.col(name)) for name in optional}}
-        for at, subset in enumerate(subsets)
-    )
+    masked = {
+        name: F.when(F.col("_at").isin([at for at, s in enumerate(subsets) if name in s]), F.col(name))
+        for name in optional
+    }
+
+    def count_values(part: DataFrame) -> DataFrame:
+        return (
+            part.select(*base, *optional, packed(part.drop(*base, *optional).columns))
+            .distinct()
+            .withColumn("_at", F.explode(F.sequence(F.lit(0), F.lit(len(subsets) - 1))))
+            .groupBy("_at", *base, *named(masked))
+            .count()
+        )
+
     summary = (
-        rows.groupBy(*base, *optional)
-        .count()
-        .select(*base, "count", masked)
-        .groupBy("_at", *base, *optional)
-        .agg(F.sum("count").alias("count"))
+        per_key(rows, base, count_values)
         .groupBy("_at")
         .agg(
             F.count("*").alias("distinct_keys"),

@@ -9,13 +9,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import TimestampNTZType
 
 from plumbline.functions.aggregates import fingerprint, row_digest
-from plumbline.functions.casts import as_text
-from plumbline.functions.columns import first_label, named, total
+from plumbline.functions.casts import text_array, with_six_decimals
+from plumbline.functions.columns import first_label, named, packed, quoted, total
 from plumbline.functions.text import fold
-from plumbline.operators.rows import count_by_key, inline_rows, union_labelled, with_every_label
+from plumbline.operators.rows import count_by_key, union_labelled, with_every_label
 
 MATCH_COUNTS = ("qa_count", "dev_count", "bk_matched_count", "matched_records")
 CELL_OUTCOMES = ("equal_values", "null_in_qa", "null_in_dev", "cosmetic", "other_difference")
@@ -39,12 +39,14 @@ class Comparison:
 
     def stacked(self, columns: Sequence[str]) -> DataFrame:
         """Those columns of both sides, after a column `side` that is 'QA' or 'DEV'."""
-        sides = {"QA": self.qa.select(*columns), "DEV": self.dev.select(*columns)}
-        return union_labelled(sides, "side")
+        qa, dev = (rows.selectExpr(quoted(columns)) for rows in (self.qa, self.dev))
+        return union_labelled({"QA": qa, "DEV": dev}, "side")
 
     def row_tally(self) -> DataFrame:
         """Each distinct compared row with its number of `qa_rows` and `dev_rows`."""
-        return count_by_key({"qa_rows": self.qa, "dev_rows": self.dev}, self.columns)
+        row = packed(self.columns).alias("_row")
+        sides = {"qa_rows": self.qa.select(row), "dev_rows": self.dev.select(row)}
+        return count_by_key(sides, ["_row"]).select("_row.*", *sides)
 
     def key_tally(self) -> DataFrame:
         """Each key with its number of `qa_rows` and `dev_rows`, and its `key_status`."""
@@ -107,7 +109,7 @@ class Comparison:
         A side has one distinct row if its least and greatest are the same, which takes a single
         shuffle to find out and never pairs up the rows of an ambiguous key.
         """
-        row = F.struct(*[name for name in self.columns if name not in keys])
+        row = packed(name for name in self.columns if name not in keys)
         rows = self.stacked(self.columns).select(*keys, "side", row.alias("_row"))
         qa, dev = (F.when(F.col("side") == side, F.col("_row")) for side in ("QA", "DEV"))
         ends = {"qa": F.min(qa), "dev": F.min(dev), "_qa": F.max(qa), "_dev": F.max(dev)}
@@ -171,21 +173,18 @@ def verdicts(counts: DataFrame) -> DataFrame:
 
 def cell_differences(pairs: DataFrame) -> DataFrame:
     """One row per pair and column that differs: the key, `column_name` and both values as text."""
-    qa, dev = F.col("qa"), F.col("dev")
-    cells = [
-        F.when(
-            ~qa[field.name].eqNullSafe(dev[field.name]),
-            F.struct(
-                F.lit(field.name).alias("column_name"),
-                as_text(qa[field.name], field.dataType).alias("qa_value"),
-                as_text(dev[field.name], field.dataType).alias("dev_value"),
-            ),
-        )
-        for field in pairs.schema["qa"].dataType
-    ]
-    keys = pairs.drop("qa", "dev").columns
-    differing = pairs.where(qa != dev).select(*keys, F.inline(F.array(*cells)))
-    return differing.where(F.isnotnull("column_name"))
+    fields = pairs.schema["qa"].dataType
+    is_time = F.col("column_name").isin([f.name for f in fields if f.dataType == TimestampNTZType()])
+    shown = {
+        value: F.when(is_time, with_six_decimals(value)).otherwise(F.col(value))
+        for value in ("qa_value", "dev_value")
+    }
+    return (
+        pairs.where(F.col("qa") != F.col("dev"))
+        .select(*pairs.drop("qa", "dev").columns, F.inline(F.arrays_zip(*_cell_arrays(pairs))))
+        .where(~F.equal_null("qa_value", "dev_value"))
+        .withColumns(shown)
+    )
 
 
 def column_summary(pairs: DataFrame) -> DataFrame:
@@ -194,29 +193,33 @@ def column_summary(pairs: DataFrame) -> DataFrame:
     A difference is cosmetic if the texts are equal apart from A-Z case and trailing spaces. Pairs
     are first counted by their pattern of outcomes, since most share one of a few patterns.
     """
-    fields = pairs.schema["qa"].dataType.fields
 
-    def outcome(name: str, is_text: bool) -> Column:
-        qa, dev = F.col("qa")[name], F.col("dev")[name]
-        cosmetic = fold(qa) == fold(dev) if is_text else F.lit(False)
-        tests = [qa.eqNullSafe(dev), qa.isNull(), dev.isNull(), cosmetic, F.lit(True)]
-        return F.coalesce(*[F.when(test, code) for code, test in enumerate(tests)]).cast("tinyint")
+    def outcome(qa: Column, dev: Column) -> Column:
+        tests = [qa.eqNullSafe(dev), qa.isNull(), dev.isNull(), fold(qa) == fold(dev), F.lit(True)]
+        return F.coalesce(*[F.when(test, code) for code, test in enumerate(tests)])
 
-    pattern = F.array(*[outcome(field.name, field.dataType == StringType()) for field in fields])
-    cells = (
-        pairs.groupBy(pattern.alias("_pattern"))
-        .count()
-        .select(
-            "count",
-            inline_rows(
-                {"column_name": field.name, "_outcome": F.col("_pattern")[at]}
-                for at, field in enumerate(fields)
-            ),
-        )
-    )
+    names, qa_values, dev_values = _cell_arrays(pairs)
     counts = {"pair_count": F.sum("count")} | {
         name: total(F.when(F.col("_outcome") == code, F.col("count")))
         for code, name in enumerate(CELL_OUTCOMES)
     }
-    summary = cells.groupBy("column_name").agg(*named(counts))
-    return with_every_label(summary, [{"column_name": f.name} for f in fields], list(counts))
+    summary = (
+        pairs.select(F.zip_with(qa_values, dev_values, outcome).alias("_outcome"))
+        .groupBy("_outcome")
+        .count()
+        .select("count", F.inline(F.arrays_zip(names, "_outcome")))
+        .groupBy("column_name")
+        .agg(*named(counts))
+    )
+    labels = [{"column_name": name} for name in pairs.schema["qa"].dataType.names]
+    return with_every_label(summary, labels, list(counts))
+
+
+def _cell_arrays(pairs: DataFrame) -> list[Column]:
+    """Three parallel arrays: the compared columns' names, and each side's values as text."""
+    names = pairs.schema["qa"].dataType.names
+    values = [
+        text_array(f"{side}.{name}" for name in quoted(names)).alias(f"{side}_value")
+        for side in ("qa", "dev")
+    ]
+    return [F.lit(names).alias("column_name"), *values]

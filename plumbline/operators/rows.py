@@ -3,10 +3,11 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import named
+from plumbline.functions.columns import named, packed, quoted
 from plumbline.session import shuffle_partitions
 
 
@@ -20,21 +21,36 @@ def union_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
+def distinct_wide(rows: DataFrame) -> DataFrame:
+    """`rows.distinct()` for a table with dozens of columns; see `packed`."""
+    return rows.select(packed(rows.columns).alias("_row")).distinct().select("_row.*")
+
+
 def inline_rows(rows: Iterable[Mapping[str, object]]) -> Column:
     """A generator for `select` that gives these rows, of expressions or constants, per input."""
     structs = [F.struct(*named({name: F.lit(cell) for name, cell in row.items()})) for row in rows]
     return F.inline(F.array(*structs))
 
 
+def constant_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]]) -> DataFrame:
+    """A few rows of plain values as a table, without starting Python workers to read them."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows)))
+
+
 def with_every_label(
     summary: DataFrame, labels: Sequence[Mapping[str, object]], counts: Sequence[str]
 ) -> DataFrame:
     """One row per entry of `labels`. Those that `summary` lacks have 0 in `counts`, else null."""
-    wanted = summary.sparkSession.range(1, numPartitions=1).select(inline_rows(labels))
+    wanted = constant_rows(summary.sparkSession, labels)
     shared = [name for name in labels[0] if name in summary.columns]
     return wanted.join(summary, shared, "left").fillna(0, subset=list(counts))
 
 
+def count_copies(rows: DataFrame) -> DataFrame:
+    """The distinct rows with their number of `copies`. Null equals null."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+
 def count_by_key(frames: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
     """One row per key in any frame, with each frame's number of rows under that frame's name.
 
@@ -42,7 +58,7 @@ def count_by_key(frames: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFr
     repeated keys enter already counted.
     """
     stacked = union_all(
-        rows.select(*keys, F.lit(at).alias("_frame")) for at, rows in enumerate(frames.values())
+        rows.selectExpr(*quoted(keys), f"{at} AS _frame") for at, rows in enumerate(frames.values())
     )
     counts = {name: F.count_if(F.col("_frame") == at) for at, name in enumerate(frames)}
     return stacked.groupBy(*keys).agg(*named(counts))

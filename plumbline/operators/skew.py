@@ -1,34 +1,60 @@
-"""Finding hot keys, and joining on keys that may be hot."""
+"""Finding hot keys, and grouping and joining on keys that may be hot."""
 
-from collections.abc import Sequence
+import zlib
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import all_of, any_null
+from plumbline.functions.columns import any_null, quoted
+from plumbline.session import shuffle_partitions
 
+# Sets how many rows make a key hot, instead of leaving that to the size of a partition.
 HOT_KEY_ROWS_OPTION = "spark.plumbline.hotKeyRows"
-HOT_KEY_ROWS = 10_000
+MIN_HOT_KEY_ROWS = 10_000
 # Any key beyond the largest thousand holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
-# How often a key at the threshold shows up in the probe, which puts its estimate within about 10%.
+# How often the smallest hot key shows up in the probe, which puts its estimate within about 10%.
 PROBE_HITS = 100
+# Into how many parts the rows of a hot key are salted.
+SALTS = 1_000
+
+Work = Callable[[DataFrame], DataFrame]
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that is true for keys with very many rows, or None if there is no such key.
+    """A condition that is true for keys too large to gather in a task, or None if none is.
 
-    Runs one job that counts key hashes in a thin random probe. The threshold is the session's
-    `spark.plumbline.hotKeyRows`. Callers use the answer only to decide how work is divided, so
-    a misjudged key costs time but never changes a result.
+    A key is hot if it has `MIN_HOT_KEY_ROWS` and would fill half a shuffle partition. One job finds
+    them by counting key hashes in a thin random probe. Callers use the answer only to decide how
+    work is divided, so a misjudged key costs time but never changes a result.
     """
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_OPTION, str(HOT_KEY_ROWS)))
-    hits = min(PROBE_HITS, threshold)
+    spark = rows.sparkSession
+    chosen = spark.conf.get(HOT_KEY_ROWS_OPTION, None)
+    least_rows = int(chosen or MIN_HOT_KEY_ROWS)
+    least_hits = min(PROBE_HITS, least_rows)
     key_hash = F.xxhash64(F.lit(0), *keys)
-    probe = rows.select(key_hash.alias("key_hash")).sample(hits / threshold, seed=0)
-    frequent = probe.groupBy("key_hash").count().where(F.col("count") >= hits)
-    found = frequent.orderBy(F.desc("count"), "key_hash").take(MAX_HOT_KEYS)
-    return key_hash.isin([row.key_hash for row in found]) if found else None
+    probe = rows.select(key_hash.alias("key_hash")).sample(least_hits / least_rows, seed=0)
+    counts = probe.rollup("key_hash").count().where(F.col("count") >= least_hits)
+    hits = dict(counts.orderBy(F.desc("count"), "key_hash").take(MAX_HOT_KEYS + 1))
+    half_partition = hits.pop(None, 0) / shuffle_partitions(spark) / 2
+    found = [value for value, count in hits.items() if chosen or count >= half_partition]
+    return key_hash.isin(found) if found else None
+
+
+def per_key(
+    rows: DataFrame, keys: Sequence[str], work: Work, hot_work: Work | None = None
+) -> DataFrame:
+    """Apply `work`, a chain of groupings that all include `keys`, with as few shuffles as is safe.
+
+    Ordinary keys are gathered once, after which no step shuffles again. Hot keys are left spread
+    out, so that each step merges them before its own shuffle; they get `hot_work` if it is given.
+    """
+    hot = hot_keys(rows, keys)
+    if hot is None:
+        return work(rows.repartition(*keys))
+    ordinary = work(rows.where(~hot).repartition(*keys))
+    return ordinary.unionByName((hot_work or work)(rows.where(hot)))
 
 
 def lookup(
@@ -42,11 +68,36 @@ def lookup(
     """Join `rows`, whose keys may be hot, to a `summary` that has few rows per key.
 
     Adaptive execution splits a hot partition only when both sides of the join come straight from
-    a shuffle. A summary that was just grouped by the same keys needs none, which would silently
-    turn the splitting off. A null-safe comparison hashes differently and so always gets one.
+    a shuffle. A side that was just grouped or joined by the same keys needs none, which would
+    silently turn the splitting off. So the join also compares a hash of the keys, seeded by this
+    lookup's columns, that no earlier step is partitioned by. It makes the join's sort cheaper too.
     """
     if not nulls_match:
         summary = summary.where(~any_null(keys))
     other = {key: f"_other_{key}" for key in keys}
-    same_key = all_of(F.col(key).eqNullSafe(F.col(other[key])) for key in keys)
+    seed = zlib.crc32(repr([rows.columns, summary.columns]).encode())
+    sides = [
+        [f"xxhash64({seed}, {', '.join(names)})", *names]
+        for names in (quoted(keys), quoted(other.values()))
+    ]
+    same_key = F.expr(" AND ".join(map("{} <=> {}".format, *sides)))
     return rows.join(summary.withColumnsRenamed(other), same_key, how).drop(*other.values())
+
+
+def join_children(
+    parents: DataFrame, children: DataFrame, keys: Sequence[str], hot: Column | None
+) -> DataFrame:
+    """Left join each parent with its distinct children, of which a `hot` key may have very many.
+
+    Adaptive execution never splits the optional side of an outer join. So a hot key's children are
+    salted, and its parents are repeated for just the salts in use, which keeps childless parents
+    single. Without hot keys, deduplicating and joining the children share one shuffle.
+    """
+    children = children.where(~any_null(keys))
+    if hot is None:
+        return parents.join(children.repartition(*keys).distinct(), list(keys), "left")
+    salt = F.when(hot, F.pmod(F.xxhash64(*children.columns), F.lit(SALTS))).otherwise(0)
+    salted = children.distinct().withColumn("_salt", salt)
+    in_use = salted.where(hot).select(*keys, "_salt").distinct()
+    repeated = lookup(parents, in_use, keys).fillna({"_salt": 0})
+    return lookup(repeated, salted, [*keys, "_salt"]).drop("_salt")

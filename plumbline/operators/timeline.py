@@ -87,18 +87,21 @@ def walk(
 
     blocked = rows.withColumn("_block", F.when(hot, time_slot(time, BLOCK)).otherwise(0))
     blocks = Window.partitionBy(*keys).orderBy("_block")
-    summaries = {name: scan.summary(F.col(time)) for name, scan in scans.items()}
-    passed_on = {f"_{name}": scan.inherited(F.col(name), blocks) for name, scan in scans.items()}
+    block = Window.partitionBy(*keys, "_block").orderBy(time)
+    own, summaries, passed_on, results = {}, {}, {}, {}
+    for name, scan in scans.items():
+        own[name] = scan.within(block)
+        summaries[name] = scan.summary(F.col(time))
+        passed_on[f"_inherited_{name}"] = scan.inherited(F.col(name), blocks)
+        results[name] = scan.combine(F.col(name), F.col(f"_inherited_{name}"))
     inherited = (
         blocked.where(hot)
         .groupBy(*keys, "_block")
         .agg(*named(summaries))
         .select(*keys, "_block", *named(passed_on))
     )
-    block = Window.partitionBy(*keys, "_block").orderBy(time)
-    results = {name: scan.combine(F.col(name), F.col(f"_{name}")) for name, scan in scans.items()}
     return (
-        blocked.withColumns({name: scan.within(block) for name, scan in scans.items()})
+        blocked.withColumns(own)
         .join(inherited, [*keys, "_block"], "left")
         .select(*rows.columns, *named(results))
     )

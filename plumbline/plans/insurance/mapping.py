@@ -11,6 +11,9 @@ TEXT_WIDTH = 256
 CODE_WIDTH = 255
 ID_WIDTH = 100
 
+# The source system has no quote versions.
+NO_VERSION_ID = "-1"
+
 # Target columns of the item descriptions, with their sources.
 DESCRIPTIONS = {f"schedule_item_description{n}": f"pol_item_desc{n}" for n in (1, 2, 3, 4)}
 
@@ -105,5 +108,5 @@ def constant_columns(source_system: str) -> dict[str, Column]:
     return {
         "source_system_code": F.lit(source_system),
         "audit_is_delete_record": F.lit("0"),
-        "quote_version_id": F.lit("-1"),
+        "quote_version_id": F.lit(NO_VERSION_ID),
     }

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.columns import any_null, named
 from plumbline.operators.conform import conform
-from plumbline.operators.skew import lookup
+from plumbline.operators.rows import distinct_wide, union_all
+from plumbline.operators.skew import hot_keys, join_children, lookup
 from plumbline.plans.insurance import mapping
 from plumbline.plans.insurance.tables import (
     COVERAGE_KEY,
@@ -41,6 +42,7 @@ def rebuilt_items(
     `staging` holds the five deduplicated tables if they are stored already. Each item is there
     once and everything joined to it is distinct, so the wide result needs no deduplication.
     """
+    hot_items = _hot_items(spark, source_dir, ["pol_cov_coding", "ii_rec"])
     staging = staging or {
         name: kept_records(spark, source_dir, name, settings.start_date) for name in RECORD_RULES
     }
@@ -53,6 +55,7 @@ def rebuilt_items(
         locations=staging["pol_ver_planloc"],
         coverages=coverages,
         units=staging["ii_rec"],
+        hot_items=hot_items,
     )
 
 
@@ -84,19 +87,21 @@ def schedule_items_from_raw(
     def sends(name: str) -> DataFrame:
         return read_table(spark, source_dir, name).drop(LOAD_TIME)
 
-    codings, amounts = sends("pol_cov_coding").distinct(), sends("pol_cov_amts").distinct()
+    hot_items = _hot_items(spark, source_dir, ["pol_cov_coding", "pol_cov_amts", "ii_rec"])
+    codings = sends("pol_cov_coding").distinct()
     rows = _assemble(
         spark,
         source_dir,
         settings.source_system,
         items=sends("pol_item_ins").distinct(),
         locations=sends("pol_ver_planloc"),
-        coverages=codings.join(amounts, COVERAGE_KEY, "left"),
+        coverages=join_children(codings, sends("pol_cov_amts"), COVERAGE_KEY, hot_items),
         units=sends("ii_rec"),
+        hot_items=hot_items,
     )
     table = Warehouse(spark, settings.warehouse_dir).snapshot("qa.schedule_items_from_raw")
     return (
-        table.replace(rows.distinct())
+        table.replace(distinct_wide(rows))
         .groupBy(*MATCH_KEY)
         .agg(
             F.count("*").alias("row_count"),
@@ -123,9 +128,10 @@ def _kept_coverages(codings: DataFrame, amounts: DataFrame) -> DataFrame:
     )
 
 
-def _contribution(rows: DataFrame, key: Sequence[str], columns: Mapping[str, Column]) -> DataFrame:
-    """The distinct target values that a table has for each complete key."""
-    return rows.where(~any_null(key)).select(*key, *named(columns)).distinct()
+def _hot_items(spark: SparkSession, source_dir: str, tables: Sequence[str]) -> Column | None:
+    """The item versions under which these staging tables file very many rows."""
+    filed = union_all(read_table(spark, source_dir, name).select(*ITEM_KEY) for name in tables)
+    return hot_keys(filed.where(~any_null(ITEM_KEY)), ITEM_KEY)
 
 
 def _assemble(
@@ -137,6 +143,7 @@ def _assemble(
     locations: DataFrame,
     coverages: DataFrame,
     units: DataFrame,
+    hot_items: Column | None,
 ) -> DataFrame:
     """Join the scheduled items with everything that describes them, in the target's shape.
 
@@ -144,20 +151,20 @@ def _assemble(
     joins on the item then share one shuffle, and rows multiply only after it. The location
     dimension and the cross walk feed no target column and are left out.
     """
-    versions = _contribution(read_table(spark, source_dir, "pol_ver"), VERSION_KEY, {})
-    headers = integration_records(spark, source_dir, "quote_header", source_system)
-    lines = integration_records(spark, source_dir, "quote_line", source_system)
-    known_headers = lookup(
-        _contribution(headers, VERSION_KEY, mapping.header_columns()), versions, VERSION_KEY, "inner"
-    )
-    addresses = _contribution(locations, LOCATION_KEY, mapping.location_columns())
-
-    scheduled = lookup(items.where(F.col("sch_no") > 0), known_headers, VERSION_KEY, "inner")
-    rows = (
-        lookup(scheduled, addresses, LOCATION_KEY)
-        .join(_contribution(lines, ITEM_KEY, {}), ITEM_KEY)
-        .join(_contribution(coverages, ITEM_KEY, mapping.coverage_columns()), ITEM_KEY, "left")
-        .join(_contribution(units, ITEM_KEY, mapping.unit_columns()), ITEM_KEY, "left")
-        .withColumns(mapping.item_columns() | mapping.constant_columns(source_system))
+    versions = read_table(spark, source_dir, "pol_ver").select(*VERSION_KEY)
+    lines = integration_records(spark, source_dir, "quote_line", source_system).select(*ITEM_KEY)
+    headers = integration_records(spark, source_dir, "quote_header", source_system).select(
+        *VERSION_KEY, *named(mapping.header_columns())
     )
+    known_headers = headers.distinct().join(versions.distinct(), VERSION_KEY)
+    addresses = locations.select(*LOCATION_KEY, *named(mapping.location_columns()))
+
+    rows = lookup(items.where(F.col("sch_no") > 0), known_headers, VERSION_KEY, "inner")
+    rows = lookup(rows, addresses.distinct(), LOCATION_KEY).join(lines.distinct(), ITEM_KEY)
+    for children, columns in [
+        (coverages, mapping.coverage_columns()),
+        (units, mapping.unit_columns()),
+    ]:
+        rows = join_children(rows, children.select(*ITEM_KEY, *named(columns)), ITEM_KEY, hot_items)
+    rows = rows.withColumns(mapping.item_columns() | mapping.constant_columns(source_system))
     return conform(rows, SCHEMAS[DELIVERED], mapping.PLACEHOLDERS)

@@ -13,7 +13,7 @@ from plumbline.operators.checks import join_fanout, orphan_keys
 from plumbline.operators.profile import cast_losses
 from plumbline.operators.ranking import exact_quantiles
 from plumbline.operators.rows import count_by_key, union_all, union_labelled, with_every_label
-from plumbline.operators.skew import lookup
+from plumbline.operators.skew import lookup, per_key
 from plumbline.plans.insurance import mapping
 from plumbline.plans.insurance.tables import (
     COVERAGE_KEY,
@@ -54,17 +54,18 @@ def dedup_key_collisions(
         )
         for name, rule in RECORD_RULES.items()
     }
-    return (
-        union_labelled(records, "table_name")
-        .groupBy("table_name", "pol_ver_dt", "record_no")
-        .agg(
+    key = ["table_name", "pol_ver_dt", "record_no"]
+
+    def count_policies(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(
             F.count_distinct("pol_no").alias("policy_count"),
             F.min("pol_no").alias("first_pol_no"),
             F.max("pol_no").alias("last_pol_no"),
             F.count("*").alias("row_count"),
         )
-        .where(F.col("policy_count") > 1)
-    )
+
+    counted = per_key(union_labelled(records, "table_name"), key, count_policies)
+    return counted.where(F.col("policy_count") > 1)
 
 
 @job
@@ -76,13 +77,20 @@ def item_corrections_lost(
     One row per item version whose first and last send differ in more than the load time.
     """
     staged = since(read_table(spark, source_dir, "pol_item_ins"), settings.start_date)
-    sends = staged.where(F.isnotnull("pol_item_ins_no")).distinct()
-    sent = sends.drop(*ITEM_RECORD_KEY).columns
-    ends = sends.groupBy(*ITEM_RECORD_KEY).agg(
-        earliest_row(LOAD_TIME, sent).alias("first"),
-        latest_row(LOAD_TIME, sent).alias("last"),
-        F.count("*").alias("sends"),
-    )
+    sent = staged.drop(*ITEM_RECORD_KEY).columns
+
+    def first_and_last(rows: DataFrame) -> DataFrame:
+        return (
+            rows.distinct()
+            .groupBy(*ITEM_RECORD_KEY)
+            .agg(
+                earliest_row(LOAD_TIME, sent).alias("first"),
+                latest_row(LOAD_TIME, sent).alias("last"),
+                F.count("*").alias("sends"),
+            )
+        )
+
+    ends = per_key(staged.where(F.isnotnull("pol_item_ins_no")), ITEM_RECORD_KEY, first_and_last)
     changed = [
         F.when(~F.equal_null(f"first.{name}", f"last.{name}"), name)
         for name in sent

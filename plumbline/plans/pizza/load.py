@@ -1,21 +1,20 @@
 """Loading the raw pizza rows under all declared constraints."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import total
-from plumbline.operators.conform import conform
 from plumbline.operators.constraints import (
     REJECT_REASONS,
     TableRules,
-    fill_serial_ids,
+    assign_serial_ids,
     flag_shared_ids,
     screen,
 )
-from plumbline.operators.rows import union_all, union_labelled
+from plumbline.operators.rows import count_copies, union_all, union_labelled
 from plumbline.plans.pizza.tables import ACTIVITY, MASTER, RAW_TABLES, tables_in, with_row_id
 from plumbline.registry import job
 from plumbline.session import run_together
@@ -59,6 +58,12 @@ class PizzaRows:
         """The identified master rows, stored because every other table is checked against them."""
         return materialize(self.identified(MASTER, tables_in(MASTER)))
 
+    @cached_property
+    def parents(self) -> dict[str, DataFrame]:
+        """The accepted rows of the tables that others point at, by name."""
+        roots = [table for table in RAW_TABLES if not table.foreign_keys]
+        return {t.name: _sound_rows(_screened(self.master, t, {}), t) for t in roots}
+
     def identified(
         self, raw_table: str, tables: Sequence[TableRules], *, fill_ids: bool = True
     ) -> DataFrame:
@@ -67,28 +72,29 @@ class PizzaRows:
         Assigned ids collide with none, so only the given ones need to be compared.
         """
         raw = with_row_id(read_table(self.spark, self.source_dir, raw_table), tables)
-        rows = raw.groupBy(*raw.columns).agg(F.count("*").alias("copies"))
-        given = flag_shared_ids(rows.where(F.isnotnull("row_id")), ["entity", "row_id"])
         if fill_ids:
-            rest = fill_serial_ids(rows, ["entity"], "row_id").where("key_assigned")
+            rest = assign_serial_ids(raw, ["entity"], "row_id")
         else:
-            rest = rows.where(F.isnull("row_id"))
-        return union_all([given, rest.select(*rows.columns, F.lit(False).alias("shares_id"))])
+            rest = count_copies(raw.where(F.isnull("row_id")))
+        given = flag_shared_ids(raw, ["row_id", "entity"])
+        return given.unionByName(rest.withColumn("shares_id", F.lit(False)))
 
     def screened(self, identified: DataFrame, table: TableRules) -> DataFrame:
         """A table's identified rows with their `reject_reason`. Only accepted parents count."""
-        parents = {
-            parent.name: _sound_rows(self.screened(self.master, parent), parent)
-            for parent in RAW_TABLES
-            if parent.name in {field.parent for field in table.foreign_keys}
-        }
-        rows = identified.where(F.col("entity") == table.name)
-        return screen(rows, table, parents, F.col("shares_id"))
+        return _screened(identified, table, self.parents)
+
+
+def _screened(
+    identified: DataFrame, table: TableRules, parents: Mapping[str, DataFrame]
+) -> DataFrame:
+    rows = identified.where(F.col("entity") == table.name)
+    return screen(rows, table, parents, F.col("shares_id"))
 
 
 def _sound_rows(screened: DataFrame, table: TableRules) -> DataFrame:
-    sound = screened.where(F.isnull("reject_reason"))
-    return conform(sound.withColumn(table.key, F.col("row_id")), table.schema)
+    """Casts are lenient because Spark may test a later filter on rejected rows as well."""
+    sound = screened.where(F.isnull("reject_reason")).withColumn(table.key, F.col("row_id"))
+    return sound.selectExpr([f"TRY_CAST({name} AS {kind})" for name, kind in table.schema.items()])
 
 
 @job
@@ -144,9 +150,14 @@ def assign_serial_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     Exact repeats count once. The ids don't depend on the order of the input.
     """
     tables = tables_in(ACTIVITY)
-    rows = with_row_id(read_table(spark, source_dir, ACTIVITY), tables).distinct()
+    raw = with_row_id(read_table(spark, source_dir, ACTIVITY), tables)
     own_ids = {
         t.key: F.when(F.col("entity") == t.name, F.col("row_id")).otherwise(F.col(t.key))
         for t in tables
     }
-    return fill_serial_ids(rows, ["entity"], "row_id").withColumns(own_ids).drop("row_id")
+    given = raw.where(F.isnotnull("row_id")).drop("row_id").distinct()
+    assigned = assign_serial_ids(raw, ["entity"], "row_id").withColumns(own_ids)
+    return union_all(
+        rows.select(*SCHEMAS[ACTIVITY], F.lit(is_new).alias("key_assigned"))
+        for rows, is_new in ((given, False), (assigned, True))
+    )

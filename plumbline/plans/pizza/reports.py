@@ -11,13 +11,12 @@ from plumbline.functions.columns import total
 from plumbline.functions.dates import month_start, week_start
 from plumbline.operators.skew import lookup
 from plumbline.plans.pizza.load import PizzaRows
-from plumbline.plans.pizza.tables import BATCH, INGREDIENT, PIZZA_TYPE, RECIPE, SALE
+from plumbline.plans.pizza.tables import BATCH, INGREDIENT, PIZZA_TYPE, RECIPE, SALE, TYPE_ID
 from plumbline.registry import job
 from plumbline.settings import DEFAULTS, Settings
 from plumbline.sources.scratch import materialize
 from plumbline.sources.warehouse import Warehouse
 
-TYPE_ID = "pizza_type_id"
 MONEY_SUM = "decimal(32,2)"
 
 

@@ -9,11 +9,17 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Applied to a new session wherever the deployment has not chosen a value itself.
+# Applied to a session wherever the deployment has not chosen a value itself.
 TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
+# These can be set only when a session starts.
+START_OPTIONS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
 
 def build_session(
@@ -21,9 +27,7 @@ def build_session(
 ) -> SparkSession:
     """Start or join a session. Leave `master` out under `spark-submit`."""
     conf = SparkConf(loadDefaults=False).setAppName("plumbline")
-    conf.set("spark.ui.enabled", "false")
-    conf.set("spark.python.sql.dataFrameDebugging.enabled", "false")
-    conf.setAll(list((config or {}).items()))
+    conf.setAll(list({**START_OPTIONS, **(config or {})}.items()))
     if master:
         conf.setMaster(master)
     spark = SparkSession.builder.config(conf=conf).getOrCreate()

@@ -169,15 +169,16 @@ class SnapshotTable(StoredTable):
 
 
 class LogTable(StoredTable):
-    """A table that only grows, by one partition per load."""
+    """A table that only grows. Its catalog view lies over `<name>_loads`, a partition per load."""
 
     def __init__(self, spark: SparkSession, name: str, path: str, schema: Schema):
         super().__init__(spark, name, path)
         self.schema = dict(schema)
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {name}_loads ({ddl(schema)}) USING parquet "
             f"PARTITIONED BY (load string) LOCATION {_quoted(path)}"
         )
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS {self._view()}")
         self._publish(self.live_loads())
 
     def has_load(self, load_id: str) -> bool:
@@ -199,30 +200,32 @@ class LogTable(StoredTable):
 
     def _write(self, rows: DataFrame, load_id: str | None, *, whole: bool) -> None:
         load = self._next_load(load_id, whole=whole)
-        typed = rows.select([F.col(name).cast(kind) for name, kind in self.schema.items()])
+        typed = rows.selectExpr([f"CAST(`{name}` AS {kind})" for name, kind in self.schema.items()])
         self._writer(typed, load).save()
         self._publish([load])
 
     def _read(self, loads: Sequence[Load]) -> DataFrame:
         schema = {**self.schema, "load": "string"}
         if not loads:
-            nulls = [F.lit(None).cast(kind).alias(name) for name, kind in schema.items()]
-            return self.spark.range(1).select(nulls).limit(0)
+            nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items()]
+            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
         reader = self.spark.read.schema(ddl(schema)).option("basePath", self.path)
         return reader.parquet(*[self.folder(load) for load in loads])
 
     def _publish(self, loads: Sequence[Load]) -> None:
         if loads:
             partitions = " ".join(f"PARTITION (load = '{load.label}')" for load in loads)
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
+            self.spark.sql(f"ALTER TABLE {self.name}_loads ADD IF NOT EXISTS {partitions}")
+
+    def _view(self) -> str:
+        return f"SELECT * EXCEPT (load) FROM {self.name}_loads"
 
 
 class KeyedTable(LogTable):
     """A table in which a load replaces the rows of the keys that it brings.
 
     A load writes only those rows, so its cost follows the change and not the table. Once
-    `MAX_LIVE_LOADS` have piled up, the next one writes the table out whole. The catalog shows
-    the loads as `<name>_changes` and the table as the view `<name>`.
+    `MAX_LIVE_LOADS` have piled up, the next one writes the table out whole.
     """
 
     MAX_LIVE_LOADS = 32
@@ -230,14 +233,8 @@ class KeyedTable(LogTable):
     def __init__(
         self, spark: SparkSession, name: str, path: str, schema: Schema, keys: Sequence[str]
     ):
-        super().__init__(spark, f"{name}_changes", path, schema)
         self.keys = list(keys)
-        self.view = name
-        spark.sql(
-            f"CREATE VIEW IF NOT EXISTS {name} AS SELECT * EXCEPT (load, _age) FROM ("
-            f"SELECT *, rank() OVER (PARTITION BY {', '.join(keys)} ORDER BY load DESC) AS _age "
-            f"FROM {self.name}) WHERE _age = 1"
-        )
+        super().__init__(spark, name, path, schema)
 
     def read(self) -> DataFrame:
         """The rows that each key got last. Later writes don't affect the result."""
@@ -256,12 +253,17 @@ class KeyedTable(LogTable):
         incoming = rows.withColumn("load", F.lit(self._next_load(load_id, whole=True).label))
         self._write(self._newest(incoming.unionByName(self._read(live))), load_id, whole=True)
         partitions = ", ".join(f"PARTITION (load = '{load.label}')" for load in live)
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partitions}")
+        self.spark.sql(f"ALTER TABLE {self.name}_loads DROP IF EXISTS {partitions}")
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(self.keys).orderBy(F.desc("load")))
         return changes.withColumn("_age", age).where(F.col("_age") == 1).drop("load", "_age")
 
+    def _view(self) -> str:
+        age = f"rank() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY load DESC)"
+        aged = f"SELECT *, {age} AS _age FROM {self.name}_loads"
+        return f"SELECT * EXCEPT (load, _age) FROM ({aged}) WHERE _age = 1"
+
 
 class Warehouse:
     """The folder that holds a job's output tables, as `<root>/<schema>/<table>`.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import any_null, total
+from plumbline.functions.columns import any_null, packed, total
 from plumbline.functions.dates import day_of
 from plumbline.operators.skew import lookup
 from plumbline.plans.insurance.schedule_items import rebuilt_items
@@ -21,6 +21,7 @@ from plumbline.sources.schemas import SCHEMAS
 from plumbline.streaming.runner import StreamRun
 from plumbline.streaming.state import add_to_totals
 
+FINDINGS_SCHEMA = {**SCHEMAS[DELIVERED], "finding": "string"}
 TALLY_SCHEMA = {
     "version_day": "date",
     "dev_rows": "bigint",
@@ -68,9 +69,7 @@ def stream_delivery_reconcile(
     if not expected.exists():
         expected.create(rebuilt_items(spark, source_dir, settings).select(*COMPARED_COLUMNS, day))
     qa = expected.read()
-    findings = run.warehouse.log(
-        "findings.streamed_rows", {**SCHEMAS[DELIVERED], "finding": "string"}
-    )
+    findings = run.warehouse.log("findings.streamed_rows", FINDINGS_SCHEMA)
     tallies = run.warehouse.keyed("live.delivery_tallies", TALLY_SCHEMA, ["version_day"])
 
     def check(batch: DataFrame, load_id: str) -> None:
@@ -84,7 +83,7 @@ def stream_delivery_reconcile(
 
 def _findings(delivered: DataFrame, qa: DataFrame) -> DataFrame:
     """The delivered rows that no rebuilt row equals, with their `finding`."""
-    row = F.struct(*COMPARED_COLUMNS).alias("row")
+    row = packed(COMPARED_COLUMNS).alias("row")
     unequal = delivered.select("*", row).join(
         qa.select(*MATCH_KEY, row), [*MATCH_KEY, "row"], "left_anti"
     )

@@ -16,6 +16,7 @@ from plumbline.sources.scratch import materialize
 from plumbline.streaming.runner import StreamRun
 from plumbline.streaming.state import add_to_totals, first_arrivals
 
+QUARANTINE_SCHEMA = {**SCHEMAS[ACTIVITY], "reject_reason": "string"}
 DAY_KEY = ["sale_date", "pizza_type_id"]
 TOTALS_SCHEMA = {
     "sale_date": "date",
@@ -40,9 +41,7 @@ def stream_pizza_sales_gate(
     run = StreamRun(spark, source_dir, settings, "pizza_sales_gate")
     parents = {PIZZA_TYPE.name: offered_rows(spark, source_dir, PIZZA_TYPE)}
     passed = run.warehouse.log("live.pizza_sales", SALE.schema)
-    rejected = run.warehouse.log(
-        "quarantine.pizza_sales", {**SCHEMAS[ACTIVITY], "reject_reason": "string"}
-    )
+    rejected = run.warehouse.log("quarantine.pizza_sales", QUARANTINE_SCHEMA)
     totals = run.warehouse.keyed("live.pizza_daily_sales", TOTALS_SCHEMA, DAY_KEY)
     is_sound = F.isnull("reject_reason")
 

@@ -5,6 +5,7 @@ import os
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -19,12 +20,22 @@ ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
     "bigint": pa.int64(),
+    "double": pa.float64(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
     "decimal(15,2)": pa.decimal128(15, 2),
     "decimal(18,4)": pa.decimal128(18, 4),
 }
 DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+# Makes Spark treat a few thousand rows as it would billions: no broadcast, and hot partitions split.
+SPLIT_EARLY = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+}
 
 
 def generated(scale: str) -> str:
@@ -32,6 +43,41 @@ def generated(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def table(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """A small frame with columns given like "k int, v string"."""
+    fields = [column.split() for column in columns.split(", ")]
+    schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in fields])
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema), columns)
+
+
+def moment(seconds: int) -> datetime:
+    """A time that many seconds into 2024."""
+    return datetime(2024, 1, 1) + timedelta(seconds=seconds)
+
+
+def nulls_first(row: tuple) -> list:
+    """A sort key that orders rows column by column, with null before any value."""
+    return [(cell is not None, cell) for cell in row]
+
+
+def grouped(rows: Iterable[tuple]) -> dict[object, list[tuple]]:
+    """Rows by their first column."""
+    groups = {}
+    for row in rows:
+        groups.setdefault(row[0], []).append(row)
+    return groups
+
+
+def components(edges: Sequence[tuple]) -> dict:
+    """Each node with the least node that it is connected to, found the slow and obvious way."""
+    least = {node: node for edge in edges for node in edge}
+    while any(least[a] != least[b] for a, b in edges):
+        for a, b in edges:
+            least[a] = least[b] = min(least[a], least[b])
+    return least
+
+
 def arrow_table(name: str, records: Iterable[Mapping]) -> pa.Table:
     """Rows of a source table. Columns that a record leaves out are null."""
     records = list(records)
@@ -113,6 +159,12 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def largest_share(frame: DataFrame) -> float:
+    """The share of a frame's rows that its busiest task produces."""
+    tasks = Counter(row[0] for row in frame.selectExpr("spark_partition_id()", "*").collect())
+    return max(tasks.values()) / tasks.total()
+
+
 def _exact_part(row: tuple) -> str:
     return repr([cell for cell in row if not isinstance(cell, float)])
 
