@@ -139,19 +139,21 @@ def foreign_key_violations(
     return _broken(_with_parents(rows, rules, parents), rules, findings)
 
 
-def assign_serial_ids(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+def assign_serial_ids(rows: DataFrame, label: str, tables: Sequence[str], row_id: str) -> DataFrame:
     """The distinct rows without an id, with their `copies` and with new ids.
 
-    A group's new ids go on from its greatest, or from 0, without gaps. They follow the order of
-    all columns, nulls first, so they don't depend on the order of the input.
+    The column `label` tells which of `tables` a row belongs to. A table's new ids go on from its
+    greatest, or from 0, without gaps. They follow the order of all columns, nulls first, so they
+    don't depend on the order of the input.
     """
-    greatest = rows.groupBy(*keys).agg(F.coalesce(F.max(row_id), F.lit(0)).alias("_greatest"))
-    order = rows.drop(*keys, row_id).columns
-    numbered = number_rows(count_copies(rows.where(F.isnull(row_id))), keys, order, "_position")
+    rows = rows.where(F.col(label).isin(*tables))
+    one_per_table = rows.groupBy(label).agg(F.coalesce(F.max(row_id), F.lit(0)).alias("_greatest"))
+    order = rows.drop(label, row_id).columns
+    numbered = number_rows(count_copies(rows.where(F.isnull(row_id))), [label], order, "_position")
     return (
-        lookup(numbered, greatest, keys, "inner", nulls_match=True)
+        numbered.join(F.broadcast(one_per_table), label)
         .withColumn(row_id, F.col("_greatest") + F.col("_position"))
-        .drop("_greatest", "_position")
+        .select(*rows.columns, "copies")
     )
 
 
@@ -163,8 +165,9 @@ def flag_shared_ids(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         return count_copies(part).withColumn("shares_id", holders > 1)
 
     def spread_out(part: DataFrame) -> DataFrame:
+        # Only hot ids come here, and there are at most `MAX_HOT_KEYS` of those to broadcast.
         variants = count_copies(part)
-        flagged = lookup(variants, duplicate_keys(variants, keys), keys)
+        flagged = variants.join(F.broadcast(duplicate_keys(variants, keys)), list(keys), "left")
         return flagged.select(*variants.columns, F.isnotnull("row_count").alias("shares_id"))
 
     return per_key(rows.where(~any_null(keys)), keys, side_by_side, spread_out)

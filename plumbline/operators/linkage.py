@@ -24,7 +24,7 @@ RIDGE_PENALTY = 0.001
 
 
 class Similarity(NamedTuple):
-    """The log-odds that two records are the same: `bias` plus the weight of each agreeing column."""
+    """The log-odds that two records are one: `bias` plus the weight of each agreeing column."""
 
     bias: float
     weights: list[float]

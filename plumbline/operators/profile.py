@@ -46,10 +46,8 @@ def key_candidates(rows: DataFrame, base: Sequence[str], optional: Sequence[str]
     shuffle by it serves to drop the repeats and to count every candidate's values.
     """
     subsets = [part for size in range(len(optional) + 1) for part in combinations(optional, size)]
-    masked = {
-        name: F.when(F.col("_at").isin([at for at, s in enumerate(subsets) if name in s]), F.col(name))
-        for name in optional
-    }
+    used_by = {name: [at for at, part in enumerate(subsets) if name in part] for name in optional}
+    masked = {name: F.when(F.col("_at").isin(used_by[name]), F.col(name)) for name in optional}
 
     def count_values(part: DataFrame) -> DataFrame:
         return (

@@ -97,21 +97,22 @@ def exact_quantiles(
 
 
 def stratified_sample(
-    units: DataFrame, strata: Sequence[str], share: Fraction, seed: int
+    rows: DataFrame, strata: Sequence[str], share: Fraction, seed: int
 ) -> DataFrame:
-    """Draw exactly `share` of each stratum's units, rounded up, all being equally likely.
+    """Draw exactly `share` of each stratum's distinct rows, rounded up, all being equally likely.
 
-    `units` must be distinct. Adds `stratum_units` and `sample_units`. The draw is the start of an
-    order by seeded hash, so it depends only on the seed and the set of units.
+    Adds `stratum_units` and `sample_units`. The draw is the start of an order by seeded hash, so it
+    depends only on the seed and the set of rows. Only the blocks at that start are sorted.
     """
-    ticket = F.xxhash64(F.lit(seed).cast("bigint"), *units.columns)
-    blocked = units.withColumn("_block", F.shiftright(ticket, 64 - SAMPLE_BLOCK_BITS))
+    ticket = F.xxhash64(F.lit(seed).cast("bigint"), *rows.columns)
+    blocked = rows.withColumn("_block", F.shiftright(ticket, 64 - SAMPLE_BLOCK_BITS))
     size = _share_of_total(share)
-    wanted = _block_offsets(blocked, strata, F.count("*")).where(F.col("_before") < size)
-    block = Window.partitionBy(*strata, "_block").orderBy(ticket, *units.columns)
+    wanted = _block_offsets(blocked.distinct(), strata, F.count("*")).where(F.col("_before") < size)
+    block = Window.partitionBy(*strata, "_block").orderBy(ticket, *rows.columns)
     return (
-        lookup(blocked, wanted, [*strata, "_block"], "inner", nulls_match=True)
+        lookup(blocked, materialize(wanted), [*strata, "_block"], "inner", nulls_match=True)
+        .distinct()
         .withColumn("_position", F.col("_before") + F.row_number().over(block))
         .where(F.col("_position") <= size)
-        .select(*units.columns, F.col("_total").alias("stratum_units"), size.alias("sample_units"))
+        .select(*rows.columns, F.col("_total").alias("stratum_units"), size.alias("sample_units"))
     )

@@ -173,15 +173,17 @@ def verdicts(counts: DataFrame) -> DataFrame:
 
 def cell_differences(pairs: DataFrame) -> DataFrame:
     """One row per pair and column that differs: the key, `column_name` and both values as text."""
-    fields = pairs.schema["qa"].dataType
-    is_time = F.col("column_name").isin([f.name for f in fields if f.dataType == TimestampNTZType()])
+    keys, fields = pairs.drop("qa", "dev").columns, pairs.schema["qa"].dataType
+    times = [field.name for field in fields if field.dataType == TimestampNTZType()]
+    is_time = F.col("column_name").isin(times)
     shown = {
         value: F.when(is_time, with_six_decimals(value)).otherwise(F.col(value))
         for value in ("qa_value", "dev_value")
     }
     return (
         pairs.where(F.col("qa") != F.col("dev"))
-        .select(*pairs.drop("qa", "dev").columns, F.inline(F.arrays_zip(*_cell_arrays(pairs))))
+        .select(*keys, *_cell_arrays(pairs))
+        .select(*keys, F.inline(F.arrays_zip("column_name", "qa_value", "dev_value")))
         .where(~F.equal_null("qa_value", "dev_value"))
         .withColumns(shown)
     )

@@ -1,65 +1,85 @@
-"""k-means from a given first split."""
+"""k-means from given first splits."""
 
 from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Centre = tuple[float, ...]
+from plumbline.session import run_together
 
 # Coordinates are added up as decimals, whose sum doesn't depend on the order of the rows.
 EXACT = "decimal(24,12)"
 
 
+class Split(NamedTuple):
+    """A division of the points into parts.
+
+    Attributes:
+        part: The label of a point's part.
+        means: Each part's mean.
+        explained: The sum of squares that the means account for; the more, the tighter the parts.
+        moved: The share of the points that the split before had in another part.
+    """
+
+    part: Column
+    means: dict[int, tuple[float, ...]]
+    explained: float
+    moved: float
+
+
 def refine_segments(
-    points: DataFrame, features: Sequence[str], first_split: Column, *, tolerance: float = 0.01
+    points: DataFrame, features: Sequence[str], starts: Sequence[Column], tolerance: float = 0.01
 ) -> DataFrame:
-    """Add `segment`, numbered from 1 by ascending mean, by Lloyd's algorithm from `first_split`.
+    """Add `segment`, numbered from 1 by ascending mean: the best that Lloyd's algorithm reaches.
 
-    Stops when at most `tolerance` of the points are nearer to another segment's mean than to their
-    own. Unlike MLlib's random start, this gives the same segments for any partitioning, and never
-    looser ones than the first split. Each step is one scan of `points`, which should be stored.
+    Each start is refined until at most `tolerance` of the points are nearer to another part's mean
+    than to their own. Unlike MLlib's random start, this gives the same segments for any
+    partitioning, and never looser ones than a start. A step scans `points`, which should be stored.
     """
-    centres, _ = _step(points, features, first_split, first_split)
-    if not centres:
+    if points.isEmpty():
         return points.withColumn("segment", F.lit(None).cast("int"))
-    split = _nearest(features, centres)
-    means, _ = _step(points, features, split, split)
-    while True:
-        proposed = _nearest(features, means)
-        proposed_means, moved = _step(points, features, proposed, split)
-        if moved <= tolerance:
-            break
-        split, means = proposed, proposed_means
-    in_order = F.lit(sorted(means, key=means.get))
-    return points.withColumn("segment", F.array_position(in_order, split).cast("int"))
-
-
-def _step(
-    points: DataFrame, features: Sequence[str], split: Column, earlier: Column
-) -> tuple[dict[int, Centre], float]:
-    """The mean of each part of a split, and the share of points that it takes from another part."""
-    parts = (
-        points.select(*features, split.alias("_part"), earlier.alias("_earlier"))
-        .groupBy("_part")
+    attempts = [partial(_settle, points, features, start, tolerance) for start in starts]
+    best = max(run_together(points.sparkSession, attempts), key=lambda split: split.explained)
+    in_order = F.lit(sorted(best.means, key=best.means.get))
+    return points.withColumn("segment", F.array_position(in_order, best.part).cast("int"))
+
+
+def _settle(points: DataFrame, features: Sequence[str], start: Column, tolerance: float) -> Split:
+    def improved(split: Split) -> Split:
+        return _measure(points, features, _nearest(features, split.means), split.part)
+
+    # A start may part equal points, so it is never the answer itself.
+    current = improved(_measure(points, features, start, start))
+    while (following := improved(current)).moved > tolerance:
+        current = following
+    return current
+
+
+def _measure(points: DataFrame, features: Sequence[str], part: Column, earlier: Column) -> Split:
+    totals = sorted(
+        points.select(*features, part.alias("label"), earlier.alias("_earlier"))
+        .groupBy("label")
         .agg(
             F.count("*").alias("size"),
-            F.count_if(F.col("_part") != F.col("_earlier")).alias("moved"),
+            F.count_if(F.col("label") != F.col("_earlier")).alias("moved"),
             F.array(*[F.sum(F.col(name).cast(EXACT)) for name in features]).alias("sums"),
         )
         .collect()
     )
-    means = {p["_part"]: tuple(float(value) / p.size for value in p.sums) for p in parts}
-    return means, sum(p.moved for p in parts) / max(sum(p.size for p in parts), 1)
+    means = {t.label: tuple(float(value) / t.size for value in t.sums) for t in totals}
+    explained = sum(t.size * mean**2 for t in totals for mean in means[t.label])
+    return Split(part, means, explained, sum(t.moved for t in totals) / sum(t.size for t in totals))
 
 
-def _nearest(features: Sequence[str], centres: dict[int, Centre]) -> Column:
-    """The label of the nearest centre; among equally near ones, the least."""
+def _nearest(features: Sequence[str], means: dict[int, tuple[float, ...]]) -> Column:
+    """The label of the nearest mean; among equally near ones, the least."""
     options = [
         F.struct(
-            sum((F.col(name) - at) ** 2 for name, at in zip(features, centre, strict=True)),
+            sum((F.col(name) - at) ** 2 for name, at in zip(features, mean, strict=True)),
             F.lit(label).alias("label"),
         )
-        for label, centre in sorted(centres.items())
+        for label, mean in means.items()
     ]
     return F.array_min(F.array(*options))["label"]

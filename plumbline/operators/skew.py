@@ -71,6 +71,9 @@ def lookup(
     a shuffle. A side that was just grouped or joined by the same keys needs none, which would
     silently turn the splitting off. So the join also compares a hash of the keys, seeded by this
     lookup's columns, that no earlier step is partitioned by. It makes the join's sort cheaper too.
+
+    Store a summary of only a handful of keys first. Spark then sees that it is small and broadcasts
+    it from the start, instead of shuffling `rows` into that handful of partitions.
     """
     if not nulls_match:
         summary = summary.where(~any_null(keys))

@@ -123,6 +123,25 @@ def as_of_join(probes: DataFrame, states: DataFrame, keys: Sequence[str], time:
     return filled.where("_asked").select(*keys, time, "state")
 
 
+def join_within(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], times: Sequence[str], reach: timedelta
+) -> DataFrame:
+    """Inner join of the rows with equal keys whose two `times` are at most `reach` apart.
+
+    A time slot joins the key, so a hot key spreads over many tasks and a row is compared only with
+    its neighbours in time. Slots are twice the reach wide; a left row is tried in two of them.
+    """
+    left_time, right_time = map(F.col, times)
+    earliest, latest = left_time - F.lit(reach), left_time + F.lit(reach)
+    slots = F.array(time_slot(earliest, 2 * reach), time_slot(latest, 2 * reach))
+    return (
+        left.withColumn("_slot", F.explode(slots))
+        .join(right.withColumn("_slot", time_slot(right_time, 2 * reach)), [*keys, "_slot"])
+        .where(right_time.between(earliest, latest))
+        .drop("_slot")
+    )
+
+
 def validity_periods(
     rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]
 ) -> DataFrame:

@@ -145,7 +145,7 @@ def follower_growth(spark: SparkSession, source_dir: str) -> DataFrame:
 
 @job
 def approx_like_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimate each account's median and upper percentiles of likes, as a baseline for top posts."""
+    """Estimate each account's median and upper percentiles of likes, to rate top posts by."""
     quantiles = F.percentile_approx("like_count", list(LIKE_QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         read_posts(spark, source_dir)

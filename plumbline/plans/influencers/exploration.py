@@ -116,7 +116,7 @@ def working_posts(warehouse: Warehouse) -> SnapshotTable:
 
 def cut_times_to_midnight(table: SnapshotTable) -> DataFrame:
     """Update a stored posts table, all at once, so that each post time is the start of its day."""
-    return table.replace(table.read().withColumn("post_timestamp", midnight("post_timestamp")))
+    return table.update({"post_timestamp": midnight("post_timestamp")})
 
 
 @job

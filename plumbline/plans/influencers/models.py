@@ -30,9 +30,9 @@ def segment_accounts(
 ) -> DataFrame:
     """Cluster influencers into tiers by the logarithms of their audience and typical likes.
 
-    k-means starts from equally large tiers by audience, so it needs no seed and the same posts
-    always give the same tiers. Tier 1 has the smallest audience. The centres replace
-    `models.segment_centres`.
+    k-means starts from two splits by audience, into equally large and into equally wide tiers, and
+    keeps the better outcome. It needs no seed, so the same posts always give the same tiers. Tier 1
+    has the smallest audience. The centres replace `models.segment_centres`.
     """
     features = ["log_followers", "log_likes"]
     posts = with_positive(read_posts(spark, source_dir), "follower_count", "like_count")
@@ -45,10 +45,13 @@ def segment_accounts(
         )
     )
     ranked = materialize(number_in_ranges(accounts, [], ["log_followers", "user_id"], "rank"))
-    size, larger = divmod(ranked.count(), tiers)
+    audience = F.col("log_followers")
+    count, least, most = ranked.agg(F.count("*"), F.min(audience), F.max(audience)).first()
+    size, larger = divmod(count, tiers)
     ends = [tier * size + min(tier, larger) for tier in range(tiers)]
-    equal_tiers = sum((F.col("rank") > end).cast("int") for end in ends)
-    segments = refine_segments(ranked, features, equal_tiers).drop("rank")
+    equally_large = sum((F.col("rank") > end).cast("int") for end in ends)
+    equally_wide = F.least(F.width_bucket(audience, F.lit(least), F.lit(most), tiers), F.lit(tiers))
+    segments = refine_segments(ranked, features, [equally_large, equally_wide]).drop("rank")
 
     centres = segments.groupBy("segment").agg(
         F.count("*").alias("accounts"), *[F.avg(name).alias(name) for name in features]

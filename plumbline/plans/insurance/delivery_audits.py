@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from plumbline.operators.profile import key_candidates, profile_columns
 from plumbline.operators.ranking import stratified_sample
+from plumbline.operators.rows import with_every_label
+from plumbline.plans.insurance import mapping
 from plumbline.plans.insurance.tables import ITEM_ID, ITEM_TYPE, MATCH_KEY, delivered_items
 from plumbline.registry import job
 from plumbline.settings import DEFAULTS, Settings
@@ -27,6 +29,27 @@ def profile_delivered_columns(
     return profile_columns(delivered_items(spark, source_dir, settings.source_system))
 
 
+@job
+def delivered_rule_violations(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Count, per column, the delivered values that the mapping could not have produced.
+
+    One scan finds filled placeholders, uncut text and wrong constants. It is also the only check of
+    the two audit flags, which the reconciliation leaves out.
+    """
+    rules = mapping.rule_breaks()
+    named_breaks = [F.when(test, name) for tests in rules.values() for name, test in tests.items()]
+    counts = (
+        delivered_items(spark, source_dir, settings.source_system)
+        .select(F.explode(F.array_compact(F.array(*named_breaks))).alias("column_name"))
+        .groupBy("column_name")
+        .agg(F.count("*").alias("violating_rows"))
+    )
+    labels = [{"column_name": name, "rule": rule} for rule in rules for name in rules[rule]]
+    return with_every_label(counts, labels, ["violating_rows"])
+
+
 @job
 def business_key_candidates(
     spark: SparkSession,
@@ -54,5 +77,5 @@ def delivered_audit_sample(
 ) -> DataFrame:
     """Draw a repeatable random sample of item versions from every item type, to check by hand."""
     rows = delivered_items(spark, source_dir, settings.source_system)
-    units = rows.select(F.col(ITEM_TYPE).alias("item_type"), *MATCH_KEY).distinct()
+    units = rows.select(F.col(ITEM_TYPE).alias("item_type"), *MATCH_KEY)
     return stratified_sample(units, ["item_type"], share, seed)

@@ -60,7 +60,7 @@ def approx_staging_key_counts(spark: SparkSession, source_dir: str) -> DataFrame
 def approx_key_overlap(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Estimate per month how many staged item keys were delivered, as a warning before a rebuild."""
+    """Estimate per month how many staged item keys were delivered, as an early warning."""
     key = ["pol_item_ins_no", "pol_ver_dt"]
     staged = read_table(spark, source_dir, "pol_item_ins").where(F.col("sch_no") > 0)
     delivered = delivered_items(spark, source_dir, settings.source_system)

@@ -59,9 +59,9 @@ class JobControl:
         mark, rows = self.runs().agg(F.max("extract_end"), total("rows_extracted")).first()
         return mark or FIRST_MARK, rows
 
-    def record(self, extracted: DataFrame, start: datetime, end: datetime, rows_before: int) -> None:
-        """Record a finished run, which moves the mark to its end."""
-        run = extracted.agg(F.count("*").alias("rows_extracted")).withColumns(
+    def record(self, rows: DataFrame, start: datetime, end: datetime, rows_before: int) -> None:
+        """Record a run that has stored these rows, which moves the mark to its end."""
+        run = rows.agg(F.count("*").alias("rows_extracted")).withColumns(
             {
                 "job_name": F.lit(self.job_name),
                 "zone": F.lit(self.zone),

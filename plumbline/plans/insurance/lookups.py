@@ -6,14 +6,24 @@ from pyspark.sql import functions as F
 from plumbline.functions.casts import indicator
 from plumbline.functions.dates import is_open
 from plumbline.operators.conform import code_targets, translate_codes
+from plumbline.operators.rows import union_labelled
 from plumbline.operators.skew import lookup
 from plumbline.plans.insurance import mapping
 from plumbline.plans.insurance.tables import RECORD_RULES, integration_records, kept_records
 from plumbline.registry import job
 from plumbline.settings import DEFAULTS, Settings
+from plumbline.sources.reader import read_table
 from plumbline.sources.scratch import materialize
 from plumbline.sources.warehouse import Warehouse
 
+# The staging columns that hold codes, with their tables.
+CODED_COLUMNS = {
+    "pol_tx_typ": "pol_ver",
+    "item_ins_typ": "pol_item_ins",
+    "rec_max_speed_unit": "ii_rec",
+    "rec_len_unit": "ii_rec",
+}
+
 
 @job
 def conform_recreational_units(
@@ -78,10 +88,7 @@ def translate_item_codes(
     A code with several targets is marked instead of multiplying its items. All such entries of the
     cross walk, for any attribute, replace `findings.ambiguous_codes`.
     """
-    entries = integration_records(spark, source_dir, "reference_cross_walk", settings.source_system)
-    targets = materialize(
-        code_targets(entries, ["source_system_code", "attribute_name", "source_code"])
-    )
+    targets = _cross_walk_targets(spark, source_dir, settings.source_system)
     ambiguous = targets.where(F.col("target_count") > 1)
     Warehouse(spark, settings.warehouse_dir).snapshot("findings.ambiguous_codes").replace(ambiguous)
 
@@ -91,3 +98,29 @@ def translate_item_codes(
         "item_ins_typ",
         targets.where(F.col("attribute_name") == "item_ins_typ"),
     )
+
+
+@job
+def cross_walk_coverage(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """List every code in raw staging with its rows and its translation, to see what is missing."""
+    targets = _cross_walk_targets(spark, source_dir, settings.source_system)
+    coverage = {}
+    for attribute, table in CODED_COLUMNS.items():
+        in_use = (
+            read_table(spark, source_dir, table)
+            .where(F.isnotnull(attribute))
+            .groupBy(F.col(attribute).alias("source_code"))
+            .agg(F.count("*").alias("staged_rows"))
+        )
+        entries = targets.where(F.col("attribute_name") == attribute)
+        coverage[attribute] = translate_codes(in_use, "source_code", entries)
+    return union_labelled(coverage, "attribute_name")
+
+
+def _cross_walk_targets(spark: SparkSession, source_dir: str, source_system: str) -> DataFrame:
+    """Stored, so that Spark goes by the cross walk's own size and not the integration zone's."""
+    entries = integration_records(spark, source_dir, "reference_cross_walk", source_system)
+    keys = ["source_system_code", "attribute_name", "source_code"]
+    return materialize(code_targets(entries, keys))

@@ -4,19 +4,35 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from plumbline.functions.casts import cut, indicator, parse_int
+from plumbline.functions.columns import ColumnOrName, as_column
 from plumbline.functions.dates import date_number, is_open, midnight
 
-# Widths of the target's text columns, in code points.
-TEXT_WIDTH = 256
-CODE_WIDTH = 255
-ID_WIDTH = 100
-
-# The source system has no quote versions.
-NO_VERSION_ID = "-1"
-
 # Target columns of the item descriptions, with their sources.
 DESCRIPTIONS = {f"schedule_item_description{n}": f"pol_item_desc{n}" for n in (1, 2, 3, 4)}
 
+# The most code points that each of the target's mapped text columns holds.
+TEXT_WIDTH = 256
+WIDTHS = {
+    "quote_policy_number": TEXT_WIDTH,
+    "quote_line_coverage_id": 100,
+    "address_id": TEXT_WIDTH,
+    "location_id": 100,
+    "schedule_item_type_source_code": 255,
+    "deductible_source_code": 255,
+    **dict.fromkeys(DESCRIPTIONS, TEXT_WIDTH),
+    "make_name": TEXT_WIDTH,
+    "model_name": TEXT_WIDTH,
+    "maximum_speed_unit_source_code": 255,
+    "engine_unit_source_code": 255,
+    "recreational_inboard_indicator": 100,
+    "recreational_length_unit_source_code": 255,
+    "recreational_cooking_facility_indicator": 100,
+    "recreational_engine_cc_number": 100,
+}
+
+# Target columns that hold the same value in every row.
+CONSTANTS = {"audit_is_delete_record": "0", "quote_version_id": "-1"}
+
 # Target columns of the unit numbers, with the typed-in text they come from.
 UNIT_NUMBERS = {
     "make_year_number": "rec_yr",
@@ -48,40 +64,40 @@ PLACEHOLDERS = (
 
 def item_columns() -> dict[str, Column]:
     """What an insured item contributes."""
-    return {
-        "quote_line_scheduled_item_unique_key": F.col("pol_item_ins_no"),
-        "quote_policy_number": cut("pol_no", TEXT_WIDTH),
-        "record_effective_date": F.col("pol_ver_dt"),
-        "location_id": cut("pol_ver_planloc_no", ID_WIDTH),
-        "schedule_number": F.col("sch_no"),
-        "schedule_sequence_number": F.col("sch_seq_no"),
-        "schedule_item_type_source_code": cut("item_ins_typ", CODE_WIDTH),
-        **{target: cut(source, TEXT_WIDTH) for target, source in DESCRIPTIONS.items()},
-        "appraised_date": midnight("appraisal_dt"),
-    }
+    return _fitted(
+        quote_line_scheduled_item_unique_key="pol_item_ins_no",
+        quote_policy_number="pol_no",
+        record_effective_date="pol_ver_dt",
+        location_id="pol_ver_planloc_no",
+        schedule_number="sch_no",
+        schedule_sequence_number="sch_seq_no",
+        schedule_item_type_source_code="item_ins_typ",
+        **DESCRIPTIONS,
+        appraised_date=midnight("appraisal_dt"),
+    )
 
 
 def header_columns() -> dict[str, Column]:
     """What a quote header contributes."""
-    return {
-        "policy_transaction_effective_date": date_number("policy_transaction_effective_date"),
-        "policy_transaction_expiry_date": F.col("record_expiry_date"),
-        "audit_is_active_record": indicator(is_open("record_expiry_date")),
-    }
+    return _fitted(
+        policy_transaction_effective_date=date_number("policy_transaction_effective_date"),
+        policy_transaction_expiry_date="record_expiry_date",
+        audit_is_active_record=indicator(is_open("record_expiry_date")),
+    )
 
 
 def location_columns() -> dict[str, Column]:
     """What a policy location contributes."""
-    return {"address_id": cut("loc_no", TEXT_WIDTH)}
+    return _fitted(address_id="loc_no")
 
 
 def coverage_columns() -> dict[str, Column]:
     """What a coverage and its amounts contribute."""
-    return {
-        "quote_line_coverage_id": cut("pol_cov_no", ID_WIDTH),
-        "limit_amount": F.col("cov_amt"),
-        "deductible_source_code": cut("deduct_amt", CODE_WIDTH),
-    }
+    return _fitted(
+        quote_line_coverage_id="pol_cov_no",
+        limit_amount="cov_amt",
+        deductible_source_code="deduct_amt",
+    )
 
 
 def unit_columns() -> dict[str, Column]:
@@ -90,23 +106,40 @@ def unit_columns() -> dict[str, Column]:
     Two entries look odd but are what the target is defined to hold: `make_name` is the text of the
     model year, and `engine_unit_source_code` is the horsepower or else the engine size.
     """
-    return {
+    return _fitted(
         **{target: parse_int(source) for target, source in UNIT_NUMBERS.items()},
-        "make_name": cut("rec_yr", TEXT_WIDTH),
-        "model_name": cut("rec_model", TEXT_WIDTH),
-        "maximum_speed_unit_source_code": cut("rec_max_speed_unit", CODE_WIDTH),
-        "engine_unit_source_code": cut(F.coalesce("rec_hp", "rec_engine_cc"), CODE_WIDTH),
-        "recreational_inboard_indicator": cut("rec_inboard_ind", ID_WIDTH),
-        "recreational_length_unit_source_code": cut("rec_len_unit", CODE_WIDTH),
-        "recreational_cooking_facility_indicator": cut("rec_cooking_fac_ind", ID_WIDTH),
-        "recreational_engine_cc_number": cut("rec_engine_cc", ID_WIDTH),
-    }
+        make_name="rec_yr",
+        model_name="rec_model",
+        maximum_speed_unit_source_code="rec_max_speed_unit",
+        engine_unit_source_code=F.coalesce("rec_hp", "rec_engine_cc"),
+        recreational_inboard_indicator="rec_inboard_ind",
+        recreational_length_unit_source_code="rec_len_unit",
+        recreational_cooking_facility_indicator="rec_cooking_fac_ind",
+        recreational_engine_cc_number="rec_engine_cc",
+    )
 
 
 def constant_columns(source_system: str) -> dict[str, Column]:
     """What every row holds."""
+    values = {"source_system_code": source_system, **CONSTANTS}
+    return {name: F.lit(value) for name, value in values.items()}
+
+
+def rule_breaks() -> dict[str, dict[str, Column]]:
+    """By rule and column, what a target row can show that this mapping never produces."""
+    active = indicator(is_open("policy_transaction_expiry_date"))
+    flag = "audit_is_active_record"
+    return {
+        "filled_placeholder": {name: F.isnotnull(name) for name in PLACEHOLDERS},
+        "too_long": {name: F.length(name) > width for name, width in WIDTHS.items()},
+        "wrong_constant": {name: ~F.col(name).eqNullSafe(v) for name, v in CONSTANTS.items()},
+        "flag_against_expiry": {flag: ~F.col(flag).eqNullSafe(active)},
+    }
+
+
+def _fitted(**sources: ColumnOrName) -> dict[str, Column]:
+    """Each target column's source, cut to the column's width if it has one."""
     return {
-        "source_system_code": F.lit(source_system),
-        "audit_is_delete_record": F.lit("0"),
-        "quote_version_id": F.lit(NO_VERSION_ID),
+        target: cut(source, WIDTHS[target]) if target in WIDTHS else as_column(source)
+        for target, source in sources.items()
     }

@@ -1,4 +1,4 @@
--- The scheduled item table from the enclosing statement's items, locations, codings, amounts, units.
+-- The scheduled items from the enclosing statement's items, locations, codings, amounts, units.
 WITH numbers AS {{whole_numbers}}
 SELECT DISTINCT
     i.pol_item_ins_no AS quote_line_scheduled_item_unique_key,

@@ -1,6 +1,8 @@
 WITH cells AS (
     SELECT column_name, cell FROM pol_item_ins
-    UNPIVOT (cell FOR column_name IN (pol_item_desc1, pol_item_desc2, pol_item_desc3, pol_item_desc4))
+    UNPIVOT (cell FOR column_name IN (
+        pol_item_desc1, pol_item_desc2, pol_item_desc3, pol_item_desc4
+    ))
     UNION ALL
     SELECT column_name, cell FROM ii_rec
     UNPIVOT (cell FOR column_name IN (
@@ -14,7 +16,7 @@ kinds AS (
     UNION ALL
     SELECT 'not_integer', unnest(['rec_yr', 'rec_hp', 'rec_max_speed', 'rec_len', 'rec_engine_cc'])
 ),
-judged AS (
+checked AS (
     SELECT column_name, loss_kind, cell,
         if(if(loss_kind = 'truncated', length(cell) > 256, number IS NULL), cell, NULL) AS lost
     FROM kinds LEFT JOIN cells USING (column_name) LEFT JOIN {{whole_numbers}} ON typed = cell
@@ -24,5 +26,5 @@ SELECT column_name, loss_kind,
     count(lost) AS lost_values,
     count(DISTINCT lost) AS distinct_lost,
     max(length(lost))::INTEGER AS longest_lost
-FROM judged
+FROM checked
 GROUP BY ALL

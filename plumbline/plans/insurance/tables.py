@@ -43,10 +43,15 @@ class RecordRule(NamedTuple):
         """The record key. The policy is not in it, so policies that share a key collapse."""
         return ["pol_ver_dt", self.record_no]
 
+    @property
+    def sort_key(self) -> list[str]:
+        """The record key with its more selective part first, which Spark sorts faster."""
+        return [self.record_no, "pol_ver_dt"]
+
     @property
     def bucket_by(self) -> list[str]:
         """The columns that the deduplicated table is distributed by."""
-        return ["pol_no", *self.key] if self.bucket_by_policy else self.key
+        return ["pol_no", *self.key] if self.bucket_by_policy else self.sort_key
 
 
 RECORD_RULES = {
@@ -68,7 +73,7 @@ def kept_records(spark: SparkSession, source_dir: str, name: str, start_date: da
     """A staging table from the start date on, with the one send of each record that counts."""
     rule = RECORD_RULES[name]
     sends = since(read_table(spark, source_dir, name), start_date)
-    return one_per_key(sends, rule.key, LOAD_TIME, latest=rule.latest_wins)
+    return one_per_key(sends, rule.sort_key, LOAD_TIME, latest=rule.latest_wins)
 
 
 def from_system(rows: DataFrame, source_system: str) -> DataFrame:

@@ -61,21 +61,23 @@ def symptom(start_date: date) -> Column:
     each one matters is left to the data.
     """
     engine_text, description = parse_int("engine_unit_source_code"), "schedule_item_description1"
+    broken_rules = {
+        rule: any_of(broken for name, broken in columns.items() if name in COMPARED_COLUMNS)
+        for rule, columns in mapping.rule_breaks().items()
+    }
+    horsepower = F.col("horsepower_number")
     signs = {
-        "null key": any_null([*MATCH_KEY, "quote_policy_number", "schedule_number"]),
-        "out of scope": ~in_period(VERSION_TIME, start_date) | (F.col("schedule_number") <= 0),
-        "filled placeholder": any_of(map(F.isnotnull, mapping.PLACEHOLDERS)),
-        "wrong version id": ~F.col("quote_version_id").eqNullSafe(mapping.NO_VERSION_ID),
-        "uncut text": any_of(F.length(name) > mapping.TEXT_WIDTH for name in mapping.DESCRIPTIONS),
-        "make against year": ~parse_int("make_name").eqNullSafe(F.col("make_year_number")),
-        "engine against horsepower": F.isnotnull("horsepower_number")
-        & ~engine_text.eqNullSafe(F.col("horsepower_number")),
-        "description in capitals": F.col(description).rlike(r"\A[^a-zA-Z]*[A-Z][^a-z]*\z"),
-        "odd deductible": F.col("deductible_source_code").rlike(r"\.|\A[1-9]\z"),
-        "padded description": F.col(description).endswith(" "),
-        "blank description": any_of(map(is_blank, mapping.DESCRIPTIONS)),
-        "coverage without limit": F.isnotnull(_COVERAGE) & F.isnull("limit_amount"),
-        "no expiry": F.isnull(_EXPIRY),
+        "null_key": any_null([*MATCH_KEY, "quote_policy_number", "schedule_number"]),
+        "out_of_scope": ~in_period(VERSION_TIME, start_date) | (F.col("schedule_number") <= 0),
+        **broken_rules,
+        "make_against_year": ~parse_int("make_name").eqNullSafe(F.col("make_year_number")),
+        "engine_against_horsepower": horsepower.isNotNull() & ~engine_text.eqNullSafe(horsepower),
+        "description_in_capitals": F.col(description).rlike(r"\A[^a-zA-Z]*[A-Z][^a-z]*\z"),
+        "odd_deductible": F.col("deductible_source_code").rlike(r"\.|\A[1-9]\z"),
+        "padded_description": F.col(description).endswith(" "),
+        "blank_description": any_of(map(is_blank, mapping.DESCRIPTIONS)),
+        "coverage_without_limit": F.isnotnull(_COVERAGE) & F.isnull("limit_amount"),
+        "no_expiry": F.isnull(_EXPIRY),
     }
     return first_label(signs, "none")
 
@@ -110,7 +112,7 @@ def fit_mismatch_risk(training: DataFrame) -> DataFrame:
 
 
 def score_mismatch_risk(rows: DataFrame, model: DataFrame) -> DataFrame:
-    """Add `mismatch_risk` to rows with a `symptom`, from the finest level that has seen the like."""
+    """Add `mismatch_risk` to rows with a `symptom`, from the finest level that has their like."""
 
     def risks(level: str, *keys: str) -> DataFrame:
         return model.where(F.col("level") == level).select(*keys, F.col("risk").alias(f"_{level}"))
@@ -192,7 +194,7 @@ def explain_reconcile_failures(
         *named(attributes),
         rows.alias("row_count"),
         F.when(F.least("qa_rows", "dev_rows") == 0, rows).alias("failed_rows"),
-        F.when(came, symptom(settings.start_date)).otherwise("never delivered").alias("symptom"),
+        F.when(came, symptom(settings.start_date)).otherwise("never_delivered").alias("symptom"),
     )
     return explain_failures(described, list(attributes), max_rules)
 

@@ -73,7 +73,7 @@ class PizzaRows:
         """
         raw = with_row_id(read_table(self.spark, self.source_dir, raw_table), tables)
         if fill_ids:
-            rest = assign_serial_ids(raw, ["entity"], "row_id")
+            rest = _with_new_ids(raw, tables)
         else:
             rest = count_copies(raw.where(F.isnull("row_id")))
         given = flag_shared_ids(raw, ["row_id", "entity"])
@@ -84,6 +84,10 @@ class PizzaRows:
         return _screened(identified, table, self.parents)
 
 
+def _with_new_ids(raw: DataFrame, tables: Sequence[TableRules]) -> DataFrame:
+    return assign_serial_ids(raw, "entity", [table.name for table in tables], "row_id")
+
+
 def _screened(
     identified: DataFrame, table: TableRules, parents: Mapping[str, DataFrame]
 ) -> DataFrame:
@@ -156,7 +160,7 @@ def assign_serial_keys(spark: SparkSession, source_dir: str) -> DataFrame:
         for t in tables
     }
     given = raw.where(F.isnotnull("row_id")).drop("row_id").distinct()
-    assigned = assign_serial_ids(raw, ["entity"], "row_id").withColumns(own_ids)
+    assigned = _with_new_ids(raw, tables).withColumns(own_ids)
     return union_all(
         rows.select(*SCHEMAS[ACTIVITY], F.lit(is_new).alias("key_assigned"))
         for rows, is_new in ((given, False), (assigned, True))

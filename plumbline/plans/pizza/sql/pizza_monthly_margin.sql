@@ -6,7 +6,9 @@ events AS (
     SELECT pizza_type_id, batch_date AS day, quantity_produced, labor_cost, energy_cost
     FROM accepted WHERE entity = 'production_batch'
 ),
-types AS (SELECT id AS pizza_type_id, pizza_name, base_price FROM accepted WHERE entity = 'pizza_type')
+types AS (
+    SELECT id AS pizza_type_id, pizza_name, base_price FROM accepted WHERE entity = 'pizza_type'
+)
 SELECT pizza_type_id, date_trunc('month', day)::DATE AS activity_month, pizza_name,
     coalesce(sum(quantity_sold), 0)::BIGINT AS units_sold,
     coalesce(sum(quantity_produced), 0)::BIGINT AS units_produced,

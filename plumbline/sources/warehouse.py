@@ -11,11 +11,11 @@ holds, so a restart needs no metastore. A table takes one writer at a time.
 
 import hashlib
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plumbline.session import shuffle_partitions
@@ -104,9 +104,9 @@ class StoredTable:
 class SnapshotTable(StoredTable):
     """A table that is always replaced as a whole.
 
-    With `bucket_by` it is hash-bucketed and sorted on those columns, so a lookup reads one bucket
+    With `bucket_by` it is hash-bucketed and sorted on those columns, so `find` reads few buckets
     and a join on them needs no shuffle. Set `skewed` if one value may hold many rows: its bucket is
-    then written by several tasks.
+    then written and read by several tasks, and joins shuffle as usual.
     """
 
     def __init__(
@@ -125,10 +125,14 @@ class SnapshotTable(StoredTable):
 
     def read(self) -> DataFrame:
         """The table's present rows. Later writes don't affect the result."""
-        load = self.current_load()
-        if self.spark.catalog.tableExists(self._entry(load)):
-            return self.spark.table(self._entry(load))
-        return self.spark.read.parquet(self.folder(load))
+        bucketed = self._open()
+        if not self.skewed:
+            return bucketed
+        return self.spark.read.schema(bucketed.schema).parquet(self.folder(self.current_load()))
+
+    def find(self, condition: Column) -> DataFrame:
+        """The rows that meet a condition, from only the buckets that can hold them."""
+        return self._open().where(condition)
 
     def create(self, rows: DataFrame, **write_options: object) -> DataFrame:
         """Write the table for the first time, and return the stored rows."""
@@ -140,33 +144,50 @@ class SnapshotTable(StoredTable):
         self, rows: DataFrame, load_id: str | None = None, **write_options: object
     ) -> DataFrame:
         """Replace the table, unless `load_id` wrote it last, and return the stored rows."""
+        if self.bucket_by and self.skewed:
+            rows = rows.hint("rebalance", *self.bucket_by)
+        elif self.bucket_by:
+            rows = rows.repartition(*self.bucket_by)
+        return self._swap_in(rows, load_id, write_options)
+
+    def update(self, changes: Mapping[str, Column]) -> DataFrame:
+        """Set columns in all rows at once, and return the stored rows.
+
+        Rows stay in their buckets, so nothing is shuffled and bucket columns can't be set.
+        """
+        if set(changes) & set(self.bucket_by):
+            raise ValueError(f"replace the table to change one of {self.bucket_by}")
+        return self._swap_in(self.read().withColumns(dict(changes)), None, {})
+
+    def _swap_in(self, rows: DataFrame, load_id: str | None, write_options: Mapping) -> DataFrame:
         earlier = self.live_loads()
         if earlier and earlier[0].load_id == load_id:
             load = earlier.pop()
         else:
             load = self._next_load(load_id, whole=True)
-            self._bucketed_writer(rows, load).saveAsTable(self._entry(load), **write_options)
+            writer = self._writer(rows, load)
+            if self.bucket_by:
+                writer = writer.bucketBy(shuffle_partitions(self.spark), self.bucket_by)
+                writer = writer.sortBy(self.bucket_by)
+            writer.saveAsTable(self._entry(load), **write_options)
         if not self.spark.catalog.tableExists(self._entry(load)):
             self.spark.catalog.createTable(self._entry(load), self.folder(load), "parquet")
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS SELECT * FROM {self._entry(load)}")
         for replaced in earlier:
             self.spark.sql(f"DROP TABLE IF EXISTS {self._entry(replaced)}")
-        return self.spark.table(self._entry(load))
+        return self.read()
+
+    def _open(self) -> DataFrame:
+        """The current load through the catalog, which knows its buckets, or else as plain files."""
+        load = self.current_load()
+        if self.spark.catalog.tableExists(self._entry(load)):
+            return self.spark.table(self._entry(load))
+        return self.spark.read.parquet(self.folder(load))
 
     def _entry(self, load: Load) -> str:
         """The external table over one load. Dropping it leaves the files alone."""
         return f"{self.name}_{load.token}"
 
-    def _bucketed_writer(self, rows: DataFrame, load: Load) -> DataFrameWriter:
-        if not self.bucket_by:
-            return self._writer(rows, load)
-        buckets = shuffle_partitions(self.spark)
-        if self.skewed:
-            rows = rows.hint("rebalance", *self.bucket_by)
-        else:
-            rows = rows.repartition(*self.bucket_by)
-        return self._writer(rows, load).bucketBy(buckets, self.bucket_by).sortBy(self.bucket_by)
-
 
 class LogTable(StoredTable):
     """A table that only grows. Its catalog view lies over `<name>_loads`, a partition per load."""
@@ -193,6 +214,10 @@ class LogTable(StoredTable):
         """The rows that one load wrote."""
         return self._read([load for load in self.loads() if load.load_id == load_id]).drop("load")
 
+    def read_others(self, load_id: str) -> DataFrame:
+        """The rows that all loads but one wrote."""
+        return self._read([load for load in self.loads() if load.load_id != load_id]).drop("load")
+
     def append(self, rows: DataFrame, load_id: str) -> None:
         """Add the rows, unless a load with that id has finished before."""
         if not self.has_load(load_id):

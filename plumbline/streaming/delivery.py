@@ -68,13 +68,13 @@ def stream_delivery_reconcile(
     expected = run.warehouse.snapshot("live.expected_items", ["version_day"], skewed=True)
     if not expected.exists():
         expected.create(rebuilt_items(spark, source_dir, settings).select(*COMPARED_COLUMNS, day))
-    qa = expected.read()
     findings = run.warehouse.log("findings.streamed_rows", FINDINGS_SCHEMA)
     tallies = run.warehouse.keyed("live.delivery_tallies", TALLY_SCHEMA, ["version_day"])
 
     def check(batch: DataFrame, load_id: str) -> None:
         (days,) = batch.select(day).agg(F.collect_set("version_day")).first()
-        findings.append(_findings(batch, qa.where(F.col("version_day").isin(days))), load_id)
+        qa = expected.find(F.col("version_day").isin(days))
+        findings.append(_findings(batch, qa), load_id)
         add_to_totals(tallies, _tallies(batch, findings.read_load(load_id)), load_id)
 
     run.drain(from_system(run.read(DELIVERED), settings.source_system), check, [findings, tallies])

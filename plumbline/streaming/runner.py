@@ -51,11 +51,7 @@ class StreamRun:
         return reader.option("maxFilesPerTrigger", per_batch).parquet(folder)
 
     def drain(
-        self,
-        stream: DataFrame,
-        write: Callable[[DataFrame, str], None],
-        tables: Sequence[LogTable],
-        output_mode: str = "update",
+        self, stream: DataFrame, write: Callable[[DataFrame, str], None], tables: Sequence[LogTable]
     ) -> None:
         """Pass each waiting micro-batch to `write`, with the load id to use for all `tables`.
 
@@ -72,11 +68,11 @@ class StreamRun:
 
         writer = (
             stream.writeStream.foreachBatch(write_once)
-            .outputMode(output_mode)
+            .outputMode("update")
             .option("checkpointLocation", f"{self.warehouse.root}/checkpoints/{self.name}")
             .trigger(availableNow=True)
         )
-        borrowed = set_defaults(self.spark, STATE_STORE)
+        borrowed = set_defaults(self.spark, self._defaults())
         try:
             query = writer.start()
         finally:
@@ -86,3 +82,13 @@ class StreamRun:
             query.awaitTermination()
         finally:
             query.stop()
+
+    def _defaults(self) -> dict[str, str]:
+        """Options that the query takes along when it starts, unless the session has its own.
+
+        State partitions are never merged, so on one machine more than one per core only costs time.
+        """
+        context = self.spark.sparkContext
+        if not context.master.startswith("local"):
+            return STATE_STORE
+        return {**STATE_STORE, "spark.sql.shuffle.partitions": str(context.defaultParallelism)}

@@ -7,18 +7,26 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.aggregates import latest_row
 from plumbline.functions.columns import any_null
-from plumbline.functions.dates import time_slot
-from plumbline.operators.conform import conform
+from plumbline.functions.dates import timestamp_literal
+from plumbline.operators.merge import touched_rows
+from plumbline.operators.rows import union_labelled
 from plumbline.operators.skew import lookup
+from plumbline.operators.timeline import join_within
 from plumbline.plans.insurance.tables import COVERAGE_KEY, ITEM_KEY, LOAD_TIME, RECORD_RULES, since
 from plumbline.registry import job
 from plumbline.settings import DEFAULTS, Settings
-from plumbline.sources.reader import read_table
 from plumbline.sources.schemas import SCHEMAS, TIMESTAMP
 from plumbline.sources.scratch import materialize
 from plumbline.streaming.runner import StreamRun
 from plumbline.streaming.state import extend_sessions, first_arrivals
 
+CODING_KEY = [*COVERAGE_KEY, "coding_loaded"]
+PAIR_SCHEMA = {
+    **{name: SCHEMAS["pol_cov_coding"][name] for name in COVERAGE_KEY},
+    "coding_loaded": TIMESTAMP,
+    "amount_loaded": TIMESTAMP,
+    "cov_amt": SCHEMAS["pol_cov_amts"]["cov_amt"],
+}
 SESSION_SCHEMA = {
     "pol_no": "string",
     "first_loaded": TIMESTAMP,
@@ -79,39 +87,51 @@ def stream_coverage_pairing(
     Each load of a coverage pairs with every load of its amounts up to `within_hours` before or
     after; pairs are appended to `live.coverage_pairs`. A partner can arrive at any time, so the
     loads still without one replace `live.unpaired_coverages` at the end of every run. Returns both.
+
+    Without a watermark, a stream-stream join would hold both streams in its state store for ever.
+    They are kept in the table `live.coverage_loads` instead, which is cheaper to write and scan.
     """
     run = StreamRun(spark, source_dir, settings, "coverage_pairing")
     reach = timedelta(hours=within_hours)
-    coding_loaded, amount_loaded = F.col("coding_loaded"), F.col("amount_loaded")
-
-    def loads(rows: DataFrame, time_name: str, *values: str) -> DataFrame:
-        complete = rows.where(~any_null([*COVERAGE_KEY, LOAD_TIME]))
-        return complete.select(*COVERAGE_KEY, F.col(LOAD_TIME).alias(time_name), *values)
-
-    # Its files are listed before the stream starts, so the stream will have seen all of these.
-    known_codings = loads(read_table(spark, source_dir, "pol_cov_coding"), "coding_loaded")
-
-    # A time slot in the join key spreads a much resent coverage over many tasks, and keeps each
-    # load from being compared with that coverage's whole history.
-    earliest, latest = coding_loaded - F.lit(reach), coding_loaded + F.lit(reach)
-    slots = F.array(time_slot(earliest, 2 * reach), time_slot(latest, 2 * reach))
-    codings = loads(run.read("pol_cov_coding"), "coding_loaded")
-    amounts = loads(run.read("pol_cov_amts"), "amount_loaded", "cov_amt")
-    pairs = (
-        codings.withColumn("slot", F.explode(slots))
-        .join(
-            amounts.withColumn("slot", time_slot(amount_loaded, 2 * reach)), [*COVERAGE_KEY, "slot"]
-        )
-        .where(amount_loaded.between(earliest, latest))
-        .drop("slot")
-    )
-    table = run.warehouse.log("live.coverage_pairs", dict(pairs.dtypes))
-    run.drain(pairs, table.append, [table], "append")
-
-    paired = table.read().select(*codings.columns).distinct()
-    alone = lookup(known_codings, paired, codings.columns, "left_anti")
+    sides = {
+        "coding": run.read("pol_cov_coding").withColumn("cov_amt", F.lit(None)),
+        "amount": run.read("pol_cov_amts").drop("deduct_amt"),
+    }
+    stream = union_labelled(sides, "side").where(~any_null([*COVERAGE_KEY, LOAD_TIME]))
+    arrived = run.warehouse.log("live.coverage_loads", dict(stream.dtypes))
+    pairs = run.warehouse.log("live.coverage_pairs", PAIR_SCHEMA)
+
+    def pair_up(batch: DataFrame, load_id: str) -> None:
+        arrived.append(batch, load_id)
+        new, old = arrived.read_load(load_id), arrived.read_others(load_id)
+        pairs.append(_new_pairs(new, old, reach), load_id)
+
+    run.drain(stream, pair_up, [arrived, pairs])
+    codings = _codings(arrived.read())
+    alone = lookup(codings, pairs.read().select(*CODING_KEY).distinct(), CODING_KEY, "left_anti")
     unpaired = run.warehouse.snapshot("live.unpaired_coverages").replace(alone)
-    return table.read().unionByName(conform(unpaired, table.schema, ["amount_loaded", "cov_amt"]))
+    return pairs.read().unionByName(unpaired, allowMissingColumns=True)
+
+
+def _codings(loads: DataFrame) -> DataFrame:
+    codings = loads.where(F.col("side") == "coding").drop("side", "cov_amt")
+    return codings.withColumnRenamed(LOAD_TIME, "coding_loaded")
+
+
+def _new_pairs(new: DataFrame, old: DataFrame, reach: timedelta) -> DataFrame:
+    """The pairs with a new load in them. Of the old loads, only those within reach are read."""
+    first, last = new.agg(F.min(LOAD_TIME) - F.lit(reach), F.max(LOAD_TIME) + F.lit(reach)).first()
+    loads = new.withColumn("is_new", F.lit(True))
+    if first is not None:
+        in_reach = F.col(LOAD_TIME).between(timestamp_literal(first), timestamp_literal(last))
+        partners = touched_rows(old.where(in_reach), new, COVERAGE_KEY)
+        loads = loads.unionByName(partners.withColumn("is_new", F.lit(False)))
+    amounts = loads.where(F.col("side") == "amount").withColumnsRenamed(
+        {LOAD_TIME: "amount_loaded", "is_new": "amount_is_new"}
+    )
+    times = ("coding_loaded", "amount_loaded")
+    paired = join_within(_codings(loads), amounts, COVERAGE_KEY, times, reach)
+    return paired.where(F.col("is_new") | F.col("amount_is_new"))
 
 
 @job

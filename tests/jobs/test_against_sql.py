@@ -26,7 +26,8 @@ AS_IF_HUGE = {
 
 def pytest_generate_tests(metafunc):
     more = ["empty", "generated", "huge"] if metafunc.config.getoption("thorough") else []
-    metafunc.parametrize("case", ["rough", *more])
+    if "case" in metafunc.fixturenames:
+        metafunc.parametrize("case", ["rough", *more])
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
@@ -34,3 +35,8 @@ def test_job_matches_its_sql(spark, rough, tmp_path, case, name):
     source = {"empty": write_sources(tmp_path), "generated": generated("sf0.01")}.get(case, rough)
     with configured(spark, AS_IF_HUGE if case == "huge" else {}):
         assert_matches_sql(all_jobs()[name](spark, source), source, name, name in ORDERED_JOBS)
+
+
+@pytest.mark.parametrize("name", sorted({*all_jobs()} - {*STATED_JOBS, "validate_schedule_items"}))
+def test_other_jobs_give_no_rows_for_empty_tables(spark, tmp_path, name):
+    assert all_jobs()[name](spark, write_sources(tmp_path)).collect() == []

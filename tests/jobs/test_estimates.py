@@ -84,7 +84,8 @@ def test_key_overlap_is_within_five_percent(spark, source):
 def test_heavy_policies_are_all_found_and_light_ones_never(spark, source):
     found = grouped(rows_of(estimates.heavy_policies(spark, source)))
     for name in STAGING_TABLES:
-        counts = Counter(p for (p,) in query(source, f"SELECT pol_no FROM {name}")[1] if p is not None)
+        _, staged = query(source, f"SELECT pol_no FROM {name} WHERE pol_no IS NOT NULL")
+        counts = Counter(policy for (policy,) in staged)
         size, reported = counts.total(), {row[1]: row[2:] for row in found.get(name, [])}
         assert {policy for policy, rows in counts.items() if rows * 100 >= size} <= set(reported)
         for policy, (estimate, table_rows) in reported.items():

@@ -48,7 +48,8 @@ def test_tiers_are_settled_ordered_and_tighter_than_equal_ones(spark, settings,
 def test_likes_are_predicted_better_than_by_followers_alone(spark, tmp_path, settings, warehouse):
     cut = datetime(2024, 11, 1)
     posts = records_of(generated("sf0.01"), "influencer_instagram")
-    posts.append({"user_id": -1, "post_timestamp": cut, "follower_count": 2**62, "like_count": 2**50})
+    huge = {"follower_count": 2**62, "like_count": 2**50}
+    posts.append({"user_id": -1, "post_timestamp": cut, **huge})
     source = write_sources(tmp_path / "source", influencer_instagram=posts)
     scored = influencers.predict_post_likes(spark, source, settings)
     found = rows_of(scored)
@@ -57,7 +58,8 @@ def test_likes_are_predicted_better_than_by_followers_alone(spark, tmp_path, set
         source,
         """SELECT user_id, post_timestamp, follower_count, like_count
         FROM (SELECT DISTINCT * FROM influencer_instagram)
-        WHERE user_id NOTNULL AND post_timestamp NOTNULL AND follower_count > 0 AND like_count > 0""",
+        WHERE user_id IS NOT NULL AND post_timestamp IS NOT NULL
+            AND follower_count > 0 AND like_count > 0""",
     )
     assert_rows([row[:4] for row in found], [row for row in usable if row[1] >= cut])
     line = np.polyfit(*np.log([row[2:] for row in usable if row[1] < cut]).T, 1)
@@ -76,7 +78,8 @@ def test_likes_are_predicted_better_than_by_followers_alone(spark, tmp_path, set
 
 
 def test_likes_are_predicted_even_without_training_posts(spark, tmp_path):
-    post = {"user_id": 1, "post_timestamp": datetime(2025, 1, 1), "follower_count": 9, "like_count": 3}
+    posted = datetime(2025, 1, 1)
+    post = {"user_id": 1, "post_timestamp": posted, "follower_count": 9, "like_count": 3}
     source = write_sources(tmp_path, influencer_instagram=[post])
     assert_rows(influencers.predict_post_likes(spark, source), [(*post.values(), 1.0)])
 
@@ -86,7 +89,9 @@ def test_demand_is_forecast_better_than_by_weekday_means(spark, settings, wareho
     found = rows_of(pizza.forecast_pizza_demand(spark, source, settings))
     accepted = f"FROM ({expected_sql('accepted_pizza_rows')}) WHERE entity ="
     _, types = query(source, f"SELECT id {accepted} 'pizza_type'")
-    _, sales = query(source, f"SELECT pizza_type_id, sale_date, quantity_sold {accepted} 'pizza_sales'")
+    _, sales = query(
+        source, f"SELECT pizza_type_id, sale_date, quantity_sold {accepted} 'pizza_sales'"
+    )
     sold = Counter()
     for type_id, day, units in sales:
         sold[type_id, day] += units
@@ -95,7 +100,10 @@ def test_demand_is_forecast_better_than_by_weekday_means(spark, settings, wareho
     assert_rows([r[:3] for r in found], [(t, day, sold[t, day]) for (t,) in types for day in ahead])
 
     _, _, actual, forecast = zip(*found, strict=True)
-    baseline = [max(mean(sold[t, d] for d in history[day.weekday() :: 7]), 0) for t, day, *_ in found]
+    baseline = [
+        max(mean(sold[type_id, past] for past in history[day.weekday() :: 7]), 0)
+        for type_id, day, *_ in found
+    ]
     error = squared_error(forecast, actual)
     assert min(forecast) >= 0 and error < squared_error(baseline, actual)
     reported = warehouse.snapshot("analytics.pizza_demand_forecast_error").read().first()
@@ -118,7 +126,8 @@ def test_a_forecast_follows_each_types_own_weekdays_and_ignores_later_sales(spar
     source = write_sources(tmp_path, pizza_master=types, pizza_activity=sales)
     found = rows_of(pizza.forecast_pizza_demand(spark, source))
     assert len(found) == 3 * 28
-    assert all(forecast == pytest.approx(10 if actual else 0, abs=1e-6) for *_, actual, forecast in found)
+    for *_, actual, forecast in found:
+        assert forecast == pytest.approx(10 if actual else 0, abs=1e-6)
 
 
 def test_mismatch_risk_beats_the_rate_of_the_item_type(spark, settings, warehouse):
@@ -193,8 +202,8 @@ def test_planted_faults_are_explained(spark, tmp_path):
     source = write_sources(tmp_path, **tables, **{DELIVERED: faulty})
     rules = triage.explain_reconcile_failures(spark, source).collect()
     assert [(rule.condition, rule.failure_rate, rule.main_symptom) for rule in rules] == [
-        ("item_type = 'JWL'", 1.0, "wrong version id"),
-        ("version_month = '2024-08-01'", 1.0, "never delivered"),
+        ("item_type = 'JWL'", 1.0, "wrong_constant"),
+        ("version_month = '2024-08-01'", 1.0, "never_delivered"),
         ("all other rows", 0.0, None),
     ]
     assert sum(rule.row_count for rule in rules) == len(delivery)

@@ -95,12 +95,13 @@ def test_the_pizza_load_puts_each_distinct_row_in_one_place(
         assert {row[:-1] for row in quarantined} <= set(query(rough, f"FROM {raw}")[1])
         rejected.update(row[0] for row in quarantined)
     for table in RAW_TABLES:
-        stored, counts = warehouse.snapshot(f"pizza_factory.{table.name}").read(), report[table.name]
-        ids = [row[0] for row in rows_of(stored)]
+        stored = warehouse.snapshot(f"pizza_factory.{table.name}").read()
+        ids, counts = [row[0] for row in rows_of(stored)], report[table.name]
         assert stored.dtypes == list(table.schema.items())
         assert len(ids) == len(set(ids) - {None}) == counts.accepted
         assert counts.repeats + rejected[table.name] + len(ids) == counts.rows_read
 
+    from_tables = replace(settings, reuse_stored=True)
     for _ in range(2):
-        margins = reports.pizza_monthly_margin(spark, "unused", replace(settings, reuse_stored=True))
+        margins = reports.pizza_monthly_margin(spark, "unused", from_tables)
         assert_matches_sql(margins, rough, "pizza_monthly_margin")

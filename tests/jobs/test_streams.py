@@ -49,14 +49,16 @@ def test_items_are_landed_or_set_aside_once(spark, rough, settings, warehouse, s
 
 
 def test_coverages_are_paired_once(spark, rough, settings, stopped):
-    resumed(spark, rough, settings, stopped("live.coverage_pairs", nth=2), "stream_coverage_pairing")
+    stop = stopped("live.coverage_pairs", nth=2)
+    resumed(spark, rough, settings, stop, "stream_coverage_pairing")
 
 
 def test_findings_add_up_to_the_tallies(spark, rough, settings, warehouse, stopped):
     stop = stopped("live.delivery_tallies", nth=2)
     tallies = resumed(spark, rough, settings, stop, "stream_delivery_reconcile")
     findings = warehouse.log("findings.streamed_rows", delivery.FINDINGS_SCHEMA).read()
-    counts = {kind: sum(day[f"{kind}_rows"] for day in tallies) for kind in ("differing", "unknown")}
+    kinds = ("differing", "unknown")
+    counts = {kind: sum(day[f"{kind}_rows"] for day in tallies) for kind in kinds}
     assert_rows(findings.groupBy("finding").count(), counts.items())
 
 

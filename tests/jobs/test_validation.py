@@ -29,7 +29,9 @@ STORED = {
 }
 
 
-def test_a_stopped_validation_is_finished_and_logged_once(spark, rough, settings, warehouse, stopped):
+def test_a_stopped_validation_is_finished_and_logged_once(
+    spark, rough, settings, warehouse, stopped
+):
     log = warehouse.log(validation.LOG_TABLE, validation.LOG_SCHEMA)
     for table in ("qa.ii_rec", validation.LOG_TABLE):
         with stopped(table):
@@ -56,7 +58,11 @@ def test_a_stopped_validation_is_finished_and_logged_once(spark, rough, settings
 def test_a_faithful_delivery_of_another_system_and_period_passes(spark, tmp_path, settings):
     version = datetime(2020, 5, 1)
     staged = {"pol_no": "P", "pol_ver_dt": version}
-    quoted = {"source_system_code": "BRK", "quote_policy_number": "P", "policy_version_date": version}
+    quoted = {
+        "source_system_code": "BRK",
+        "quote_policy_number": "P",
+        "policy_version_date": version,
+    }
     delivered = {
         "quote_line_scheduled_item_unique_key": 1,
         "quote_policy_number": "P",

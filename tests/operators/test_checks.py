@@ -59,16 +59,17 @@ def test_a_row_is_rejected_for_its_first_fault_but_reported_for_all(spark):
 
 
 def test_repeats_do_not_share_an_id_but_different_rows_do(spark, any_skew):
-    offered = [(1, "a")] * 5 + [(2, v) for v in "abbc"] + [(3, "a"), (3, None), (4, "a"), (None, "a")]
+    offered = [(1, "a")] * 5 + [(2, v) for v in "abbc"]
+    offered += [(3, "a"), (3, None), (4, "a"), (None, "a")]
     flagged = constraints.flag_shared_ids(table(spark, "id int, v string", offered), ["id"])
     sharing = [(2, "a", 1), (2, "b", 2), (2, "c", 1), (3, "a", 1), (3, None, 1)]
     assert_rows(flagged, [(1, "a", 5, False), (4, "a", 1, False), *[(*r, True) for r in sharing]])
 
 
 def test_serial_ids_go_on_from_the_greatest_or_from_zero(spark):
-    offered = [("x", -7, "q"), ("x", None, "b"), ("x", None, "b"), ("x", None, None), ("y", None, "")]
+    offered = [("x", -7, "q"), *[("x", None, "b")] * 2, ("x", None, None), ("y", None, "")]
     rows = table(spark, "g string, id bigint, v string", offered)
-    assigned = constraints.assign_serial_ids(rows, ["g"], "id")
+    assigned = constraints.assign_serial_ids(rows, "g", ["x", "y"], "id")
     assert_rows(assigned, [("x", -6, None, 1), ("x", -5, "b", 2), ("y", 1, "", 1)])
 
 
@@ -80,7 +81,7 @@ def test_conforming_orders_casts_and_fills_placeholders(spark):
 
 
 def test_ambiguous_codes_are_marked_and_multiply_nothing(spark):
-    entries = [("a", "A"), ("a", "A"), ("a", None), ("b", "B"), ("b", "b"), ("c", None), (None, "N")]
+    entries = [*[("a", "A")] * 2, ("a", None), ("b", "B"), ("b", "b"), ("c", None), (None, "N")]
     cross_walk = table(spark, "source_code string, target_code string", entries)
     rows = table(spark, "code string", [("a",), ("b",), ("c",), ("a ",), (None,)])
     translated = translate_codes(rows, "code", code_targets(cross_walk, ["source_code"]))

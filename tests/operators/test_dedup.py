@@ -61,5 +61,5 @@ def test_only_rows_that_beat_the_stored_ones_are_merged(spark):
         best = winner(group + ([stored[key]] if key in stored else []), True)
         if best != stored.get(key):
             expected.append((*best, key in stored))
-    changes = newer_rows(table(spark, SENDS, stored.values()), table(spark, SENDS, load), ["k"], "t")
-    assert_rows(changes, expected)
+    before = table(spark, SENDS, stored.values())
+    assert_rows(newer_rows(before, table(spark, SENDS, load), ["k"], "t"), expected)

@@ -10,7 +10,7 @@ from tests.support import assert_rows, rows_of, table
 CELLS = "kind string, week int, symptom string, row_count bigint, failed_rows bigint"
 
 
-def test_separate_blobs_are_recovered_from_a_poor_first_split(spark):
+def test_separate_blobs_are_recovered_from_the_better_of_two_poor_starts(spark):
     chance = random.Random(1)
     sizes = {1: 60, 2: 25, 3: 35}
     points = [
@@ -20,21 +20,23 @@ def test_separate_blobs_are_recovered_from_a_poor_first_split(spark):
     ]
     frame = table(spark, "blob int, x double, y double", points)
     first_split = F.when(F.col("x") < 10.5, 9).when(F.col("x") < 29.5, 4).otherwise(7)
-    segments = refine_segments(frame, ["x", "y"], first_split)
+    segments = refine_segments(frame, ["x", "y"], [F.lit(0), first_split])
     assert_rows(segments.select("blob", "segment").distinct(), [(1, 1), (2, 2), (3, 3)])
 
 
 def test_equal_points_share_a_segment_and_no_points_give_none(spark):
     frame = table(spark, "id int, x double", [(n, 2.5) for n in range(4)])
-    assert_rows(refine_segments(frame, ["x"], F.col("id")).select("segment"), [(1,)] * 4)
-    assert_rows(refine_segments(frame.limit(0), ["x"], F.col("id")), [])
+    assert_rows(refine_segments(frame, ["x"], [F.col("id")]).select("segment"), [(1,)] * 4)
+    assert_rows(refine_segments(frame.limit(0), ["x"], [F.col("id")]), [])
 
 
 def test_planted_causes_are_found_in_order_of_weight_and_nothing_else(spark):
     def cell(kind, week):
         if kind is None:
             return kind, week, "untyped", 100, 90
-        return (kind, week, "late", 100, 80) if (kind, week) == ("b", 3) else (kind, week, "-", 100, 5)
+        if (kind, week) == ("b", 3):
+            return kind, week, "late", 100, 80
+        return kind, week, "-", 100, 5
 
     cells = table(spark, CELLS, [cell(*values) for values in product([None, *"abc"], range(6))])
     rules = explain_failures(cells, ["kind", "week"], max_rules=5)

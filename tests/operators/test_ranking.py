@@ -40,7 +40,7 @@ def test_quantiles_are_the_values_at_their_positions(spark):
     rows += [("many", 5)] * 400
     shares = {"a": Fraction(7, 100), "b": Fraction(1, 2), "c": Fraction(95, 100), "d": Fraction(1)}
     expected = [
-        (key, *[sorted(v for _, v in group)[math.ceil(len(group) * s) - 1] for s in shares.values()])
+        (key, *[sorted(group)[math.ceil(len(group) * share) - 1][1] for share in shares.values()])
         for key, group in grouped(rows).items()
     ]
     histogram = table(spark, "k string, v int", rows).groupBy("k", "v").count()

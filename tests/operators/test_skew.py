@@ -36,7 +36,8 @@ def test_parents_get_each_distinct_child_or_one_row_of_nulls(spark, any_skew):
     parents = [(1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")]
     children = [(1, n // 2) for n in range(20)] + [(2, None), (2, None), (None, 1)] + [(9, 9)] * 5
     frame = table(spark, "k int, child int", children)
-    joined = join_children(table(spark, "k int, p string", parents), frame, ["k"], hot_keys(frame, ["k"]))
+    hot = hot_keys(frame, ["k"])
+    joined = join_children(table(spark, "k int, p string", parents), frame, ["k"], hot)
     many = [(1, parent, n) for parent in "ab" for n in range(10)]
     assert_rows(joined, [*many, (2, "c", None), (3, "d", None), (None, "e", None)])
 
@@ -55,7 +56,8 @@ def test_the_children_of_a_hot_key_are_spread_over_tasks(spark):
 
 
 def test_work_per_key_gives_the_plain_result(spark, any_skew):
-    rows = table(spark, "k int, v int", [(None, n % 3) for n in range(9)] + [(1, 1), (1, 1), (2, 5)])
+    keyless = [(None, n % 3) for n in range(9)]
+    rows = table(spark, "k int, v int", [*keyless, (1, 1), (1, 1), (2, 5)])
     variants = per_key(rows, ["k"], lambda part: part.distinct().groupBy("k").count())
     assert_rows(variants, [(None, 3), (1, 1), (2, 1)])
 

@@ -1,10 +1,11 @@
 import random
-from itertools import groupby
+from datetime import timedelta
+from itertools import groupby, product
 
 from pyspark.sql import functions as F
 
 from plumbline.operators.skew import hot_keys
-from plumbline.operators.timeline import as_of_join, position, validity_periods, walk
+from plumbline.operators.timeline import as_of_join, join_within, position, validity_periods, walk
 from tests.support import (
     SPLIT_EARLY,
     assert_rows,
@@ -48,6 +49,17 @@ def test_as_of_join_finds_the_latest_state_up_to_each_probe(spark, any_skew):
     assert_rows(found, expected)
 
 
+def test_rows_within_reach_are_joined_once_each_ends_included(spark):
+    left, right, reach = random_events(4), random_events(5), timedelta(seconds=45)
+    expected = [
+        (*a, *b[1:])
+        for a, b in product(left, right)
+        if None not in (*a[:2], b[1]) and a[0] == b[0] and abs(a[1] - b[1]) <= reach
+    ]
+    others = table(spark, EVENTS, right).toDF("k", "u", "w")
+    assert_rows(join_within(table(spark, EVENTS, left), others, ["k"], ("t", "u"), reach), expected)
+
+
 def test_periods_start_where_values_change_and_leave_no_gaps(spark, any_skew):
     events, expected = random_events(3), []
     for timeline in timelines(events).values():

@@ -137,6 +137,7 @@ def _influencer_edges() -> dict[str, list[dict]]:
         return {"user_id": user_id, "username": username, "post_timestamp": posted, **counts}
 
     recent = datetime(2024, 12, 1)
+    spellings = ["zoébell🍕", "zoebell🍕", "oébell🍕", "ZOÉBELL", "zoébel🍕l", "abcd", "isa"]
     return {
         "influencer_instagram": [
             *[post(1, name) for name in ("isa", "Isa", " isa", None, "@Zoé_Bell.🍕", "ab_cd")],
@@ -152,10 +153,7 @@ def _influencer_edges() -> dict[str, list[dict]]:
         ],
         "influencer_youtube": [
             *[{"username": "!first", "subscriber_count": count} for count in (100, 50, 50, None)],
-            *[
-                {"username": name, "subscriber_count": 0}
-                for name in ("zoébell🍕", "zoebell🍕", "oébell🍕", "ZOÉBELL", "zoébel🍕l", "abcd", "isa")
-            ],
+            *[{"username": name, "subscriber_count": 0} for name in spellings],
         ],
     }
 

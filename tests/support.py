@@ -27,7 +27,7 @@ ARROW_TYPES = {
     "decimal(18,4)": pa.decimal128(18, 4),
 }
 DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
-# Makes Spark treat a few thousand rows as it would billions: no broadcast, and hot partitions split.
+# Makes Spark treat a few thousand rows as it would billions: no broadcasts, hot partitions split.
 SPLIT_EARLY = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": "false",

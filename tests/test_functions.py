@@ -37,7 +37,8 @@ def test_overflow_is_decided_after_rounding(spark):
 
 def test_timestamps_are_shown_with_six_decimals(spark):
     times = [SKIPPED_HOUR, SKIPPED_HOUR.replace(microsecond=120), None]
-    shown = results(spark, "timestamp_ntz", times, casts.with_six_decimals(F.col("x").cast("string")))
+    in_full = casts.with_six_decimals(F.col("x").cast("string"))
+    shown = results(spark, "timestamp_ntz", times, in_full)
     assert shown == ["2024-03-10 02:30:00.000000", "2024-03-10 02:30:00.000120", None]
 
 
@@ -64,7 +65,8 @@ def test_slots_and_whole_division_go_towards_minus_infinity(spark):
         value // 3 for value in (-7, -6, 7, 2**62 + 1)
     ]
     times = [datetime(1969, 12, 31, 23, 59, 59, 999999), datetime(1970, 1, 1, 1)]
-    assert results(spark, "timestamp_ntz", times, dates.time_slot("x", timedelta(hours=1))) == [-1, 1]
+    hour = dates.time_slot("x", timedelta(hours=1))
+    assert results(spark, "timestamp_ntz", times, hour) == [-1, 1]
 
 
 def test_a_period_includes_its_start_but_not_its_end(spark):
@@ -86,7 +88,8 @@ def test_the_first_true_condition_gives_the_label(spark):
 
 def test_odd_column_names_survive_as_sql_text(spark):
     frame = table(spark, "a int, b int", [(1, None)]).toDF("select", "it`s a.b")
-    assert rows_of(frame.select(any_null(frame.columns), packed(frame.columns))) == [(True, (1, None))]
+    selected = frame.select(any_null(frame.columns), packed(frame.columns))
+    assert rows_of(selected) == [(True, (1, None))]
 
 
 def test_a_null_time_is_oldest_and_ties_go_to_the_least_row(spark):

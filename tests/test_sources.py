@@ -28,7 +28,7 @@ def pairs(spark, *rows):
 
 def failing_halfway(spark):
     value = F.when(F.col("id") == 7, F.raise_error("stopped for the test")).otherwise("new")
-    return spark.range(8, numPartitions=8).select(F.col("id").cast("int").alias("k"), value.alias("v"))
+    return spark.range(8, numPartitions=8).select(F.col("id").cast("int"), value).toDF(*PAIRS)
 
 
 def parquet_files(folder):
@@ -135,13 +135,15 @@ def test_tables_outlive_their_catalog(spark, settings, warehouse):
     assert_rows(spark.table("restarted_s.log"), [(2, "b")])
 
 
-def test_a_lookup_reads_one_bucket_and_a_hot_bucket_is_written_by_many_tasks(spark, warehouse):
+def test_a_lookup_reads_one_bucket_and_a_hot_bucket_is_left_to_many_tasks(spark, warehouse):
     rows = spark.range(60_000, numPartitions=8).select(
         F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("k"), F.hash("id").alias("v")
     )
+    snapshot = warehouse.snapshot("s.t", ["k"], skewed=True)
     with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
-        stored = warehouse.snapshot("s.t", ["k"], skewed=True).replace(rows)
-    hot = stored.where("k = 0")
+        snapshot.replace(rows)
+    hot = snapshot.find(F.col("k") == 0)
+    assert "Bucketed: true" not in executed_plan(snapshot.read().groupBy("k").count())
     assert hot.select(F.input_file_name()).distinct().count() > 1
     assert "SelectedBucketsCount: 1 out of 8" in executed_plan(hot.groupBy("k").count())
 
