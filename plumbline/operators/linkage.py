@@ -52,19 +52,17 @@ class Linker:
         return F.transform(text_array(quoted(self.columns)), lambda value: F.xxhash64(fold(value)))
 
     def learn(self, known: DataFrame) -> Similarity:
-        """Fit a logistic regression to pairs of `left` and `right` records that belong together.
+        """Fit a logistic regression to pairs of `left` and `right` records that share a unique id.
 
         The counter-examples are the mistakes that linking could make: where several known pairs
         share a signature, the first one's left record with the last one's right record. Examples
         are counted by their pattern of agreement, so the fit itself is small at any scale.
         """
-        pair = F.struct("left", "right")
         mixed_up = (
             known.select("*", self._signature("left"))
             .groupBy("_signature")
-            .agg(F.min(pair).alias("first"), F.max(pair).alias("last"))
-            .where(F.col("first") != F.col("last"))
-            .select("first.left", "last.right")
+            .agg(F.min("left").alias("left"), F.max("right").alias("right"))
+            .where(F.col("left.id") != F.col("right.id"))
         )
         examples = union_all(
             pairs.select(_agreement().alias("agreement"), F.lit(label).alias("label"))

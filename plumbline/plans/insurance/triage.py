@@ -216,12 +216,12 @@ def link_unmatched_rows(
     linker = Linker(LINK_COLUMNS, LINK_SIGNATURES)
     record = F.struct(F.struct(*LINK_ID).alias("id"), linker.cells().alias("cells"))
     stacked = compare_items(spark, source_dir, settings).stacked(COMPARED_COLUMNS)
-    records = materialize(stacked.select("side", *LINK_ID, record.alias("record")))
+    records = materialize(stacked.select("side", *LINK_ID, record.alias("record")).distinct())
     qa, dev = (records.where(F.col("side") == side) for side in ("QA", "DEV"))
     sides = Comparison(qa, dev, BUSINESS_KEY, [*LINK_ID, "record"])
 
     known = sides.pairs(LINK_ID).select("qa.record", "dev.record").toDF("left", "right")
-    similarity = linker.learn(known)
+    similarity = linker.learn(materialize(known))
     terms = {"(bias)": similarity.bias, **dict(zip(LINK_COLUMNS, similarity.weights, strict=True))}
     weights = [{"column_name": name, "weight": weight} for name, weight in terms.items()]
     table = Warehouse(spark, settings.warehouse_dir).snapshot("models.row_similarity")
@@ -229,7 +229,7 @@ def link_unmatched_rows(
 
     shared_keys = materialize(sides.key_tally().where(F.col("key_status") == "both"))
     left, right = (
-        lookup(rows, shared_keys, BUSINESS_KEY, "left_anti").select("record").distinct().toDF(name)
+        lookup(rows, shared_keys, BUSINESS_KEY, "left_anti").select("record").toDF(name)
         for name, rows in (("left", qa), ("right", dev))
     )
     return linker.link(left, right, similarity, min_probability).select(

@@ -1,5 +1,7 @@
 """The few file system calls that jobs need, on whatever storage Spark is configured for."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -20,11 +22,25 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
+def count_files(spark: SparkSession, folder: str) -> int:
+    """How many entries a folder has, without the hidden ones that Spark doesn't read."""
+    file_system, pattern = _resolve(spark, f"{folder}/[!_.]*")
+    return len(file_system.globStatus(pattern))
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """Names of the folders in `parent` that a Spark write has marked as complete, sorted."""
     file_system, pattern = _resolve(spark, f"{parent}/*/_SUCCESS")
-    markers = file_system.globStatus(pattern) or []
-    return sorted(marker.getPath().getParent().getName() for marker in markers)
+    markers = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(pattern))
+    # One text for all of them, since every call into the JVM takes time.
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(markers)
+    return sorted(re.findall(r"([^/]+)/_SUCCESS", listing))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder if it is absent."""
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
 
 
 def make_temporary_folder(spark: SparkSession, path: str) -> None:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plumbline.session import shuffle_partitions
-from plumbline.sources.files import finished_folders, qualified
+from plumbline.sources.files import finished_folders, make_folder, qualified
 from plumbline.sources.schemas import Schema, ddl
 from plumbline.sources.scratch import scratch_folder
 
@@ -195,6 +195,7 @@ class LogTable(StoredTable):
     def __init__(self, spark: SparkSession, name: str, path: str, schema: Schema):
         super().__init__(spark, name, path)
         self.schema = dict(schema)
+        make_folder(spark, path)
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name}_loads ({ddl(schema)}) USING parquet "
             f"PARTITIONED BY (load string) LOCATION {_quoted(path)}"
@@ -293,15 +294,16 @@ class KeyedTable(LogTable):
 class Warehouse:
     """The folder that holds a job's output tables, as `<root>/<schema>/<table>`.
 
-    Without a root, a scratch folder is used. In the catalog a schema's name gets a prefix that is
-    derived from the root, so that warehouses never clash; `spark.plumbline.schemaPrefix` sets
-    another one, or none.
+    In the catalog a schema's name gets a prefix that is derived from the root, so that warehouses
+    never clash; `spark.plumbline.schemaPrefix` sets another one, or none. Without a root, a scratch
+    folder is used, and the prefix always marks the schemas as those of a trial run.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = qualified(spark, root or scratch_folder(spark))
-        self.prefix = spark.conf.get(SCHEMA_PREFIX_OPTION, f"w{load_id_of(self.root)[:10]}_")
+        unique = f"w{load_id_of(self.root)[:10]}_"
+        self.prefix = spark.conf.get(SCHEMA_PREFIX_OPTION, unique) if root else f"trial_{unique}"
 
     def ensure_schema(self, schema: str) -> str:
         """Create the schema if it is absent, and return its name in the catalog."""

@@ -84,8 +84,11 @@ def stream_delivery_reconcile(
 def _findings(delivered: DataFrame, qa: DataFrame) -> DataFrame:
     """The delivered rows that no rebuilt row equals, with their `finding`."""
     row = packed(COMPARED_COLUMNS).alias("row")
-    unequal = delivered.select("*", row).join(
-        qa.select(*MATCH_KEY, row), [*MATCH_KEY, "row"], "left_anti"
+    uncompared = delivered.drop(*COMPARED_COLUMNS).columns
+    unequal = (
+        delivered.select(*MATCH_KEY, row, *uncompared)
+        .join(qa.select(*MATCH_KEY, row), [*MATCH_KEY, "row"], "left_anti")
+        .select("row.*", *uncompared)
     )
     known_keys = qa.select(*MATCH_KEY).distinct().withColumn("finding", F.lit("differing"))
     return lookup(unequal, known_keys, MATCH_KEY).fillna({"finding": "unknown"})

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.session import set_defaults
 from plumbline.settings import Settings
-from plumbline.sources.files import is_folder
+from plumbline.sources.files import count_files, is_folder
 from plumbline.sources.reader import read_table, table_path
 from plumbline.sources.schemas import SCHEMAS, ddl
 from plumbline.sources.warehouse import LogTable, Warehouse
@@ -40,13 +40,14 @@ class StreamRun:
         point to resume from, so it is first cut, once and in order, into parts under `landing`.
         """
         folder = table_path(self.source_dir, table)
-        rows = read_table(self.spark, self.source_dir, table)
         if not is_folder(self.spark, folder):
             landing = self.warehouse.snapshot(f"landing.{table}")
             if not landing.exists():
+                rows = read_table(self.spark, self.source_dir, table)
                 landing.create(rows, maxRecordsPerFile=math.ceil(rows.count() / self.batches))
-            folder, rows = landing.folder(landing.current_load()), landing.read()
-        per_batch = min(max(len(rows.inputFiles()) // self.batches, 1), MAX_FILES_PER_BATCH)
+            folder = landing.folder(landing.current_load())
+        files = count_files(self.spark, folder)
+        per_batch = min(max(files // self.batches, 1), MAX_FILES_PER_BATCH)
         reader = self.spark.readStream.schema(ddl(SCHEMAS[table]))
         return reader.option("maxFilesPerTrigger", per_batch).parquet(folder)
 

@@ -15,7 +15,7 @@ def pytest_addoption(parser):
     parser.addoption(
         "--thorough",
         action="store_true",
-        help="also compare every job with its SQL on empty, larger and hot-keyed tables",
+        help="also compare every job with its SQL on empty, random, larger and hot-keyed tables",
     )
 
 

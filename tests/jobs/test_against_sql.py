@@ -5,6 +5,7 @@ import pytest
 from plumbline.expected import statement_files
 from plumbline.operators.skew import HOT_KEY_ROWS_OPTION
 from plumbline.registry import all_jobs
+from tests.random_sources import write_random_sources
 from tests.support import assert_matches_sql, configured, generated, write_sources
 
 STATED_JOBS = [name for name in all_jobs() if name in statement_files()]
@@ -25,15 +26,20 @@ AS_IF_HUGE = {
 
 
 def pytest_generate_tests(metafunc):
-    more = ["empty", "generated", "huge"] if metafunc.config.getoption("thorough") else []
+    more = ["empty", "random", "larger", "hot"] if metafunc.config.getoption("thorough") else []
     if "case" in metafunc.fixturenames:
         metafunc.parametrize("case", ["rough", *more])
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_job_matches_its_sql(spark, rough, tmp_path, case, name):
-    source = {"empty": write_sources(tmp_path), "generated": generated("sf0.01")}.get(case, rough)
-    with configured(spark, AS_IF_HUGE if case == "huge" else {}):
+    sources = {
+        "empty": lambda: write_sources(tmp_path),
+        "random": lambda: write_random_sources(tmp_path, seed=STATED_JOBS.index(name)),
+        "larger": lambda: generated("sf0.01"),
+    }
+    source = sources[case]() if case in sources else rough
+    with configured(spark, AS_IF_HUGE if case == "hot" else {}):
         assert_matches_sql(all_jobs()[name](spark, source), source, name, name in ORDERED_JOBS)
 
 
