@@ -23,7 +23,10 @@ def build_parser() -> argparse.ArgumentParser:
     for name, function in all_jobs().items():
         description = inspect.getdoc(function)
         command = commands.add_parser(
-            name, help=description.splitlines()[0], description=description
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.add_argument("--source", required=True, help="folder of the source tables")
         command.add_argument("--output", help="new folder for the result; shown if left out")

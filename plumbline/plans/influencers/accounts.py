@@ -80,15 +80,18 @@ def merge_account_profiles(
 ) -> DataFrame:
     """Maintain one profile row per influencer by merging successive batches of posts.
 
-    The posts are cut into batches by time and merged into `analytics.account_profiles`. A batch is
-    known by its source folder and period, so a restart must use the same cuts; it then skips the
-    batches that are in already.
+    The posts are cut into batches by time and merged into `analytics.account_profiles`. A source
+    folder is merged once: a restart must use the same cuts, and skips the batches that are in.
     """
     profiles = profile_table(Warehouse(spark, settings.warehouse_dir))
     posts = read_posts(spark, source_dir)
-    for start, end in pairwise([None, *sorted(batch_cuts), None]):
+    source, cuts = load_id_of(qualified(spark, source_dir)), load_id_of(*sorted(batch_cuts))
+    for load in profiles.loads():
+        if load.load_id.startswith(source) and not load.load_id.endswith(cuts):
+            raise ValueError(f"{source_dir} was merged with other cuts, so posts would count twice")
+    for number, (start, end) in enumerate(pairwise([None, *sorted(batch_cuts), None])):
         batch = posts.where(in_period("post_timestamp", start, end))
-        merge_posts(profiles, batch, load_id_of(qualified(spark, source_dir), start, end))
+        merge_posts(profiles, batch, f"{source}-{number}-{cuts}")
     return profiles.read()
 
 

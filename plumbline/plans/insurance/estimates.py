@@ -1,6 +1,6 @@
 """Cheap estimates from mergeable sketches: one scan, and no shuffle that grows with the rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions.dates import month_start
@@ -20,6 +20,12 @@ from plumbline.sources.reader import read_table
 SKETCH_BITS = 14
 # Tracking this many policies counts each to within 0.1% of the table's rows.
 TRACKED_POLICIES = 3_000
+# Every scan task makes its own sketches. They are merged in this many lanes before the final merge.
+MERGE_LANES = 256
+
+
+def _lane() -> Column:
+    return F.spark_partition_id() % MERGE_LANES
 
 
 @job
@@ -40,7 +46,8 @@ def approx_staging_key_counts(spark: SparkSession, source_dir: str) -> DataFrame
     }
     return (
         union_labelled(records, "table_name")
-        .groupBy("table_name", "version_month")
+        .withColumn("lane", _lane())
+        .groupBy("table_name", "version_month", "lane")
         .agg(
             F.count("*").alias("rows"),
             F.hll_sketch_agg("policy", SKETCH_BITS).alias("policies"),
@@ -77,8 +84,11 @@ def approx_key_overlap(
     }
     sizes = {name: F.theta_sketch_estimate(sketch).cast("bigint") for name, sketch in sets.items()}
     return (
-        keys.groupBy(month_start("pol_ver_dt").alias("version_month"))
+        keys.withColumn("lane", _lane())
+        .groupBy(month_start("pol_ver_dt").alias("version_month"), "lane")
         .agg(*sketches)
+        .groupBy("version_month")
+        .agg(*[F.theta_union_agg(side, SKETCH_BITS).alias(side) for side in sides])
         .withColumns(sizes)
         .withColumn("approx_shared", F.least(*sizes))
         .drop(*sides)
@@ -97,13 +107,16 @@ def heavy_policies(spark: SparkSession, source_dir: str, *, share: float = 0.01)
         name: read_table(spark, source_dir, name).select("pol_no").where(F.isnotnull("pol_no"))
         for name in STAGING_TABLES
     }
-    most = F.call_function(
-        "approx_top_k", F.col("pol_no"), F.lit(int(2 / share)), F.lit(TRACKED_POLICIES)
-    )
+    sketch = F.expr(f"approx_top_k_accumulate(pol_no, {TRACKED_POLICIES})")
+    merged = f"approx_top_k_combine(sketch, {TRACKED_POLICIES})"
+    most = F.expr(f"approx_top_k_estimate({merged}, {int(2 / share)})")
     return (
         union_labelled(policies, "table_name")
+        .withColumn("lane", _lane())
+        .groupBy("table_name", "lane")
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
         .groupBy("table_name")
-        .agg(most.alias("most"), F.count("*").alias("table_rows"))
+        .agg(most.alias("most"), F.sum("rows").alias("table_rows"))
         .select("table_name", F.inline("most").alias("pol_no", "approx_rows"), "table_rows")
         .where(F.col("approx_rows") >= F.col("table_rows") * (0.75 * share))
     )

@@ -17,7 +17,7 @@ from plumbline.sources.warehouse import Warehouse
 
 AMOUNT_KEY = RECORD_RULES["pol_cov_amts"].key
 # An item has changed between versions if one of these has.
-TRACKED_ITEM_COLUMNS = ("sch_no", "item_ins_typ", "pol_ver_planloc_no", "pol_item_desc1")
+TRACKED_COLUMNS = ("sch_no", "item_ins_typ", "pol_ver_planloc_no", "pol_item_desc1")
 
 
 @job
@@ -70,8 +70,8 @@ def policy_version_changes(
     place. Only the counts per version are then put in order.
     """
     item = ["pol_no", "pol_item_ins_no"]
-    items = kept_records(spark, source_dir, "pol_item_ins", settings.start_date)
-    tracked = F.struct(*TRACKED_ITEM_COLUMNS)
+    items = kept_records(spark, source_dir, "pol_item_ins", settings.start_date, TRACKED_COLUMNS)
+    tracked = F.struct(*TRACKED_COLUMNS)
     followed = walk(
         items.where(~any_null(item)),
         item,

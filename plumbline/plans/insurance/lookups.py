@@ -92,7 +92,7 @@ def translate_item_codes(
     ambiguous = targets.where(F.col("target_count") > 1)
     Warehouse(spark, settings.warehouse_dir).snapshot("findings.ambiguous_codes").replace(ambiguous)
 
-    items = kept_records(spark, source_dir, "pol_item_ins", settings.start_date)
+    items = kept_records(spark, source_dir, "pol_item_ins", settings.start_date, ["item_ins_typ"])
     return translate_codes(
         items.select(*RECORD_RULES["pol_item_ins"].key, "pol_no", "item_ins_typ"),
         "item_ins_typ",

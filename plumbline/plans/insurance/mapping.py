@@ -1,15 +1,30 @@
 """The source-to-target mapping of the scheduled item table, by source table."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from plumbline.functions.casts import cut, indicator, parse_int
 from plumbline.functions.columns import ColumnOrName, as_column
-from plumbline.functions.dates import date_number, is_open, midnight
+from plumbline.functions.dates import date_number, is_open
 
 # Target columns of the item descriptions, with their sources.
 DESCRIPTIONS = {f"schedule_item_description{n}": f"pol_item_desc{n}" for n in (1, 2, 3, 4)}
 
+# Target columns that come from the insured item, with their sources.
+ITEM_SOURCES = {
+    "quote_line_scheduled_item_unique_key": "pol_item_ins_no",
+    "quote_policy_number": "pol_no",
+    "record_effective_date": "pol_ver_dt",
+    "location_id": "pol_ver_planloc_no",
+    "schedule_number": "sch_no",
+    "schedule_sequence_number": "sch_seq_no",
+    "schedule_item_type_source_code": "item_ins_typ",
+    **DESCRIPTIONS,
+    "appraised_date": "appraisal_dt",
+}
+
 # The most code points that each of the target's mapped text columns holds.
 TEXT_WIDTH = 256
 WIDTHS = {
@@ -62,19 +77,9 @@ PLACEHOLDERS = (
 )
 
 
-def item_columns() -> dict[str, Column]:
-    """What an insured item contributes."""
-    return _fitted(
-        quote_line_scheduled_item_unique_key="pol_item_ins_no",
-        quote_policy_number="pol_no",
-        record_effective_date="pol_ver_dt",
-        location_id="pol_ver_planloc_no",
-        schedule_number="sch_no",
-        schedule_sequence_number="sch_seq_no",
-        schedule_item_type_source_code="item_ins_typ",
-        **DESCRIPTIONS,
-        appraised_date=midnight("appraisal_dt"),
-    )
+def item_columns(targets: Collection[str]) -> dict[str, Column]:
+    """What an insured item contributes to these target columns."""
+    return _fitted(**{name: source for name, source in ITEM_SOURCES.items() if name in targets})
 
 
 def header_columns() -> dict[str, Column]:

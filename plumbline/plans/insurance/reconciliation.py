@@ -9,7 +9,7 @@ from plumbline.functions.columns import first_label, total
 from plumbline.functions.dates import day_of, month_start
 from plumbline.functions.text import fold
 from plumbline.operators.reconcile import cell_differences, column_summary, verdicts
-from plumbline.plans.insurance.tables import DELIVERED, ITEM_TYPE, PAIR_KEY, VERSION_TIME
+from plumbline.plans.insurance.tables import DELIVERED, ITEM_TYPE, MATCH_KEY, PAIR_KEY, VERSION_TIME
 from plumbline.plans.insurance.validation import compare_items
 from plumbline.registry import job
 from plumbline.settings import DEFAULTS, Settings
@@ -25,7 +25,7 @@ def reconcile_business_keys(
 
     This includes the keys that only the delivery has, which the validation report overlooks.
     """
-    return compare_items(spark, source_dir, settings).key_tally()
+    return compare_items(spark, source_dir, settings, MATCH_KEY).key_tally()
 
 
 @job
@@ -97,9 +97,8 @@ def reconcile_limit_totals(
     `total_level` is 'month_type', 'month' or 'all'. Subtotals are rolled up from the finest totals
     rather than from the rows.
     """
-    rows = compare_items(spark, source_dir, settings).stacked(
-        [VERSION_TIME, ITEM_TYPE, "limit_amount"]
-    )
+    columns = [VERSION_TIME, ITEM_TYPE, "limit_amount"]
+    rows = compare_items(spark, source_dir, settings, columns).stacked(columns)
     is_qa, limit = F.col("side") == "QA", F.col("limit_amount")
     finest = rows.groupBy(
         month_start(VERSION_TIME).alias("version_month"), F.col(ITEM_TYPE).alias("item_type")

@@ -1,6 +1,7 @@
 """Rebuilding the scheduled item table from staging and the quote tables."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from plumbline.plans.insurance.tables import (
     LOCATION_KEY,
     MATCH_KEY,
     RECORD_RULES,
+    TARGET_COLUMNS,
     VERSION_KEY,
     integration_records,
     kept_records,
@@ -31,32 +33,42 @@ from plumbline.sources.warehouse import Warehouse
 QA_TABLE = "qa.schedule_items"
 
 
+class Parts(NamedTuple):
+    """The staged rows that scheduled items are made of, and which items have very many of them."""
+
+    items: DataFrame
+    locations: DataFrame
+    coverages: DataFrame
+    units: DataFrame
+    hot_items: Column | None
+
+
 def rebuilt_items(
     spark: SparkSession,
     source_dir: str,
     settings: Settings,
+    columns: Sequence[str] = TARGET_COLUMNS,
     staging: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """QA: the distinct scheduled item rows that deduplicated staging gives.
+    """QA: those columns of the distinct scheduled item rows that deduplicated staging gives.
 
     `staging` holds the five deduplicated tables if they are stored already. Each item is there
     once and everything joined to it is distinct, so the wide result needs no deduplication.
     """
-    hot_items = _hot_items(spark, source_dir, ["pol_cov_coding", "ii_rec"])
+    mapped = [mapping.ITEM_SOURCES[name] for name in columns if name in mapping.ITEM_SOURCES]
+    needed = {"pol_item_ins": [*LOCATION_KEY, "sch_no", *mapped]}
     staging = staging or {
-        name: kept_records(spark, source_dir, name, settings.start_date) for name in RECORD_RULES
+        name: kept_records(spark, source_dir, name, settings.start_date, needed.get(name))
+        for name in RECORD_RULES
     }
-    coverages = _kept_coverages(staging["pol_cov_coding"], staging["pol_cov_amts"])
-    return _assemble(
-        spark,
-        source_dir,
-        settings.source_system,
+    parts = Parts(
         items=staging["pol_item_ins"],
         locations=staging["pol_ver_planloc"],
-        coverages=coverages,
+        coverages=_kept_coverages(staging["pol_cov_coding"], staging["pol_cov_amts"]),
         units=staging["ii_rec"],
-        hot_items=hot_items,
+        hot_items=_hot_items(spark, source_dir, ["pol_cov_coding", "ii_rec"]),
     )
+    return _assemble(spark, source_dir, settings.source_system, parts, columns)
 
 
 @job
@@ -89,16 +101,14 @@ def schedule_items_from_raw(
 
     hot_items = _hot_items(spark, source_dir, ["pol_cov_coding", "pol_cov_amts", "ii_rec"])
     codings = sends("pol_cov_coding").distinct()
-    rows = _assemble(
-        spark,
-        source_dir,
-        settings.source_system,
+    parts = Parts(
         items=sends("pol_item_ins").distinct(),
         locations=sends("pol_ver_planloc"),
         coverages=join_children(codings, sends("pol_cov_amts"), COVERAGE_KEY, hot_items),
         units=sends("ii_rec"),
         hot_items=hot_items,
     )
+    rows = _assemble(spark, source_dir, settings.source_system, parts, TARGET_COLUMNS)
     table = Warehouse(spark, settings.warehouse_dir).snapshot("qa.schedule_items_from_raw")
     return (
         table.replace(distinct_wide(rows))
@@ -135,15 +145,7 @@ def _hot_items(spark: SparkSession, source_dir: str, tables: Sequence[str]) -> C
 
 
 def _assemble(
-    spark: SparkSession,
-    source_dir: str,
-    source_system: str,
-    *,
-    items: DataFrame,
-    locations: DataFrame,
-    coverages: DataFrame,
-    units: DataFrame,
-    hot_items: Column | None,
+    spark: SparkSession, source_dir: str, source_system: str, parts: Parts, columns: Sequence[str]
 ) -> DataFrame:
     """Join the scheduled items with everything that describes them, in the target's shape.
 
@@ -157,14 +159,14 @@ def _assemble(
         *VERSION_KEY, *named(mapping.header_columns())
     )
     known_headers = headers.distinct().join(versions.distinct(), VERSION_KEY)
-    addresses = locations.select(*LOCATION_KEY, *named(mapping.location_columns()))
-
-    rows = lookup(items.where(F.col("sch_no") > 0), known_headers, VERSION_KEY, "inner")
-    rows = lookup(rows, addresses.distinct(), LOCATION_KEY).join(lines.distinct(), ITEM_KEY)
-    for children, columns in [
-        (coverages, mapping.coverage_columns()),
-        (units, mapping.unit_columns()),
-    ]:
-        rows = join_children(rows, children.select(*ITEM_KEY, *named(columns)), ITEM_KEY, hot_items)
-    rows = rows.withColumns(mapping.item_columns() | mapping.constant_columns(source_system))
-    return conform(rows, SCHEMAS[DELIVERED], mapping.PLACEHOLDERS)
+    addresses = parts.locations.select(*LOCATION_KEY, *named(mapping.location_columns()))
+    coverages = parts.coverages.select(*ITEM_KEY, *named(mapping.coverage_columns()))
+    units = parts.units.select(*ITEM_KEY, *named(mapping.unit_columns()))
+
+    rows = lookup(parts.items.where(F.col("sch_no") > 0), known_headers, VERSION_KEY, "inner")
+    rows = lookup(rows, addresses.distinct(), LOCATION_KEY)
+    rows = rows.join(lines.distinct(), ITEM_KEY)
+    rows = join_children(rows, coverages, ITEM_KEY, parts.hot_items)
+    rows = join_children(rows, units, ITEM_KEY, parts.hot_items)
+    rows = rows.withColumns(mapping.item_columns(columns) | mapping.constant_columns(source_system))
+    return conform(rows, {name: SCHEMAS[DELIVERED][name] for name in columns}, mapping.PLACEHOLDERS)

@@ -158,7 +158,7 @@ def item_join_attrition(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Tell for every staged item whether it reaches the rebuilt table, or which step drops it."""
-    items = kept_records(spark, source_dir, "pol_item_ins", settings.start_date)
+    items = kept_records(spark, source_dir, "pol_item_ins", settings.start_date, ["sch_no"])
     headers = integration_records(spark, source_dir, "quote_header", settings.source_system)
     lines = integration_records(spark, source_dir, "quote_line", settings.source_system)
     versions = read_table(spark, source_dir, "pol_ver")
@@ -253,7 +253,7 @@ def coverage_limit_outliers(
     quartiles of its item type.
     """
     amounts = kept_records(spark, source_dir, "pol_cov_amts", settings.start_date)
-    items = kept_records(spark, source_dir, "pol_item_ins", settings.start_date)
+    items = kept_records(spark, source_dir, "pol_item_ins", settings.start_date, ["item_ins_typ"])
     limits = materialize(
         amounts.where(F.isnotnull("cov_amt"))
         .join(items, ITEM_KEY)

@@ -1,5 +1,6 @@
 """The insurance source tables: their keys, and the slices that the jobs start from."""
 
+from collections.abc import Collection
 from datetime import date
 from typing import NamedTuple
 
@@ -28,7 +29,8 @@ BUSINESS_KEY = [ITEM_ID, "policy_transaction_effective_date", VERSION_TIME]
 # The key by which the two sides are matched, and the finer one by which their rows are paired.
 MATCH_KEY = [ITEM_ID, VERSION_TIME]
 PAIR_KEY = [*MATCH_KEY, "quote_line_coverage_id"]
-COMPARED_COLUMNS = [name for name in SCHEMAS[DELIVERED] if not name.startswith("audit_")]
+TARGET_COLUMNS = list(SCHEMAS[DELIVERED])
+COMPARED_COLUMNS = [name for name in TARGET_COLUMNS if not name.startswith("audit_")]
 
 
 class RecordRule(NamedTuple):
@@ -69,10 +71,22 @@ def since(rows: DataFrame, start_date: date) -> DataFrame:
     return rows.where(in_period("pol_ver_dt", start_date))
 
 
-def kept_records(spark: SparkSession, source_dir: str, name: str, start_date: date) -> DataFrame:
-    """A staging table from the start date on, with the one send of each record that counts."""
-    rule = RECORD_RULES[name]
-    sends = since(read_table(spark, source_dir, name), start_date)
+def kept_records(
+    spark: SparkSession,
+    source_dir: str,
+    name: str,
+    start_date: date,
+    needed: Collection[str] | None = None,
+) -> DataFrame:
+    """A staging table from the start date on, with the one send of each record that counts.
+
+    Ties are broken in table order, so the columns after the last `needed` one can't affect those
+    that are. They are left out and never read.
+    """
+    rule, columns = RECORD_RULES[name], list(SCHEMAS[name])
+    last = max(map(columns.index, [*rule.key, *(needed or columns)]))
+    unread = [column for column in columns[last + 1 :] if column != LOAD_TIME]
+    sends = since(read_table(spark, source_dir, name), start_date).drop(*unread)
     return one_per_key(sends, rule.sort_key, LOAD_TIME, latest=rule.latest_wins)
 
 

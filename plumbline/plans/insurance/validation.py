@@ -1,6 +1,7 @@
 """The validation run: rebuild, snapshot, check keys, reconcile, and log PASS or FAIL."""
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -20,12 +21,14 @@ from plumbline.plans.insurance.tables import (
     COMPARED_COLUMNS,
     DELIVERED,
     MATCH_KEY,
+    TARGET_COLUMNS,
     VERSION_TIME,
     delivered_items,
 )
 from plumbline.registry import job
 from plumbline.session import run_together
 from plumbline.settings import DEFAULTS, Settings
+from plumbline.sources.files import qualified
 from plumbline.sources.reader import check_schema
 from plumbline.sources.schemas import TIMESTAMP
 from plumbline.sources.scratch import materialize
@@ -57,15 +60,20 @@ LOG_SCHEMA = {
 }
 
 
-def compare_items(spark: SparkSession, source_dir: str, settings: Settings) -> Comparison:
-    """QA against DEV: from the sources, or as stored if the settings ask for that."""
+def compare_items(
+    spark: SparkSession,
+    source_dir: str,
+    settings: Settings,
+    columns: Sequence[str] = TARGET_COLUMNS,
+) -> Comparison:
+    """QA against DEV, from the sources or as stored. Asking for fewer columns saves reading."""
     if settings.reuse_stored:
         warehouse = Warehouse(spark, settings.warehouse_dir)
         qa, dev = warehouse.snapshot(QA_TABLE).read(), warehouse.snapshot(DEV_TABLE).read()
     else:
-        qa = rebuilt_items(spark, source_dir, settings)
+        qa = rebuilt_items(spark, source_dir, settings, columns)
         dev = delivered_items(spark, source_dir, settings.source_system)
-    return Comparison(qa, dev, MATCH_KEY, COMPARED_COLUMNS)
+    return Comparison(qa, dev, MATCH_KEY, [name for name in COMPARED_COLUMNS if name in columns])
 
 
 @job
@@ -90,7 +98,7 @@ def validate_schedule_items(
     """
     run_time = run_time or datetime.now()
     user = user or spark.sparkContext.sparkUser()
-    run_id = load_id_of(run_time, user, zone, settings.start_date, settings.source_system)
+    run_id = load_id_of(run_time, user, zone, *_scope(spark, source_dir, settings))
     warehouse = Warehouse(spark, settings.warehouse_dir)
     log = warehouse.log(LOG_TABLE, LOG_SCHEMA)
     if log.has_load(run_id):
@@ -105,7 +113,7 @@ def validate_schedule_items(
 
     def rebuild() -> DataFrame:
         staging = store_staging(warehouse, source_dir, settings, run_id)
-        return store(QA_TABLE, rebuilt_items(spark, source_dir, settings, staging))
+        return store(QA_TABLE, rebuilt_items(spark, source_dir, settings, staging=staging))
 
     delivered = _checked_delivery(spark, source_dir, settings)
     qa, dev = run_together(spark, [rebuild, partial(store, DEV_TABLE, delivered)])
@@ -151,8 +159,8 @@ def validation_report_history(
     by period, and each run adds up the periods that it covers. Runs already logged are skipped.
     """
     log = Warehouse(spark, settings.warehouse_dir).log(LOG_TABLE, LOG_SCHEMA)
-    scope = (user, settings.start_date, settings.source_system)
-    runs = {end: load_id_of("period", end, *scope) for end in sorted(run_times)}
+    scope = _scope(spark, source_dir, settings)
+    runs = {end: load_id_of("period", end, user, *scope) for end in sorted(run_times)}
     due = {end: run_id for end, run_id in runs.items() if not log.has_load(run_id)}
     if due:
         first_run = F.coalesce(
@@ -178,7 +186,7 @@ def duplicate_business_keys(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """List business keys that occur more than once in the rebuilt or the delivered table."""
-    return _duplicate_keys(compare_items(spark, source_dir, settings))
+    return _duplicate_keys(compare_items(spark, source_dir, settings, BUSINESS_KEY))
 
 
 @job
@@ -186,7 +194,12 @@ def null_business_keys(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """List rows of the rebuilt or the delivered table in which a business key column is null."""
-    return _null_keys(compare_items(spark, source_dir, settings))
+    return _null_keys(compare_items(spark, source_dir, settings, BUSINESS_KEY))
+
+
+def _scope(spark: SparkSession, source_dir: str, settings: Settings) -> tuple:
+    """What a run looks at. Runs that differ in it are different runs, even at the same time."""
+    return qualified(spark, source_dir), settings.start_date, settings.source_system
 
 
 def _checked_delivery(spark: SparkSession, source_dir: str, settings: Settings) -> DataFrame:

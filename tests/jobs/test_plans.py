@@ -23,6 +23,10 @@ def test_a_report_reads_only_its_columns_and_a_top_list_needs_no_shuffle(spark,
     assert "TakeOrderedAndProject" in top and "Exchange" not in top
 
 
+def test_descriptions_are_not_read_where_they_cannot_matter(spark, rough):
+    assert "pol_item_desc" not in executed_plan(reconciliation.reconcile_limit_totals(spark, rough))
+
+
 def test_a_reconciliation_scans_each_table_once_and_joins_only_on_keys(spark, rough):
     with configured(spark, {**SPLIT_EARLY, "spark.sql.maxMetadataStringLength": 1000}):
         plan = executed_plan(reconciliation.reconcile_by_day(spark, rough))

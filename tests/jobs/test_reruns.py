@@ -5,6 +5,8 @@ from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
+
 from plumbline.plans.influencers import accounts, exploration
 from plumbline.plans.insurance import incremental
 from plumbline.plans.pizza import load, reports
@@ -60,6 +62,13 @@ def test_a_replayed_batch_of_posts_counts_once(spark, rough, settings, stopped):
         accounts.merge_account_profiles(spark, rough, settings)
     profiles = accounts.merge_account_profiles(spark, rough, settings)
     assert_matches_sql(profiles, rough, "merge_account_profiles")
+    with pytest.raises(ValueError, match="other cuts"):
+        accounts.merge_account_profiles(spark, rough, settings, batch_cuts=())
+
+
+def test_profiles_do_not_depend_on_where_batches_are_cut(spark, rough):
+    profiles = accounts.merge_account_profiles(spark, rough, batch_cuts=(datetime(2024, 12, 1),))
+    assert_matches_sql(profiles, rough, "merge_account_profiles")
 
 
 def test_a_stopped_update_leaves_the_old_posts_until_a_rerun(
