@@ -7,12 +7,6 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.aggregates import latest_row
 from plumbline.operators.rows import union_all
-from plumbline.operators.skew import lookup
-
-
-def touched_rows(stored: DataFrame, load: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key is in the load. Null equals null."""
-    return lookup(stored, load.select(*keys).distinct(), keys, "left_semi", nulls_match=True)
 
 
 def newer_rows(stored: DataFrame, load: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
@@ -24,7 +18,7 @@ def newer_rows(stored: DataFrame, load: DataFrame, keys: Sequence[str], time: st
     others = load.drop(*keys).columns
     contenders = union_all(
         [
-            touched_rows(stored, load, keys).select(*load.columns, F.lit(False).alias("_is_new")),
+            stored.select(*load.columns, F.lit(False).alias("_is_new")),
             load.withColumn("_is_new", F.lit(True)),
         ]
     )

@@ -4,28 +4,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Every pair of texts at most one insertion, deletion or substitution of a code point apart.
+def join_within_one_edit(
+    left: DataFrame, right: DataFrame, left_text: str, right_text: str
+) -> DataFrame:
+    """Join rows whose texts are at most one code point's insertion, deletion or substitution apart.
 
-    Each side has one text column, under different names. The result has both and `edit_distance`.
+    The sides must share no column name. Adds `edit_distance`, which is 0 or 1.
 
     A text is spelled out as all its patterns with one wildcard, put in place of a character or
     between two. Texts share a pattern exactly if they are within one edit, so the join on patterns
-    meets only true matches and no group of texts is compared pair by pair.
+    meets only true matches and no group of texts is compared pair by pair. It shuffles just hashes;
+    measuring the distance afterwards weeds out their collisions.
     """
-    (left_text,), (right_text,) = left.columns, right.columns
-    met = _patterns(left).join(_patterns(right), "_pattern").select(left_text, right_text)
-    measured = met.distinct().withColumn("edit_distance", F.levenshtein(left_text, right_text, 1))
-    return measured.where(F.col("edit_distance") >= 0)
+    return (
+        _patterns(left, left_text, "_left")
+        .join(_patterns(right, right_text, "_right"), "_pattern")
+        .select("_left", "_right")
+        .distinct()
+        .join(left, F.col("_left") == F.xxhash64(left_text))
+        .join(right, F.col("_right") == F.xxhash64(right_text))
+        .drop("_left", "_right")
+        .withColumn("edit_distance", F.levenshtein(left_text, right_text, 1))
+        .where(F.col("edit_distance") >= 0)
+    )
 
 
-def _patterns(texts: DataFrame) -> DataFrame:
-    """Each text with the hashes of its patterns. Measuring the distance weeds out collisions."""
-    text, at = F.col(texts.columns[0]), F.col("_at")
+def _patterns(rows: DataFrame, text: str, text_hash: str) -> DataFrame:
+    """The hash of each distinct text, with the hash of each of its patterns."""
+    at = F.col("_at")
     before = F.substr(text, F.lit(1), at)
     patterns = [F.xxhash64(at, before, F.substr(text, at + 1 + covered)) for covered in (0, 1)]
     return (
-        texts.distinct()
-        .select(text, F.explode(F.sequence(F.lit(0), F.length(text))).alias("_at"))
-        .select(text, F.explode(F.array(*patterns)).alias("_pattern"))
+        rows.select(text)
+        .distinct()
+        .withColumn(text_hash, F.xxhash64(text))
+        .withColumn("_at", F.explode(F.sequence(F.lit(0), F.length(text))))
+        .select(text_hash, F.explode(F.array(*patterns)).alias("_pattern"))
     )

@@ -1,7 +1,6 @@
 """Finding readable conditions under which rows fail unusually often."""
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -34,7 +33,7 @@ def explain_failures(rows: DataFrame, attributes: Sequence[str], max_rules: int)
         best = _best_condition(unclaimed, attributes, sums, rows_left, failed_left / rows_left)
         if best is None:
             break
-        rules.append(dict(best.terms))
+        rules.append({attributes[best.i]: best.at_i, attributes[best.j]: best.at_j})
         rows_left, failed_left = rows_left - best.row_count, failed_left - best.failed_rows
 
     rules.append({})
@@ -64,18 +63,23 @@ def explain_failures(rows: DataFrame, attributes: Sequence[str], max_rules: int)
 def _best_condition(
     cells: DataFrame, attributes: Sequence[str], sums: Sequence[Column], rows: int, rate: float
 ) -> Row | None:
-    """The significant condition with the most failures beyond what the overall rate would give."""
-    terms = [F.struct(F.lit(name).alias("name"), F.col(name).alias("value")) for name in attributes]
-    met = [F.array(*chosen) for size in (1, 2) for chosen in combinations(terms, size)]
+    """The condition whose failure rate lies most standard errors above that of the other rows.
+
+    It is on the attributes at positions `i` and `j`, which are the same if it has just one.
+    """
+    values = F.array(*attributes)
+    last = F.lit(len(attributes) - 1)
     size = F.col("row_count")
     spread = F.sqrt(size * (1 - size / rows) * (rate * (1 - rate)))
     return (
-        cells.withColumn("terms", F.explode(F.array(*met)))
-        .groupBy("terms")
+        cells.select("row_count", "failed_rows", values.alias("values"))
+        .withColumn("i", F.explode(F.sequence(F.lit(0), last)))
+        .withColumn("j", F.explode(F.sequence("i", last)))
+        .groupBy("i", "j", F.get("values", "i").alias("at_i"), F.get("values", "j").alias("at_j"))
         .agg(*sums)
-        .withColumn("excess", F.col("failed_rows") - size * rate)
-        .where(F.try_divide("excess", spread) >= MIN_Z_SCORE)
-        .orderBy(F.desc("excess"), F.size("terms"), "terms")
+        .withColumn("z_score", F.try_divide(F.col("failed_rows") - size * rate, spread))
+        .where(F.col("z_score") >= MIN_Z_SCORE)
+        .orderBy(F.desc("z_score"), F.col("i") != F.col("j"), "i", "j", "at_i", "at_j")
         .first()
     )
 

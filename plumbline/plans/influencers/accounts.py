@@ -11,9 +11,8 @@ from plumbline.functions.columns import any_null, total
 from plumbline.functions.dates import in_period
 from plumbline.functions.text import ascii_lower
 from plumbline.operators.clusters import link_members
-from plumbline.operators.merge import touched_rows
 from plumbline.operators.skew import lookup
-from plumbline.operators.spelling import within_one_edit
+from plumbline.operators.spelling import join_within_one_edit
 from plumbline.plans.influencers.tables import read_channels, read_posts
 from plumbline.registry import job
 from plumbline.settings import DEFAULTS, Settings
@@ -57,7 +56,7 @@ def merge_posts(profiles: KeyedTable, posts: DataFrame, load_id: str) -> None:
         F.col("post_timestamp").alias("last_post_at"),
     )
     merged = (
-        singles.unionByName(touched_rows(profiles.read(), usable, ["user_id"]))
+        singles.unionByName(profiles.read(touched_by=usable))
         .groupBy("user_id")
         .agg(
             latest_row("last_post_at", ["username", "follower_count"]).alias("latest"),
@@ -117,9 +116,7 @@ def match_channel_usernames(
     posters = spellings(read_posts(spark, source_dir), "post")
     channels = spellings(read_channels(spark, source_dir), "channel")
     return (
-        within_one_edit(posters.select("post"), channels.select("channel"))
-        .join(posters, "post")
-        .join(channels, "channel")
+        join_within_one_edit(posters, channels, "post", "channel")
         .where(F.col("post_username") != F.col("channel_username"))
         .select("post_username", "channel_username", "edit_distance")
     )

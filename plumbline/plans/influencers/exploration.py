@@ -76,8 +76,7 @@ def likes_by_name(posts: DataFrame, prefix: str = NAME_PREFIX) -> DataFrame:
 def joined_totals(posts: DataFrame, channels: DataFrame, limit: int = LISTED_NAMES) -> DataFrame:
     """The first usernames' totals over every pairing of one of their posts and channels.
 
-    The pairs are never formed: each side's sum is multiplied by the other side's row count. The
-    names are chosen from the posts alone, so only those few meet the channels.
+    The pairs are never formed: each side's sum is multiplied by the other side's row count.
     """
     by_name = F.asc_nulls_last("username")
     first_names = (
@@ -87,14 +86,10 @@ def joined_totals(posts: DataFrame, channels: DataFrame, limit: int = LISTED_NAM
         .orderBy(by_name)
         .limit(limit)
     )
-    audiences = (
-        channels.join(first_names, "username", "left_semi")
-        .groupBy("username")
-        .agg(
-            F.count("*").alias("channels"),
-            total("subscriber_count").alias("subscribers"),
-            total("total_view_count").alias("views"),
-        )
+    audiences = channels.groupBy("username").agg(
+        F.count("*").alias("channels"),
+        total("subscriber_count").alias("subscribers"),
+        total("total_view_count").alias("views"),
     )
     return (
         first_names.join(audiences, "username", "left")

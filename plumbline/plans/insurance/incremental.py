@@ -120,7 +120,7 @@ def incremental_item_extract(
 def merge_amounts(table: KeyedTable, load: DataFrame) -> None:
     """Store a first load of coverage amounts, or merge a later one. Only changes are written."""
     if table.exists():
-        changes = newer_rows(table.read(), load, table.keys, LOAD_TIME)
+        changes = newer_rows(table.read(touched_by=load), load, table.keys, LOAD_TIME)
         action = F.when(F.col("was_stored"), "updated").otherwise("inserted")
     else:
         changes = one_per_key(load, table.keys, LOAD_TIME, latest=True)

@@ -166,7 +166,7 @@ def predict_delivery_mismatch(
 
 @job
 def explain_reconcile_failures(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, *, max_rules: int = 8
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, *, max_rules: int = 10
 ) -> DataFrame:
     """Find a few readable conditions that explain most mismatches of a failed validation.
 

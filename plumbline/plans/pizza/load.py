@@ -47,10 +47,11 @@ class PizzaRows:
             warehouse = Warehouse(self.spark, self.settings.warehouse_dir)
             rows = warehouse.snapshot(f"{SCHEMA}.{table.name}").read()
         elif RAW_TABLES[table] == MASTER:
-            rows = _sound_rows(self.screened(self.master, table), table)
+            rows = _sound_rows(_screened(self.master, table, self.parents), table)
         else:
-            identified = self.identified(ACTIVITY, [table], fill_ids=with_ids)
-            rows = _sound_rows(self.screened(identified, table), table)
+            identify = partial(self.identified, ACTIVITY, [table], fill_ids=with_ids)
+            identified, parents = run_together(self.spark, [identify, lambda: self.parents])
+            rows = _sound_rows(_screened(identified, table, parents), table)
         return rows if with_ids else rows.drop(table.key)
 
     @cached_property
@@ -79,10 +80,6 @@ class PizzaRows:
         given = flag_shared_ids(raw, ["row_id", "entity"])
         return given.unionByName(rest.withColumn("shares_id", F.lit(False)))
 
-    def screened(self, identified: DataFrame, table: TableRules) -> DataFrame:
-        """A table's identified rows with their `reject_reason`. Only accepted parents count."""
-        return _screened(identified, table, self.parents)
-
 
 def _with_new_ids(raw: DataFrame, tables: Sequence[TableRules]) -> DataFrame:
     return assign_serial_ids(raw, "entity", [table.name for table in tables], "row_id")
@@ -91,12 +88,16 @@ def _with_new_ids(raw: DataFrame, tables: Sequence[TableRules]) -> DataFrame:
 def _screened(
     identified: DataFrame, table: TableRules, parents: Mapping[str, DataFrame]
 ) -> DataFrame:
+    """A table's identified rows with their `reject_reason`."""
     rows = identified.where(F.col("entity") == table.name)
     return screen(rows, table, parents, F.col("shares_id"))
 
 
 def _sound_rows(screened: DataFrame, table: TableRules) -> DataFrame:
-    """Casts are lenient because Spark may test a later filter on rejected rows as well."""
+    """The rows without a reject reason, in the table's own columns and types.
+
+    The casts are lenient because Spark may test a later filter on the rejected rows as well.
+    """
     sound = screened.where(F.isnull("reject_reason")).withColumn(table.key, F.col("row_id"))
     return sound.selectExpr([f"TRY_CAST({name} AS {kind})" for name, kind in table.schema.items()])
 
@@ -114,15 +115,15 @@ def load_pizza_tables(
     """
     warehouse = Warehouse(spark, settings.warehouse_dir)
     source = PizzaRows(spark, source_dir)
-    master, activity = run_together(
+    parents, activity = run_together(
         spark,
         [
-            lambda: source.master,
+            lambda: source.parents,
             lambda: materialize(source.identified(ACTIVITY, tables_in(ACTIVITY))),
         ],
     )
-    identified = {MASTER: master, ACTIVITY: activity}
-    screened = {table: source.screened(identified[raw], table) for table, raw in RAW_TABLES.items()}
+    identified = {MASTER: source.master, ACTIVITY: activity}
+    screened = {t: _screened(identified[raw], t, parents) for t, raw in RAW_TABLES.items()}
 
     def load(table: TableRules) -> None:
         warehouse.snapshot(f"{SCHEMA}.{table.name}").replace(_sound_rows(screened[table], table))

@@ -22,6 +22,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """A file's length in bytes."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
 def count_files(spark: SparkSession, folder: str) -> int:
     """How many entries a folder has, without the hidden ones that Spark doesn't read."""
     file_system, pattern = _resolve(spark, f"{folder}/[!_.]*")

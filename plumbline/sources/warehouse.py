@@ -134,11 +134,11 @@ class SnapshotTable(StoredTable):
         """The rows that meet a condition, from only the buckets that can hold them."""
         return self._open().where(condition)
 
-    def create(self, rows: DataFrame, **write_options: object) -> DataFrame:
+    def create(self, rows: DataFrame) -> DataFrame:
         """Write the table for the first time, and return the stored rows."""
         if self.exists():
             raise TableExists(f"there is a table at {self.path} already")
-        return self.replace(rows, **write_options)
+        return self.replace(rows)
 
     def replace(
         self, rows: DataFrame, load_id: str | None = None, **write_options: object
@@ -262,10 +262,17 @@ class KeyedTable(LogTable):
         self.keys = list(keys)
         super().__init__(spark, name, path, schema)
 
-    def read(self) -> DataFrame:
-        """The rows that each key got last. Later writes don't affect the result."""
+    def read(self, touched_by: DataFrame | None = None) -> DataFrame:
+        """The rows that each key got last. Later writes don't affect the result.
+
+        With `touched_by`, only the keys that occur there; they are picked before loads are merged.
+        """
         live = self.live_loads()
         changes = self._read(live)
+        if touched_by is not None:
+            wanted = touched_by.select(self.keys).distinct().toDF(*[f"_{k}" for k in self.keys])
+            same_key = [F.equal_null(key, f"_{key}") for key in self.keys]
+            changes = changes.join(wanted, same_key, "left_semi")
         return self._newest(changes) if len(live) > 1 else changes.drop("load")
 
     def upsert(self, rows: DataFrame, load_id: str | None = None) -> None:

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.session import set_defaults
 from plumbline.settings import Settings
-from plumbline.sources.files import count_files, is_folder
+from plumbline.sources.files import count_files, file_size, is_folder, qualified
 from plumbline.sources.reader import read_table, table_path
 from plumbline.sources.schemas import SCHEMAS, ddl
-from plumbline.sources.warehouse import LogTable, Warehouse
+from plumbline.sources.warehouse import LogTable, Warehouse, load_id_of
 
 MAX_FILES_PER_BATCH = 10_000
 
@@ -21,6 +21,13 @@ STATE_STORE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A plain rename is atomic on a local disk, where the default manager starts a process for each one.
+LOCAL_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 class StreamRun:
@@ -34,18 +41,9 @@ class StreamRun:
         self.warehouse = Warehouse(spark, settings.warehouse_dir)
 
     def read(self, table: str) -> DataFrame:
-        """A source table as a stream of its files, with its declared schema.
-
-        A folder is followed as it is. A table that is a single file would be one batch with no
-        point to resume from, so it is first cut, once and in order, into parts under `landing`.
-        """
-        folder = table_path(self.source_dir, table)
-        if not is_folder(self.spark, folder):
-            landing = self.warehouse.snapshot(f"landing.{table}")
-            if not landing.exists():
-                rows = read_table(self.spark, self.source_dir, table)
-                landing.create(rows, maxRecordsPerFile=math.ceil(rows.count() / self.batches))
-            folder = landing.folder(landing.current_load())
+        """A source table as a stream of its files, with its declared schema."""
+        path = table_path(self.source_dir, table)
+        folder = path if is_folder(self.spark, path) else self._in_parts(table, path)
         files = count_files(self.spark, folder)
         per_batch = min(max(files // self.batches, 1), MAX_FILES_PER_BATCH)
         reader = self.spark.readStream.schema(ddl(SCHEMAS[table]))
@@ -84,12 +82,26 @@ class StreamRun:
         finally:
             query.stop()
 
-    def _defaults(self) -> dict[str, str]:
-        """Options that the query takes along when it starts, unless the session has its own.
+    def _in_parts(self, table: str, path: str) -> str:
+        """A folder with the rows of a single file, cut once and in order into several.
 
-        State partitions are never merged, so on one machine more than one per core only costs time.
+        As it is, the file would be one batch with no point to resume from.
         """
-        context = self.spark.sparkContext
-        if not context.master.startswith("local"):
-            return STATE_STORE
-        return {**STATE_STORE, "spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+        landing = self.warehouse.snapshot(f"landing.{table}")
+        file_id = load_id_of(qualified(self.spark, path), file_size(self.spark, path))
+        if not landing.exists():
+            rows = read_table(self.spark, self.source_dir, table)
+            landing.replace(rows, file_id, maxRecordsPerFile=math.ceil(rows.count() / self.batches))
+        if landing.current_load().load_id != file_id:
+            raise ValueError(f"{path} is not the file first streamed; a growing table is a folder")
+        return landing.folder(landing.current_load())
+
+    def _defaults(self) -> dict[str, str]:
+        """Options that the query takes along when it starts, unless the session has its own."""
+        context, options = self.spark.sparkContext, dict(STATE_STORE)
+        if context.master.startswith("local"):
+            # State partitions are never merged, so more than one per core only cost time.
+            options["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        if self.warehouse.root.startswith("file:"):
+            options |= LOCAL_CHECKPOINTS
+        return options

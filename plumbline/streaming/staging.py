@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from plumbline.functions.aggregates import latest_row
 from plumbline.functions.columns import any_null
 from plumbline.functions.dates import timestamp_literal
-from plumbline.operators.merge import touched_rows
 from plumbline.operators.rows import union_labelled
 from plumbline.operators.skew import lookup
 from plumbline.operators.timeline import join_within
@@ -124,7 +123,8 @@ def _new_pairs(new: DataFrame, old: DataFrame, reach: timedelta) -> DataFrame:
     loads = new.withColumn("is_new", F.lit(True))
     if first is not None:
         in_reach = F.col(LOAD_TIME).between(timestamp_literal(first), timestamp_literal(last))
-        partners = touched_rows(old.where(in_reach), new, COVERAGE_KEY)
+        new_keys = new.select(*COVERAGE_KEY).distinct()
+        partners = lookup(old.where(in_reach), new_keys, COVERAGE_KEY, "left_semi")
         loads = loads.unionByName(partners.withColumn("is_new", F.lit(False)))
     amounts = loads.where(F.col("side") == "amount").withColumnsRenamed(
         {LOAD_TIME: "amount_loaded", "is_new": "amount_is_new"}
@@ -148,7 +148,8 @@ def stream_policy_load_sessions(
     gap = timedelta(minutes=gap_minutes)
 
     def extend(batch: DataFrame, load_id: str) -> None:
-        table.upsert(extend_sessions(table.read(), batch, table.keys, LOAD_TIME, gap), load_id)
+        known = table.read(touched_by=batch)
+        table.upsert(extend_sessions(known, batch, table.keys, LOAD_TIME, gap), load_id)
 
     loads = run.read("pol_item_ins").select("pol_no", LOAD_TIME)
     run.drain(loads.where(~any_null(loads.columns)), extend, [table])

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.dates import time_slot
-from plumbline.operators.merge import touched_rows
 from plumbline.sources.warehouse import KeyedTable
 
 
@@ -26,14 +25,14 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 def add_to_totals(table: KeyedTable, increments: DataFrame, load_id: str) -> None:
     """Add rows of increments to a table whose other columns than its keys are all sums."""
     sums = [F.sum(name).alias(name) for name in table.schema if name not in table.keys]
-    parts = increments.unionByName(touched_rows(table.read(), increments, table.keys))
+    parts = increments.unionByName(table.read(touched_by=increments))
     table.upsert(parts.groupBy(*table.keys).agg(*sums), load_id)
 
 
 def extend_sessions(
     sessions: DataFrame, rows: DataFrame, keys: Sequence[str], time: str, gap: timedelta
 ) -> DataFrame:
-    """All sessions of the keys in `rows`, once those rows have joined the known `sessions`.
+    """The sessions that there are once the new `rows` have joined the known `sessions`.
 
     A session has the keys, its first time, its last time and its row count, in this order, and ends
     at a pause of more than `gap`. Rows are first merged per slot of that length, which can't hold
@@ -48,7 +47,7 @@ def extend_sessions(
     in_order = Window.partitionBy(*keys).orderBy(first)
     busy_until = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        bursts.unionByName(touched_rows(sessions, rows, keys))
+        bursts.unionByName(sessions)
         .withColumn("_after_pause", F.col(first) - busy_until > F.lit(gap))
         .withColumn("_session", F.count_if("_after_pause").over(in_order))
         .groupBy(*keys, "_session")

@@ -10,7 +10,15 @@ from plumbline.registry import all_jobs
 from plumbline.sources.schemas import SCHEMAS
 from plumbline.sources.warehouse import KeyedTable
 from plumbline.streaming import delivery, pizza, staging
-from tests.support import arrow_table, assert_matches_sql, assert_rows, query, rows_of
+from plumbline.streaming.runner import StreamRun
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    query,
+    rows_of,
+    write_sources,
+)
 
 
 def test_a_batch_that_was_stored_but_not_committed_counts_once(spark, rough, settings, monkeypatch):
@@ -72,6 +80,16 @@ def test_routed_sales_add_up_to_the_totals(spark, rough, settings, warehouse, st
     assert {row[-1] for row in rejected} == {"null_required", "out_of_range", "orphan"}
 
 
+def test_a_single_file_that_has_changed_is_not_passed_over_in_silence(spark, tmp_path, settings):
+    def open_stream(*posts):
+        source = write_sources(tmp_path / "source", influencer_instagram=posts)
+        return StreamRun(spark, source, settings, "posts").read("influencer_instagram")
+
+    assert open_stream({"user_id": 1}).isStreaming
+    with pytest.raises(ValueError, match="not the file first streamed"):
+        open_stream({"user_id": 1}, {"user_id": 2})
+
+
 def test_a_file_that_arrives_later_can_join_two_sessions(spark, tmp_path, settings):
     folder = Path(tmp_path, "source", "pol_item_ins.parquet")
     folder.mkdir(parents=True)

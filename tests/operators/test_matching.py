@@ -5,7 +5,7 @@ from itertools import pairwise, product
 import pytest
 
 from plumbline.operators.clusters import connected_components, link_members
-from plumbline.operators.spelling import within_one_edit
+from plumbline.operators.spelling import join_within_one_edit
 from tests.support import assert_rows, components, table
 
 
@@ -19,9 +19,17 @@ def edit_distance(a, b):
 
 def test_all_and_only_pairs_within_one_edit_are_found(spark):
     words = ["".join(letters) for size in range(5) for letters in product("aé🍕", repeat=size)]
-    texts = table(spark, "a string", [(word,) for word in [*words, "aa", None]])
+    words.append("aa")
+    texts = table(spark, "a string", [(word,) for word in [*words, None]])
     near = [(a, b, edit_distance(a, b)) for a in words for b in words if edit_distance(a, b) < 2]
-    assert_rows(within_one_edit(texts, texts.toDF("b")), near)
+    assert_rows(join_within_one_edit(texts, texts.toDF("b"), "a", "b"), near)
+
+
+def test_long_texts_are_compared_to_their_end(spark):
+    start = "xy" * 2_000
+    left = table(spark, "a string", [(start + "abc",)])
+    right = table(spark, "b string, end string", [(start + end, end) for end in ("abd", "acb")])
+    assert_rows(join_within_one_edit(left, right, "a", "b").select("end"), [("abd",)])
 
 
 @pytest.mark.parametrize("edges_in_memory", [60, 10_000])

@@ -123,6 +123,15 @@ def test_a_keyed_table_keeps_each_keys_last_rows_through_compaction(spark, wareh
     assert all(map(parquet_files, keyed.superseded_folders()))
 
 
+def test_a_merge_picks_its_keys_before_the_stored_loads_are_shuffled(spark, warehouse):
+    keyed = warehouse.keyed("s.t", PAIRS, ["k"])
+    for value in "ab":
+        keyed.upsert(pairs(spark, (1, value), (2, value)))
+    touched = keyed.read(touched_by=pairs(spark, (1, "c")))
+    assert_rows(touched, [(1, "b")])
+    assert "LeftSemi" in executed_plan(touched).split("Exchange hashpartitioning")[1]
+
+
 def test_tables_outlive_their_catalog(spark, settings, warehouse):
     warehouse.snapshot("s.t").replace(pairs(spark, (1, "a")), "run")
     warehouse.log("s.log", PAIRS).append(pairs(spark, (2, "b")), "run")
