@@ -1,7 +1,9 @@
 """Starting a Spark session and running independent actions on it side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
@@ -21,6 +23,8 @@ START_OPTIONS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_borrowing = Lock()
+
 
 def build_session(
     master: str | None = None, config: Mapping[str, str] | None = None
@@ -31,11 +35,23 @@ def build_session(
     if master:
         conf.setMaster(master)
     spark = SparkSession.builder.config(conf=conf).getOrCreate()
-    set_defaults(spark, TUNING)
+    _set_defaults(spark, TUNING)
     return spark
 
 
-def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+@contextmanager
+def borrowed_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Set the options that have no explicit value for one short block, one thread at a time."""
+    with _borrowing:
+        borrowed = _set_defaults(spark, defaults)
+        try:
+            yield
+        finally:
+            for name in borrowed:
+                spark.conf.unset(name)
+
+
+def _set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     """Set the options that have no explicit value yet, and return their names."""
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:

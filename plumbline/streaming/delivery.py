@@ -72,6 +72,7 @@ def stream_delivery_reconcile(
     tallies = run.warehouse.keyed("live.delivery_tallies", TALLY_SCHEMA, ["version_day"])
 
     def check(batch: DataFrame, load_id: str) -> None:
+        # The list of days is bounded by the calendar, however large the batch.
         (days,) = batch.select(day).agg(F.collect_set("version_day")).first()
         qa = expected.find(F.col("version_day").isin(days))
         findings.append(_findings(batch, qa), load_id)

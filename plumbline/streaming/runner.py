@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumbline.session import set_defaults
+from plumbline.session import borrowed_defaults
 from plumbline.settings import Settings
 from plumbline.sources.files import count_files, file_size, is_folder, qualified
 from plumbline.sources.reader import read_table, table_path
@@ -71,12 +71,8 @@ class StreamRun:
             .option("checkpointLocation", f"{self.warehouse.root}/checkpoints/{self.name}")
             .trigger(availableNow=True)
         )
-        borrowed = set_defaults(self.spark, self._defaults())
-        try:
+        with borrowed_defaults(self.spark, self._defaults()):
             query = writer.start()
-        finally:
-            for option in borrowed:
-                self.spark.conf.unset(option)
         try:
             query.awaitTermination()
         finally:

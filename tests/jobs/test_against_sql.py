@@ -1,4 +1,9 @@
-"""Every job that has an SQL statement returns exactly that statement's columns and rows."""
+"""Every job that has an SQL statement returns exactly that statement's columns and rows.
+
+On tables this small Spark mostly plans, so the selected jobs are run side by side.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,6 +14,7 @@ from tests.random_sources import write_random_sources
 from tests.support import assert_matches_sql, configured, generated, write_sources
 
 STATED_JOBS = [name for name in all_jobs() if name in statement_files()]
+OTHER_JOBS = sorted({*all_jobs()} - {*STATED_JOBS, "validate_schedule_items"})
 ORDERED_JOBS = {
     "cross_platform_engagement",
     "cross_platform_totals",
@@ -27,22 +33,46 @@ AS_IF_HUGE = {
 
 def pytest_generate_tests(metafunc):
     more = ["empty", "random", "larger", "hot"] if metafunc.config.getoption("thorough") else []
-    if "case" in metafunc.fixturenames:
-        metafunc.parametrize("case", ["rough", *more])
+    if "comparisons" in metafunc.fixturenames:
+        metafunc.parametrize("comparisons", ["rough", *more], indirect=True, scope="module")
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_sql(spark, rough, tmp_path, case, name):
+def side_by_side(request, task):
+    """The finished future of `task` for the job of each selected test that uses this fixture."""
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = sorted({test.callspec.params["name"] for test in tests}, reverse=True)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(task, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, rough, tmp_path_factory):
+    case, jobs = request.param, all_jobs()
     sources = {
-        "empty": lambda: write_sources(tmp_path),
-        "random": lambda: write_random_sources(tmp_path, seed=STATED_JOBS.index(name)),
+        "empty": lambda: write_sources(tmp_path_factory.mktemp(case)),
+        "random": lambda: write_random_sources(tmp_path_factory.mktemp(case), seed=100),
         "larger": lambda: generated("sf0.01"),
     }
     source = sources[case]() if case in sources else rough
+
+    def compare(name):
+        assert_matches_sql(jobs[name](spark, source), source, name, name in ORDERED_JOBS)
+
     with configured(spark, AS_IF_HUGE if case == "hot" else {}):
-        assert_matches_sql(all_jobs()[name](spark, source), source, name, name in ORDERED_JOBS)
+        return side_by_side(request, compare)
+
+
+@pytest.fixture(scope="module")
+def empty_runs(request, spark, tmp_path_factory):
+    source, jobs = write_sources(tmp_path_factory.mktemp("empty")), all_jobs()
+    return side_by_side(request, lambda name: jobs[name](spark, source).collect())
+
+
+@pytest.mark.parametrize("name", STATED_JOBS)
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
-@pytest.mark.parametrize("name", sorted({*all_jobs()} - {*STATED_JOBS, "validate_schedule_items"}))
-def test_other_jobs_give_no_rows_for_empty_tables(spark, tmp_path, name):
-    assert all_jobs()[name](spark, write_sources(tmp_path)).collect() == []
+@pytest.mark.parametrize("name", OTHER_JOBS)
+def test_other_jobs_give_no_rows_for_empty_tables(empty_runs, name):
+    assert empty_runs[name].result() == []
