@@ -22,6 +22,8 @@ from plumbline.sources.warehouse import Warehouse
 LIKES_MODEL_TABLE = "models.post_likes"
 # The logarithm of a like count lies between 0 and this.
 MAX_LOG_LIKES = 44.0
+# Further decimals of a fitted parameter would only reflect the order in which rows were added up.
+MODEL_DECIMALS = 7
 
 
 @job
@@ -87,7 +89,11 @@ def fit_likes_model(posts: DataFrame) -> DataFrame:
 
     own = accounts.select("user_id", (intercept + trust * offset).alias("intercept"))
     shared = constant_rows(posts.sparkSession, [{"intercept": intercept}])
-    return own.unionByName(shared, allowMissingColumns=True).withColumn("slope", F.lit(slope))
+    return own.unionByName(shared, allowMissingColumns=True).select(
+        "user_id",
+        F.round("intercept", MODEL_DECIMALS).alias("intercept"),
+        F.round(F.lit(slope), MODEL_DECIMALS).alias("slope"),
+    )
 
 
 def score_likes(posts: DataFrame, model: DataFrame) -> DataFrame:

@@ -29,6 +29,8 @@ class Settings:
     def __post_init__(self) -> None:
         if self.reuse_stored and not self.warehouse_dir:
             raise ValueError("reuse_stored needs the warehouse_dir that holds the stored tables")
+        if self.stream_batches < 1:
+            raise ValueError("stream_batches must be at least 1")
 
 
 DEFAULTS = Settings()

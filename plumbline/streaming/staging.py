@@ -119,10 +119,12 @@ def _codings(loads: DataFrame) -> DataFrame:
 
 def _new_pairs(new: DataFrame, old: DataFrame, reach: timedelta) -> DataFrame:
     """The pairs with a new load in them. Of the old loads, only those within reach are read."""
-    first, last = new.agg(F.min(LOAD_TIME) - F.lit(reach), F.max(LOAD_TIME) + F.lit(reach)).first()
+    first, last = new.agg(F.min(LOAD_TIME), F.max(LOAD_TIME)).first()
     loads = new.withColumn("is_new", F.lit(True))
     if first is not None:
-        in_reach = F.col(LOAD_TIME).between(timestamp_literal(first), timestamp_literal(last))
+        in_reach = F.col(LOAD_TIME).between(
+            timestamp_literal(first) - F.lit(reach), timestamp_literal(last) + F.lit(reach)
+        )
         new_keys = new.select(*COVERAGE_KEY).distinct()
         partners = lookup(old.where(in_reach), new_keys, COVERAGE_KEY, "left_semi")
         loads = loads.unionByName(partners.withColumn("is_new", F.lit(False)))

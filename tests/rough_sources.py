@@ -15,6 +15,7 @@ TICK = timedelta(microseconds=1)
 HOUR = timedelta(hours=1)
 # This time of day doesn't exist in the test session's zone.
 VERSION = datetime(2025, 3, 9, 2, 30, 0, 120)
+ENDS_OF_TIME = (datetime.min, datetime.max)
 POLICY = "P" * 300
 LONG_TEXT = "é" * 255 + "🍕🍕"
 TYPED_NUMBERS = [
@@ -98,6 +99,7 @@ def _insurance_edges() -> dict[str, list[dict]]:
             ],
             _staged(datetime(2024, 10, 3), pol_item_ins_no=9, pol_cov_no="MOVED", deduct_amt="5"),
             _staged(pol_item_ins_no=1, deduct_amt="no coverage"),
+            *[_staged(end, pol_item_ins_no=9, pol_cov_no="ENDS") for end in ENDS_OF_TIME],
         ],
         "ii_rec": [
             _staged(pol_item_ins_no=1, rec_serial_no=f"S{n}", rec_hp=text, rec_engine_cc="50")
