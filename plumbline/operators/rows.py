@@ -67,14 +67,13 @@ def count_by_key(frames: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFr
 def repeat_rows(rows: DataFrame, times: str, *, chunk: int = 10_000) -> DataFrame:
     """Each row as often as its column `times` says, without that column.
 
-    Large counts are cut into chunks that are spread over the cluster before they are expanded.
-    The number of partitions is stated, or Spark would merge these few small rows into one task.
+    A large count is cut into chunks, of `chunk` or its own square root if that is more, which are
+    spread over the cluster before they are expanded. The number of partitions is stated, or Spark
+    would merge these few small rows into one task.
     """
-    last = F.col(times) - 1
-    chunks = rows.where(last >= 0).withColumn(
-        "_first", F.explode(F.sequence(F.lit(0), last, F.lit(chunk)))
-    )
-    copies = F.sequence("_first", F.least(F.col("_first") + (chunk - 1), last))
+    last, step = F.col(times) - 1, F.greatest(F.lit(chunk), F.floor(F.sqrt(times)))
+    chunks = rows.where(last >= 0).withColumn("_first", F.explode(F.sequence(F.lit(0), last, step)))
+    copies = F.sequence("_first", F.least(F.col("_first") + step - 1, last))
     return (
         chunks.repartition(shuffle_partitions(rows.sparkSession), *chunks.columns)
         .withColumn("_copy", F.explode(copies))

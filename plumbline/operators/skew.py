@@ -87,6 +87,23 @@ def lookup(
     return rows.join(summary.withColumnsRenamed(other), same_key, how).drop(*other.values())
 
 
+def salted_lookup(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str, hot: Column | None
+) -> DataFrame:
+    """A `lookup` in which null equals null, for rows that may have very many exact copies.
+
+    Adaptive execution weighs partitions in compressed bytes, and copies compress to almost nothing.
+    So the rows of `hot` keys are salted by their input partition, which a retried task has again,
+    and those keys' summary rows are repeated for every salt.
+    """
+    if hot is None:
+        return lookup(rows, summary, keys, how, nulls_match=True)
+    salted = rows.withColumn("_salt", F.when(hot, F.spark_partition_id() % SALTS).otherwise(0))
+    every_salt = F.sequence(F.lit(0), F.when(hot, SALTS - 1).otherwise(0))
+    repeated = summary.withColumn("_salt", F.explode(every_salt))
+    return lookup(salted, repeated, [*keys, "_salt"], how, nulls_match=True).drop("_salt")
+
+
 def join_children(
     parents: DataFrame, children: DataFrame, keys: Sequence[str], hot: Column | None
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.operators.rows import union_all, with_every_label
-from plumbline.operators.skew import lookup
+from plumbline.operators.skew import hot_keys, lookup, salted_lookup
 from plumbline.plans.insurance.tables import DELIVERED, MATCH_KEY
 from plumbline.plans.insurance.validation import compare_items
 from plumbline.registry import job
@@ -47,11 +47,13 @@ def repair_delivered_items(
     actions = materialize(replace(sides, qa=qa, dev=dev).merge_actions())
     changed = actions.where(F.col("merge_action") != "unchanged").select(*MATCH_KEY)
     if not changed.isEmpty():
-        of_changed = partial(lookup, summary=changed, keys=MATCH_KEY, nulls_match=True)
+        hot = hot_keys(dev, MATCH_KEY)
+        outdated, kept = (
+            salted_lookup(dev, changed, MATCH_KEY, how, hot) for how in ("left_semi", "left_anti")
+        )
         # Keyed to the state being repaired, so a stop between the two writes doubles nothing.
-        removed.append(of_changed(dev, how="left_semi"), table.current_load().token)
-        kept, added = of_changed(dev, how="left_anti"), of_changed(qa, how="left_semi")
-        table.replace(union_all([others, kept, added]))
+        removed.append(outdated, table.current_load().token)
+        table.replace(union_all([others, kept, lookup(qa, changed, MATCH_KEY, "left_semi")]))
 
     untouched = others.groupBy(*MATCH_KEY).agg(
         F.count("*").alias("qa_rows"),

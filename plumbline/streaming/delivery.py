@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.columns import any_null, packed, total
 from plumbline.functions.dates import day_of
-from plumbline.operators.skew import lookup
+from plumbline.operators.skew import hot_keys, salted_lookup
 from plumbline.plans.insurance.schedule_items import rebuilt_items
 from plumbline.plans.insurance.tables import (
     BUSINESS_KEY,
@@ -86,13 +86,13 @@ def _findings(delivered: DataFrame, qa: DataFrame) -> DataFrame:
     """The delivered rows that no rebuilt row equals, with their `finding`."""
     row = packed(COMPARED_COLUMNS).alias("row")
     uncompared = delivered.drop(*COMPARED_COLUMNS).columns
-    unequal = (
-        delivered.select(*MATCH_KEY, row, *uncompared)
-        .join(qa.select(*MATCH_KEY, row), [*MATCH_KEY, "row"], "left_anti")
-        .select("row.*", *uncompared)
-    )
+    whole_rows = delivered.select(row, *uncompared)
+    hot = hot_keys(delivered, MATCH_KEY)
+    much_copied = None if hot is None else hot_keys(whole_rows, ["row"])
+    unequal = salted_lookup(whole_rows, qa.select(row), ["row"], "left_anti", much_copied)
     known_keys = qa.select(*MATCH_KEY).distinct().withColumn("finding", F.lit("differing"))
-    return lookup(unequal, known_keys, MATCH_KEY).fillna({"finding": "unknown"})
+    found = salted_lookup(unequal.select("row.*", *uncompared), known_keys, MATCH_KEY, "left", hot)
+    return found.fillna({"finding": "unknown"})
 
 
 def _tallies(delivered: DataFrame, findings: DataFrame) -> DataFrame:

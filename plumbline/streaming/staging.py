@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plumbline.functions.aggregates import latest_row
 from plumbline.functions.columns import any_null
 from plumbline.functions.dates import timestamp_literal
-from plumbline.operators.rows import union_labelled
+from plumbline.operators.rows import count_copies, repeat_rows, union_labelled
 from plumbline.operators.skew import lookup
 from plumbline.operators.timeline import join_within
 from plumbline.plans.insurance.tables import COVERAGE_KEY, ITEM_KEY, LOAD_TIME, RECORD_RULES, since
@@ -88,7 +88,7 @@ def stream_coverage_pairing(
     loads still without one replace `live.unpaired_coverages` at the end of every run. Returns both.
 
     Without a watermark, a stream-stream join would hold both streams in its state store for ever.
-    They are kept in the table `live.coverage_loads` instead, which is cheaper to write and scan.
+    They are kept in the table `live.coverage_loads` instead, with each batch's repeats counted.
     """
     run = StreamRun(spark, source_dir, settings, "coverage_pairing")
     reach = timedelta(hours=within_hours)
@@ -97,18 +97,19 @@ def stream_coverage_pairing(
         "amount": run.read("pol_cov_amts").drop("deduct_amt"),
     }
     stream = union_labelled(sides, "side").where(~any_null([*COVERAGE_KEY, LOAD_TIME]))
-    arrived = run.warehouse.log("live.coverage_loads", dict(stream.dtypes))
+    arrived = run.warehouse.log("live.coverage_loads", dict(stream.dtypes, copies="bigint"))
     pairs = run.warehouse.log("live.coverage_pairs", PAIR_SCHEMA)
 
     def pair_up(batch: DataFrame, load_id: str) -> None:
-        arrived.append(batch, load_id)
+        arrived.append(count_copies(batch), load_id)
         new, old = arrived.read_load(load_id), arrived.read_others(load_id)
         pairs.append(_new_pairs(new, old, reach), load_id)
 
     run.drain(stream, pair_up, [arrived, pairs])
     codings = _codings(arrived.read())
     alone = lookup(codings, pairs.read().select(*CODING_KEY).distinct(), CODING_KEY, "left_anti")
-    unpaired = run.warehouse.snapshot("live.unpaired_coverages").replace(alone)
+    table = run.warehouse.snapshot("live.unpaired_coverages")
+    unpaired = table.replace(repeat_rows(alone, "copies"))
     return pairs.read().unionByName(unpaired, allowMissingColumns=True)
 
 
@@ -129,11 +130,15 @@ def _new_pairs(new: DataFrame, old: DataFrame, reach: timedelta) -> DataFrame:
         partners = lookup(old.where(in_reach), new_keys, COVERAGE_KEY, "left_semi")
         loads = loads.unionByName(partners.withColumn("is_new", F.lit(False)))
     amounts = loads.where(F.col("side") == "amount").withColumnsRenamed(
-        {LOAD_TIME: "amount_loaded", "is_new": "amount_is_new"}
+        {LOAD_TIME: "amount_loaded", "is_new": "amount_is_new", "copies": "amount_copies"}
     )
     times = ("coding_loaded", "amount_loaded")
-    paired = join_within(_codings(loads), amounts, COVERAGE_KEY, times, reach)
-    return paired.where(F.col("is_new") | F.col("amount_is_new"))
+    paired = (
+        join_within(_codings(loads), amounts, COVERAGE_KEY, times, reach)
+        .where(F.col("is_new") | F.col("amount_is_new"))
+        .select(*PAIR_SCHEMA, (F.col("copies") * F.col("amount_copies")).alias("copies"))
+    )
+    return repeat_rows(paired, "copies")
 
 
 @job

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from plumbline.operators.skew import hot_keys, join_children, lookup, per_key
+from plumbline.operators.skew import hot_keys, join_children, lookup, per_key, salted_lookup
 from tests.support import SPLIT_EARLY, assert_rows, configured, executed_plan, largest_share, table
 
 
@@ -32,6 +32,15 @@ def test_a_lookup_in_a_fresh_summary_still_splits_the_hot_partition(spark):
         assert "skew=true" in executed_plan(lookup(rows, rows.groupBy("k").count(), ["k"]))
 
 
+def test_the_copies_of_a_row_are_looked_up_by_many_tasks(spark):
+    rows = a_third_on_one_key(spark).select(F.nullif("k", F.lit(-1)).alias("k")).repartition(32)
+    names = table(spark, "k bigint, name string", [(None, "hot"), (1, "one")])
+    with configured(spark, {**SPLIT_EARLY, "spark.sql.adaptive.skewJoin.enabled": "false"}):
+        named = salted_lookup(rows, names, ["k"], "left", hot_keys(rows, ["k"]))
+        assert_rows(named.groupBy("name").count(), [("hot", 30_000), ("one", 10), (None, 59_990)])
+        assert largest_share(named) < 0.2
+
+
 def test_parents_get_each_distinct_child_or_one_row_of_nulls(spark, any_skew):
     parents = [(1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")]
     children = [(1, n // 2) for n in range(20)] + [(2, None), (2, None), (None, 1)] + [(9, 9)] * 5

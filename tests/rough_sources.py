@@ -127,7 +127,7 @@ def _insurance_edges() -> dict[str, list[dict]]:
             delivered | {"appraised_date": VERSION, "schedule_item_description2": "ÉCOLE  "},
             delivered | {"record_effective_date": VERSION + TICK, "model_name": "  "},
             delivered | {"source_system_code": "gIs ", "model_name": "\t"},
-            *[{"source_system_code": "GIS"}] * 2,
+            *[{"source_system_code": "GIS"}] * 5,
             {},
         ],
     }
