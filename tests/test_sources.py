@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from plumbline.sources.files import make_temporary_folder
 from plumbline.sources.reader import SchemaMismatch, check_schema
 from plumbline.sources.schemas import SCHEMAS
-from plumbline.sources.scratch import materialize
+from plumbline.sources.scratch import materialize, scratch_folder
 from plumbline.sources.warehouse import (
     SCHEMA_PREFIX_OPTION,
     KeyedTable,
@@ -57,6 +57,14 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert all(urlparse(f).path.startswith(urlparse(shared).path) for f in stored.inputFiles())
 
 
+def test_a_cluster_never_falls_back_to_a_local_folder(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.conf, "get", lambda name, default: default)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(spark)
+
+
 def test_an_existing_folder_is_never_taken_for_scratch(spark, tmp_path):
     with pytest.raises(FileExistsError):
         make_temporary_folder(spark, str(tmp_path))
@@ -82,6 +90,16 @@ def test_a_snapshot_is_not_overwritten_unasked_or_twice_by_one_load(spark, wareh
     assert_rows(snapshot.replace(pairs(spark), "tuesday"), [])
 
 
+def test_an_update_keeps_rows_in_their_buckets(spark, warehouse):
+    snapshot = warehouse.snapshot("s.t", ["k"], skewed=True)
+    snapshot.create(pairs(spark, (1, "a"), (2, "b"), (None, "c")))
+    snapshot.update({"v": F.upper("v")})
+    assert_rows(snapshot.find(F.col("k") == 2), [(2, "B")])
+    assert_rows(snapshot.find(F.isnull("k")), [(None, "C")])
+    with pytest.raises(ValueError):
+        snapshot.update({"k": F.lit(0)})
+
+
 def test_a_failed_write_leaves_nothing_visible(spark, warehouse):
     snapshot, log = warehouse.snapshot("s.t"), warehouse.log("s.log", PAIRS)
     for write in (snapshot.replace, log.append):
