@@ -99,7 +99,8 @@ def schedule_items_from_raw(
     def sends(name: str) -> DataFrame:
         return read_table(spark, source_dir, name).drop(LOAD_TIME)
 
-    hot_items = _hot_items(spark, source_dir, ["pol_cov_coding", "pol_cov_amts", "ii_rec"])
+    by_item = ["pol_item_ins", "pol_cov_coding", "pol_cov_amts", "ii_rec"]
+    hot_items = _hot_items(spark, source_dir, by_item)
     codings = sends("pol_cov_coding").distinct()
     parts = Parts(
         items=sends("pol_item_ins").distinct(),
@@ -149,9 +150,9 @@ def _assemble(
 ) -> DataFrame:
     """Join the scheduled items with everything that describes them, in the target's shape.
 
-    Headers and locations come first, by joins that can split a huge policy version. The three
-    joins on the item then share one shuffle, and rows multiply only after it. The location
-    dimension and the cross walk feed no target column and are left out.
+    Headers and locations come first, by joins that can split a huge policy version. Unless an item
+    is hot, the three joins on the item then share one shuffle, and rows multiply only after it. The
+    location dimension and the cross walk feed no target column and are left out.
     """
     versions = read_table(spark, source_dir, "pol_ver").select(*VERSION_KEY)
     lines = integration_records(spark, source_dir, "quote_line", source_system).select(*ITEM_KEY)
@@ -165,7 +166,10 @@ def _assemble(
 
     rows = lookup(parts.items.where(F.col("sch_no") > 0), known_headers, VERSION_KEY, "inner")
     rows = lookup(rows, addresses.distinct(), LOCATION_KEY)
-    rows = rows.join(lines.distinct(), ITEM_KEY)
+    if parts.hot_items is None:
+        rows = rows.join(lines.distinct(), ITEM_KEY)
+    else:
+        rows = lookup(rows, lines.distinct(), ITEM_KEY, "inner")
     rows = join_children(rows, coverages, ITEM_KEY, parts.hot_items)
     rows = join_children(rows, units, ITEM_KEY, parts.hot_items)
     rows = rows.withColumns(mapping.item_columns(columns) | mapping.constant_columns(source_system))
