@@ -56,3 +56,14 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+
+
+def write_new_file(spark: SparkSession, path: str, content: bytes) -> str:
+    """Write a small file that must not exist yet, and return its path in absolute form."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(bytearray(content))
+    finally:
+        stream.close()
+    return qualified(spark, path)
