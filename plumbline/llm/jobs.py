@@ -7,7 +7,7 @@ which two runs or two implementations can be compared.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.llm import bpe, packing, sharding
+from plumbline.llm import bpe, jaccard, packing, repeats, sharding
 from plumbline.llm.tables import read_corpus_table
 from plumbline.llm.tasks import utf8
 
@@ -16,6 +16,24 @@ TRAINING_VOCABULARY = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 2
 
 
+def measure_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remove every byte that a repeated string of 400 bytes covers, and report what is left."""
+    found = repeats.find_repeats(read_corpus_table(spark, source_dir, "documents"))
+    removed = F.aggregate("repeats", F.lit(0), lambda n, run: n + run["stop"] - run["start"])
+    return found.select(
+        "doc_id",
+        F.length(utf8("text")).cast("bigint").alias("n_bytes"),
+        removed.cast("bigint").alias("n_removed"),
+        F.size("repeats").cast("bigint").alias("n_spans"),
+        F.sha2(repeats.bytes_outside(utf8("text"), F.col("repeats")), 256).alias("kept_sha256"),
+    )
+
+
+def group_similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group the documents that share three quarters of their five-word shingles, also by chains."""
+    return jaccard.group_near_duplicates(read_corpus_table(spark, source_dir, "documents"))
+
+
 def tokenize_documents(
     spark: SparkSession, source_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
