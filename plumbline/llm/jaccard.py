@@ -28,6 +28,7 @@ from plumbline.llm.tasks import (
     utf8,
     whole_groups,
 )
+from plumbline.llm.tiles import deal_into_tiles
 from plumbline.llm.voronoi import PROGRESS, SAMPLES, JaccardSpace, Region
 from plumbline.llm.words import shingle_sets
 from plumbline.operators.clusters import connected_components
@@ -194,9 +195,9 @@ def _large_regions(members: DataFrame, join: JaccardJoin) -> DataFrame:
     return sized.where(F.greatest("left_tiles", "right_tiles") > 1)
 
 
-def _lot(count: Column | str) -> Column:
-    """One of `count` lots for a member, drawn anew in each region."""
-    return F.pmod(F.xxhash64("region", "doc_id", "text"), count)
+def _lot() -> Column:
+    """A member's lot, drawn anew in each region."""
+    return F.xxhash64("region", "doc_id", "text")
 
 
 def _split(members: DataFrame, join: JaccardJoin, every_link: bool) -> DataFrame:
@@ -205,7 +206,7 @@ def _split(members: DataFrame, join: JaccardJoin, every_link: bool) -> DataFrame
     ticket = F.xxhash64("text", "doc_id", "region")
     draw = F.row_number().over(Window.partitionBy("region").orderBy(ticket))
     samples = members.where("is_left").withColumn("draw", draw).where(F.col("draw") <= SAMPLES)
-    dealt = members.withColumns({"draw": F.lit(0), "part": _lot(parts)}).unionByName(
+    dealt = members.withColumns({"draw": F.lit(0), "part": F.pmod(_lot(), parts)}).unionByName(
         samples.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
     )
     columns = ["region", "doc_id", "text", "work", "is_left", "is_right", "draw"]
@@ -243,23 +244,6 @@ def _members_of(region: Region, number: int, parent: pa.RecordBatch) -> pa.Table
 
 def _join_tiles(members: DataFrame, join: JaccardJoin, every_link: bool) -> DataFrame:
     """Join each left tile of a region with each right one. Most regions are a single tile."""
-    members = members.fillna({"left_tiles": 1, "right_tiles": 1})
-    rows, columns = F.col("left_tiles"), F.col("right_tiles")
-    own = members.where(rows * columns > 0).withColumns({"row": _lot(rows), "col": _lot(columns)})
-    row_start = F.col("row") * columns
-    as_left = F.sequence(row_start, row_start + columns - 1)
-    as_right = F.sequence("col", rows * columns - 1, columns)
-    cells = F.array_union(
-        F.when(F.col("is_left"), as_left).otherwise(F.array()),
-        F.when(F.col("is_right"), as_right).otherwise(F.array()),
-    )
-    tasks = own.withColumn("cell", F.explode(cells)).select(
-        F.xxhash64("region", "cell").alias("task"),
-        "doc_id",
-        "text",
-        (F.col("is_left") & (F.col("cell") - row_start).between(0, columns - 1)).alias("is_left"),
-        (F.col("is_right") & (F.col("cell") % columns == F.col("col"))).alias("is_right"),
-    )
 
     def join_each(batches: Batches) -> Batches:
         found, count = [], 0
@@ -276,8 +260,8 @@ def _join_tiles(members: DataFrame, join: JaccardJoin, every_link: bool) -> Data
         if found:
             yield pa.record_batch(list(np.hstack(found)), ["doc_id", "partner"])
 
-    ordered = tasks.repartition("task").sortWithinPartitions("task")
-    return map_batches(ordered, join_each, "doc_id bigint, partner bigint")
+    tiles = deal_into_tiles(members, _lot(), "doc_id", "text")
+    return map_batches(tiles, join_each, "doc_id bigint, partner bigint")
 
 
 def _spaces(batches: Batches, join: JaccardJoin) -> Iterator[tuple[pa.RecordBatch, JaccardSpace]]:

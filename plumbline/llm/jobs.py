@@ -4,18 +4,51 @@ Where the operator's output is as large as the corpus, the job reports counts an
 which two runs or two implementations can be compared.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.llm import bpe, jaccard, packing, repeats, sharding
+from plumbline.llm import (
+    bpe,
+    embedding_dedup,
+    jaccard,
+    main_text,
+    packing,
+    pii,
+    repeats,
+    sharding,
+    simhash,
+    toxicity,
+)
+from plumbline.llm.pii_kinds import KINDS
 from plumbline.llm.tables import read_corpus_table
-from plumbline.llm.tasks import utf8
+from plumbline.llm.tasks import store, utf8
+from plumbline.operators.skew import lookup
 
 MULTILINGUAL_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 TRAINING_VOCABULARY = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 2
 
 
+def extract_articles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Extract every page's article, without menus, adverts, comments and other furniture."""
+    pages = read_corpus_table(spark, source_dir, "pages")
+    model = main_text.train_extractor(main_text.label_by_markup(pages))
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return main_text.extract_main_text(pages, model).select("page_id", "url", "text", n_chars)
+
+
+def fingerprint_corpus(spark: SparkSession, source_dir: str, *, radius: int = 3) -> DataFrame:
+    """Give every document's SimHash, and the number of others whose SimHash is nearly the same."""
+    found = store(simhash.fingerprint_documents(read_corpus_table(spark, source_dir, "documents")))
+    near = simhash.count_near(found, radius, blocks=radius + 3)
+    return lookup(found, near, ["fingerprint"]).select("doc_id", "fingerprint", "n_near")
+
+
+def group_similar_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group the embeddings whose cosine is at least 0.95, and mark one of each group to keep."""
+    return embedding_dedup.group_near_vectors(read_corpus_table(spark, source_dir, "embeddings"))
+
+
 def measure_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Remove every byte that a repeated string of 400 bytes covers, and report what is left."""
     found = repeats.find_repeats(read_corpus_table(spark, source_dir, "documents"))
@@ -81,3 +114,44 @@ def shard_documents(
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def score_toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score every document's toxicity, by models that have not seen a held-out third's labels."""
+    docs = read_corpus_table(spark, source_dir, "documents")
+    return toxicity.score_toxicity(docs, toxicity_model(spark, source_dir)).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def toxicity_model(spark: SparkSession, source_dir: str) -> toxicity.ToxicityModel:
+    """The toxicity model of the labelled documents that are not held out."""
+    labels = read_corpus_table(spark, source_dir, "labels").where(~_is_held_out())
+    return toxicity.train_toxicity(read_corpus_table(spark, source_dir, "documents"), labels)
+
+
+def locate_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List every document's spans of personal data, with counts and a digest of the base kinds."""
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    def count_of(name: str) -> Column:
+        of_kind = F.filter("spans", lambda span: span["kind"] == name)
+        return F.size(of_kind).cast("bigint").alias(f"n_{name}")
+
+    docs = read_corpus_table(spark, source_dir, "documents")
+    return pii.find_personal_data(docs, pii.train_span_model(docs)).select(
+        "doc_id",
+        *(count_of(kind.name) for kind in KINDS if kind.is_base),
+        F.sha2(listed(F.filter("spans", lambda span: span["is_base"])), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
