@@ -23,7 +23,7 @@ class Workspace:
         resident_blocks: How many blocks an array or a queue may hold before it goes to disk.
     """
 
-    block: int = 1 << 17
+    block: int = 1 << 16
     resident_blocks: int = 8
 
     def blocks(self, size: int) -> list[slice]:

@@ -15,13 +15,13 @@ of their own, with longer anchors. Once the anchor is the whole window, it has o
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import total
 from plumbline.llm.arrays import (
     Ragged,
     changes,
@@ -33,7 +33,15 @@ from plumbline.llm.arrays import (
 )
 from plumbline.llm.external import Workspace
 from plumbline.llm.induced_sort import sorted_suffixes
-from plumbline.llm.tasks import Batches, map_batches, portions, spare_name, store, utf8
+from plumbline.llm.tasks import (
+    Batches,
+    map_batches,
+    portions,
+    spare_name,
+    store,
+    utf8,
+    whole_groups,
+)
 from plumbline.llm.words import FIRST_BYTES
 from plumbline.operators.skew import lookup
 from plumbline.session import shuffle_partitions
@@ -59,13 +67,14 @@ class RepeatSearch:
 
     Attributes:
         min_bytes: The length of a window.
-        shard_bytes: About the most bytes in one suffix array. They need not fit in memory.
+        shard_bytes: About the most bytes in one suffix array. They need not fit in memory, but a
+            task takes some 25 times as much spill disk, and small shards sort faster.
         crowded_segments: How many different segments may share an anchor, and so a task.
         workspace: The memory that a task sorts in.
     """
 
     min_bytes: int = 400
-    shard_bytes: int = 128 << 20
+    shard_bytes: int = 2 << 20
     crowded_segments: int = 1_000
     workspace: Workspace = Workspace()
 
@@ -206,11 +215,12 @@ def _repeated_windows(texts: DataFrame, search: RepeatSearch, places: int) -> Da
 
     anchors = segments.groupBy("anchor").count()
     crowded = store(anchors.where((F.col("count") > search.crowded_segments) & (places > 1)))
-    size = segments.agg(total(F.length("data"))).first()[0]
-    shards = max(math.ceil(size / search.shard_bytes), shuffle_partitions(texts.sparkSession))
+    ordinary = lookup(segments, crowded, ["anchor"], "left_anti")
+    # Sorting takes long for its bytes, so the partitions are kept from being merged.
+    dealt = ordinary.repartition(shuffle_partitions(texts.sparkSession), "anchor")
     runs = map_batches(
-        lookup(segments, crowded, ["anchor"], "left_anti").repartition(shards, "anchor"),
-        lambda batches: _search_shard(batches, search),
+        dealt.sortWithinPartitions("anchor"),
+        lambda batches: _search_shards(batches, search),
         f"{KEY_SCHEMA}, start int, stop int",
     )
     if not crowded.isEmpty():
@@ -256,12 +266,26 @@ def _with_bytes(cut: Column) -> Column:
     return cut.withField("data", F.substring("data", cut["offset"] + 1, cut["size"]))
 
 
+def _search_shards(batches: Batches, search: RepeatSearch) -> Batches:
+    """Cut segments that are sorted by anchor into shards between anchors, and search each."""
+    passed = 0
+
+    def shard_of(batch: pa.RecordBatch) -> int:
+        nonlocal passed
+        passed += batch["data"].nbytes
+        return passed // search.shard_bytes
+
+    slices = portions(batches, "data", search.workspace.block)
+    for _, shard in groupby((batch for batch, _ in whole_groups(slices, "anchor")), shard_of):
+        yield from _search_shard(shard, search)
+
+
 def _search_shard(batches: Batches, search: RepeatSearch) -> Batches:
     """Sort the suffixes of one shard's segments, and report the windows that equal another."""
     space, window, described = search.workspace, search.min_bytes, []
 
     def symbols() -> Iterator[np.ndarray]:
-        for batch in portions(batches, "data"):
+        for batch in batches:
             data = Ragged.of_bytes(batch["data"])
             # Copied out, so that the batch's bytes can go.
             columns = {name: batch[name].take(np.arange(len(batch))) for name in (*KEY, "is_copied")}
