@@ -106,13 +106,16 @@ def page_blocks(page: str | None) -> list[Block]:
     for text, link_share, element in leaves:
         zone, opening = _zone(element.roles), text[:200].lower()
         in_trailer = element.block_tag != "h1" and (in_trailer or TRAILER_HEADINGS.fullmatch(opening))
+        phrase = FURNITURE_PHRASES.search(opening)
         # The look of a text means less where the markup already speaks.
         traits = [
             f"tag:{element.block_tag}",
             f"words:{min(text.count(' ').bit_length(), 6)}",
-            f"links:{min(round(3 * link_share), 3)}",
+            f"many_links:{link_share > 0.3}",
+            f"mostly_links:{link_share > 0.6}",
             f"sentence:{text[-1] in '.!?。…”'}",
-            f"phrase:{bool(FURNITURE_PHRASES.search(opening))}",
+            f"phrase:{bool(phrase)}",
+            f"opening_phrase:{bool(phrase) and phrase.start() < 30}",
             f"trailer:{bool(in_trailer)}",
             f"marked_page:{is_marked}",
         ]

@@ -8,16 +8,24 @@ import numpy as np
 DISCOUNT = 0.75
 
 
-def class_models(bigrams: np.ndarray, discount: float = DISCOUNT) -> np.ndarray:
+def class_models(
+    bigrams: np.ndarray, unknown: int | None = None, discount: float = DISCOUNT
+) -> np.ndarray:
     """From counts by class, previous word and word, the word's probability at the same index.
 
     A class's bigrams back off to its continuation counts, the number of different words that a word
     follows. Those back off to the continuation counts of all classes together, so that what one
     class has never seen is as likely as the others suggest, and those to the uniform distribution.
+
+    The `unknown` word stands for very many, so its bigrams all count as different ones.
     """
-    seen = bigrams > 0
-    shared = _interpolate(seen.any(axis=0).sum(axis=0), 1 / bigrams.shape[-1], discount)
-    continuations = _interpolate(seen.sum(axis=1), shared, discount)
+
+    def continuation_counts(counts: np.ndarray) -> np.ndarray:
+        is_unknown = np.arange(counts.shape[-1]) == unknown
+        return np.where(is_unknown | is_unknown[:, None], counts, counts > 0).sum(axis=-2)
+
+    shared = _interpolate(continuation_counts(bigrams.sum(axis=0)), 1 / bigrams.shape[-1], discount)
+    continuations = _interpolate(continuation_counts(bigrams), shared, discount)
     return _interpolate(bigrams, continuations[:, None, :], discount)
 
 

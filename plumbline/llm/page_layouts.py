@@ -23,18 +23,23 @@ SAMPLE_ARTICLES = [
         "A starter needs flour, water and a little patience. Feed it once a day at room"
         " temperature, or once a week in the fridge, and pour off what you don't need.",
         "If it smells sharp, it is hungry.",
+        "What you pour off need not go to waste: stir it into pancake batter or cookie dough, or"
+        " spread it thinly on a tray, let it dry for two days and keep the flakes as a reserve.",
+        "100 g flour",
+        "100 g water",
         "Bake when it has doubled in size and a spoonful floats in water. Rye flour speeds it up.",
     ],
 ]
+UNMARKED = ["div", "section", "td"]
 # Each kind of furniture: the elements that may hold it, and what may be in them.
 FURNITURE = {
     "menu": (
-        ["nav", 'div class="menu"', 'div role="navigation"', "div"],
-        ["<ul>{items}</ul>", "{links}"],
+        ["nav", 'div class="menu"', 'div role="navigation"', *UNMARKED],
+        ["<ul>{items}</ul>", "{links}", "<p>{links}</p>"],
     ),
     "header": (["header", 'div id="masthead"'], ["<h1>{words}</h1><p>{sentence}</p>", "{link}"]),
     "notice": (
-        ['div class="cookie-notice"', "div"],
+        ['div class="cookie-notice"', 'div role="alert"', *UNMARKED],
         ["<p>This site uses cookies. {sentence}</p>", "Sign in to read more."],
     ),
     "advert": (['div class="ad"', 'p class="sponsored"'], ["{sentence}", "{link}"]),
@@ -42,7 +47,8 @@ FURNITURE = {
         ["aside", 'div class="sidebar"'],
         ["<h3>{words}</h3><p>{sentence}</p>", "<article><h2>{words}</h2><p>{sentence}</p></article>"],
     ),
-    "related": (['section class="related"', "div"], ["<h3>Related</h3><ul>{items}</ul>", "{links}"]),
+    "related": (['section class="related"', "div"], ["<h3>Related</h3><ul>{items}</ul>"]),
+    "sharing": (['div class="share"', 'ul class="tags"'], ["{links}", "{items}", "{words}"]),
     "form": (["form", 'div class="newsletter"'], ["<p>{sentence}</p><label>{words}</label>"]),
     "comments": (
         ['section id="comments"', 'div class="comment-list"', "div"],
@@ -54,22 +60,26 @@ FURNITURE = {
     ),
     "reply": (['div class="comment"', 'article class="reply"'], ["<p>{sentence}</p>", "{sentence}"]),
     "footer": (
-        ["footer", 'div id="footer"', "div"],
+        ["footer", 'div id="footer"', *UNMARKED],
         ["&copy; {words}. {sentence}", "<p>{links}</p><p>All rights reserved.</p>"],
     ),
 }
 BEFORE = ["notice", "header", "menu", "advert"]
 WITHIN = ["advert", "sidebar", "form"]
-AT_THE_END = ["related", "comments", "reply"]
+AT_THE_END = ["sharing", "related", "comments", "reply"]
 AFTER = ["sidebar", "related", "form", "comments", "footer"]
-ARTICLE_HOLDERS = ["article", "main", 'div class="post-content"', "div", "div", "td"]
+ARTICLE_HOLDERS = ["article", "main", 'div class="post-content"', *UNMARKED]
 PARAGRAPHS = [
-    *["<p>{}</p>"] * 10,
+    *["<p>{}</p>"] * 4,
     "<ul><li>{}</li></ul>",
     "<blockquote><p>{}</p></blockquote>",
     "<table><tr><td>{}</td></tr></table>",
     "<pre>{}</pre>",
     "<div>{}</div>",
+    "<section>{}</section>",
+    "<figure><figcaption>{}</figcaption></figure>",
+    "<dl><dd>{}</dd></dl>",
+    "{}<hr>",
 ]
 MAX_PARAGRAPHS = 12
 
@@ -98,18 +108,22 @@ def pages_in_layouts(articles: Sequence[Sequence[str]], count: int) -> Iterator[
         )
         return _held(random.choice(holders), inside)
 
-    def paragraph(line: str) -> str:
+    def paragraph(line: str, usual: str, holder: str) -> str:
         first, *rest = map(escape, line.split(" "))
         if len(rest) < 6 and random.random() < 0.3:
             return _held(random.choice(["h2", "h3", "h4", "li"]), escape(line))
+        if holder not in UNMARKED and random.random() < 0.05:
+            return usual.format(f'<a href="/">{escape(line)}</a>')
         first = f'<a href="/">{first}</a>' if len(rest) > 3 and random.random() < 0.3 else first
-        return random.choice(PARAGRAPHS).format(" ".join([first, *rest]))
+        return random.choice([usual, usual, random.choice(PARAGRAPHS)]).format(" ".join([first, *rest]))
 
-    for number in range(count):
-        headline, *lines = articles[number % len(articles)][:MAX_PARAGRAPHS]
-        body = "".join(furniture(WITHIN, 0.03) + paragraph(line) for line in lines)
-        body = _held(random.choice(["h1", "h1", "h2"]), escape(headline)) + body
-        article = _held(random.choice(ARTICLE_HOLDERS), body + furniture(AT_THE_END, 0.2))
+    for _ in range(count):
+        headline, *lines = random.choice(random.choice([SAMPLE_ARTICLES, articles]))[:MAX_PARAGRAPHS]
+        usual, holder = random.choice(PARAGRAPHS), random.choice(ARTICLE_HOLDERS)
+        random.shuffle(lines)
+        body = "".join(furniture(WITHIN, 0.03) + paragraph(line, usual, holder) for line in lines)
+        body = _held(random.choice(["h1", "h1", "h2", "p"]), escape(headline)) + body
+        article = _held(holder, body + furniture(AT_THE_END, 0.2))
         page = furniture(BEFORE, 0.6) + article + furniture(AFTER, 0.6)
         yield f"<html><body>{page}</body></html>", "\n".join([headline, *lines])
 

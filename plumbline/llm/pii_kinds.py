@@ -195,6 +195,6 @@ KINDS = (
         rf"{_WORD}(?: {_WORD})?",
         cues=f"dear name regards signed sincerely {TITLES}",
         marker=r" \p{Lu}",
-        gazetteer=f"^{one_of(GIVEN_NAMES)} ",
+        gazetteer=f"^{one_of(GIVEN_NAMES)} (?!Doe$)",
     ),
 )

@@ -30,6 +30,8 @@ SIGNIFICANCE = 15.0
 CONTEXT_BIGRAMS = 10
 # Counted on top of every text's words, so that one word doesn't decide about a very short text.
 PRIOR_WORDS = 50
+# Beyond about this, a ratio counts by its logarithm, so that a few extreme texts don't set the curve.
+RATIO_SCALE = 0.025
 
 
 @dataclass(frozen=True)
@@ -91,7 +93,8 @@ def train_toxicity(
     vocabulary = _choose_vocabulary(examples, max_terms)
     if vocabulary is None:
         return ToxicityModel(Vocabulary(HashIndex(np.zeros(0))), np.zeros(4))
-    ordinary, toxic = np.log(class_models(_count_bigrams(examples, vocabulary)))
+    models = class_models(_count_bigrams(examples, vocabulary), unknown=vocabulary.terms.size)
+    ordinary, toxic = np.log(models)
     uncalibrated = ToxicityModel(vocabulary, (toxic - ordinary).astype(np.float32).ravel())
     curve = _calibrate(score_toxicity(examples, uncalibrated))
     return ToxicityModel(vocabulary, uncalibrated.log_ratios, *curve)
@@ -108,7 +111,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text: str = "text")
 
     def compute(texts: pa.Array) -> dict[str, np.ndarray]:
         ratios = shared.value.ratio_per_word(Ragged.of_bytes(texts))
-        logits = shared.value.slope * ratios + shared.value.intercept
+        logits = shared.value.slope * _damped(ratios) + shared.value.intercept
         logits = np.where(ratios > 0, logits, np.minimum(logits, 0))
         return {"log_ratio": ratios, "score": sigmoid(logits)}
 
@@ -121,6 +124,10 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return scored.where(F.col("score") < threshold).select("row.*")
 
 
+def _damped(ratios: np.ndarray) -> np.ndarray:
+    return np.arcsinh(ratios / RATIO_SCALE)
+
+
 def _lowered(column: str) -> Column:
     return F.lower(F.col(column).cast("string")).cast("binary").alias("text")
 
@@ -155,19 +162,26 @@ def _by_class(batches: Batches) -> Iterator[tuple[int, Ragged]]:
 
 
 def _count_terms(batches: Batches) -> Batches:
-    """Per portion, class and term: the documents that have it, and its occurrences as a word."""
+    """Per portion, class and term: the documents that have it, and its occurrences as a word.
+
+    A document counts for a stem once with each of its different words that have it.
+    """
     for toxic, texts in _by_class(batches):
         words, stems = _terms(texts)
-        rows, cut = words.row_of_values(), np.flatnonzero(stems != words.values)
-        coded = pa.array(np.append(words.values, stems[cut]).view(np.int64)).dictionary_encode()
-        codes, terms = coded.indices.to_numpy().astype(np.int64), len(coded.dictionary)
-        held = np.sort(codes << 32 | np.append(rows, rows[cut]))
+        coded = pa.array(np.append(words.values, stems).view(np.int64)).dictionary_encode()
+        word_codes, stem_codes = coded.indices.to_numpy().astype(np.int64).reshape(2, len(stems))
+        terms = len(coded.dictionary)
+        stem_of = np.arange(terms)
+        stem_of[word_codes] = stem_codes
+        held = np.sort(word_codes << 32 | words.row_of_values())
+        held = held[changes(held)] >> 32
+        held = np.append(held, stem_of[held][stem_of[held] != held])
         yield pa.record_batch(
             {
                 "term": coded.dictionary,
                 "toxic": np.full(terms, toxic),
-                "documents": np.bincount(held[changes(held)] >> 32, minlength=terms),
-                "words": np.bincount(codes[: len(rows)], minlength=terms),
+                "documents": np.bincount(held, minlength=terms),
+                "words": np.bincount(word_codes, minlength=terms),
             }
         )
 
@@ -221,5 +235,5 @@ def _calibrate(scored: DataFrame) -> tuple[float, float]:
     ordered = histogram.toArrow().sort_by([("ratio", "ascending"), ("toxic", "ascending")])
     ratios, toxic, counts = (column.to_numpy() for column in ordered.columns)
     targets = np.where(toxic, 1 - 1 / (counts @ toxic + 2), 1 / (counts @ (1 - toxic) + 2))
-    features = np.column_stack([ratios, np.ones(len(ratios))])
+    features = np.column_stack([_damped(ratios), np.ones(len(ratios))])
     return tuple(fit_logistic(features, targets, counts, np.zeros(2), ridge=1e-6).tolist())
