@@ -6,9 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.aggregates import latest_row
+from plumbline.functions.columns import packed
 from plumbline.operators.rows import union_all
 
 
+def unseen_rows(stored: DataFrame, load: DataFrame) -> DataFrame:
+    """The load's distinct rows that are not among the stored ones. Null equals null.
+
+    Copies merge before the shuffle, so a row that is sent very often crowds no task.
+    """
+    known, offered = (rows.select(packed(load.columns).alias("_row")) for rows in (stored, load))
+    return offered.distinct().join(known, "_row", "left_anti").select("_row.*")
+
+
 def newer_rows(stored: DataFrame, load: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """The load's latest row for each key where that beats the stored one, if any.
 

@@ -6,17 +6,19 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.functions.aggregates import latest_row
+from plumbline.functions.aggregates import latest_row, row_digest
 from plumbline.functions.columns import any_null, total
 from plumbline.functions.dates import in_period
 from plumbline.functions.text import ascii_lower
 from plumbline.operators.clusters import link_members
+from plumbline.operators.merge import unseen_rows
 from plumbline.operators.skew import lookup
 from plumbline.operators.spelling import join_within_one_edit
-from plumbline.plans.influencers.tables import read_channels, read_posts
+from plumbline.plans.influencers.tables import BY_ACCOUNT, POSTS, read_channels, read_posts
 from plumbline.registry import job
 from plumbline.settings import DEFAULTS, Settings
-from plumbline.sources.files import qualified
+from plumbline.sources.layout import ByWeek
+from plumbline.sources.reader import FILE_SCHEMA, files_of, read_files
 from plumbline.sources.schemas import TIMESTAMP
 from plumbline.sources.scratch import materialize
 from plumbline.sources.warehouse import KeyedTable, Warehouse, load_id_of
@@ -33,20 +35,28 @@ PROFILE_SCHEMA = {
     "first_post_at": TIMESTAMP,
     "last_post_at": TIMESTAMP,
 }
+# What is remembered of a merged post: what a profile needs, and a digest to know its repeats by.
+MERGED_POST_SCHEMA = {
+    "user_id": "bigint",
+    "username": "string",
+    "follower_count": "bigint",
+    "like_count": "bigint",
+    "post_timestamp": TIMESTAMP,
+    "row_digest": "string",
+}
 
 
 def profile_table(warehouse: Warehouse) -> KeyedTable:
     """The destination table with one profile per account, created with its schema if absent."""
-    return warehouse.keyed("analytics.account_profiles", PROFILE_SCHEMA, ["user_id"])
+    return warehouse.keyed("analytics.account_profiles", PROFILE_SCHEMA, ["user_id"], BY_ACCOUNT)
 
 
 def merge_posts(profiles: KeyedTable, posts: DataFrame, load_id: str) -> None:
-    """Add a batch of posts that no earlier batch had to the profiles, once per `load_id`.
+    """Add distinct posts that no earlier batch had to the profiles, once per `load_id`.
 
     Each post is taken as a profile of its own, and combined with the account's stored one.
     """
-    usable = posts.where(~any_null(["user_id", "post_timestamp"]))
-    singles = usable.distinct().select(
+    singles = posts.select(
         "user_id",
         "username",
         "follower_count",
@@ -56,7 +66,7 @@ def merge_posts(profiles: KeyedTable, posts: DataFrame, load_id: str) -> None:
         F.col("post_timestamp").alias("last_post_at"),
     )
     merged = (
-        singles.unionByName(profiles.read(touched_by=usable))
+        singles.unionByName(profiles.read(touched_by=posts))
         .groupBy("user_id")
         .agg(
             latest_row("last_post_at", ["username", "follower_count"]).alias("latest"),
@@ -79,18 +89,30 @@ def merge_account_profiles(
 ) -> DataFrame:
     """Maintain one profile row per influencer by merging successive batches of posts.
 
-    The posts are cut into batches by time and merged into `analytics.account_profiles`. A source
-    folder is merged once: a restart must use the same cuts, and skips the batches that are in.
+    Each run reads the source files that no earlier run has finished, cuts their posts into batches
+    by time, and merges those into `analytics.account_profiles`. `analytics.merged_posts` remembers
+    every merged post, so a repeat counts once whichever file, batch or restart brings it.
     """
-    profiles = profile_table(Warehouse(spark, settings.warehouse_dir))
-    posts = read_posts(spark, source_dir)
-    source, cuts = load_id_of(qualified(spark, source_dir)), load_id_of(*sorted(batch_cuts))
-    for load in profiles.loads():
-        if load.load_id.startswith(source) and not load.load_id.endswith(cuts):
-            raise ValueError(f"{source_dir} was merged with other cuts, so posts would count twice")
-    for number, (start, end) in enumerate(pairwise([None, *sorted(batch_cuts), None])):
-        batch = posts.where(in_period("post_timestamp", start, end))
-        merge_posts(profiles, batch, f"{source}-{number}-{cuts}")
+    warehouse = Warehouse(spark, settings.warehouse_dir)
+    profiles = profile_table(warehouse)
+    merged = warehouse.log("analytics.merged_posts", MERGED_POST_SCHEMA, ByWeek("post_timestamp"))
+    finished = warehouse.log("analytics.merged_post_files", FILE_SCHEMA)
+    files = materialize(files_of(read_posts(spark, source_dir)).subtract(finished.read()))
+    listed = sorted(files.collect())
+    if listed:
+        posts = read_files(spark, POSTS, [file.file_path for file in listed])
+        usable = posts.where(~any_null(["user_id", "post_timestamp"]))
+        usable = usable.withColumn("row_digest", row_digest(posts.columns)).select(*merged.schema)
+        for period in pairwise([None, *sorted(batch_cuts), None]):
+            batch = usable.where(in_period("post_timestamp", *period))
+            new_posts = unseen_rows(merged.read(touched_by=batch), batch)
+            merged.append(new_posts, load_id_of(*period, *listed))
+
+    done = {load.load_id for load in profiles.loads()}
+    for load_id in [load.load_id for load in merged.loads() if load.load_id not in done]:
+        merge_posts(profiles, merged.read_load(load_id), load_id)
+    if listed:
+        finished.append(files, load_id_of(*listed))
     return profiles.read()
 
 

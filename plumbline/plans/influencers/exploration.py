@@ -14,10 +14,11 @@ from plumbline.functions.dates import in_period, midnight
 from plumbline.operators.checks import duplicate_keys
 from plumbline.operators.dedup import surplus_rows
 from plumbline.operators.rows import union_all
-from plumbline.plans.influencers.tables import engaged, read_channels, read_posts
+from plumbline.plans.influencers.tables import BY_ACCOUNT, POSTS, engaged, read_channels, read_posts
 from plumbline.registry import job
 from plumbline.session import run_together
 from plumbline.settings import DEFAULTS, Settings
+from plumbline.sources.schemas import SCHEMAS
 from plumbline.sources.warehouse import SnapshotTable, Warehouse
 
 ACCOUNT = ["user_id", "username"]
@@ -105,8 +106,8 @@ def joined_totals(posts: DataFrame, channels: DataFrame, limit: int = LISTED_NAM
 
 
 def working_posts(warehouse: Warehouse) -> SnapshotTable:
-    """The stored working copy of the posts, bucketed so that one user id is found quickly."""
-    return warehouse.snapshot("influencers.posts", ["user_id"], skewed=True)
+    """The stored working copy of the posts, partitioned so that a user id is found quickly."""
+    return warehouse.snapshot("influencers.posts", schema=SCHEMAS[POSTS], layout=BY_ACCOUNT)
 
 
 def cut_times_to_midnight(table: SnapshotTable) -> DataFrame:

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import all_of
+from plumbline.sources.layout import ByHash
 from plumbline.sources.reader import read_table
 
 POSTS = "influencer_instagram"
 CHANNELS = "influencer_youtube"
+BY_ACCOUNT = ByHash("user_id")
 
 
 def read_posts(spark: SparkSession, source_dir: str) -> DataFrame:

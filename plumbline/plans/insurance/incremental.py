@@ -12,6 +12,7 @@ from plumbline.operators.merge import newer_rows
 from plumbline.plans.insurance.tables import LOAD_TIME, RECORD_RULES, since
 from plumbline.registry import job
 from plumbline.settings import DEFAULTS, Settings
+from plumbline.sources.layout import ByWeek
 from plumbline.sources.reader import read_table
 from plumbline.sources.schemas import SCHEMAS, TIMESTAMP
 from plumbline.sources.warehouse import KeyedTable, LogTable, Warehouse, load_id_of
@@ -118,7 +119,10 @@ def incremental_item_extract(
 
 
 def merge_amounts(table: KeyedTable, load: DataFrame) -> None:
-    """Store a first load of coverage amounts, or merge a later one. Only changes are written."""
+    """Store a first load of coverage amounts, or merge a later one.
+
+    Only the version weeks that the load touches are read, and only changes are written.
+    """
     if table.exists():
         changes = newer_rows(table.read(touched_by=load), load, table.keys, LOAD_TIME)
         action = F.when(F.col("was_stored"), "updated").otherwise("inserted")
@@ -148,6 +152,7 @@ def upsert_coverage_amounts(
         "qa.current_coverage_amounts",
         {**SCHEMAS["pol_cov_amts"], "merge_action": "string"},
         RECORD_RULES["pol_cov_amts"].key,
+        ByWeek("pol_ver_dt"),
     )
     is_new = in_period(LOAD_TIME, loaded_since)
     if not table.exists():

@@ -36,11 +36,19 @@ def count_files(spark: SparkSession, folder: str) -> int:
 
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """Names of the folders in `parent` that a Spark write has marked as complete, sorted."""
-    file_system, pattern = _resolve(spark, f"{parent}/*/_SUCCESS")
-    markers = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(pattern))
-    # One text for all of them, since every call into the JVM takes time.
-    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(markers)
-    return sorted(re.findall(r"([^/]+)/_SUCCESS", listing))
+    return sorted(re.findall(r"([^/]+)/_SUCCESS", _listing(spark, f"{parent}/*/_SUCCESS")))
+
+
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The whole numbers by which a folder is partitioned on a column."""
+    return re.findall(rf"/{column}=(-?\d+)[,}}]", _listing(spark, f"{folder}/{column}=*"))
+
+
+def _listing(spark: SparkSession, pattern: str) -> str:
+    """One text with all matching paths, since every call into the JVM takes time."""
+    file_system, location = _resolve(spark, pattern)
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(location))
+    return spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

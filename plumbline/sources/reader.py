@@ -1,9 +1,15 @@
 """Reading source tables with their declared schemas."""
 
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plumbline.sources.schemas import SCHEMAS, ddl
 
+FILE_SCHEMA = {"file_path": "string", "file_size": "bigint", "modified_micros": "bigint"}
+
 
 class SchemaMismatch(ValueError):
     """A source table's files don't have the declared columns and types."""
@@ -19,6 +25,18 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(SCHEMAS[name])).parquet(table_path(source_dir, name))
 
 
+def files_of(table: DataFrame) -> DataFrame:
+    """The files that a freshly read table has rows in. A file that is rewritten is another one."""
+    modified = F.unix_micros("_metadata.file_modification_time")
+    files = table.select("_metadata.file_path", "_metadata.file_size", modified)
+    return files.distinct().toDF(*FILE_SCHEMA)
+
+
+def read_files(spark: SparkSession, name: str, file_paths: Sequence[str]) -> DataFrame:
+    """Some of a source table's files, as `files_of` names them, with its declared schema."""
+    return spark.read.schema(ddl(SCHEMAS[name])).parquet(*map(unquote, file_paths))
+
+
 def check_schema(spark: SparkSession, source_dir: str, name: str) -> None:
     """Raise `SchemaMismatch` unless the table's files have just the declared columns and types.
 

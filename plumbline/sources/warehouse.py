@@ -18,8 +18,10 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
+from plumbline.functions.columns import quoted
 from plumbline.session import shuffle_partitions
-from plumbline.sources.files import finished_folders, make_folder, qualified
+from plumbline.sources.files import finished_folders, make_folder, partition_values, qualified
+from plumbline.sources.layout import PART, Layout
 from plumbline.sources.schemas import Schema, ddl
 from plumbline.sources.scratch import scratch_folder
 
@@ -60,12 +62,37 @@ class Load(NamedTuple):
 
 
 class StoredTable:
-    """What the kinds of table have in common: a catalog name and a folder of loads."""
+    """A folder of loads, which this class alone only reads.
 
-    def __init__(self, spark: SparkSession, name: str, path: str):
+    With a `layout`, which needs a `schema`, each load is partitioned and sorted by its column.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema | None = None,
+        layout: Layout | None = None,
+    ):
         self.spark = spark
-        self.name = name
         self.path = path
+        self.schema = dict(schema or {})
+        self.layout = layout
+
+    def read(self, touched_by: DataFrame | None = None) -> DataFrame:
+        """The table's present rows, if any. Later writes don't affect the result.
+
+        With `touched_by`, only the partitions that those rows would go to are read.
+        """
+        return self._read(self.live_loads(), touched_by).drop("load")
+
+    def find(self, values: Sequence[object]) -> DataFrame:
+        """The rows with one of the values in the layout's column, from just their partitions."""
+        column, kind = F.col(self.layout.column), self.schema[self.layout.column]
+        wanted = self.spark.range(0, 1, 1, 1).select(
+            F.explode(F.lit(list(values)).cast(f"array<{kind}>")).alias(self.layout.column)
+        )
+        return self.read(wanted).where(column.isin(list(values)) | (column.isNull() & (None in values)))
 
     def loads(self) -> list[Load]:
         """The finished loads, oldest first."""
@@ -97,24 +124,51 @@ class StoredTable:
         return Load(number, token, whole, load_id or token)
 
     def _writer(self, rows: DataFrame, load: Load) -> DataFrameWriter:
+        writer = rows.write
+        if self.layout:
+            in_parts = rows.withColumn(PART, self.layout.part(self.spark))
+            writer = in_parts.sortWithinPartitions(PART, self.layout.column).write.partitionBy(PART)
         options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        return rows.write.format("parquet").options(path=self.folder(load), **options)
+        return writer.format("parquet").options(path=self.folder(load), **options)
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows brought together by partition, with several tasks for a large one."""
+        if not self.layout:
+            return rows
+        return rows.withColumn(PART, self.layout.part(self.spark)).hint("rebalance", PART)
+
+    def _read(self, loads: Sequence[Load], touched_by: DataFrame | None = None) -> DataFrame:
+        schema = {**self.schema, "load": "string"}
+        if not loads:
+            nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items()]
+            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+        schema |= {PART: "bigint"} if self.layout else {}
+        reader = self.spark.read.schema(ddl(schema)).option("basePath", self.path)
+        rows = reader.parquet(*[self.folder(load) for load in loads])
+        if self.layout and touched_by is not None:
+            rows = rows.where(self.layout.touched_by(touched_by))
+        return rows if PART in self.schema else rows.drop(PART)
 
 
 class SnapshotTable(StoredTable):
     """A table that is always replaced as a whole.
 
-    With `bucket_by` it is hash-bucketed and sorted on those columns, so `find` reads few buckets
-    and a join on them needs no shuffle. Set `skewed` if one value may hold many rows: its bucket is
-    then written and read by several tasks, and joins shuffle as usual.
+    With `bucket_by` instead of a layout, it is hash-bucketed and sorted on those columns, so that
+    a join on them needs no shuffle as long as the catalog remembers the table.
     """
 
     def __init__(
-        self, spark: SparkSession, name: str, path: str, bucket_by: Sequence[str], skewed: bool
+        self,
+        spark: SparkSession,
+        name: str,
+        path: str,
+        bucket_by: Sequence[str],
+        schema: Schema | None,
+        layout: Layout | None,
     ):
-        super().__init__(spark, name, path)
+        super().__init__(spark, path, schema, layout)
+        self.name = name
         self.bucket_by = list(bucket_by)
-        self.skewed = skewed
 
     def current_load(self) -> Load:
         """The load that readers see."""
@@ -123,16 +177,14 @@ class SnapshotTable(StoredTable):
             raise TableMissing(f"no finished table at {self.path}")
         return loads[-1]
 
-    def read(self) -> DataFrame:
-        """The table's present rows. Later writes don't affect the result."""
-        bucketed = self._open()
-        if not self.skewed:
-            return bucketed
-        return self.spark.read.schema(bucketed.schema).parquet(self.folder(self.current_load()))
-
-    def find(self, condition: Column) -> DataFrame:
-        """The rows that meet a condition, from only the buckets that can hold them."""
-        return self._open().where(condition)
+    def read(self, touched_by: DataFrame | None = None) -> DataFrame:
+        """As `StoredTable.read`, but a snapshot that was never written is an error."""
+        load = self.current_load()
+        if self.layout:
+            return super().read(touched_by)
+        if self.spark.catalog.tableExists(self._entry(load)):
+            return self.spark.table(self._entry(load))
+        return self.spark.read.parquet(self.folder(load))
 
     def create(self, rows: DataFrame) -> DataFrame:
         """Write the table for the first time, and return the stored rows."""
@@ -144,19 +196,17 @@ class SnapshotTable(StoredTable):
         self, rows: DataFrame, load_id: str | None = None, **write_options: object
     ) -> DataFrame:
         """Replace the table, unless `load_id` wrote it last, and return the stored rows."""
-        if self.bucket_by and self.skewed:
-            rows = rows.hint("rebalance", *self.bucket_by)
-        elif self.bucket_by:
-            rows = rows.repartition(*self.bucket_by)
+        rows = rows.repartition(*self.bucket_by) if self.bucket_by else self._gathered(rows)
         return self._swap_in(rows, load_id, write_options)
 
     def update(self, changes: Mapping[str, Column]) -> DataFrame:
         """Set columns in all rows at once, and return the stored rows.
 
-        Rows stay in their buckets, so nothing is shuffled and bucket columns can't be set.
+        Rows stay where they are, so nothing is shuffled and the columns that place them can't be set.
         """
-        if set(changes) & set(self.bucket_by):
-            raise ValueError(f"replace the table to change one of {self.bucket_by}")
+        placing = [self.layout.column] if self.layout else self.bucket_by
+        if set(changes) & set(placing):
+            raise ValueError(f"replace the table to change one of {placing}")
         return self._swap_in(self.read().withColumns(dict(changes)), None, {})
 
     def _swap_in(self, rows: DataFrame, load_id: str | None, write_options: Mapping) -> DataFrame:
@@ -169,21 +219,21 @@ class SnapshotTable(StoredTable):
             if self.bucket_by:
                 writer = writer.bucketBy(shuffle_partitions(self.spark), self.bucket_by)
                 writer = writer.sortBy(self.bucket_by)
-            writer.saveAsTable(self._entry(load), **write_options)
+            if self.layout:
+                writer.save(**write_options)
+            else:
+                writer.saveAsTable(self._entry(load), **write_options)
         if not self.spark.catalog.tableExists(self._entry(load)):
-            self.spark.catalog.createTable(self._entry(load), self.folder(load), "parquet")
+            columns = f"({ddl(self.schema)})" if self.schema else ""
+            self.spark.sql(
+                f"CREATE TABLE {self._entry(load)} {columns} USING parquet "
+                f"OPTIONS (recursiveFileLookup true) LOCATION {_quoted(self.folder(load))}"
+            )
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS SELECT * FROM {self._entry(load)}")
         for replaced in earlier:
             self.spark.sql(f"DROP TABLE IF EXISTS {self._entry(replaced)}")
         return self.read()
 
-    def _open(self) -> DataFrame:
-        """The current load through the catalog, which knows its buckets, or else as plain files."""
-        load = self.current_load()
-        if self.spark.catalog.tableExists(self._entry(load)):
-            return self.spark.table(self._entry(load))
-        return self.spark.read.parquet(self.folder(load))
-
     def _entry(self, load: Load) -> str:
         """The external table over one load. Dropping it leaves the files alone."""
         return f"{self.name}_{load.token}"
@@ -192,13 +242,18 @@ class SnapshotTable(StoredTable):
 class LogTable(StoredTable):
     """A table that only grows. Its catalog view lies over `<name>_loads`, a partition per load."""
 
-    def __init__(self, spark: SparkSession, name: str, path: str, schema: Schema):
-        super().__init__(spark, name, path)
-        self.schema = dict(schema)
+    def __init__(
+        self, spark: SparkSession, name: str, path: str, schema: Schema, layout: Layout | None
+    ):
+        super().__init__(spark, path, schema, layout)
+        self.name = name
         make_folder(spark, path)
+        # Only a writer has to know the layout.
+        self._has_parts = bool(layout or partition_values(spark, f"{path}/*", PART))
+        partitioning = {"load": "string"} | ({PART: "bigint"} if self._has_parts else {})
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name}_loads ({ddl(schema)}) USING parquet "
-            f"PARTITIONED BY (load string) LOCATION {_quoted(path)}"
+            f"PARTITIONED BY ({ddl(partitioning)}) LOCATION {_quoted(path)}"
         )
         spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS {self._view()}")
         self._publish(self.live_loads())
@@ -207,13 +262,9 @@ class LogTable(StoredTable):
         """Whether a load with that id has finished."""
         return any(load.load_id == load_id for load in self.loads())
 
-    def read(self) -> DataFrame:
-        """The table's present rows, if any. Later writes don't affect the result."""
-        return self._read(self.live_loads()).drop("load")
-
-    def read_load(self, load_id: str) -> DataFrame:
-        """The rows that one load wrote."""
-        return self._read([load for load in self.loads() if load.load_id == load_id]).drop("load")
+    def read_load(self, *load_ids: str) -> DataFrame:
+        """The rows that the loads with these ids wrote."""
+        return self._read([load for load in self.loads() if load.load_id in load_ids]).drop("load")
 
     def read_others(self, load_id: str) -> DataFrame:
         """The rows that all loads but one wrote."""
@@ -227,24 +278,24 @@ class LogTable(StoredTable):
     def _write(self, rows: DataFrame, load_id: str | None, *, whole: bool) -> None:
         load = self._next_load(load_id, whole=whole)
         typed = rows.selectExpr([f"CAST(`{name}` AS {kind})" for name, kind in self.schema.items()])
-        self._writer(typed, load).save()
+        self._writer(self._gathered(typed), load).save()
         self._publish([load])
 
-    def _read(self, loads: Sequence[Load]) -> DataFrame:
-        schema = {**self.schema, "load": "string"}
-        if not loads:
-            nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items()]
-            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
-        reader = self.spark.read.schema(ddl(schema)).option("basePath", self.path)
-        return reader.parquet(*[self.folder(load) for load in loads])
-
     def _publish(self, loads: Sequence[Load]) -> None:
-        if loads:
-            partitions = " ".join(f"PARTITION (load = '{load.label}')" for load in loads)
+        if partitions := " ".join(self._partitions(loads)):
             self.spark.sql(f"ALTER TABLE {self.name}_loads ADD IF NOT EXISTS {partitions}")
 
+    def _partitions(self, loads: Sequence[Load]) -> list[str]:
+        if not self._has_parts:
+            return [f"PARTITION (load = '{load.label}')" for load in loads]
+        return [
+            f"PARTITION (load = '{load.label}', {PART} = {part})"
+            for load in loads
+            for part in partition_values(self.spark, self.folder(load), PART)
+        ]
+
     def _view(self) -> str:
-        return f"SELECT * EXCEPT (load) FROM {self.name}_loads"
+        return f"SELECT {', '.join(quoted(self.schema))} FROM {self.name}_loads"
 
 
 class KeyedTable(LogTable):
@@ -257,18 +308,27 @@ class KeyedTable(LogTable):
     MAX_LIVE_LOADS = 32
 
     def __init__(
-        self, spark: SparkSession, name: str, path: str, schema: Schema, keys: Sequence[str]
+        self,
+        spark: SparkSession,
+        name: str,
+        path: str,
+        schema: Schema,
+        keys: Sequence[str],
+        layout: Layout | None,
     ):
+        if layout and layout.column not in keys:
+            raise ValueError("a keyed table can be partitioned only by one of its keys")
         self.keys = list(keys)
-        super().__init__(spark, name, path, schema)
+        super().__init__(spark, name, path, schema, layout)
 
     def read(self, touched_by: DataFrame | None = None) -> DataFrame:
         """The rows that each key got last. Later writes don't affect the result.
 
-        With `touched_by`, only the keys that occur there; they are picked before loads are merged.
+        With `touched_by`, only the keys that occur there. They are read from just their partitions,
+        and picked before loads are merged.
         """
         live = self.live_loads()
-        changes = self._read(live)
+        changes = self._read(live, touched_by)
         if touched_by is not None:
             wanted = touched_by.select(self.keys).distinct().toDF(*[f"_{k}" for k in self.keys])
             same_key = [F.equal_null(key, f"_{key}") for key in self.keys]
@@ -285,8 +345,8 @@ class KeyedTable(LogTable):
             return
         incoming = rows.withColumn("load", F.lit(self._next_load(load_id, whole=True).label))
         self._write(self._newest(incoming.unionByName(self._read(live))), load_id, whole=True)
-        partitions = ", ".join(f"PARTITION (load = '{load.label}')" for load in live)
-        self.spark.sql(f"ALTER TABLE {self.name}_loads DROP IF EXISTS {partitions}")
+        if partitions := ", ".join(self._partitions(live)):
+            self.spark.sql(f"ALTER TABLE {self.name}_loads DROP IF EXISTS {partitions}")
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(self.keys).orderBy(F.desc("load")))
@@ -295,7 +355,7 @@ class KeyedTable(LogTable):
     def _view(self) -> str:
         age = f"rank() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY load DESC)"
         aged = f"SELECT *, {age} AS _age FROM {self.name}_loads"
-        return f"SELECT * EXCEPT (load, _age) FROM ({aged}) WHERE _age = 1"
+        return f"SELECT {', '.join(quoted(self.schema))} FROM ({aged}) WHERE _age = 1"
 
 
 class Warehouse:
@@ -320,22 +380,33 @@ class Warehouse:
         return name
 
     def snapshot(
-        self, name: str, bucket_by: Sequence[str] = (), *, skewed: bool = False
+        self,
+        name: str,
+        bucket_by: Sequence[str] = (),
+        *,
+        schema: Schema | None = None,
+        layout: Layout | None = None,
     ) -> SnapshotTable:
         """The table `schema.table` that is replaced as a whole."""
-        return SnapshotTable(self.spark, *self._place(name), bucket_by, skewed)
+        return SnapshotTable(self.spark, *self._place(name), bucket_by, schema, layout)
 
-    def log(self, name: str, schema: Schema) -> LogTable:
+    def log(self, name: str, schema: Schema, layout: Layout | None = None) -> LogTable:
         """The table `schema.table` that is appended to, created if absent."""
-        return LogTable(self.spark, *self._place(name), schema)
+        return LogTable(self.spark, *self._place(name), schema, layout)
 
-    def keyed(self, name: str, schema: Schema, keys: Sequence[str]) -> KeyedTable:
+    def keyed(
+        self, name: str, schema: Schema, keys: Sequence[str], layout: Layout | None = None
+    ) -> KeyedTable:
         """The table `schema.table` that is updated by key, created if absent."""
-        return KeyedTable(self.spark, *self._place(name), schema, keys)
+        return KeyedTable(self.spark, *self._place(name), schema, keys, layout)
+
+    def location(self, name: str) -> str:
+        """The folder of the table `schema.table`."""
+        return "/".join([self.root, *map(_identifier, name.split("."))])
 
     def _place(self, name: str) -> tuple[str, str]:
         schema, table = name.split(".")
-        return f"{self.ensure_schema(schema)}.{_identifier(table)}", f"{self.root}/{schema}/{table}"
+        return f"{self.ensure_schema(schema)}.{_identifier(table)}", self.location(name)
 
 
 def _identifier(name: str) -> str:

@@ -17,6 +17,7 @@ from plumbline.plans.insurance.tables import (
 )
 from plumbline.registry import job
 from plumbline.settings import DEFAULTS, Settings
+from plumbline.sources.layout import ByWeek
 from plumbline.sources.schemas import SCHEMAS
 from plumbline.streaming.runner import StreamRun
 from plumbline.streaming.state import add_to_totals
@@ -60,22 +61,20 @@ def stream_delivery_reconcile(
 
     A row is identical to a rebuilt one, 'differing' from those with its key, or 'unknown'. The last
     two are appended to `findings.streamed_rows`, and `live.delivery_tallies` counts all three. The
-    first run builds QA and it then stays fixed. It is stored by version day, so that a batch reads
-    only the days it touches.
+    first run builds QA and it then stays fixed. It is stored by version week, so that a batch reads
+    only the weeks it touches.
     """
     run = StreamRun(spark, source_dir, settings, "delivery_reconcile")
-    day = day_of(VERSION_TIME).alias("version_day")
-    expected = run.warehouse.snapshot("live.expected_items", ["version_day"], skewed=True)
+    compared = {name: SCHEMAS[DELIVERED][name] for name in COMPARED_COLUMNS}
+    by_week = ByWeek(VERSION_TIME)
+    expected = run.warehouse.snapshot("live.expected_items", schema=compared, layout=by_week)
     if not expected.exists():
-        expected.create(rebuilt_items(spark, source_dir, settings).select(*COMPARED_COLUMNS, day))
+        expected.create(rebuilt_items(spark, source_dir, settings).select(*COMPARED_COLUMNS))
     findings = run.warehouse.log("findings.streamed_rows", FINDINGS_SCHEMA)
     tallies = run.warehouse.keyed("live.delivery_tallies", TALLY_SCHEMA, ["version_day"])
 
     def check(batch: DataFrame, load_id: str) -> None:
-        # The list of days is bounded by the calendar, however large the batch.
-        (days,) = batch.select(day).agg(F.collect_set("version_day")).first()
-        qa = expected.find(F.col("version_day").isin(days))
-        findings.append(_findings(batch, qa), load_id)
+        findings.append(_findings(batch, expected.read(touched_by=batch)), load_id)
         add_to_totals(tallies, _tallies(batch, findings.read_load(load_id)), load_id)
 
     run.drain(from_system(run.read(DELIVERED), settings.source_system), check, [findings, tallies])

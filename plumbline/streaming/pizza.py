@@ -11,10 +11,11 @@ from plumbline.plans.pizza.tables import ACTIVITY, PIZZA_TYPE, SALE, offered_row
 from plumbline.registry import job
 from plumbline.session import run_together
 from plumbline.settings import DEFAULTS, Settings
+from plumbline.sources.layout import ByWeek
 from plumbline.sources.schemas import SCHEMAS
 from plumbline.sources.scratch import materialize
 from plumbline.streaming.runner import StreamRun
-from plumbline.streaming.state import add_to_totals, first_arrivals
+from plumbline.streaming.state import add_to_totals, append_unseen
 
 QUARANTINE_SCHEMA = {**SCHEMAS[ACTIVITY], "reject_reason": "string"}
 DAY_KEY = ["sale_date", "pizza_type_id"]
@@ -33,20 +34,22 @@ def stream_pizza_sales_gate(
 ) -> DataFrame:
     """Validate streamed sales, route good and bad rows apart, and keep daily totals.
 
-    Exact repeats count once. All constraints of the sales table apply except its primary key,
-    which a later row could still break; any raw pizza type is a valid parent. Sales are appended to
-    `live.pizza_sales` or, with their reason, to `quarantine.pizza_sales`. Returns
-    `live.pizza_daily_sales`.
+    Exact repeats are known by `live.pizza_sales_offered` and count once. All constraints of the
+    sales table apply except its primary key, which a later row could still break; any raw pizza
+    type is a valid parent. Sales are appended to `live.pizza_sales` or, with their reason, to
+    `quarantine.pizza_sales`. Returns `live.pizza_daily_sales`.
     """
     run = StreamRun(spark, source_dir, settings, "pizza_sales_gate")
     parents = {PIZZA_TYPE.name: offered_rows(spark, source_dir, PIZZA_TYPE)}
+    seen = run.warehouse.log("live.pizza_sales_offered", SCHEMAS[ACTIVITY], ByWeek("sale_date"))
     passed = run.warehouse.log("live.pizza_sales", SALE.schema)
     rejected = run.warehouse.log("quarantine.pizza_sales", QUARANTINE_SCHEMA)
     totals = run.warehouse.keyed("live.pizza_daily_sales", TOTALS_SCHEMA, DAY_KEY)
     is_sound = F.isnull("reject_reason")
 
     def route(batch: DataFrame, load_id: str) -> None:
-        sales = materialize(screen(batch, SALE, parents))
+        append_unseen(seen, batch, load_id)
+        sales = materialize(screen(seen.read_load(load_id), SALE, parents))
         increments = sales.groupBy(*DAY_KEY).agg(
             F.count_if(is_sound).alias("passed_rows"),
             F.count_if(~is_sound).alias("rejected_rows"),
@@ -60,5 +63,5 @@ def stream_pizza_sales_gate(
         run_together(spark, writes)
 
     offered = run.read(ACTIVITY).where(F.col("entity") == SALE.name)
-    run.drain(first_arrivals(offered), route, [passed, rejected, totals])
+    run.drain(offered, route, [passed, rejected, totals])
     return totals.read()

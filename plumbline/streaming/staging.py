@@ -1,6 +1,7 @@
 """Following the insurance staging tables as they are loaded."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +14,15 @@ from plumbline.operators.skew import lookup
 from plumbline.operators.timeline import join_within
 from plumbline.plans.insurance.tables import COVERAGE_KEY, ITEM_KEY, LOAD_TIME, RECORD_RULES, since
 from plumbline.registry import job
+from plumbline.session import run_together
 from plumbline.settings import DEFAULTS, Settings
+from plumbline.sources.layout import ByHash, ByWeek
 from plumbline.sources.schemas import SCHEMAS, TIMESTAMP
-from plumbline.sources.scratch import materialize
+from plumbline.sources.warehouse import LogTable, SnapshotTable
 from plumbline.streaming.runner import StreamRun
-from plumbline.streaming.state import extend_sessions, first_arrivals
+from plumbline.streaming.state import append_unseen, extend_sessions
 
+NO_BATCH = "no-batch"
 CODING_KEY = [*COVERAGE_KEY, "coding_loaded"]
 PAIR_SCHEMA = {
     **{name: SCHEMAS["pol_cov_coding"][name] for name in COVERAGE_KEY},
@@ -65,15 +69,17 @@ def stream_distinct_items(
     Rows are appended to `live.items`, or to `quarantine.items` if part of their key is null.
     """
     run = StreamRun(spark, source_dir, settings, "distinct_items")
-    landed = run.warehouse.log("live.items", SCHEMAS["pol_item_ins"])
-    set_aside = run.warehouse.log("quarantine.items", SCHEMAS["pol_item_ins"])
+    # A repeat has the load time of its original.
+    landed = run.warehouse.log("live.items", SCHEMAS["pol_item_ins"], ByWeek(LOAD_TIME))
+    set_aside = run.warehouse.log("quarantine.items", SCHEMAS["pol_item_ins"], ByWeek(LOAD_TIME))
 
     def route(batch: DataFrame, load_id: str) -> None:
-        new_rows = materialize(batch)
-        landed.append(new_rows.where(~any_null(ITEM_KEY)), load_id)
-        set_aside.append(new_rows.where(any_null(ITEM_KEY)), load_id)
+        routes = {landed: ~any_null(ITEM_KEY), set_aside: any_null(ITEM_KEY)}
+        run_together(
+            spark, [partial(append_unseen, to, batch.where(routes[to]), load_id) for to in routes]
+        )
 
-    run.drain(first_arrivals(run.read("pol_item_ins")), route, [landed, set_aside])
+    run.drain(run.read("pol_item_ins"), route, [landed, set_aside])
     return landed.read()
 
 
@@ -106,13 +112,22 @@ def stream_coverage_pairing(
         pairs.append(_new_pairs(new, old, reach), load_id)
 
     run.drain(stream, pair_up, [arrived, pairs])
-    codings = _codings(arrived.read())
-    alone = lookup(codings, pairs.read().select(*CODING_KEY).distinct(), CODING_KEY, "left_anti")
-    table = run.warehouse.snapshot("live.unpaired_coverages")
-    unpaired = table.replace(repeat_rows(alone, "copies"))
+    unpaired = _update_unpaired(run.warehouse.snapshot("live.unpaired_coverages"), arrived, pairs)
     return pairs.read().unionByName(unpaired, allowMissingColumns=True)
 
 
+def _update_unpaired(table: SnapshotTable, arrived: LogTable, pairs: LogTable) -> DataFrame:
+    """Bring the unpaired codings up to date from just the batches since they were stored."""
+    batches = [NO_BATCH, *(load.load_id for load in pairs.loads())]
+    new = batches[batches.index(table.current_load().load_id if table.exists() else NO_BATCH) + 1 :]
+    waiting = _codings(arrived.read_load(*new))
+    if table.exists():
+        waiting = waiting.unionByName(count_copies(table.read()))
+    paired = pairs.read_load(*new).select(*CODING_KEY).distinct()
+    alone = lookup(waiting, paired, CODING_KEY, "left_anti")
+    return table.replace(repeat_rows(alone, "copies"), batches[-1])
+
+
 def _codings(loads: DataFrame) -> DataFrame:
     codings = loads.where(F.col("side") == "coding").drop("side", "cov_amt")
     return codings.withColumnRenamed(LOAD_TIME, "coding_loaded")
@@ -151,7 +166,9 @@ def stream_policy_load_sessions(
     still join two sessions into one.
     """
     run = StreamRun(spark, source_dir, settings, "policy_load_sessions")
-    table = run.warehouse.keyed("live.policy_load_sessions", SESSION_SCHEMA, ["pol_no"])
+    table = run.warehouse.keyed(
+        "live.policy_load_sessions", SESSION_SCHEMA, ["pol_no"], ByHash("pol_no")
+    )
     gap = timedelta(minutes=gap_minutes)
 
     def extend(batch: DataFrame, load_id: str) -> None:

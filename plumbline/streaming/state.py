@@ -7,19 +7,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.dates import time_slot
-from plumbline.sources.warehouse import KeyedTable
+from plumbline.operators.merge import unseen_rows
+from plumbline.sources.warehouse import KeyedTable, LogTable
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, once, in the batch that first brings it. For update mode.
+def append_unseen(table: LogTable, batch: DataFrame, load_id: str) -> None:
+    """Append each row of a batch that the table doesn't have yet, once.
 
-    `dropDuplicates` would shuffle every copy of a row to one task. An aggregate merges the copies
-    first: a row is new if the first and the last batch that had it are the same.
+    The table itself is the memory, so no stream state grows with the rows, and only the partitions
+    that the batch touches are read.
     """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    seen = stamped.groupBy(*stream.columns).agg(is_new.alias("_is_new"))
-    return seen.where("_is_new").drop("_is_new")
+    if not table.has_load(load_id):
+        table.append(unseen_rows(table.read(touched_by=batch), batch), load_id)
 
 
 def add_to_totals(table: KeyedTable, increments: DataFrame, load_id: str) -> None:

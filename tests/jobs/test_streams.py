@@ -12,11 +12,14 @@ from plumbline.sources.warehouse import KeyedTable
 from plumbline.streaming import delivery, pizza, staging
 from plumbline.streaming.runner import StreamRun
 from tests.support import (
+    add_file,
     arrow_table,
     assert_matches_sql,
     assert_rows,
     query,
     rows_of,
+    stored_files,
+    unreadable,
     write_sources,
 )
 
@@ -56,6 +59,47 @@ def test_items_are_landed_or_set_aside_once(spark, rough, settings, warehouse, s
     assert len(quarantine.loads()) >= settings.stream_batches
 
 
+@pytest.mark.parametrize("name", ["key_alerts", "rolling_likes"])
+def test_running_counts_survive_a_stop(spark, rough, settings, stopped, name):
+    resumed(spark, rough, settings, stopped(f"live.{name}", nth=2), f"stream_{name}")
+
+
+def staged(month, hours=0, **columns):
+    loaded = datetime(2024, month, 1) + timedelta(hours=hours)
+    keys = {"pol_no": "P", "pol_ver_dt": datetime(2024, 1, 1), "pol_item_ins_no": 1}
+    return {**keys, "audit_stage_insert_time": loaded, **columns}
+
+
+def test_a_repeat_in_a_later_run_is_known_from_just_its_own_week(spark, tmp_path, settings):
+    items = [staged(month) for month in (2, 5, 8)]
+    staging.stream_distinct_items(spark, add_file(tmp_path, "pol_item_ins", "a", items), settings)
+    source = add_file(tmp_path, "pol_item_ins", "b", [staged(5), staged(5, sch_no=1)] * 2)
+    in_may = "month(audit_stage_insert_time) = 5"
+    with unreadable(stored_files(settings.warehouse_dir, "live.items", without=in_may)):
+        landed = staging.stream_distinct_items(spark, source, settings)
+    assert_rows(landed.select("sch_no"), [(None,), (None,), (None,), (1,)])
+    assert not Path(settings.warehouse_dir, "checkpoints", "distinct_items", "state").exists()
+
+
+def test_a_pairing_run_reads_no_earlier_pairs_and_an_idle_one_nothing(spark, tmp_path, settings):
+    def run():
+        return staging.stream_coverage_pairing(spark, str(tmp_path), settings)
+
+    def files(*names):
+        return [f for name in names for f in stored_files(settings.warehouse_dir, f"live.{name}")]
+
+    add_file(tmp_path, "pol_cov_coding", "a", [staged(2, pol_cov_no=code) for code in "ABBCC"])
+    add_file(tmp_path, "pol_cov_amts", "a", [staged(2, 1, pol_cov_no="A")])
+    run()
+    add_file(tmp_path, "pol_cov_amts", "b", [staged(2, 2, pol_cov_no="B")])
+    with unreadable(files("coverage_pairs")):
+        run()
+    with unreadable(files("coverage_pairs", "coverage_loads", "unpaired_coverages")):
+        found = run()
+    hours = found.selectExpr("pol_cov_no", "hour(amount_loaded)")
+    assert_rows(hours, [("A", 1), ("B", 2), ("B", 2), ("C", None), ("C", None)])
+
+
 def test_coverages_are_paired_once(spark, rough, settings, stopped):
     stop = stopped("live.coverage_pairs", nth=2)
     resumed(spark, rough, settings, stop, "stream_coverage_pairing")

@@ -40,6 +40,8 @@ SPLIT_EARLY = {
 
 def generated(scale: str) -> str:
     """The folder of generated source tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -94,6 +96,35 @@ def write_sources(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def add_file(source_dir: Path, name: str, file: str, records: Iterable[Mapping]) -> str:
+    """Let a file arrive in a source table that is a folder, and return the source folder."""
+    folder = source_dir / f"{name}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(name, records), folder / f"{file}.parquet")
+    return str(source_dir)
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Spoil Parquet files for a block, so that it fails if it opens any of them."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+
+def stored_files(warehouse_dir: str, name: str, without: str = "false") -> list[Path]:
+    """A stored table's files in the partitions where no row meets an SQL condition."""
+    files = list(Path(warehouse_dir, *name.split(".")).rglob("*.parquet"))
+    having = {f.parent.name for f in files if duckdb.sql(f"FROM '{f}' WHERE {without}").fetchall()}
+    return [file for file in files if file.parent.name not in having]
+
+
 def records_of(source_dir: str, name: str) -> list[dict]:
     """A source table's rows."""
     return pq.read_table(f"{source_dir}/{name}.parquet").to_pylist()

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plumbline.sources.files import make_temporary_folder
+from plumbline.sources.layout import ByHash
 from plumbline.sources.reader import SchemaMismatch, check_schema
 from plumbline.sources.schemas import SCHEMAS
 from plumbline.sources.scratch import materialize, scratch_folder
@@ -17,7 +18,16 @@ from plumbline.sources.warehouse import (
     TableMissing,
     Warehouse,
 )
-from tests.support import arrow_table, assert_rows, configured, executed_plan, generated, table
+from tests.support import (
+    arrow_table,
+    assert_rows,
+    configured,
+    executed_plan,
+    generated,
+    stored_files,
+    table,
+    unreadable,
+)
 
 PAIRS = {"k": "int", "v": "string"}
 
@@ -32,7 +42,7 @@ def failing_halfway(spark):
 
 
 def parquet_files(folder):
-    return list(Path(urlparse(folder).path).glob("*.parquet"))
+    return list(Path(urlparse(folder).path).rglob("*.parquet"))
 
 
 def test_declared_schemas_are_those_of_the_generated_tables(spark):
@@ -90,12 +100,12 @@ def test_a_snapshot_is_not_overwritten_unasked_or_twice_by_one_load(spark, wareh
     assert_rows(snapshot.replace(pairs(spark), "tuesday"), [])
 
 
-def test_an_update_keeps_rows_in_their_buckets(spark, warehouse):
-    snapshot = warehouse.snapshot("s.t", ["k"], skewed=True)
+def test_an_update_keeps_rows_in_their_partitions(spark, warehouse):
+    snapshot = warehouse.snapshot("s.t", schema=PAIRS, layout=ByHash("k"))
     snapshot.create(pairs(spark, (1, "a"), (2, "b"), (None, "c")))
     snapshot.update({"v": F.upper("v")})
-    assert_rows(snapshot.find(F.col("k") == 2), [(2, "B")])
-    assert_rows(snapshot.find(F.isnull("k")), [(None, "C")])
+    assert_rows(snapshot.find([2]), [(2, "B")])
+    assert_rows(snapshot.find([None]), [(None, "C")])
     with pytest.raises(ValueError):
         snapshot.update({"k": F.lit(0)})
 
@@ -125,9 +135,12 @@ def test_a_log_takes_each_load_once(spark, warehouse):
     assert_rows(log.read_load("2"), [(1, "a")])
 
 
-def test_a_keyed_table_keeps_each_keys_last_rows_through_compaction(spark, warehouse, monkeypatch):
+@pytest.mark.parametrize("layout", [None, ByHash("k")])
+def test_a_keyed_table_keeps_each_keys_last_rows_through_compaction(
+    spark, warehouse, monkeypatch, layout
+):
     monkeypatch.setattr(KeyedTable, "MAX_LIVE_LOADS", 2)
-    keyed = warehouse.keyed("s.t", PAIRS, ["k"])
+    keyed = warehouse.keyed("s.t", PAIRS, ["k"], layout)
     loads = [[(1, "a"), (1, "b"), (None, "c"), (2, "d")], [(1, "e")], [(None, "f")], [(3, "g")] * 2]
     expected = []
     for number, load in enumerate(loads):
@@ -162,17 +175,22 @@ def test_tables_outlive_their_catalog(spark, settings, warehouse):
     assert_rows(spark.table("restarted_s.log"), [(2, "b")])
 
 
-def test_a_lookup_reads_one_bucket_and_a_hot_bucket_is_left_to_many_tasks(spark, warehouse):
+def test_a_lookup_reads_one_partition_even_without_the_catalog(spark, settings, warehouse):
     rows = spark.range(60_000, numPartitions=8).select(
         F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("k"), F.hash("id").alias("v")
     )
-    snapshot = warehouse.snapshot("s.t", ["k"], skewed=True)
+    layout = {"schema": dict(rows.dtypes), "layout": ByHash("k")}
+    snapshot = warehouse.snapshot("s.t", **layout)
     with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
         snapshot.replace(rows)
-    hot = snapshot.find(F.col("k") == 0)
-    assert "Bucketed: true" not in executed_plan(snapshot.read().groupBy("k").count())
-    assert hot.select(F.input_file_name()).distinct().count() > 1
-    assert "SelectedBucketsCount: 1 out of 8" in executed_plan(hot.groupBy("k").count())
+    assert spark.table(snapshot.name).count() == 60_000
+
+    others = stored_files(settings.warehouse_dir, "s.t", without="k = 0")
+    new_session = {SCHEMA_PREFIX_OPTION: "forgetful_", "spark.sql.shuffle.partitions": 50}
+    with unreadable(others), configured(spark, new_session):
+        hot = Warehouse(spark, settings.warehouse_dir).snapshot("s.t", **layout).find([0])
+        assert hot.count() == 20_000 and len({file.parent for file in others}) == 7
+        assert hot.select(F.input_file_name()).distinct().count() > 1
 
 
 def test_names_that_could_leave_the_warehouse_are_refused(spark, warehouse):
