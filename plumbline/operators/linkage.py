@@ -9,18 +9,20 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.casts import text_array
-from plumbline.functions.columns import quoted
+from plumbline.functions.columns import floor_div, quoted
 from plumbline.functions.text import fold
-from plumbline.operators.dedup import top_per_key
-from plumbline.operators.rows import constant_rows, union_all
-from plumbline.operators.skew import lookup
+from plumbline.operators.ranking import number_rows
+from plumbline.operators.rows import constant_rows, union_all, union_labelled
 from plumbline.sources.scratch import materialize
 
 RIDGE_PENALTY = 0.001
+# A record is compared with this many before it and after it in each of its blocks.
+NEIGHBOURS = 16
+BLOCK_LOTS = 256
 
 
 class Similarity(NamedTuple):
@@ -55,22 +57,31 @@ class Linker:
         """Fit a logistic regression to pairs of `left` and `right` records that share a unique id.
 
         The counter-examples are the mistakes that linking could make: where several known pairs
-        share a signature, the first one's left record with the last one's right record. Examples
-        are counted by their pattern of agreement, so the fit itself is small at any scale.
+        share a signature, the first one's left record with the last one's right record. A large
+        block, which invites more mistakes, gives one more for each of its random lots, weighted by
+        the comparisons it stands for. Examples are counted by their pattern of agreement, so the
+        fit itself is small at any scale.
         """
+        lots = F.explode(F.array(F.lit(None), F.pmod(F.xxhash64("left.id"), F.lit(BLOCK_LOTS))))
+        comparisons = F.count("*") * F.least(F.count("*") - 1, F.lit(2 * NEIGHBOURS))
         mixed_up = (
             known.select("*", self._signature("left"))
-            .groupBy("_signature")
-            .agg(F.min("left").alias("left"), F.max("right").alias("right"))
+            .withColumn("_lot", lots)
+            .groupBy("_signature", "_lot")
+            .agg(
+                F.min("left").alias("left"),
+                F.max("right").alias("right"),
+                F.when(F.isnull("_lot"), 1).otherwise(comparisons).alias("count"),
+            )
             .where(F.col("left.id") != F.col("right.id"))
         )
         examples = union_all(
-            pairs.select(_agreement().alias("agreement"), F.lit(label).alias("label"))
-            for label, pairs in enumerate([mixed_up, known])
+            pairs.select(_agreement().alias("agreement"), F.lit(label).alias("label"), "count")
+            for label, pairs in enumerate([mixed_up, known.withColumn("count", F.lit(1))])
         )
         # One example of each kind is taken for granted, so that there is always something to fit.
         prior = [{"agreement": [n] * len(self.columns), "label": n, "count": 1} for n in (0, 1)]
-        patterns = examples.groupBy("agreement", "label").count()
+        patterns = examples.groupBy("agreement", "label").agg(F.sum("count").alias("count"))
         stored = materialize(patterns.union(constant_rows(known.sparkSession, prior)))
         model = LogisticRegression(
             weightCol="count", regParam=RIDGE_PENALTY, standardization=False, tol=1e-4
@@ -82,26 +93,60 @@ class Linker:
     ) -> DataFrame:
         """One-to-one links of `left` and `right` records, with `probability` and `differing`.
 
-        A right record is compared with each left record that one of its signatures singles out.
-        A signature that several left records share says nothing and leaves the choice to finer
-        ones, so the work is linear however alike the records are. Each record keeps its best link.
+        Records are compared within the blocks of those that share a signature. The best links are
+        made first, and a record whose best partner is taken gets its next best. Among equally
+        likely partners the one whose id agrees in more fields wins.
         """
-        singled_out = (
-            left.select("left", self._signature("left"))
-            .groupBy("_signature")
-            .agg(F.min("left").alias("left"), F.count("*").alias("_records"))
-            .where(F.col("_records") == 1)
-        )
-        asking = right.select("right", self._signature("right"))
-        links = (
-            lookup(asking, singled_out, ["_signature"], "inner")
-            .select("left", "right", similarity.probability(_agreement()).alias("probability"))
-            .where(F.col("probability") >= min_probability)
+        candidates = self._candidates(left, right)
+        same_fields = [
+            F.equal_null(f"left.id.{name}", f"right.id.{name}").cast("int")
+            for name in left.schema["left"].dataType["id"].dataType.names
+        ]
+        merit = F.struct(
+            F.col("left.cells") == F.col("right.cells"),
+            "probability",
+            sum(same_fields),
+            -F.col("twin_gap"),
+            F.xxhash64("left", "right"),
         )
-        for side in ("right", "left"):
-            links = top_per_key(links, [side], F.desc("probability"), 1, "_rank").drop("_rank")
+        scored = candidates.withColumn("probability", similarity.probability(_agreement()))
+        likely = scored.where(F.col("probability") >= min_probability)
+        links = _match_greedily(likely.select("left", "right", "probability", merit.alias("merit")))
         differing = F.filter(F.lit(list(self.columns)), lambda _, at: _agreement()[at] == 0)
-        return links.withColumn("differing", differing)
+        return links.drop("merit").withColumn("differing", differing)
+
+    def _candidates(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """The distinct pairs of `left` and `right` that are neighbours in some block.
+
+        In a small block all records are. A large one is sorted by all columns, from the first and
+        again from the last, and so split into overlapping runs of the most alike. Twins, which are
+        alike in all columns, are numbered so that they pair off instead of wanting one partner.
+        """
+        sides = union_labelled({"left": left.toDF("record"), "right": right.toDF("record")}, "side")
+        records = materialize(sides.select("*", "record.id", "record.cells"))
+        records = materialize(number_rows(records, ["side", "cells"], ["id"], "twin"))
+        orders = F.posexplode(F.array("cells", F.reverse("cells"))).alias("direction", "order")
+        entries = records.select("*", self._signature("record")).select("*", orders)
+        block = ["_signature", "direction"]
+        placed = materialize(
+            number_rows(entries.drop("id", "cells"), block, ["order", "twin", "side"], "position")
+            .withColumn("run", floor_div("position", NEIGHBOURS))
+            .drop("order")
+        )
+
+        def side(name: str, run: Column) -> DataFrame:
+            own = placed.where(F.col("side") == name).withColumn("run", run)
+            columns = {"record": name, "twin": f"{name}_twin", "position": f"{name}_position"}
+            return own.drop("side").withColumnsRenamed(columns)
+
+        nearby_runs = F.explode(F.sequence(F.col("run") - 1, F.col("run") + 1))
+        return (
+            side("left", F.col("run"))
+            .join(side("right", nearby_runs), [*block, "run"])
+            .where(F.abs(F.col("left_position") - F.col("right_position")) <= NEIGHBOURS)
+            .select("left", "right", F.expr("abs(left_twin - right_twin) AS twin_gap"))
+            .distinct()
+        )
 
     def _signature(self, record: str) -> Column:
         """A generator with a row for the hash of each of the record's signatures."""
@@ -113,5 +158,25 @@ class Linker:
         return F.explode(F.array(*hashes)).alias("_signature")
 
 
+def _match_greedily(candidates: DataFrame) -> DataFrame:
+    """The links that taking them one by one, by falling `merit`, would make.
+
+    Each round makes all links that are the best of both their records, and withdraws those records'
+    other links. A record has a bounded number of candidates, so its window is small.
+    """
+    by_left, by_right = Window.partitionBy("left"), Window.partitionBy("right")
+    best_first = [F.desc("merit"), "left", "right"]
+    left_rank, right_rank = (F.row_number().over(w.orderBy(*best_first)) for w in (by_left, by_right))
+    is_withdrawn = F.max("is_made").over(by_right) | F.max("is_made").over(by_left)
+    links = []
+    while True:
+        ranked = candidates.withColumn("is_made", (left_rank == 1) & (right_rank == 1))
+        judged = materialize(ranked.withColumn("is_open", ~is_withdrawn).where("is_made OR is_open"))
+        links.append(judged.where("is_made").select(*candidates.columns))
+        candidates = judged.where("is_open").select(*candidates.columns)
+        if candidates.isEmpty():
+            return union_all(links)
+
+
 def _agreement() -> Column:
     return F.zip_with("left.cells", "right.cells", lambda a, b: (a == b).cast("int"))

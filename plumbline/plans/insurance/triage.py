@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions.casts import parse_int
-from plumbline.functions.columns import any_null, any_of, first_label, named, total
+from plumbline.functions.columns import all_of, any_null, any_of, first_label, named, packed, total
 from plumbline.functions.dates import in_period, month_start, week_start
 from plumbline.functions.text import is_blank
 from plumbline.operators.linkage import Linker
+from plumbline.operators.ranking import number_rows
 from plumbline.operators.reconcile import Comparison
-from plumbline.operators.rows import constant_rows, repeat_rows
+from plumbline.operators.rows import constant_rows, count_by_key, repeat_rows
 from plumbline.operators.skew import lookup
 from plumbline.operators.subgroups import explain_failures
 from plumbline.plans.insurance import mapping
@@ -170,15 +171,12 @@ def explain_reconcile_failures(
 ) -> DataFrame:
     """Find a few readable conditions that explain most mismatches of a failed validation.
 
-    A failure is a delivered row that no rebuilt row equals, or a rebuilt row of an item version
-    that was never delivered. Conditions are on the item type, period, schedule and kind of row.
-    Each comes with its rows, failure rate, share of all failures and their commonest symptom.
+    A failure is a delivered row that no rebuilt row equals, or a rebuilt row that was never
+    delivered: one that is left over when its item version and coverage has fewer wrong delivered
+    rows than unmatched rebuilt ones. Conditions are on the item type, period, schedule and kind of
+    row. Each comes with its rows, failure rate, share of all failures and their commonest symptom.
     """
-    sides = compare_items(spark, source_dir, settings)
-    delivered_keys = sides.dev.select(*MATCH_KEY).distinct().withColumn("came", F.lit(True))
-    tally = lookup(sides.row_tally(), delivered_keys, MATCH_KEY, nulls_match=True)
-    came = F.col("came")
-    rows = F.when(came, F.col("dev_rows")).otherwise(F.col("qa_rows"))
+    came = F.col("dev_rows") > 0
     attributes = {
         "item_type": F.col(ITEM_TYPE),
         "version_month": month_start(VERSION_TIME),
@@ -190,11 +188,27 @@ def explain_reconcile_failures(
         "has_coverage": F.isnotnull(_COVERAGE),
         "has_unit": F.coalesce("make_name", "model_name").isNotNull(),
     }
-    described = tally.where(rows > 0).select(
-        *named(attributes),
-        rows.alias("row_count"),
-        F.when(F.least("qa_rows", "dev_rows") == 0, rows).alias("failed_rows"),
-        F.when(came, symptom(settings.start_date)).otherwise("never_delivered").alias("symptom"),
+    tally = materialize(
+        compare_items(spark, source_dir, settings)
+        .row_tally()
+        .select(
+            packed(PAIR_KEY).alias("pair_key"),
+            *named(attributes),
+            came.alias("came"),
+            (F.least("qa_rows", "dev_rows") == 0).alias("failed"),
+            F.when(came, F.col("dev_rows")).otherwise(F.col("qa_rows")).alias("row_count"),
+            F.when(came, symptom(settings.start_date)).otherwise("never_delivered").alias("symptom"),
+        )
+    )
+    delivered = tally.where("came")
+    wrong = delivered.where("failed").groupBy("pair_key").agg(F.count("*").alias("wrong_rows"))
+    unmatched = number_rows(tally.where("NOT came"), ["pair_key"], list(attributes), "place")
+    missing = lookup(unmatched, wrong, ["pair_key"]).where("place > zeroifnull(wrong_rows)")
+    described = delivered.union(missing.select(*tally.columns)).select(
+        *attributes,
+        "row_count",
+        F.when(F.col("failed"), F.col("row_count")).alias("failed_rows"),
+        "symptom",
     )
     return explain_failures(described, list(attributes), max_rules)
 
@@ -210,8 +224,10 @@ def link_unmatched_rows(
     """Pair rebuilt and delivered rows whose business key is null or wrong, by their other columns.
 
     What agreement in each column is worth is learned from the rows that do pair by key, and
-    replaces `models.row_similarity`. Rows whose business key the other side lacks are then linked
-    one to one. Returns both keys of each link, its probability and the other columns that differ.
+    replaces `models.row_similarity`. Every row without a twin under the same filled key is then
+    linked, one to one. A link within one business key is just a wrong value; it takes its two rows
+    out of the search but is not listed. Returns both keys of each other link, its probability and
+    the other columns that differ.
     """
     linker = Linker(LINK_COLUMNS, LINK_SIGNATURES)
     record = F.struct(F.struct(*LINK_ID).alias("id"), linker.cells().alias("cells"))
@@ -227,12 +243,14 @@ def link_unmatched_rows(
     table = Warehouse(spark, settings.warehouse_dir).snapshot("models.row_similarity")
     table.replace(constant_rows(spark, weights))
 
-    shared_keys = materialize(sides.key_tally().where(F.col("key_status") == "both"))
+    held = count_by_key({"left": qa, "right": dev}, ["record", *BUSINESS_KEY])
+    unmatched = materialize(held.where((F.least("left", "right") == 0) | any_null(BUSINESS_KEY)))
     left, right = (
-        lookup(rows, shared_keys, BUSINESS_KEY, "left_anti").select("record").toDF(name)
-        for name, rows in (("left", qa), ("right", dev))
+        unmatched.where(F.col(name) > 0).select("record").toDF(name) for name in ("left", "right")
     )
-    return linker.link(left, right, similarity, min_probability).select(
+    same_key = all_of(F.col(f"left.id.{name}") == F.col(f"right.id.{name}") for name in BUSINESS_KEY)
+    links = linker.link(left, right, similarity, min_probability)
+    return links.where(~same_key.eqNullSafe(True)).select(
         *[F.col(f"left.id.{name}").alias(f"qa_{name}") for name in LINK_ID],
         *[F.col(f"right.id.{name}").alias(f"dev_{name}") for name in LINK_ID],
         F.col("probability").alias("match_probability"),

@@ -15,6 +15,9 @@ from plumbline.sources.scratch import materialize
 from plumbline.sources.warehouse import Warehouse
 
 FORECAST_TABLE = "analytics.pizza_demand_forecast"
+# Huber's loss turns from squared to linear at this many median misses: 1.345 standard deviations.
+HUBER_BEND = 2.0
+HUBER_STEPS = 50
 
 
 @job
@@ -101,19 +104,31 @@ def forecast_pizza_demand(
 def _shared_pattern(history: DataFrame, days: list[date]) -> tuple[list[float], Column]:
     """Each weekday's sales, and the trend on a `day`, as multiples of the mean over all types.
 
-    Both are fitted to one total per day of the history. A freak day counts as at most three busy
-    ones, so that a mistyped quantity can't bend every type's forecast.
+    Both are fitted to the true total of each day of the history, by a robust regression, so that a
+    mistyped quantity can't bend every type's forecast.
     """
     sold = dict(history.groupBy("day").agg(F.sum("units")).collect())
-    totals = np.array([max(sold.get(day, 0), 0) for day in days], dtype=float)
-    totals = np.minimum(totals, 3 * np.quantile(totals, 0.95))
-    if not totals.any():
+    totals = np.array([sold.get(day, 0) for day in days], dtype=float)
+    weekdays, middle = np.array([day.weekday() for day in days]), (len(days) - 1) / 2
+    design = np.column_stack([np.eye(7)[weekdays], np.arange(len(days)) - middle])
+    *levels, slope = _huber_fit(design, totals)
+    usual = float(np.mean(np.take(levels, weekdays)))
+    if usual < 1:
         return [1.0] * 7, F.lit(1.0)
-    totals /= totals.mean()
-    weekdays = np.array([day.weekday() for day in days])
-    factors = np.bincount(weekdays, totals) / np.bincount(weekdays)
-    slope, start = np.polyfit(np.arange(len(days)), totals - factors[weekdays] + 1, 1).tolist()
-    return factors.tolist(), F.greatest(start + slope * F.datediff("day", F.lit(days[0])), F.lit(0))
+    trend = 1 + slope / usual * (F.datediff("day", F.lit(days[0])) - middle)
+    return [level / usual for level in levels], F.greatest(trend, F.lit(0))
+
+
+def _huber_fit(design: np.ndarray, values: np.ndarray) -> list[float]:
+    """Regression coefficients under Huber's loss, by iteratively reweighted least squares."""
+    weights = np.ones(len(values))
+    for _ in range(HUBER_STEPS):
+        roots = np.sqrt(weights)
+        coefficients = np.linalg.lstsq(design * roots[:, None], values * roots)[0]
+        misses = np.abs(values - design @ coefficients)
+        bend = max(HUBER_BEND * np.median(misses), 1)
+        weights = bend / np.maximum(misses, bend)
+    return coefficients.tolist()
 
 
 def _usual_units(history: DataFrame, days: list[date], factors: list[float]) -> DataFrame:

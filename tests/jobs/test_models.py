@@ -12,7 +12,14 @@ import pytest
 from plumbline.expected import expected_sql
 from plumbline.plans.influencers import models as influencers
 from plumbline.plans.insurance import triage
-from plumbline.plans.insurance.tables import DELIVERED, ITEM_ID, ITEM_TYPE, PAIR_KEY, VERSION_TIME
+from plumbline.plans.insurance.tables import (
+    DELIVERED,
+    ITEM_ID,
+    ITEM_TYPE,
+    MATCH_KEY,
+    PAIR_KEY,
+    VERSION_TIME,
+)
 from plumbline.plans.pizza import models as pizza
 from plumbline.sources.reader import read_table
 from plumbline.sources.schemas import SCHEMAS
@@ -130,6 +137,19 @@ def test_a_forecast_follows_each_types_own_weekdays_and_ignores_later_sales(spar
         assert forecast == pytest.approx(10 if actual else 0, abs=1e-6)
 
 
+def test_one_types_freak_sale_does_not_bend_another_types_forecast(spark, tmp_path):
+    kind = {"entity": "pizza_type", "pizza_name": "plain", "base_price": Decimal(9)}
+    sold = [(1, date(2024, 1, 1) + timedelta(n), 100 + n) for n in range(366)]
+    sales = [
+        {"entity": "pizza_sales", "pizza_type_id": n, "sale_date": day, "quantity_sold": units}
+        for n, day, units in [*sold, (2, date(2024, 11, 30), 10**9)]
+    ]
+    types = [kind | {"pizza_type_id": type_id} for type_id in (1, 2)]
+    source = write_sources(tmp_path, pizza_master=types, pizza_activity=sales)
+    found = pizza.forecast_pizza_demand(spark, source).where("pizza_type_id = 1").collect()
+    assert all(row.forecast_units == pytest.approx(row.actual_units, rel=0.01) for row in found)
+
+
 def test_mismatch_risk_beats_the_rate_of_the_item_type(spark, settings, warehouse):
     source, cut = generated("sf0.01"), datetime(2024, 10, 1)
     found = rows_of(triage.predict_delivery_mismatch(spark, source, settings))
@@ -191,6 +211,53 @@ def test_rows_with_damaged_keys_are_linked_to_their_originals(spark, tmp_path):
     assert len(links & truth) >= 0.95 * len(truth) > 100
 
 
+def test_single_damaged_rows_of_an_item_are_linked(spark, tmp_path):
+    tables, delivery = faithful_delivery()
+    by_item, truth = grouped((tuple(row[name] for name in MATCH_KEY), row) for row in delivery), []
+    # Made-up faults: one row of each item that has several loses its key, and every other its limit.
+    for number, (_, row) in enumerate(rows[-1] for rows in by_item.values() if len(rows) > 1):
+        original = tuple(row[name] for name in triage.LINK_ID)
+        row.update({ITEM_ID: None} | ({"limit_amount": Decimal(1)} if number % 2 else {}))
+        truth.append((*original, None, *original[1:]))
+    source = write_sources(tmp_path, **tables, **{DELIVERED: delivery})
+    links = [row[:8] for row in rows_of(triage.link_unmatched_rows(spark, source)) if row[4] is None]
+    assert len(truth) > 400
+    assert_rows(links, truth)
+
+
+def test_a_coverage_that_is_never_delivered_is_explained(spark, tmp_path):
+    tables, delivery = faithful_delivery()
+    first_coverage = {}
+    # Made-up fault: items of one type come with only their first coverage.
+    faulty = [
+        row
+        for row in delivery
+        if row[ITEM_TYPE] != "JWL"
+        or row[PAIR_KEY[2]] is None
+        or row[PAIR_KEY[2]]
+        == first_coverage.setdefault((row[ITEM_ID], row[VERSION_TIME]), row[PAIR_KEY[2]])
+    ]
+    source = write_sources(tmp_path, **tables, **{DELIVERED: faulty})
+    first, *others = triage.explain_reconcile_failures(spark, source).collect()
+    assert "item_type = 'JWL'" in first.condition and first.main_symptom == "never_delivered"
+    assert first.failed_rows == len(delivery) - len(faulty) > 50
+    assert not any(rule.failed_rows for rule in others)
+
+
+def test_mismatch_risks_do_not_depend_on_the_later_rebuilt_rows(spark, tmp_path):
+    source, cut = generated("sf0.01"), datetime(2024, 10, 1)
+    tables = {name: records_of(source, name) for name in SCHEMAS}
+    for item in tables["pol_item_ins"]:
+        if item["pol_ver_dt"] and item["pol_ver_dt"] >= cut:
+            item["pol_item_desc1"] = "changed"
+    before, after = (
+        triage.predict_delivery_mismatch(spark, folder)
+        for folder in (source, write_sources(tmp_path, **tables))
+    )
+    assert_rows(after.select("is_mismatch").distinct(), [(True,)])
+    assert_rows(after.drop("is_mismatch"), rows_of(before.drop("is_mismatch")))
+
+
 def test_planted_faults_are_explained(spark, tmp_path):
     tables, delivery = faithful_delivery()
     # Made-up faults: one item type gets a wrong constant, and one month is left out.
