@@ -4,7 +4,7 @@ The checks list every offending row instead of failing on the first. `screen` ap
 once, to decide which rows may be loaded.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -136,7 +136,7 @@ def foreign_key_violations(
         {"column_name": field.name, "missing_id": F.col(field.name), "_broken": _orphaned(field)}
         for field in rules.foreign_keys
     ]
-    return _broken(_with_parents(rows, rules, parents), rules, findings)
+    return _broken(_with_parents(rows, rules.foreign_keys, parents), rules, findings)
 
 
 def assign_serial_ids(rows: DataFrame, label: str, tables: Sequence[str], row_id: str) -> DataFrame:
@@ -183,15 +183,34 @@ def screen(
 
     The primary key is checked only if `shares_id` is given.
     """
+    reason = _reject_reason(rules, F.lit(False) if shares_id is None else shares_id)
+    marked = _with_parents(rows, rules.foreign_keys, parents)
+    return marked.select(*rows.columns, reason.alias("reject_reason"))
+
+
+def screen_mixed(
+    rows: DataFrame,
+    label: str,
+    tables: Sequence[TableRules],
+    parents: Mapping[str, DataFrame],
+    shares_id: Column,
+) -> DataFrame:
+    """`screen` for rows of several `tables`, which `label` names. Each parent is joined once."""
+    reasons = [F.when(F.col(label) == t.name, _reject_reason(t, shares_id)) for t in tables]
+    foreign_keys = {field.name: field for table in tables for field in table.foreign_keys}
+    marked = _with_parents(rows, foreign_keys.values(), parents)
+    return marked.select(*rows.columns, F.coalesce(*reasons).alias("reject_reason"))
+
+
+def _reject_reason(rules: TableRules, shares_id: Column) -> Column:
     broken = [
-        F.lit(False) if shares_id is None else shares_id,
+        shares_id,
         any_null(field.name for field in rules.required),
         any_of(_too_long(field) for field in rules.limited_text),
         any_of(overflows(field.name, field.sql_type) for field in rules.limited_numbers),
         any_of(_orphaned(field) for field in rules.foreign_keys),
     ]
-    reason = first_label(dict(zip(REJECT_REASONS, broken, strict=True)))
-    return _with_parents(rows, rules, parents).select(*rows.columns, reason.alias("reject_reason"))
+    return first_label(dict(zip(REJECT_REASONS, broken, strict=True)))
 
 
 def _too_long(field: Field) -> Column:
@@ -199,10 +218,10 @@ def _too_long(field: Field) -> Column:
 
 
 def _with_parents(
-    rows: DataFrame, rules: TableRules, parents: Mapping[str, DataFrame]
+    rows: DataFrame, foreign_keys: Iterable[Field], parents: Mapping[str, DataFrame]
 ) -> DataFrame:
     """Mark each foreign key that its parent has. It must have the name of the parent's key."""
-    for field in rules.foreign_keys:
+    for field in foreign_keys:
         ids = parents[field.parent].select(field.name).distinct()
         rows = lookup(rows, ids.withColumn(f"_has_{field.name}", F.lit(True)), [field.name])
     return rows

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.operators.rows import count_copies, repeat_rows
+from plumbline.operators.skew import hot_keys
 
 
 def top_per_key(
@@ -22,6 +23,21 @@ def top_per_key(
     return rows.withColumn(rank, position).where(F.col(rank) <= limit)
 
 
+def top_distinct(
+    rows: DataFrame, keys: Sequence[str], order: Column, limit: int, rank: str
+) -> DataFrame:
+    """`top_per_key` of the distinct rows, without a shuffle of all rows to make them distinct.
+
+    Each key is cut down first, which lets all copies of its top rows through. Only a hot key can
+    have very many of those, so only its rows are made distinct beforehand.
+    """
+    if (hot := hot_keys(rows, keys)) is not None:
+        rows = rows.where(~hot).union(rows.where(hot).distinct())
+    ties = [name for name in rows.columns if name not in keys]
+    position = F.dense_rank().over(Window.partitionBy(*keys).orderBy(order, *ties))
+    return rows.withColumn(rank, position).where(F.col(rank) <= limit).distinct()
+
+
 def one_per_key(rows: DataFrame, keys: Sequence[str], time: str, *, latest: bool) -> DataFrame:
     """The latest or the earliest row of each key, whole and unchanged. A null time is oldest."""
     order = F.desc_nulls_last(time) if latest else F.asc_nulls_first(time)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import any_null, quoted
+from plumbline.operators.rows import union_all
 from plumbline.session import shuffle_partitions
 
 # Sets how many rows make a key hot, instead of leaving that to the size of a partition.
@@ -29,17 +30,30 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     them by counting key hashes in a thin random probe. Callers use the answer only to decide how
     work is divided, so a misjudged key costs time but never changes a result.
     """
-    spark = rows.sparkSession
+    return hot_keys_of([(rows, keys)])[0]
+
+
+def hot_keys_of(inputs: Sequence[tuple[DataFrame, Sequence[str]]]) -> list[Column | None]:
+    """`hot_keys` for each of several tables and their keys, all from one job."""
+    spark = inputs[0][0].sparkSession
     chosen = spark.conf.get(HOT_KEY_ROWS_OPTION, None)
     least_rows = int(chosen or MIN_HOT_KEY_ROWS)
     least_hits = min(PROBE_HITS, least_rows)
-    key_hash = F.xxhash64(F.lit(0), *keys)
-    probe = rows.select(key_hash.alias("key_hash")).sample(least_hits / least_rows, seed=0)
-    counts = probe.rollup("key_hash").count().where(F.col("count") >= least_hits)
-    hits = dict(counts.orderBy(F.desc("count"), "key_hash").take(MAX_HOT_KEYS + 1))
-    half_partition = hits.pop(None, 0) / shuffle_partitions(spark) / 2
-    found = [value for value, count in hits.items() if chosen or count >= half_partition]
-    return key_hash.isin(found) if found else None
+    key_hashes = [F.xxhash64(F.lit(0), *keys) for _, keys in inputs]
+    hashed = union_all(
+        rows.select(F.lit(number).alias("input"), key_hashes[number].alias("key_hash"))
+        for number, (rows, _) in enumerate(inputs)
+    )
+    probe = hashed.sample(least_hits / least_rows, seed=0)
+    counts = probe.groupingSets([["input", "key_hash"], ["input"]], "input", "key_hash").count()
+    frequent = counts.where(F.col("count") >= least_hits).orderBy(F.desc("count"), "key_hash")
+    largest, conditions = frequent.take(MAX_HOT_KEYS + len(inputs)), []
+    for number, key_hash in enumerate(key_hashes):
+        hits = {value: count for source, value, count in largest if source == number}
+        half_partition = hits.pop(None, 0) / shuffle_partitions(spark) / 2
+        found = [value for value, count in hits.items() if chosen or count >= half_partition]
+        conditions.append(key_hash.isin(found) if found else None)
+    return conditions
 
 
 def per_key(

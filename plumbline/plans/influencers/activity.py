@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.columns import any_null, total
 from plumbline.functions.dates import day_of, in_period, month_start
-from plumbline.operators.dedup import top_per_key
-from plumbline.operators.skew import per_key
+from plumbline.operators.dedup import top_distinct, top_per_key
 from plumbline.plans.influencers.exploration import AS_OF, RECENT_DAYS, TOP_POSTS
 from plumbline.plans.influencers.tables import engaged, read_channels, read_posts, with_positive
 from plumbline.registry import job
@@ -22,11 +21,7 @@ QUANTILE_ACCURACY = 1_000
 def keep_last_two_posts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep only the two most recent distinct rows of each account; `recency` 1 is the latest."""
     latest_first = F.desc_nulls_last("post_timestamp")
-    return per_key(
-        read_posts(spark, source_dir),
-        ["user_id"],
-        lambda posts: top_per_key(posts.distinct(), ["user_id"], latest_first, 2, "recency"),
-    )
+    return top_distinct(read_posts(spark, source_dir), ["user_id"], latest_first, 2, "recency")
 
 
 @job

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from plumbline.functions.columns import any_null, named
 from plumbline.operators.conform import conform
 from plumbline.operators.rows import distinct_wide, union_all
-from plumbline.operators.skew import hot_keys, join_children, lookup
+from plumbline.operators.skew import hot_keys_of, join_children, lookup
 from plumbline.plans.insurance import mapping
 from plumbline.plans.insurance.tables import (
     COVERAGE_KEY,
@@ -19,6 +19,7 @@ from plumbline.plans.insurance.tables import (
     LOCATION_KEY,
     MATCH_KEY,
     RECORD_RULES,
+    STAGING_TABLES,
     TARGET_COLUMNS,
     VERSION_KEY,
     integration_records,
@@ -33,14 +34,12 @@ from plumbline.sources.warehouse import Warehouse
 QA_TABLE = "qa.schedule_items"
 
 
-class Parts(NamedTuple):
-    """The staged rows that scheduled items are made of, and which items have very many of them."""
+class HotKeys(NamedTuple):
+    """The items, location labels and policy versions under which very many rows are filed."""
 
-    items: DataFrame
-    locations: DataFrame
-    coverages: DataFrame
-    units: DataFrame
-    hot_items: Column | None
+    items: Column | None
+    locations: Column | None
+    versions: Column | None
 
 
 def rebuilt_items(
@@ -52,23 +51,44 @@ def rebuilt_items(
 ) -> DataFrame:
     """QA: those columns of the distinct scheduled item rows that deduplicated staging gives.
 
-    `staging` holds the five deduplicated tables if they are stored already. Each item is there
-    once and everything joined to it is distinct, so the wide result needs no deduplication.
+    `staging` holds the five deduplicated tables if they are at hand already, and may hold a stand-in
+    for `pol_ver`. Each item is there once and everything joined to it is distinct, so the wide
+    result needs no deduplication.
     """
     mapped = [mapping.ITEM_SOURCES[name] for name in columns if name in mapping.ITEM_SOURCES]
     needed = {"pol_item_ins": [*LOCATION_KEY, "sch_no", *mapped]}
-    staging = staging or {
-        name: kept_records(spark, source_dir, name, settings.start_date, needed.get(name))
-        for name in RECORD_RULES
-    }
-    parts = Parts(
-        items=staging["pol_item_ins"],
-        locations=staging["pol_ver_planloc"],
-        coverages=_kept_coverages(staging["pol_cov_coding"], staging["pol_cov_amts"]),
-        units=staging["ii_rec"],
-        hot_items=_hot_items(spark, source_dir, ["pol_cov_coding", "ii_rec"]),
+    raw = {name: read_table(spark, source_dir, name) for name in STAGING_TABLES}
+    quotes = _quote_records(spark, source_dir, settings.source_system)
+    hot = _hot_keys(staging or raw, quotes, ["pol_cov_coding", "ii_rec"])
+    staging = raw | dict(
+        staging
+        or {
+            name: kept_records(spark, source_dir, name, settings.start_date, needed.get(name))
+            for name in RECORD_RULES
+        }
     )
-    return _assemble(spark, source_dir, settings.source_system, parts, columns)
+    coverages = _kept_coverages(staging["pol_cov_coding"], staging["pol_cov_amts"])
+
+    # Headers and addresses are found for the bare keys. The wide columns join them once, afterwards.
+    items = _scheduled(staging["pol_item_ins"], columns)
+    placed = _place(items.select(*ITEM_KEY, "pol_ver_planloc_no"), staging, quotes, hot)
+    rows = _join_one(placed, items.drop("pol_ver_planloc_no"), hot)
+    return _in_target_shape(_complete(rows, coverages, staging, quotes, hot), settings, columns)
+
+
+def items_from_sends(
+    spark: SparkSession, source_dir: str, settings: Settings, sends: Mapping[str, DataFrame]
+) -> DataFrame:
+    """The distinct scheduled item rows from five staging tables in which any key may repeat."""
+    raw = {name: read_table(spark, source_dir, name) for name in STAGING_TABLES}
+    staging = raw | {name: rows.drop(LOAD_TIME) for name, rows in sends.items()}
+    quotes = _quote_records(spark, source_dir, settings.source_system)
+    hot = _hot_keys(raw, quotes, ["pol_item_ins", "pol_cov_coding", "pol_cov_amts", "ii_rec"])
+    codings = staging["pol_cov_coding"].distinct()
+    coverages = join_children(codings, staging["pol_cov_amts"], COVERAGE_KEY, hot.items)
+    items = _scheduled(staging["pol_item_ins"], TARGET_COLUMNS).distinct()
+    rows = _complete(_place(items, staging, quotes, hot), coverages, staging, quotes, hot)
+    return distinct_wide(_in_target_shape(rows, settings, TARGET_COLUMNS))
 
 
 @job
@@ -95,24 +115,10 @@ def schedule_items_from_raw(
     `qa.schedule_items_from_raw` and returns how many rows, policies, coverages and limits each item
     version has ended up with.
     """
-
-    def sends(name: str) -> DataFrame:
-        return read_table(spark, source_dir, name).drop(LOAD_TIME)
-
-    by_item = ["pol_item_ins", "pol_cov_coding", "pol_cov_amts", "ii_rec"]
-    hot_items = _hot_items(spark, source_dir, by_item)
-    codings = sends("pol_cov_coding").distinct()
-    parts = Parts(
-        items=sends("pol_item_ins").distinct(),
-        locations=sends("pol_ver_planloc"),
-        coverages=join_children(codings, sends("pol_cov_amts"), COVERAGE_KEY, hot_items),
-        units=sends("ii_rec"),
-        hot_items=hot_items,
-    )
-    rows = _assemble(spark, source_dir, settings.source_system, parts, TARGET_COLUMNS)
+    sends = {name: read_table(spark, source_dir, name) for name in RECORD_RULES}
     table = Warehouse(spark, settings.warehouse_dir).snapshot("qa.schedule_items_from_raw")
     return (
-        table.replace(distinct_wide(rows))
+        table.replace(items_from_sends(spark, source_dir, settings, sends))
         .groupBy(*MATCH_KEY)
         .agg(
             F.count("*").alias("row_count"),
@@ -139,38 +145,78 @@ def _kept_coverages(codings: DataFrame, amounts: DataFrame) -> DataFrame:
     )
 
 
-def _hot_items(spark: SparkSession, source_dir: str, tables: Sequence[str]) -> Column | None:
-    """The item versions under which these staging tables file very many rows."""
-    filed = union_all(read_table(spark, source_dir, name).select(*ITEM_KEY) for name in tables)
-    return hot_keys(filed.where(~any_null(ITEM_KEY)), ITEM_KEY)
+def _quote_records(spark: SparkSession, source_dir: str, source_system: str) -> dict[str, DataFrame]:
+    headers = integration_records(spark, source_dir, "quote_header", source_system)
+    lines = integration_records(spark, source_dir, "quote_line", source_system)
+    return {
+        "headers": headers.select(*VERSION_KEY, *named(mapping.header_columns())),
+        "lines": lines.select(*ITEM_KEY),
+    }
 
 
-def _assemble(
-    spark: SparkSession, source_dir: str, source_system: str, parts: Parts, columns: Sequence[str]
+def _hot_keys(
+    staging: Mapping[str, DataFrame], quotes: Mapping[str, DataFrame], by_item: Sequence[str]
+) -> HotKeys:
+    """Probe the locations, the headers and the staging tables `by_item` in one job."""
+    probed = [
+        (union_all(staging[name].select(*ITEM_KEY) for name in by_item), ITEM_KEY),
+        (staging["pol_ver_planloc"], LOCATION_KEY),
+        (quotes["headers"], VERSION_KEY),
+    ]
+    hot = HotKeys(*hot_keys_of([(rows.where(~any_null(keys)), keys) for rows, keys in probed]))
+    if hot.items is None and (hot.locations is not None or hot.versions is not None):
+        # Many addresses or headers multiply an item's rows, so its joins must be splittable too.
+        return hot._replace(items=F.lit(False))
+    return hot
+
+
+def _scheduled(items: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The scheduled items' keys and target columns, with long texts cut before any join."""
+    targets = named(mapping.item_columns(columns))
+    return items.where(F.col("sch_no") > 0).select(*ITEM_KEY, "pol_ver_planloc_no", *targets)
+
+
+def _place(
+    items: DataFrame,
+    staging: Mapping[str, DataFrame],
+    quotes: Mapping[str, DataFrame],
+    hot: HotKeys,
+) -> DataFrame:
+    """Give the items of known versions their headers and addresses, by joins that can be split."""
+    versions = staging["pol_ver"].select(*VERSION_KEY).distinct()
+    known_headers = lookup(quotes["headers"].distinct(), versions, VERSION_KEY, "left_semi")
+    addresses = staging["pol_ver_planloc"].select(*LOCATION_KEY, *named(mapping.location_columns()))
+    rows = lookup(items, known_headers, VERSION_KEY, "inner")
+    if hot.locations is None:
+        return lookup(rows, addresses.distinct(), LOCATION_KEY)
+    return join_children(rows, addresses, LOCATION_KEY, hot.locations)
+
+
+def _join_one(rows: DataFrame, one_per_item: DataFrame, hot: HotKeys) -> DataFrame:
+    if hot.items is None:
+        return rows.join(one_per_item, ITEM_KEY)
+    return lookup(rows, one_per_item, ITEM_KEY, "inner")
+
+
+def _complete(
+    rows: DataFrame,
+    coverages: DataFrame,
+    staging: Mapping[str, DataFrame],
+    quotes: Mapping[str, DataFrame],
+    hot: HotKeys,
 ) -> DataFrame:
-    """Join the scheduled items with everything that describes them, in the target's shape.
+    """Keep the items that have a quote line, and give them their coverages and units.
 
-    Headers and locations come first, by joins that can split a huge policy version. Unless an item
-    is hot, the three joins on the item then share one shuffle, and rows multiply only after it. The
-    location dimension and the cross walk feed no target column and are left out.
+    Unless a key is hot, all joins on the item share one shuffle, and rows multiply only after it.
+    The location dimension and the cross walk feed no target column and are left out.
     """
-    versions = read_table(spark, source_dir, "pol_ver").select(*VERSION_KEY)
-    lines = integration_records(spark, source_dir, "quote_line", source_system).select(*ITEM_KEY)
-    headers = integration_records(spark, source_dir, "quote_header", source_system).select(
-        *VERSION_KEY, *named(mapping.header_columns())
-    )
-    known_headers = headers.distinct().join(versions.distinct(), VERSION_KEY)
-    addresses = parts.locations.select(*LOCATION_KEY, *named(mapping.location_columns()))
-    coverages = parts.coverages.select(*ITEM_KEY, *named(mapping.coverage_columns()))
-    units = parts.units.select(*ITEM_KEY, *named(mapping.unit_columns()))
-
-    rows = lookup(parts.items.where(F.col("sch_no") > 0), known_headers, VERSION_KEY, "inner")
-    rows = lookup(rows, addresses.distinct(), LOCATION_KEY)
-    if parts.hot_items is None:
-        rows = rows.join(lines.distinct(), ITEM_KEY)
-    else:
-        rows = lookup(rows, lines.distinct(), ITEM_KEY, "inner")
-    rows = join_children(rows, coverages, ITEM_KEY, parts.hot_items)
-    rows = join_children(rows, units, ITEM_KEY, parts.hot_items)
-    rows = rows.withColumns(mapping.item_columns(columns) | mapping.constant_columns(source_system))
+    coverages = coverages.select(*ITEM_KEY, *named(mapping.coverage_columns()))
+    units = staging["ii_rec"].select(*ITEM_KEY, *named(mapping.unit_columns()))
+    rows = _join_one(rows, quotes["lines"].distinct(), hot)
+    rows = join_children(rows, coverages, ITEM_KEY, hot.items)
+    return join_children(rows, units, ITEM_KEY, hot.items)
+
+
+def _in_target_shape(rows: DataFrame, settings: Settings, columns: Sequence[str]) -> DataFrame:
+    rows = rows.withColumns(mapping.constant_columns(settings.source_system))
     return conform(rows, {name: SCHEMAS[DELIVERED][name] for name in columns}, mapping.PLACEHOLDERS)

@@ -1,6 +1,6 @@
 """The insurance source tables: their keys, and the slices that the jobs start from."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -55,6 +55,10 @@ class RecordRule(NamedTuple):
         """The columns that the deduplicated table is distributed by."""
         return ["pol_no", *self.key] if self.bucket_by_policy else self.sort_key
 
+    def keep_one(self, sends: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
+        """The send that counts of each record, or of each value of another `key`."""
+        return one_per_key(sends, key or self.sort_key, LOAD_TIME, latest=self.latest_wins)
+
 
 RECORD_RULES = {
     "pol_ver_planloc": RecordRule("planloc_no", latest_wins=False, bucket_by_policy=True),
@@ -86,8 +90,7 @@ def kept_records(
     rule, columns = RECORD_RULES[name], list(SCHEMAS[name])
     last = max(map(columns.index, [*rule.key, *(needed or columns)]))
     unread = [column for column in columns[last + 1 :] if column != LOAD_TIME]
-    sends = since(read_table(spark, source_dir, name), start_date).drop(*unread)
-    return one_per_key(sends, rule.sort_key, LOAD_TIME, latest=rule.latest_wins)
+    return rule.keep_one(since(read_table(spark, source_dir, name), start_date).drop(*unread))
 
 
 def from_system(rows: DataFrame, source_system: str) -> DataFrame:

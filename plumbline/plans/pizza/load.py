@@ -1,20 +1,22 @@
 """Loading the raw pizza rows under all declared constraints."""
 
 from collections.abc import Mapping, Sequence
-from functools import cached_property, partial
+from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import total
+from plumbline.functions.columns import named, total
 from plumbline.operators.constraints import (
     REJECT_REASONS,
     TableRules,
     assign_serial_ids,
     flag_shared_ids,
     screen,
+    screen_mixed,
 )
-from plumbline.operators.rows import count_copies, union_all, union_labelled
+from plumbline.operators.rows import count_copies, union_all, with_every_label
 from plumbline.plans.pizza.tables import ACTIVITY, MASTER, RAW_TABLES, tables_in, with_row_id
 from plumbline.registry import job
 from plumbline.session import run_together
@@ -37,6 +39,8 @@ class PizzaRows:
         self.spark = spark
         self.source_dir = source_dir
         self.settings = settings
+        self._master: DataFrame | None = None
+        self._storing_master = Lock()
 
     def accepted(self, table: TableRules, *, with_ids: bool = True) -> DataFrame:
         """A table's accepted rows in its declared types.
@@ -54,12 +58,21 @@ class PizzaRows:
             rows = _sound_rows(_screened(identified, table, parents), table)
         return rows if with_ids else rows.drop(table.key)
 
-    @cached_property
+    def screened(self, raw_table: str) -> DataFrame:
+        """All identified rows of a raw table with their `reject_reason`."""
+        tables = tables_in(raw_table)
+        rows = self.master if raw_table == MASTER else self.identified(raw_table, tables)
+        return screen_mixed(rows, "entity", tables, self.parents, F.col("shares_id"))
+
+    @property
     def master(self) -> DataFrame:
         """The identified master rows, stored because every other table is checked against them."""
-        return materialize(self.identified(MASTER, tables_in(MASTER)))
+        with self._storing_master:
+            if self._master is None:
+                self._master = materialize(self.identified(MASTER, tables_in(MASTER)))
+        return self._master
 
-    @cached_property
+    @property
     def parents(self) -> dict[str, DataFrame]:
         """The accepted rows of the tables that others point at, by name."""
         roots = [table for table in RAW_TABLES if not table.foreign_keys]
@@ -115,37 +128,37 @@ def load_pizza_tables(
     """
     warehouse = Warehouse(spark, settings.warehouse_dir)
     source = PizzaRows(spark, source_dir)
-    parents, activity = run_together(
-        spark,
-        [
-            lambda: source.parents,
-            lambda: materialize(source.identified(ACTIVITY, tables_in(ACTIVITY))),
-        ],
-    )
-    identified = {MASTER: source.master, ACTIVITY: activity}
-    screened = {t: _screened(identified[raw], t, parents) for t, raw in RAW_TABLES.items()}
+
+    def store_screened(raw: str) -> DataFrame:
+        return materialize(source.screened(raw))
+
+    raws = (MASTER, ACTIVITY)
+    stored = run_together(spark, [partial(store_screened, raw) for raw in raws])
+    screened = dict(zip(raws, stored, strict=True))
 
     def load(table: TableRules) -> None:
-        warehouse.snapshot(f"{SCHEMA}.{table.name}").replace(_sound_rows(screened[table], table))
+        own = screened[RAW_TABLES[table]].where(F.col("entity") == table.name)
+        warehouse.snapshot(f"{SCHEMA}.{table.name}").replace(_sound_rows(own, table))
 
     def quarantine(raw: str) -> None:
-        rows = union_all(screened[table] for table in tables_in(raw))
-        rejected = rows.where(F.isnotnull("reject_reason")).select(*SCHEMAS[raw], "reject_reason")
-        warehouse.snapshot(f"quarantine.{raw}").replace(rejected)
+        rejected = screened[raw].where(F.isnotnull("reject_reason"))
+        table = warehouse.snapshot(f"quarantine.{raw}")
+        table.replace(rejected.select(*SCHEMAS[raw], "reject_reason"))
 
     run_together(spark, [partial(load, table) for table in RAW_TABLES if not table.foreign_keys])
     children = [partial(load, table) for table in RAW_TABLES if table.foreign_keys]
-    run_together(spark, children + [partial(quarantine, raw) for raw in identified])
+    run_together(spark, children + [partial(quarantine, raw) for raw in raws])
 
     reason = F.col("reject_reason")
-    outcomes = [
-        total("copies").alias("rows_read"),
-        total(F.col("copies") - 1).alias("repeats"),
-        *[F.count_if(reason == name).alias(name) for name in REJECT_REASONS],
-        F.count_if(reason.isNull()).alias("accepted"),
-    ]
-    reports = {table.name: rows.agg(*outcomes) for table, rows in screened.items()}
-    return union_labelled(reports, "entity")
+    outcomes = {
+        "rows_read": total("copies"),
+        "repeats": total(F.col("copies") - 1),
+        **{name: F.count_if(reason == name) for name in REJECT_REASONS},
+        "accepted": F.count_if(reason.isNull()),
+    }
+    rows = union_all(part.select("entity", "copies", reason) for part in stored)
+    entities = [{"entity": table.name} for table in RAW_TABLES]
+    return with_every_label(rows.groupBy("entity").agg(*named(outcomes)), entities, list(outcomes))
 
 
 @job

@@ -1,10 +1,13 @@
 """The physical plans have the shapes that large, skewed tables need."""
 
 import re
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from plumbline.plans.influencers import exploration
+import pytest
+
+from plumbline.plans.influencers import activity, exploration
 from plumbline.plans.insurance import reconciliation, schedule_items, staging
+from plumbline.plans.pizza import load
 from plumbline.settings import DEFAULTS
 from tests.support import SPLIT_EARLY, configured, executed_plan, largest_share, write_sources
 
@@ -57,3 +60,59 @@ def test_a_policy_version_with_a_third_of_the_items_is_split(spark, tmp_path):
         built = schedule_items.rebuilt_items(spark, source, DEFAULTS)
         assert executed_plan(built).count("skew=true") == 2
         assert built.count() == len(items) and largest_share(built) < 0.2
+
+
+@pytest.mark.parametrize("addresses, headers", [(30_000, 1), (1, 30_000)])
+def test_a_label_with_many_addresses_or_a_version_with_many_headers_is_split(
+    spark, tmp_path, addresses, headers
+):
+    version, policies = datetime(2024, 6, 1), [f"P{n}" for n in range(300)]
+
+    def staged(policy, **columns):
+        return {"pol_no": policy, "pol_ver_dt": version, **columns}
+
+    def quoted(policy, entity, **columns):
+        keys = {"quote_policy_number": policy, "policy_version_date": version}
+        return {"source_system_code": "GIS", "entity": entity, **keys, **columns}
+
+    place = {"pol_ver_planloc_no": "001"}
+    source = write_sources(
+        tmp_path,
+        pol_ver=map(staged, policies),
+        pol_item_ins=[staged(p, pol_item_ins_no=n, sch_no=1, **place) for n, p in enumerate(policies)],
+        pol_ver_planloc=[
+            staged(policy, planloc_no=n, loc_no=f"L{n}", **place)
+            for n, policy in enumerate(policies[1:] + policies[:1] * addresses)
+        ],
+        intg_record=[quoted(p, "quote_line", quote_coverable_id=n) for n, p in enumerate(policies)]
+        + [
+            quoted(policy, "quote_header", record_expiry_date=version + timedelta(hours=n))
+            for n, policy in enumerate(policies[1:] + policies[:1] * headers)
+        ],
+    )
+    with configured(spark, SPLIT_EARLY):
+        built = schedule_items.rebuilt_items(spark, source, DEFAULTS)
+        assert built.count() == 299 + 30_000 and largest_share(built) < 0.2
+
+
+def test_a_rebuild_shuffles_descriptions_once_uncut_and_once_cut(spark, rough):
+    with configured(spark, {**SPLIT_EARLY, "spark.sql.adaptive.enabled": "false"}):
+        built = schedule_items.rebuilt_items(spark, rough, DEFAULTS)._jdf.queryExecution()
+        plan = spark._jvm.PythonSQLUtils.explainString(built, "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    for description in ("pol_item_desc1", "schedule_item_description1"):
+        assert sum(description in columns for columns in shuffled) == 1
+
+
+def test_the_last_two_posts_are_picked_before_the_only_shuffle(spark, rough):
+    _, before = executed_plan(activity.keep_last_two_posts(spark, rough)).split("Exchange")
+    assert re.search(r"WindowGroupLimit .* Partial", before)
+
+
+def test_batches_and_sales_meet_their_parent_table_in_one_join(spark, rough, monkeypatch):
+    stored, materialize = [], load.materialize
+    monkeypatch.setattr(load, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    report = load.load_pizza_tables(spark, rough)
+    (activity_rows,) = [rows for rows in stored if "sale_id" in rows.columns]
+    assert len(re.findall(r"Join .*_other_pizza_type_id", executed_plan(activity_rows))) == 1
+    assert "_other_pizza_type_id" not in executed_plan(report)
