@@ -3,6 +3,7 @@
 import argparse
 import dataclasses
 import inspect
+import json
 import logging
 import types
 import typing
@@ -72,14 +73,18 @@ def _own_parameters(function: Job) -> list[inspect.Parameter]:
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
-    """Parse `X | None` as X, and `tuple[X, ...]` as one or more of X."""
+    """Parse `X | None` as X, `tuple[X, ...]` as one or more of X, and a dataclass as JSON."""
     origin = typing.get_origin(kind)
     if origin in (types.UnionType, tuple):
         kind = typing.get_args(kind)[0]
     if kind is bool:
         parsing = {"action": argparse.BooleanOptionalAction}
+    elif issubclass(kind, date):
+        parsing = {"type": kind.fromisoformat}
+    elif dataclasses.is_dataclass(kind):
+        parsing = {"type": lambda text: kind(**json.loads(text)), "metavar": "JSON"}
     else:
-        parsing = {"type": kind.fromisoformat if issubclass(kind, date) else kind}
+        parsing = {"type": kind}
     if origin is tuple:
         parsing["nargs"] = "+"
     shown = " ".join(map(str, default)) if origin is tuple else default

@@ -71,11 +71,13 @@ class Comparison:
             )
         )
 
-    def match_counts(self, by: Mapping[str, Column] | None = None) -> DataFrame:
+    def match_counts(
+        self, by: Mapping[str, Column] | None = None, more: Mapping[str, Column] | None = None
+    ) -> DataFrame:
         """The `MATCH_COUNTS`: each side's rows, and the distinct keys and rows on both sides.
 
         One row, or one per group of `by`. These expressions may use only the key, so the groups'
-        counts add up to the overall ones.
+        counts add up to the overall ones. `more` has further aggregates over `key_agreement`.
         """
         return (
             self.key_agreement()
@@ -85,6 +87,7 @@ class Comparison:
                 total("dev_rows").alias("dev_count"),
                 F.count_if(_on_both_sides()).alias("bk_matched_count"),
                 total("shared_rows").alias("matched_records"),
+                *named(more or {}),
             )
         )
 

@@ -30,9 +30,10 @@ from plumbline.session import run_together
 from plumbline.settings import DEFAULTS, Settings
 from plumbline.sources.files import qualified
 from plumbline.sources.reader import check_schema
+from plumbline.sources.runs import resumable_run
 from plumbline.sources.schemas import TIMESTAMP
 from plumbline.sources.scratch import materialize
-from plumbline.sources.warehouse import LogTable, Warehouse, load_id_of
+from plumbline.sources.warehouse import StoredTable, Warehouse, load_id_of
 
 logger = logging.getLogger(__name__)
 
@@ -85,28 +86,39 @@ def validate_schedule_items(
     zone: str = DEFAULT_ZONE,
     run_time: datetime | None = None,
     user: str | None = None,
+    test_name: str = TEST_NAME,
+    match_key: tuple[str, ...] = tuple(MATCH_KEY),
 ) -> DataFrame:
     """Rebuild the scheduled items, reconcile them with the delivered table, and log PASS or FAIL.
 
     For the start date and source system in `settings`, the run replaces the five deduplicated
     staging tables, the QA table and the DEV snapshot. Duplicate and null business keys of both
-    sides go to the `findings` schema and don't stop it. The three-step report is appended to
-    `qa.validation_log` and returned.
+    sides go to the `findings` schema and don't stop it. The three-step report, whose second step
+    goes by `match_key`, is appended to `qa.validation_log` under `test_name` and returned.
 
-    `run_time` and `user` default to now and the Spark user. A run that is started again with the
-    same parameters keeps the tables that it had finished, and is logged once.
+    `run_time` and `user` default to now and the Spark user. A run that was stopped and is started
+    again with the same parameters keeps its time and the tables it had finished, and is logged once.
     """
-    run_time = run_time or datetime.now()
+    check_match_key(match_key)
     user = user or spark.sparkContext.sparkUser()
-    run_id = load_id_of(run_time, user, zone, *_scope(spark, source_dir, settings))
     warehouse = Warehouse(spark, settings.warehouse_dir)
     log = warehouse.log(LOG_TABLE, LOG_SCHEMA)
-    if log.has_load(run_id):
-        return log.read_load(run_id)
-
-    # Reported for the operator only: a validation always covers everything from the start date.
-    last_extract_end, _ = JobControl(warehouse, "validate_schedule_items", zone).progress()
-    logger.info("run of %s; last extract in %s ended %s", run_time, zone, last_extract_end)
+    parameters = (user, zone, test_name, *match_key, *run_scope(spark, source_dir, settings))
+    with resumable_run(warehouse, settings, parameters, run_time) as run:
+        if not log.has_load(run.id):
+            # For the operator only: a validation always covers everything from the start date.
+            last_extract_end, _ = JobControl(warehouse, "validate_schedule_items", zone).progress()
+            logger.info("run of %s; last extract in %s ended %s", run.time, zone, last_extract_end)
+            counts = _store_and_count(warehouse, source_dir, settings, match_key, run.id)
+            log.append(report(counts, run.time, user, settings.source_system, test_name), run.id)
+        return log.read_load(run.id)
+
+
+def _store_and_count(
+    warehouse: Warehouse, source_dir: str, settings: Settings, match_key: Sequence[str], run_id: str
+) -> DataFrame:
+    """Replace the tables of a validation run, and return its match counts."""
+    spark = warehouse.spark
 
     def store(name: str, rows: DataFrame) -> DataFrame:
         return warehouse.snapshot(name).replace(rows, run_id)
@@ -115,9 +127,9 @@ def validate_schedule_items(
         staging = store_staging(warehouse, source_dir, settings, run_id)
         return store(QA_TABLE, rebuilt_items(spark, source_dir, settings, staging=staging))
 
-    delivered = _checked_delivery(spark, source_dir, settings)
+    delivered = checked_delivery(spark, source_dir, settings)
     qa, dev = run_together(spark, [rebuild, partial(store, DEV_TABLE, delivered)])
-    sides = Comparison(qa, dev, MATCH_KEY, COMPARED_COLUMNS)
+    sides = Comparison(qa, dev, match_key, COMPARED_COLUMNS)
     counts, *_ = run_together(
         spark,
         [
@@ -126,24 +138,30 @@ def validate_schedule_items(
             partial(store, "findings.null_keys", _null_keys(sides)),
         ],
     )
-    log.append(_report(counts, run_time, user, settings.source_system), run_id)
-    return log.read_load(run_id)
+    return counts
 
 
 @job
 def snapshot_delivered_items(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, *, replace: bool = True
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, *, replace: bool = False
 ) -> DataFrame:
     """Freeze one source system's delivered rows, so that all checks of a run see the same data.
 
     Fails if the delivery lacks the declared columns and types, or if `qa.delivered_snapshot`
-    exists and `replace` is off. Rows are stored as they are, faults included.
+    exists and `replace` is not asked for. Rows are stored as they are, faults included.
     """
-    rows = _checked_delivery(spark, source_dir, settings)
+    rows = checked_delivery(spark, source_dir, settings)
     table = Warehouse(spark, settings.warehouse_dir).snapshot(DEV_TABLE)
     return table.replace(rows) if replace else table.create(rows)
 
 
+def renew_delivered_snapshot(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Take the snapshot in place of any earlier one, as a scheduled run does."""
+    return snapshot_delivered_items(spark, source_dir, settings, replace=True)
+
+
 @job
 def validation_report_history(
     spark: SparkSession,
@@ -159,7 +177,7 @@ def validation_report_history(
     by period, and each run adds up the periods that it covers. Runs already logged are skipped.
     """
     log = Warehouse(spark, settings.warehouse_dir).log(LOG_TABLE, LOG_SCHEMA)
-    scope = _scope(spark, source_dir, settings)
+    scope = run_scope(spark, source_dir, settings)
     runs = {end: load_id_of("period", end, user, *scope) for end in sorted(run_times)}
     due = {end: run_id for end, run_id in runs.items() if not log.has_load(run_id)}
     if due:
@@ -171,11 +189,24 @@ def validation_report_history(
         for end, run_id in due.items():
             covered = periods.where(F.col("first_run") <= timestamp_literal(end))
             counts = covered.agg(*[total(name).alias(name) for name in MATCH_COUNTS])
-            log.append(_report(counts, end, user, settings.source_system), run_id)
+            log.append(report(counts, end, user, settings.source_system), run_id)
     return report_history(log)
 
 
-def report_history(log: LogTable, test_name: str = TEST_NAME) -> DataFrame:
+@job
+def show_validation_log(
+    spark: SparkSession,
+    source_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    test_name: str = TEST_NAME,
+) -> DataFrame:
+    """Show one test's logged reports, newest first, without writing anything or reading a source."""
+    location = Warehouse(spark, settings.warehouse_dir).location(LOG_TABLE)
+    return report_history(StoredTable(spark, location, LOG_SCHEMA), test_name)
+
+
+def report_history(log: StoredTable, test_name: str = TEST_NAME) -> DataFrame:
     """One test's distinct reports in the log, newest first."""
     reports = log.read().where(F.col("test_name") == test_name)
     return reports.distinct().orderBy(F.desc("executed_datetime"))
@@ -197,12 +228,19 @@ def null_business_keys(
     return _null_keys(compare_items(spark, source_dir, settings, BUSINESS_KEY))
 
 
-def _scope(spark: SparkSession, source_dir: str, settings: Settings) -> tuple:
+def run_scope(spark: SparkSession, source_dir: str, settings: Settings) -> tuple:
     """What a run looks at. Runs that differ in it are different runs, even at the same time."""
     return qualified(spark, source_dir), settings.start_date, settings.source_system
 
 
-def _checked_delivery(spark: SparkSession, source_dir: str, settings: Settings) -> DataFrame:
+def check_match_key(match_key: Sequence[str]) -> None:
+    """Raise `ValueError` unless the two sides can be matched by these columns."""
+    if not match_key or not set(match_key) <= set(COMPARED_COLUMNS):
+        raise ValueError(f"a key has one or more of the compared columns, unlike {list(match_key)}")
+
+
+def checked_delivery(spark: SparkSession, source_dir: str, settings: Settings) -> DataFrame:
+    """DEV, once its files are seen to have the declared columns and types."""
     check_schema(spark, source_dir, DELIVERED)
     return delivered_items(spark, source_dir, settings.source_system)
 
@@ -215,10 +253,13 @@ def _null_keys(sides: Comparison) -> DataFrame:
     return null_keys(sides.stacked(BUSINESS_KEY), BUSINESS_KEY)
 
 
-def _report(counts: DataFrame, run_time: datetime, user: str, source_system: str) -> DataFrame:
+def report(
+    counts: DataFrame, run_time: datetime, user: str, source_system: str, test_name: str = TEST_NAME
+) -> DataFrame:
+    """The log row for a run's match counts."""
     run = {
         "executed_datetime": timestamp_literal(run_time),
-        "test_name": F.lit(TEST_NAME),
+        "test_name": F.lit(test_name),
         "source_system": F.lit(source_system),
         "executed_by": F.lit(user),
     }

@@ -17,6 +17,17 @@ def _staging(**columns: str) -> Schema:
     }
 
 
+_POST = {
+    "user_id": "bigint",
+    "username": "string",
+    "follower_count": "bigint",
+    "like_count": "bigint",
+    "comments_count": "bigint",
+    "post_timestamp": TIMESTAMP,
+    "profile_url": "string",
+    "post_media_url": "string",
+}
+
 SCHEMAS: dict[str, Schema] = {
     "pol_ver": _staging(pol_tx_typ="string"),
     "pol_ver_planloc": _staging(planloc_no="bigint", pol_ver_planloc_no="string", loc_no="string"),
@@ -115,16 +126,8 @@ SCHEMAS: dict[str, Schema] = {
         "policy_line_scheduled_item_id": "string",
         "policy_line_scheduled_item_surrogate_key": "bigint",
     },
-    "influencer_instagram": {
-        "user_id": "bigint",
-        "username": "string",
-        "follower_count": "bigint",
-        "like_count": "bigint",
-        "comments_count": "bigint",
-        "post_timestamp": TIMESTAMP,
-        "profile_url": "string",
-        "post_media_url": "string",
-    },
+    "influencer_instagram": _POST,
+    "influencer_post_collection": {**_POST, "collected_at": TIMESTAMP},
     "influencer_youtube": {
         "username": "string",
         "subscriber_count": "bigint",

@@ -4,15 +4,26 @@ from collections import Counter
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
-from plumbline.plans.influencers import accounts, exploration
-from plumbline.plans.insurance import incremental
+from plumbline.plans.influencers import accounts, exploration, post_history, post_index
+from plumbline.plans.influencers.tables import BY_ACCOUNT, POSTS
+from plumbline.plans.insurance import incremental, refresh
 from plumbline.plans.pizza import load, reports
 from plumbline.plans.pizza.tables import ACTIVITY, MASTER, RAW_TABLES
 from plumbline.sources.schemas import SCHEMAS
-from tests.support import assert_matches_sql, assert_rows, query, rows_of, write_sources
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    assert_rows,
+    query,
+    rows_of,
+    stored_files,
+    unreadable,
+    write_sources,
+)
 
 
 def test_an_extract_stopped_before_its_mark_moved_is_completed(
@@ -62,8 +73,77 @@ def test_a_replayed_batch_of_posts_counts_once(spark, rough, settings, stopped):
         accounts.merge_account_profiles(spark, rough, settings)
     profiles = accounts.merge_account_profiles(spark, rough, settings)
     assert_matches_sql(profiles, rough, "merge_account_profiles")
-    with pytest.raises(ValueError, match="other cuts"):
-        accounts.merge_account_profiles(spark, rough, settings, batch_cuts=())
+
+
+def test_a_restart_with_other_cuts_counts_no_post_twice(spark, rough, settings, stopped):
+    with stopped("analytics.merged_post_files"):
+        accounts.merge_account_profiles(spark, rough, settings)
+    profiles = accounts.merge_account_profiles(spark, rough, settings, batch_cuts=())
+    assert_matches_sql(profiles, rough, "merge_account_profiles")
+
+
+def test_a_new_file_of_posts_is_merged_from_just_what_it_touches(spark, tmp_path, settings):
+    def post(user_id, month, likes):
+        return {"user_id": user_id, "post_timestamp": datetime(2024, month, 1), "like_count": likes}
+
+    folder = tmp_path / "with space"
+    known = [post(n, 1 + n % 12, 5) for n in range(48)]
+    accounts.merge_account_profiles(spark, add_file(folder, POSTS, "first", known), settings)
+    source = add_file(folder, POSTS, "second", [post(99, 2, 1), post(1, 2, 2), known[1]])
+    elsewhere = [
+        *stored_files(settings.warehouse_dir, "analytics.account_profiles", "user_id IN (1, 99)"),
+        *stored_files(settings.warehouse_dir, "analytics.merged_posts", "month(post_timestamp) = 2"),
+    ]
+    (part,) = spark.range(99, 100).toDF("user_id").select(BY_ACCOUNT.part(spark)).first()
+    with unreadable(file for file in elsewhere if file.parent.name != f"part={part}"):
+        profiles = accounts.merge_account_profiles(spark, source, settings)
+    assert_rows(profiles, rows_of(accounts.merge_account_profiles(spark, source)))
+    changed = profiles.where("user_id IN (1, 99)").select("user_id", "post_rows", "total_likes")
+    assert_rows(changed, [(1, 2, 7), (99, 1, 1)])
+
+
+def test_a_small_load_of_amounts_reads_only_its_version_weeks(spark, tmp_path, settings):
+    def amount(month, loaded_month):
+        loaded = {"audit_stage_insert_time": datetime(2024, loaded_month, 1)}
+        return {"pol_ver_dt": datetime(2024, month, 1), "cov_amt": Decimal(loaded_month), **loaded}
+
+    first = write_sources(tmp_path / "first", pol_cov_amts=[amount(m, 9) for m in (4, 5, 6)])
+    incremental.upsert_coverage_amounts(spark, first, settings)
+    second = write_sources(tmp_path / "second", pol_cov_amts=[amount(5, 11)])
+    table = "qa.current_coverage_amounts"
+    with unreadable(stored_files(settings.warehouse_dir, table, "month(pol_ver_dt) = 5")):
+        merged = incremental.upsert_coverage_amounts(spark, second, settings)
+    assert_rows(merged.select("cov_amt", "merge_action"), [(11, "updated"), *[(9, "unchanged")] * 2])
+
+
+@pytest.mark.parametrize("mark", [datetime(2024, 6, 10, 12), datetime(2025, 3, 9, 2, 30)])
+def test_a_stopped_refresh_ends_in_the_table_of_a_whole_rebuild(
+    spark, rough, settings, warehouse, stopped, mark
+):
+    with stopped("job_config.job_last_run", nth=2):
+        refresh.refresh_schedule_items(spark, rough, settings, first_mark=mark)
+    assert refresh.refresh_schedule_items(spark, rough, settings).count() > 0
+    assert refresh.refresh_schedule_items(spark, rough, settings).count() == 0
+    stored = spark.table(f"{warehouse.prefix}integration.schedule_items")
+    assert_matches_sql(stored, rough, "build_schedule_items")
+
+
+def test_stored_posts_are_found_by_location_alone(spark, tmp_path, settings, warehouse):
+    posts = [{"user_id": user_id, "username": "n"} for user_id in [*range(40), 7, None]]
+    source = write_sources(tmp_path / "source", influencer_instagram=posts)
+    post_index.lookup_account_posts(spark, source, settings, user_ids=(1,))
+    name, before = post_index.INDEXED_POSTS, sorted(Path(settings.warehouse_dir).rglob("*"))
+    with unreadable(stored_files(settings.warehouse_dir, name, without="user_id = 7")):
+        found = post_index.find_posts(spark.newSession(), warehouse.location(name), [7, 7, None])
+        assert_rows(found.select("user_id", "username"), [(7, "n")] * 2)
+    assert post_index.find_posts(spark, warehouse.location(name), []).count() == 0
+    assert sorted(Path(settings.warehouse_dir).rglob("*")) == before
+
+
+def test_collections_without_a_url_are_set_aside(spark, rough, settings, warehouse):
+    post_history.latest_post_counts(spark, rough, settings)
+    _, rows = query(rough, "FROM influencer_post_collection WHERE coalesce(post_media_url, '') = ''")
+    assert_rows(warehouse.snapshot("quarantine.posts_without_url").read(), rows)
 
 
 def test_profiles_do_not_depend_on_where_batches_are_cut(spark, rough):

@@ -3,12 +3,21 @@
 from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
 from plumbline.expected import expected_sql
-from plumbline.plans.insurance import lookups, reconciliation, repair, schedule_items, validation
+from plumbline.plans.insurance import (
+    lookups,
+    reconciliation,
+    repair,
+    schedule_items,
+    suite,
+    validation,
+)
 from plumbline.plans.insurance.tables import DELIVERED, RECORD_RULES
+from plumbline.sources.runs import JOURNAL_TABLE
 from plumbline.sources.schemas import SCHEMAS
 from plumbline.sources.warehouse import TableExists
 from tests.support import assert_matches_sql, assert_rows, generated, query, rows_of, write_sources
@@ -55,6 +64,44 @@ def test_a_stopped_validation_is_finished_and_logged_once(
     assert_matches_sql(by_day, rough, "reconcile_by_day")
 
 
+def test_a_restart_without_a_run_time_finishes_the_stopped_run(
+    spark, tmp_path, settings, warehouse, stopped
+):
+    source = write_sources(tmp_path / "source")
+    for stop in (stopped(validation.LOG_TABLE), stopped(JOURNAL_TABLE)):
+        with stop:
+            validation.validate_schedule_items(spark, source, settings)
+    for runs in (1, 2):
+        validation.validate_schedule_items(spark, source, settings)
+        assert validation.show_validation_log(spark, source, settings).count() == runs
+        assert all(len(warehouse.snapshot(name).loads()) == runs for name in STORED)
+
+
+def test_a_stopped_suite_logs_each_test_once_and_a_single_run_can_repeat_one(
+    spark, rough, settings, warehouse, stopped
+):
+    with stopped(validation.LOG_TABLE, nth=2):
+        suite.run_validation_suite(spark, rough, settings)
+    results = suite.run_validation_suite(spark, rough, settings)
+    assert_matches_sql(results, rough, "run_validation_suite")
+    logged = warehouse.log(validation.LOG_TABLE, validation.LOG_SCHEMA).read()
+    steps = results.drop(*suite.DUPLICATE_COUNTS)
+    assert_rows(logged.select(steps.columns), rows_of(steps))
+    assert len(warehouse.snapshot(suite.SNAPSHOT_TABLE).loads()) == 1
+
+    test = suite.STANDARD_TESTS[1]
+    single = validation.validate_schedule_items(
+        spark, rough, test_name=test.name, match_key=test.business_key
+    )
+    assert_rows(single.select(steps.columns), rows_of(steps.where(f"test_name = '{test.name}'")))
+
+
+def test_keys_that_are_no_columns_are_refused():
+    for wrong in ({"business_key": ()}, {"business_key": ["x"]}, {"record_keys": {"ii_rec": ["x"]}}):
+        with pytest.raises(ValueError):
+            suite.ValidationTest(**wrong)
+
+
 def test_a_faithful_delivery_of_another_system_and_period_passes(spark, tmp_path, settings):
     version = datetime(2020, 5, 1)
     staged = {"pol_no": "P", "pol_ver_dt": version}
@@ -86,19 +133,25 @@ def test_a_faithful_delivery_of_another_system_and_period_passes(spark, tmp_path
     assert report.first().source_system == "BRK"
 
 
-def test_the_history_ignores_repeats_and_other_tests(spark, warehouse):
+def test_the_history_ignores_repeats_and_other_tests_and_writes_nothing(spark, settings, warehouse):
+    assert validation.show_validation_log(spark, "unused", settings).count() == 0
+    assert not Path(settings.warehouse_dir).exists()
     log = warehouse.log(validation.LOG_TABLE, validation.LOG_SCHEMA)
     entries = [(1, validation.TEST_NAME), (2, validation.TEST_NAME)] * 2 + [(3, "another")]
     reports = [(datetime(2024, month, 1), test, *[None] * 12) for month, test in entries]
     log.append(spark.createDataFrame(reports, log.read().schema), "made-up")
-    assert rows_of(validation.report_history(log)) == [reports[1], reports[0]]
+    files = sorted(Path(settings.warehouse_dir).rglob("*"))
+    assert rows_of(validation.show_validation_log(spark, "unused", settings)) == reports[1::-1]
+    other = validation.show_validation_log(spark, "unused", settings, test_name="another")
+    assert rows_of(other) == reports[-1:]
+    assert sorted(Path(settings.warehouse_dir).rglob("*")) == files
 
 
 def test_a_snapshot_is_replaced_only_when_asked(spark, rough, settings):
-    validation.snapshot_delivered_items(spark, rough, settings, replace=False)
+    validation.snapshot_delivered_items(spark, rough, settings)
     with pytest.raises(TableExists):
-        validation.snapshot_delivered_items(spark, rough, settings, replace=False)
-    again = validation.snapshot_delivered_items(spark, rough, settings, replace=True)
+        validation.snapshot_delivered_items(spark, rough, settings)
+    again = validation.renew_delivered_snapshot(spark, rough, settings)
     assert_matches_sql(again, rough, "snapshot_delivered_items")
 
 

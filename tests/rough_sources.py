@@ -153,6 +153,11 @@ def _influencer_edges() -> dict[str, list[dict]]:
             post(5, "early", datetime(2023, 12, 2)),
             post(5, "on the cut", datetime(2024, 7, 1)),
         ],
+        "influencer_post_collection": [
+            post(6, "again", recent, likes) | {"post_media_url": url, "collected_at": recent + age}
+            for url in ("u", "U", "")
+            for age, likes in [(-TICK, 9), (24 * HOUR, 3), (24 * HOUR, 4), (168 * HOUR - TICK, 0)]
+        ],
         "influencer_youtube": [
             *[{"username": "!first", "subscriber_count": count} for count in (100, 50, 50, None)],
             *[{"username": name, "subscriber_count": 0} for name in spellings],

@@ -5,6 +5,7 @@ import pytest
 
 from plumbline import Settings
 from plumbline.cli import build_parser, run
+from plumbline.plans.insurance.suite import ValidationTest
 from plumbline.registry import all_jobs
 from tests.support import assert_rows, write_sources
 
@@ -23,7 +24,10 @@ def test_options_get_the_types_of_the_jobs_parameters():
     assert (validation.run_time, validation.user) == (datetime(2025, 1, 2, 3, 4), None)
     sample = parse("delivered_audit_sample", "--share", "0.05", "--start-date", "2024-06-01")
     assert (sample.share, sample.start_date) == (Fraction(1, 20), date(2024, 6, 1))
-    assert parse("snapshot_delivered_items", "--no-replace").replace is False
+    assert parse("snapshot_delivered_items").replace is False
+    assert parse("snapshot_delivered_items", "--replace").replace is True
+    (test,) = parse("run_validation_suite", "--tests", '{"name": "plain"}').tests
+    assert test == ValidationTest("plain")
     versions = parse("policy_versions_by_transaction", "--transaction-types", "10", "22")
     assert versions.transaction_types == ["10", "22"]
 
