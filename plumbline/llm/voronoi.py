@@ -75,8 +75,9 @@ class JaccardSpace:
         """
         apart, linked = self.compare(samples, samples)
         family = least_connected(len(samples), *np.nonzero(linked))
+        # The most central samples make the tightest cells.
         pivots = []
-        for sample in range(len(samples)):
+        for sample in np.argsort(apart.sum(axis=1), kind="stable"):
             if len(pivots) < MAX_PIVOTS and (apart[sample, pivots] > CELL_RADIUS).all():
                 pivots.append(sample)
 
@@ -94,8 +95,14 @@ class JaccardSpace:
             cell = is_left & (home == number)
             window = is_right & (distance[:, pivot] <= window_edge)
             core = linked[:, family == family[pivot]].any(axis=1) & (not every_link)
-            regions.append(Region(members[cell & ~core], members[window]))
-            regions.append(Region(members[cell & core], members[window & ~core]))
+            # Most of a cell is no farther out than its samples, and so needs a narrower window.
+            beyond = distance[:, pivot] - apart[pivot, family == family[pivot]].max()
+            sides = [
+                (cell & ~core, window),
+                (cell & core & (beyond <= 0), window & ~core & (beyond <= reach)),
+                (cell & core & (beyond > 0), window & ~core),
+            ]
+            regions += [Region(members[left], members[right]) for left, right in sides]
             tied.append(members[core])
         return regions, (np.concatenate(tied), np.repeat(samples[pivots], list(map(len, tied))))
 
