@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.operators.skew import lookup
-from plumbline.sources.scratch import materialize
+from plumbline.sources.scratch import materialize, passing_results
 
 # How many edges a task joins up in memory at a time.
 EDGES_IN_MEMORY = 1_000_000
@@ -43,8 +43,17 @@ def link_members(holdings: DataFrame, member: str, shared: Sequence[str]) -> Dat
 def connected_components(edges: DataFrame, *, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
     """Each `node` that an edge joins to another, with the least node of its `component`.
 
-    `edges` has two columns of one type. Every pass is stored, which keeps the lineage short.
+    `edges` has two columns of one type. Every pass is stored, which keeps the lineage short, and
+    removed once the components are known.
     """
+    with passing_results() as kept:
+        kept.append(labels := _contract(edges, edges_in_memory))
+    least = labels.groupBy("leader").agg(F.min("node").alias("component"))
+    return lookup(labels, least, ["leader"], "inner").select("node", "component")
+
+
+def _contract(edges: DataFrame, edges_in_memory: int) -> DataFrame:
+    """Each `node`, stored with the `leader` that its whole component ends up as."""
     remaining = _simple(edges.toDF("a", "b"))
     passes = []
     for seed in count():
@@ -57,8 +66,7 @@ def connected_components(edges: DataFrame, *, edges_in_memory: int = EDGES_IN_ME
     labels = passes.pop()
     for leaders in reversed(passes):
         labels = materialize(_replace(leaders, "leader", labels))
-    least = labels.groupBy("leader").agg(F.min("node").alias("component"))
-    return lookup(labels, least, ["leader"], "inner").select("node", "component")
+    return labels
 
 
 def _simple(edges: DataFrame) -> DataFrame:

@@ -66,6 +66,13 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder early that `make_temporary_folder` made. Any other path is left alone."""
+    file_system, location = _resolve(spark, path)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)
+
+
 def write_new_file(spark: SparkSession, path: str, content: bytes) -> str:
     """Write a small file that must not exist yet, and return its path in absolute form."""
     file_system, location = _resolve(spark, path)

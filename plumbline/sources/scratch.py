@@ -1,11 +1,17 @@
 """Intermediate results in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumbline.sources.files import make_temporary_folder
+from plumbline.sources.files import make_temporary_folder, remove_temporary_folder
+
+# The results that `materialize` has stored in the innermost `passing_results` block, by folder.
+_passing: ContextVar[dict[str, DataFrame] | None] = ContextVar("passing", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -33,6 +39,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     learns its true size, and so broadcasts it in a join only if it really is small.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark)
+    rows.write.parquet(f"{folder}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    if (made := _passing.get()) is not None:
+        made[folder] = stored
+    return stored
+
+
+@contextmanager
+def passing_results() -> Iterator[list[DataFrame]]:
+    """Remove, when the block ends, what `materialize` has stored for this thread during it.
+
+    Results that are added to the yielded list stay, until an enclosing block or the application ends.
+    """
+    outer, made, kept = _passing.get(), {}, []
+    token = _passing.set(made)
+    try:
+        yield kept
+    finally:
+        _passing.reset(token)
+        for folder, stored in made.items():
+            if not any(stored is rows for rows in kept):
+                remove_temporary_folder(stored.sparkSession, folder)
+            elif outer is not None:
+                outer[folder] = stored

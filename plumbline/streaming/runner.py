@@ -10,6 +10,7 @@ from plumbline.settings import Settings
 from plumbline.sources.files import count_files, file_size, is_folder, qualified
 from plumbline.sources.reader import read_table, table_path
 from plumbline.sources.schemas import SCHEMAS, ddl
+from plumbline.sources.scratch import passing_results
 from plumbline.sources.warehouse import LogTable, Warehouse, load_id_of
 
 MAX_FILES_PER_BATCH = 10_000
@@ -63,7 +64,8 @@ class StreamRun:
             if all(table.has_load(load_id) for table in tables):
                 batch.write.format("noop").mode("append").save()
             else:
-                write(batch, load_id)
+                with passing_results():
+                    write(batch, load_id)
 
         writer = (
             stream.writeStream.foreachBatch(write_once)

@@ -6,11 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from plumbline.sources.files import make_temporary_folder
+from plumbline.sources.files import make_temporary_folder, remove_temporary_folder
 from plumbline.sources.layout import ByHash
 from plumbline.sources.reader import SchemaMismatch, check_schema
 from plumbline.sources.schemas import SCHEMAS
-from plumbline.sources.scratch import materialize, scratch_folder
+from plumbline.sources.scratch import materialize, passing_results, scratch_folder
 from plumbline.sources.warehouse import (
     SCHEMA_PREFIX_OPTION,
     KeyedTable,
@@ -78,6 +78,21 @@ def test_a_cluster_never_falls_back_to_a_local_folder(spark, monkeypatch):
 def test_an_existing_folder_is_never_taken_for_scratch(spark, tmp_path):
     with pytest.raises(FileExistsError):
         make_temporary_folder(spark, str(tmp_path))
+    remove_temporary_folder(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
+def test_passing_results_go_with_their_block_unless_they_are_kept(spark):
+    def is_stored(rows):
+        return Path(urlparse(rows.inputFiles()[0]).path).exists()
+
+    earlier = materialize(spark.range(1))
+    with passing_results():
+        with passing_results() as kept:
+            step = materialize(earlier)
+            kept.append(materialize(step))
+        assert is_stored(kept[0]) and not is_stored(step)
+    assert is_stored(earlier) and not is_stored(kept[0])
 
 
 def test_a_snapshot_can_be_rewritten_from_itself_without_disturbing_readers(spark, warehouse):
