@@ -7,7 +7,7 @@ import json
 import logging
 import types
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -17,11 +17,11 @@ from plumbline.session import build_session
 from plumbline.settings import Settings
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """A subcommand per job, with an option for each of its settings and keyword parameters."""
     parser = argparse.ArgumentParser(prog="plumbline", description="Run one job.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, function in all_jobs().items():
+    for name, function in (jobs or all_jobs()).items():
         description = inspect.getdoc(function)
         command = commands.add_parser(
             name,
@@ -29,6 +29,7 @@ def build_parser() -> argparse.ArgumentParser:
             description=description,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
+        command.set_defaults(function=function)
         command.add_argument("--source", required=True, help="folder of the source tables")
         command.add_argument("--output", help="new folder for the result; shown if left out")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
@@ -42,7 +43,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the chosen job, and write or show its result."""
-    function, given = all_jobs()[arguments.job], vars(arguments)
+    function, given = arguments.function, vars(arguments)
     parameters = {parameter.name: given[parameter.name] for parameter in _own_parameters(function)}
     if _takes_settings(function):
         chosen = {field.name: given[field.name] for field in dataclasses.fields(Settings)}
@@ -54,9 +55,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(50, truncate=40)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Parse the command line and run its job in a new session."""
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Parse the command line and run its job, one of `jobs` if they are given, in a new session."""
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("plumbline").setLevel(logging.INFO)
     with build_session(arguments.master) as spark:
