@@ -210,13 +210,22 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, *, ids: str = "ids") -> DataFr
     tokens = rows.sparkSession.sparkContext.broadcast(tokenizer.tokens)
 
     def compute(lists: pa.Array) -> dict[str, pa.Array]:
-        spelled = Ragged.of_bytes(tokens.value.take(lists.flatten()))
-        first_tokens = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-        return {"decoded": Ragged(spelled.values, spelled.offsets[first_tokens]).to_binary()}
+        return {"decoded": _spelled(tokens.value, lists)}
 
     return with_computed(rows, F.col(ids), compute, {"decoded": "binary"})
 
 
+def round_trip(docs: DataFrame, tokenizer: Tokenizer, *, text: str = "text") -> DataFrame:
+    """Add `ids` as `encode` does and `decoded` as `decode` does, with one Python worker per task."""
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def compute(texts: pa.Array) -> dict[str, pa.Array]:
+        ids = shared.value.encode(Ragged.of_bytes(texts)).to_lists()
+        return {"ids": ids, "decoded": _spelled(shared.value.tokens, ids)}
+
+    return with_computed(docs, utf8(text), compute, {"ids": "array<int>", "decoded": "binary"})
+
+
 def ids_covering(start: Column, stop: Column) -> Column:
     """Of a row of `encode`, the ids to decode to get at least the bytes from `start` to `stop`."""
     first = F.greatest(F.size(F.filter("offsets", lambda offset: offset <= start)), F.lit(1))
@@ -224,6 +233,12 @@ def ids_covering(start: Column, stop: Column) -> Column:
     return F.slice("ids", first, F.greatest(last - first + 1, F.lit(0)))
 
 
+def _spelled(tokens: pa.Array, lists: pa.Array) -> pa.Array:
+    spelled = Ragged.of_bytes(tokens.take(lists.flatten()))
+    first_tokens = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+    return Ragged(spelled.values, spelled.offsets[first_tokens]).to_binary()
+
+
 def _packed_rows(ids: np.ndarray) -> np.ndarray:
     rows = Ragged(ids.astype("<i4").ravel(), np.arange(len(ids) + 1) * ids.shape[1])
     return rows.to_binary().to_numpy(zero_copy_only=False)

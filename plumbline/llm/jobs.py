@@ -72,8 +72,7 @@ def tokenize_documents(
 ) -> DataFrame:
     """Encode every document and decode it again, reporting digests of the ids and of the bytes."""
     tokenizer = bpe.load_tokenizer(MULTILINGUAL_VOCABULARY, tokenizer_dir)
-    encoded = bpe.encode(read_corpus_table(spark, source_dir, "documents"), tokenizer)
-    return bpe.decode(encoded.select("doc_id", "ids"), tokenizer).select(
+    return bpe.round_trip(read_corpus_table(spark, source_dir, "documents"), tokenizer).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
