@@ -267,17 +267,37 @@ def _with_bytes(cut: Column) -> Column:
 
 
 def _search_shards(batches: Batches, search: RepeatSearch) -> Batches:
-    """Cut segments that are sorted by anchor into shards between anchors, and search each."""
-    passed = 0
+    """Cut segments that are sorted by anchor into shards between anchors, and search each.
+
+    An anchor whose segments all have copies leaves nothing to decide and takes no room in a shard.
+    """
+    settled, passed = [], 0
+
+    def undecided() -> Batches:
+        slices = portions(batches, "data", search.workspace.block)
+        for batch, groups in whole_groups(slices, "anchor"):
+            copied = batch["is_copied"].to_numpy(zero_copy_only=False)
+            all_copied = np.repeat(np.logical_and.reduceat(copied, groups[:-1]), np.diff(groups))
+            whole = batch.filter(all_copied)
+            windows = Ragged.of_bytes(whole["data"]).lengths - search.min_bytes + 1
+            settled.append(_runs(whole, np.zeros_like(windows), windows))
+            yield batch.filter(~all_copied)
 
     def shard_of(batch: pa.RecordBatch) -> int:
         nonlocal passed
         passed += batch["data"].nbytes
         return passed // search.shard_bytes
 
-    slices = portions(batches, "data", search.workspace.block)
-    for _, shard in groupby((batch for batch, _ in whole_groups(slices, "anchor")), shard_of):
+    for _, shard in groupby(undecided(), shard_of):
         yield from _search_shard(shard, search)
+        if settled:
+            yield pa.concat_batches(settled)
+            settled.clear()
+
+
+def _runs(segments: pa.RecordBatch, starts: np.ndarray, stops: np.ndarray) -> pa.RecordBatch:
+    ends = {"start": starts.astype(np.int32), "stop": stops.astype(np.int32)}
+    return pa.record_batch({name: segments[name] for name in KEY} | ends)
 
 
 def _search_shard(batches: Batches, search: RepeatSearch) -> Batches:
@@ -287,16 +307,12 @@ def _search_shard(batches: Batches, search: RepeatSearch) -> Batches:
     def symbols() -> Iterator[np.ndarray]:
         for batch in batches:
             data = Ragged.of_bytes(batch["data"])
-            # Copied out, so that the batch's bytes can go.
-            columns = {name: batch[name].take(np.arange(len(batch))) for name in (*KEY, "is_copied")}
-            described.append(pa.record_batch(columns | {"size": data.lengths}))
+            described.append(batch.drop_columns("data").append_column("size", data.lengths))
             shifted = data.values.astype(np.uint16) + FIRST_BYTE
             yield np.insert(shifted, data.offsets[1:], END_OF_SEGMENT)
         yield np.zeros(1, np.uint16)
 
     text = space.spill(symbols(), np.uint16)
-    if not described:
-        return
     segments = pa.concat_batches(described)
     starts = offsets_of(segments["size"].to_numpy() + 1)
 
@@ -321,9 +337,7 @@ def _search_shard(batches: Batches, search: RepeatSearch) -> Batches:
         edges = np.flatnonzero(np.diff(weights[block] > 1, prepend=False, append=False))
         first, stop = edges[::2] + block.start, edges[1::2] + block.start
         rows = starts.searchsorted(first, "right") - 1
-        ends = {"start": first - starts[rows], "stop": stop - starts[rows]}
-        keys = {name: segments[name].take(rows) for name in KEY}
-        yield pa.record_batch(keys | {name: at.astype(np.int32) for name, at in ends.items()})
+        yield _runs(segments.take(rows), first - starts[rows], stop - starts[rows])
 
 
 def _merged(spans: Column) -> Column:
