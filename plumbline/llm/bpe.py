@@ -71,7 +71,8 @@ class Tokenizer:
         """Read a byte-level BPE model in the JSON format of the `tokenizers` library."""
         spec = json.loads(Path(path).read_text(encoding="utf-8"))
         model, cutter = spec["model"], spec.get("pre_tokenizer") or {}
-        if spec.get("normalizer") or cutter.get("type") != "ByteLevel" or cutter["add_prefix_space"]:
+        is_byte_level = cutter.get("type") == "ByteLevel" and not cutter["add_prefix_space"]
+        if spec.get("normalizer") or not is_byte_level:
             raise ValueError(f"{path} is not a plain byte-level BPE model")
         ids, byte_of = model["vocab"], _bytes_of_characters()
         pairs = (rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"])
@@ -216,7 +217,7 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, *, ids: str = "ids") -> DataFr
 
 
 def round_trip(docs: DataFrame, tokenizer: Tokenizer, *, text: str = "text") -> DataFrame:
-    """Add `ids` as `encode` does and `decoded` as `decode` does, with one Python worker per task."""
+    """Add `ids` as `encode` does and `decoded` as `decode` does, in a single Python worker."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def compute(texts: pa.Array) -> dict[str, pa.Array]:

@@ -48,7 +48,7 @@ class ChainModel:
 
 
 def fit_chain(examples: Sequence[Example]) -> ChainModel:
-    """Maximise the examples' penalised conditional likelihood by Adam steps on its exact gradient."""
+    """Maximise the examples' penalised conditional likelihood by Adam steps on its gradient."""
     chains = [
         list(zip(blocks[at : at + CHAIN_BLOCKS], labels[at : at + CHAIN_BLOCKS], strict=True))
         for blocks, labels in examples

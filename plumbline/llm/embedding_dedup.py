@@ -166,15 +166,16 @@ def _search(distinct: DataFrame, search: CosineSearch) -> DataFrame:
     sized = lookup(members, store(sizes), ["region"])
     tiles = deal_into_tiles(sized, F.xxhash64("digest"), "list", *coded.columns)
     digest = distinct.schema["digest"].dataType.simpleString()
-    return map_batches(tiles, search_tiles, f"first_id long, digest {digest}, links long, partner long")
+    schema = f"first_id bigint, digest {digest}, links bigint, partner bigint"
+    return map_batches(tiles, search_tiles, schema)
 
 
 def _fit(distinct: DataFrame, search: CosineSearch) -> ProductQuantizer:
     sample = bounded_sample(distinct, search.sample_size, "digest")
     drawn = sample.select(F.xxhash64("digest").alias("lot"), "embedding").toArrow().sort_by("lot")
     embeddings = drawn["embedding"].combine_chunks() if len(drawn) else pa.array([[1.0]])
-    usual_width = np.median(pc.list_value_length(embeddings))
-    points = _points(embeddings, math.ceil(usual_width / search.subspace_width) * search.subspace_width)
+    subspaces = math.ceil(np.median(pc.list_value_length(embeddings)) / search.subspace_width)
+    points = _points(embeddings, subspaces * search.subspace_width)
     lists = search.lists or math.isqrt(distinct.count()) + 1
     return ProductQuantizer.fit(points, lists, search.subspace_width)
 

@@ -17,8 +17,10 @@ def scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
 
     def double(so_far: Column, step: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), step)
-        return F.transform(
-            so_far, lambda own, at: F.when(at < reach, own).otherwise(combine(so_far[at - reach], own))
-        )
+
+        def extended(own: Column, at: Column) -> Column:
+            return F.when(at < reach, own).otherwise(combine(so_far[at - reach], own))
+
+        return F.transform(so_far, extended)
 
     return F.aggregate(F.sequence(F.lit(0), doublings - 1), values, double)

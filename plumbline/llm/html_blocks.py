@@ -81,7 +81,7 @@ class Block(NamedTuple):
 
 
 class _Element(NamedTuple):
-    """An open element with what it hands down: ancestors' `roles`, its block and that one's parent."""
+    """An open element with what it hands down: `roles`, its block and that block's parent."""
 
     tag: str = ""
     roles: frozenset[str] = frozenset()
@@ -99,13 +99,14 @@ class _Leaf(NamedTuple):
 
 
 def page_blocks(page: str | None) -> list[Block]:
-    """The page's blocks in order, with references decoded and white space reduced to single blanks."""
+    """The page's blocks in order, with references decoded and white space made single blanks."""
     leaves = _Reader().read(page or "")
-    is_marked = any(_zone(leaf.element.roles) in ("article", "content") for leaf in leaves)
+    zones = {_zone(leaf.element.roles) for leaf in leaves}
     blocks, in_trailer, parent = [], False, None
     for text, link_share, element in leaves:
         zone, opening = _zone(element.roles), text[:200].lower()
-        in_trailer = element.block_tag != "h1" and (in_trailer or TRAILER_HEADINGS.fullmatch(opening))
+        opens_trailer = bool(TRAILER_HEADINGS.fullmatch(opening))
+        in_trailer = element.block_tag != "h1" and (in_trailer or opens_trailer)
         phrase = FURNITURE_PHRASES.search(opening)
         # The look of a text means less where the markup already speaks.
         traits = [
@@ -116,8 +117,9 @@ def page_blocks(page: str | None) -> list[Block]:
             f"sentence:{text[-1] in '.!?。…”'}",
             f"phrase:{bool(phrase)}",
             f"opening_phrase:{bool(phrase) and phrase.start() < 30}",
-            f"trailer:{bool(in_trailer)}",
-            f"marked_page:{is_marked}",
+            f"trailer:{in_trailer}",
+            f"page_has_article:{'article' in zones}",
+            f"page_is_marked:{not zones.isdisjoint(['article', 'content'])}",
         ]
         features = [f"{zone}/{trait}" for trait in traits]
         features += [f"zone:{zone}", *(f"in:{role}" for role in sorted(element.roles))]
@@ -150,7 +152,8 @@ class _Reader:
 
     def _text(self, raw: str) -> None:
         if raw and not self._open[-1].is_unread and (self._parts or not raw.isspace()):
-            self._parts.append((html.unescape(OVERLONG_REFERENCE.sub(r"&#\1", raw)), self._open[-1]))
+            text = html.unescape(OVERLONG_REFERENCE.sub(r"&#\1", raw))
+            self._parts.append((text, self._open[-1]))
 
     def _start(self, tag: str, attributes: str, position: int) -> None:
         if tag in BLOCK_TAGS:

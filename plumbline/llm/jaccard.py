@@ -33,6 +33,7 @@ from plumbline.llm.voronoi import PROGRESS, SAMPLES, JaccardSpace, Region
 from plumbline.llm.words import shingle_sets
 from plumbline.operators.clusters import connected_components
 from plumbline.operators.skew import lookup
+from plumbline.sources.scratch import passing_results
 
 # A region's member, or, with a `partner`, an edge. `parent_work` is that of the region split last.
 STEP_SCHEMA = (
@@ -49,13 +50,17 @@ class JaccardJoin:
         threshold: The least share of their shingles' union that linked documents have in common.
         shingle_words: How many words make a shingle.
         tile_documents: About the most documents on one side of a task's join.
-        tile_bytes: About the most text on that side. Neither size changes a result.
+        tile_bytes: About the most text on that side.
+        prefix_filter: Whether the join starts from the regions of `shingle_regions`. If not, it
+            starts from the whole corpus, which suits only one that falls into a few close groups.
+            Like the tile sizes, this changes no result.
     """
 
     threshold: Fraction = Fraction(3, 4)
     shingle_words: int = 5
     tile_documents: int = 256
     tile_bytes: int = 4 << 20
+    prefix_filter: bool = True
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "threshold", Fraction(str(self.threshold)))
@@ -110,8 +115,7 @@ def similar_pairs(
     left out; all else is as in `group_near_duplicates`.
     """
     texts = _texts(docs).where(F.isnotnull("doc_id")).withColumn("digest", F.sha2("text", 256))
-    has_words = F.col("text").cast("string").rlike(r"[^\x20\x09-\x0D]").alias("has_words")
-    members = store(texts.select("doc_id", "digest", has_words).distinct())
+    members = store(texts.select("doc_id", "digest", _has_words().alias("has_words")).distinct())
     classes = store(
         members.groupBy("digest").agg(
             F.min("doc_id").alias("representative"), F.count("*").alias("copies")
@@ -140,6 +144,10 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"))
 
 
+def _has_words() -> Column:
+    return F.col("text").cast("string").rlike(r"[^\x20\x09-\x0D]")
+
+
 def _has_repeated_ids(tallies: DataFrame) -> bool:
     rows_per_id = tallies.where(F.col("spread") == WHOLE_SET).groupBy("doc_id").count()
     return not rows_per_id.where(F.col("count") > 1).isEmpty()
@@ -149,18 +157,15 @@ def _components(docs: DataFrame, join: JaccardJoin) -> tuple[DataFrame, DataFram
     """The shingle tallies, and the `component_id` of each `doc_id` that has a link."""
     texts = _texts(docs)
     tallies = tally_shingles(texts, join.shingle_words)
-    edges = store(_edges(texts, tallies, join, every_link=False))
+    with passing_results() as kept:
+        kept.append(edges := store(_edges(texts, tallies, join, every_link=False)))
     return tallies, connected_components(edges).toDF("doc_id", "component_id")
 
 
 def _edges(texts: DataFrame, tallies: DataFrame, join: JaccardJoin, every_link: bool) -> DataFrame:
     """Rows of `doc_id` and `partner`: every link, or just enough to connect the same documents."""
-    if _has_repeated_ids(tallies):
-        # No hash could deal the copies of one row to different tasks.
-        texts = texts.where(F.isnotnull("doc_id")).distinct()
-    regions = first_regions(tallies, join.threshold).hint("shuffle_hash")
     start = {"is_right": F.lit(True), "parent_work": F.lit(float("inf"))}
-    members = store(lookup(texts, regions, ["doc_id"], "inner").withColumns(start))
+    members = store(_first_members(texts, tallies, join).withColumns(start))
     settled, edges = [], []
     while True:
         large = store(_large_regions(members, join))
@@ -175,6 +180,17 @@ def _edges(texts: DataFrame, tallies: DataFrame, join: JaccardJoin, every_link:
     return reduce(DataFrame.union, edges)
 
 
+def _first_members(texts: DataFrame, tallies: DataFrame, join: JaccardJoin) -> DataFrame:
+    texts = texts.where(F.isnotnull("doc_id"))
+    if _has_repeated_ids(tallies):
+        # No hash could deal the copies of one row to different tasks.
+        texts = texts.distinct()
+    if not join.prefix_filter:
+        return texts.where(_has_words()).selectExpr("*", "0L AS region", "true AS is_left")
+    regions = first_regions(tallies, join.threshold).hint("shuffle_hash")
+    return lookup(texts, regions, ["doc_id"], "inner")
+
+
 def _large_regions(members: DataFrame, join: JaccardJoin) -> DataFrame:
     """The regions that exceed a tile, with the tiles on each side and whether pivots get a try.
 
@@ -189,6 +205,7 @@ def _large_regions(members: DataFrame, join: JaccardJoin) -> DataFrame:
     sized = members.groupBy("region").agg(
         F.ceil(left).alias("left_tiles"),
         F.ceil(right).alias("right_tiles"),
+        F.count_if("is_left").alias("left_rows"),
         (left * right).alias("work"),
         ((left > 1) & (right > 1) & shrank).alias("splits"),
     )
@@ -201,11 +218,12 @@ def _lot() -> Column:
 
 
 def _split(members: DataFrame, join: JaccardJoin, every_link: bool) -> DataFrame:
-    """Split large regions part by part. Every part gets the same samples, and so the same pivots."""
+    """Split large regions part by part. All parts get the same samples, so the same pivots."""
     parts = F.greatest("left_tiles", "right_tiles")
     ticket = F.xxhash64("text", "doc_id", "region")
     draw = F.row_number().over(Window.partitionBy("region").orderBy(ticket))
-    samples = members.where("is_left").withColumn("draw", draw).where(F.col("draw") <= SAMPLES)
+    is_in_draw = F.col("is_left") & (F.pmod(ticket, "left_rows") < 2 * SAMPLES)
+    samples = members.where(is_in_draw).withColumn("draw", draw).where(F.col("draw") <= SAMPLES)
     dealt = members.withColumns({"draw": F.lit(0), "part": F.pmod(_lot(), parts)}).unionByName(
         samples.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
     )

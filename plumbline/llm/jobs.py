@@ -154,3 +154,17 @@ def locate_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
+JOBS = (
+    extract_articles,
+    fingerprint_corpus,
+    group_similar_embeddings,
+    measure_repeats,
+    group_similar_documents,
+    tokenize_documents,
+    pack_sequences,
+    shard_documents,
+    score_toxic_documents,
+    locate_personal_data,
+)

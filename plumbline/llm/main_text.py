@@ -54,7 +54,8 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
 
     Character references are decoded, and white space in a block becomes single blanks. Pages are
     read one by one without a shuffle, so ids and repeats play no part. A null or empty page, or one
-    that is all furniture, has the empty text. A column named `text` is replaced and others are kept.
+    that is all furniture, has the empty text. A column named `text` is replaced and others are
+    kept.
     """
 
     def compute(sources: pa.Array) -> dict[str, pa.Array]:

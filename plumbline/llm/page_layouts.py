@@ -45,20 +45,25 @@ FURNITURE = {
     "advert": (['div class="ad"', 'p class="sponsored"'], ["{sentence}", "{link}"]),
     "sidebar": (
         ["aside", 'div class="sidebar"'],
-        ["<h3>{words}</h3><p>{sentence}</p>", "<article><h2>{words}</h2><p>{sentence}</p></article>"],
+        [
+            "<h3>{words}</h3><p>{sentence}</p>",
+            "<article><h2>{words}</h2><p>{sentence}</p></article>",
+        ],
     ),
-    "related": (['section class="related"', "div"], ["<h3>Related</h3><ul>{items}</ul>"]),
+    "related": (['section class="related"', "div", "span"], ["<h3>Related</h3><ul>{items}</ul>"]),
     "sharing": (['div class="share"', 'ul class="tags"'], ["{links}", "{items}", "{words}"]),
     "form": (["form", 'div class="newsletter"'], ["<p>{sentence}</p><label>{words}</label>"]),
     "comments": (
-        ['section id="comments"', 'div class="comment-list"', "div"],
+        ['section id="comments"', 'div class="comment-list"', "div", "span"],
         [
             "<h2>3 comments</h2><div><b>{words}</b><p>{sentence}</p></div><div>{sentence}</div>",
             "<h3>Comments</h3><ol><li><p>{sentence}</p></li><li><p>{sentence}</p></li></ol>",
             "<h3>Comments</h3><p>{sentence}</p><p>{sentence}</p>",
         ],
     ),
-    "reply": (['div class="comment"', 'article class="reply"'], ["<p>{sentence}</p>", "{sentence}"]),
+    "reply": (
+        ['div class="comment"', 'article class="reply"'], ["<p>{sentence}</p>", "{sentence}"]
+    ),
     "footer": (
         ["footer", 'div id="footer"', *UNMARKED],
         ["&copy; {words}. {sentence}", "<p>{links}</p><p>All rights reserved.</p>"],
@@ -67,7 +72,8 @@ FURNITURE = {
 BEFORE = ["notice", "header", "menu", "advert"]
 WITHIN = ["advert", "sidebar", "form"]
 AT_THE_END = ["sharing", "related", "comments", "reply"]
-AFTER = ["sidebar", "related", "form", "comments", "footer"]
+AFTER = ["sidebar", "related", "form", "comments", "menu"]
+WRAPPERS = ["div", "div", "main", 'div id="content"']
 ARTICLE_HOLDERS = ["article", "main", 'div class="post-content"', *UNMARKED]
 PARAGRAPHS = [
     *["<p>{}</p>"] * 4,
@@ -87,10 +93,11 @@ MAX_PARAGRAPHS = 12
 def pages_in_layouts(articles: Sequence[Sequence[str]], count: int) -> Iterator[tuple[str, str]]:
     """So many pages with their main text, always the same for the same articles."""
     random, articles = Random(0), [*SAMPLE_ARTICLES, *filter(None, articles)]
-    sentences = [escape(line[:300].strip()) for article in articles for line in article[1:]]
+    sentences = [line[:300].strip() for article in articles for line in article[1:]]
 
     def words() -> str:
-        return " ".join(random.choice(sentences).split()[: random.randint(1, 4)])
+        opening = random.choice(sentences).split()[: random.randint(1, 4)]
+        return escape(" ".join(opening).strip(".").title())
 
     def link() -> str:
         return f'<a href="/">{words()}</a>'
@@ -101,7 +108,7 @@ def pages_in_layouts(articles: Sequence[Sequence[str]], count: int) -> Iterator[
     def part(holders: list[str], insides: list[str]) -> str:
         inside = random.choice(insides).format(
             words=words(),
-            sentence=f"{words()} {random.choice(sentences)}",
+            sentence=f"{words()} {escape(random.choice(sentences))}",
             link=link(),
             links=" | ".join(link() for _ in range(4)),
             items="".join(f"<li>{link()}</li>" for _ in range(4)),
@@ -115,16 +122,19 @@ def pages_in_layouts(articles: Sequence[Sequence[str]], count: int) -> Iterator[
         if holder not in UNMARKED and random.random() < 0.05:
             return usual.format(f'<a href="/">{escape(line)}</a>')
         first = f'<a href="/">{first}</a>' if len(rest) > 3 and random.random() < 0.3 else first
-        return random.choice([usual, usual, random.choice(PARAGRAPHS)]).format(" ".join([first, *rest]))
+        frame = random.choice([usual, usual, random.choice(PARAGRAPHS)])
+        return frame.format(" ".join([first, *rest]))
 
     for _ in range(count):
-        headline, *lines = random.choice(random.choice([SAMPLE_ARTICLES, articles]))[:MAX_PARAGRAPHS]
+        pool = random.choice([SAMPLE_ARTICLES, articles])
+        headline, *lines = random.choice(pool)[:MAX_PARAGRAPHS]
         usual, holder = random.choice(PARAGRAPHS), random.choice(ARTICLE_HOLDERS)
         random.shuffle(lines)
         body = "".join(furniture(WITHIN, 0.03) + paragraph(line, usual, holder) for line in lines)
         body = _held(random.choice(["h1", "h1", "h2", "p"]), escape(headline)) + body
         article = _held(holder, body + furniture(AT_THE_END, 0.2))
-        page = furniture(BEFORE, 0.6) + article + furniture(AFTER, 0.6)
+        middle = _held(random.choice(WRAPPERS), article + furniture(AFTER, 0.6))
+        page = furniture(BEFORE, 0.6) + middle + furniture(["footer"], 0.7)
         yield f"<html><body>{page}</body></html>", "\n".join([headline, *lines])
 
 

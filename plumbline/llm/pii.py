@@ -2,8 +2,8 @@
 
 Patterns propose candidate spans. Regex, gazetteer and context labelers vote on each, or abstain.
 Expectation-maximisation estimates from their agreement over the whole corpus how reliable each one
-is (Dawid and Skene, 1979; Ratner et al., "Data programming", 2016). The labels that this gives train
-a logistic span classifier, which also sees traits that no labeler looks at.
+is (Dawid and Skene, 1979; Ratner et al., "Data programming", 2016). The labels that this gives
+train a logistic span classifier, which also sees traits that no labeler looks at.
 
 Only counts of vote patterns leave the executors, and the classifier goes back as a SQL expression.
 """
@@ -43,7 +43,9 @@ class SpanModel:
     def probability(self, candidate: Column) -> Column:
         """How likely a candidate is personal data."""
         votes = F.zip_with(candidate["votes"], _literals(self.vote_weights), lambda v, w: v * w)
-        traits = F.transform(candidate["traits"], lambda trait: _literals(self.trait_weights)[trait])
+        traits = F.transform(
+            candidate["traits"], lambda trait: _literals(self.trait_weights)[trait]
+        )
         logit = F.aggregate(F.concat(votes, traits), F.lit(0.0), lambda so_far, term: so_far + term)
         return 1 / (1 + F.exp(-logit))
 
@@ -94,7 +96,9 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return reliabilities
 
 
-def find_personal_data(docs: DataFrame, model: SpanModel, threshold: float = THRESHOLD) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, model: SpanModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Add `spans`: the personal data in each whole `text`, by start and then in the order of kinds.
 
     A span has its `kind`, its `start` and exclusive `end` in code points, its `probability`, and
@@ -110,7 +114,9 @@ def find_personal_data(docs: DataFrame, model: SpanModel, threshold: float = THR
     return docs.withColumn("spans", public)
 
 
-def mask_personal_data(docs: DataFrame, model: SpanModel, threshold: float = THRESHOLD) -> DataFrame:
+def mask_personal_data(
+    docs: DataFrame, model: SpanModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows with each span of `find_personal_data` replaced in `text` by a tag like `<EMAIL>`.
 
     Spans that overlap go together, under the first one's tag. A text without spans stays as it is.
@@ -148,7 +154,9 @@ def _spans(text: Column, model: SpanModel, threshold: float) -> Column:
         passed_check = span["votes"][LABELERS.index("check")] > 0
         return F.when(span["is_base"], passed_check).otherwise(span["probability"] >= threshold)
 
-    scored = F.transform(_candidates(text), lambda c: c.withField("probability", model.probability(c)))
+    scored = F.transform(
+        _candidates(text), lambda c: c.withField("probability", model.probability(c))
+    )
     return F.sort_array(F.filter(scored, is_personal))
 
 

@@ -144,7 +144,9 @@ KINDS = (
         r"|(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ /-])[0-9]{2,8}(?:[ -][0-9]{2,4}){0,3})(?!\w|[ .-][0-9])",
         cues="call cell fax mobile phone tel telefon telephone teléfono téléphone",
         plausible=_has_digits(9, 11),
-        check=_matches(r"^\(?0[1-9]|^(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[.-])[0-9]{3}[.-][0-9]{4}$"),
+        check=_matches(
+            r"^\(?0[1-9]|^(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[.-])[0-9]{3}[.-][0-9]{4}$"
+        ),
         layout=r"^\(",
     ),
     Kind(

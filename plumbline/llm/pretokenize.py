@@ -60,7 +60,7 @@ def piece_starts(texts: Ragged) -> np.ndarray:
 
 
 def byte_classes(data: np.ndarray) -> np.ndarray:
-    """For each byte of UTF-8, the class of the code point it is part of. Stray bytes are symbols."""
+    """For each byte of UTF-8, the class of its code point. Stray bytes are symbols."""
     table = _code_point_classes()
     classes = _translate(data, np.append(table[:128], [SYMBOL] * 128))
     leads = np.flatnonzero(data >= 0xC0)

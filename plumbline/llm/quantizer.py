@@ -44,7 +44,7 @@ class ProductQuantizer:
         return np.concatenate(found)
 
     def encode(self, points: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The codes of the points' residuals, and each point's distance from what they stand for."""
+        """The codes of the points' residuals, and how far each code is from its point."""
         parts = np.split(points - self.centroids[lists], len(self.codebooks), axis=1)
         codes = np.column_stack(list(map(_nearest, parts, self.codebooks)))
         decoded = self.codebooks[np.arange(len(parts)), codes].reshape(points.shape)

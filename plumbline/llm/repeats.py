@@ -2,10 +2,9 @@
 
 The aim is that of Lee et al., "Deduplicating training data makes language models better" (2022).
 To need no suffix array of the whole corpus, shards are made by content. A window is a string of the
-least length that counts, and its anchor is the least hash of its shorter substrings, so equal
-windows have equal anchors (Schleimer et al., "Winnowing", 2003). Consecutive windows with one
-anchor form a segment, and segments are sharded by anchor. All occurrences of a window thus meet in
-one shard, and a segment whose anchor is unique in the corpus need not be sent at all.
+least length that counts. Texts are cut into segments of windows with one anchor, see `anchors`, and
+segments are sharded by anchor. All occurrences of a window thus meet in one shard, and a segment
+whose anchor is unique in the corpus need not be sent at all.
 
 Copies of a segment are sent once, with their count. An anchor with very many different segments,
 as at the edge of a common passage, is not given to one task: its segments are treated as a corpus
@@ -22,15 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.llm.arrays import (
-    Ragged,
-    changes,
-    eight_bytes_at,
-    mix,
-    offsets_of,
-    ranges,
-    run_offsets,
-)
+from plumbline.llm.anchors import segments_of
+from plumbline.llm.arrays import Ragged, offsets_of
+from plumbline.llm.expressions import let
 from plumbline.llm.external import Workspace
 from plumbline.llm.induced_sort import sorted_suffixes
 from plumbline.llm.tasks import (
@@ -42,17 +35,13 @@ from plumbline.llm.tasks import (
     utf8,
     whole_groups,
 )
-from plumbline.llm.words import FIRST_BYTES
 from plumbline.operators.skew import lookup
 from plumbline.session import shuffle_partitions
+from plumbline.sources.scratch import passing_results
 
 # Two hashes that together identify a text.
 KEY = ["key_1", "key_2"]
 KEY_SCHEMA = "key_1 bigint, key_2 bigint"
-# So many windows are hashed at a time, which keeps the arrays in the processor's cache.
-CACHED_WINDOWS = 1 << 15
-# Periodic text keeps one anchor for ever. Cut at this many windows, it gives equal segments.
-SEGMENT_WINDOWS = 840
 # The first anchors' share of a window. Longer ones are more often unique but make more segments.
 ANCHOR_SHARE = 0.36
 # Each level of longer anchors divides the number of places for an anchor in its window by this.
@@ -96,12 +85,12 @@ def find_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Data
     """
     key = [F.xxhash64("doc_id"), F.xxhash64(utf8("text"))]
     texts = docs.select(*key, utf8("text"), F.lit(False)).toDF(*KEY, "data", "is_copied")
-    runs = _repeated_windows(texts, search, math.ceil(search.min_bytes * (1 - ANCHOR_SHARE)))
-    covered = F.struct("start", (F.col("stop") + search.min_bytes - 1).alias("stop"))
-    spans = runs.groupBy(*KEY).agg(F.array_sort(F.collect_set(covered)).alias("spans"))
-
     names = [spare_name(docs, name) for name in (*KEY, "repeats")]
-    found = store(spans.select(*KEY, _merged(F.col("spans"))).toDF(*names))
+    covered = F.struct("start", (F.col("stop") + search.min_bytes - 1).alias("stop"))
+    with passing_results() as kept:
+        runs = _repeated_windows(texts, search, math.ceil(search.min_bytes * (1 - ANCHOR_SHARE)))
+        spans = runs.groupBy(*KEY).agg(let(F.sort_array(F.collect_set(covered)), _merged))
+        kept.append(found := store(spans.toDF(*names)))
     same_text = (key[0] == F.col(names[0])) & (key[1] == F.col(names[1]))
     joined = docs.join(found.hint("shuffle_hash"), same_text, "left")
     return joined.withColumn("repeats", F.coalesce(names[2], F.array())).drop(*names)
@@ -109,10 +98,14 @@ def find_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Data
 
 def bytes_outside(data: Column, spans: Column) -> Column:
     """The bytes that remain when spans with ascending `start` and `stop` are cut out."""
-    starts = F.concat(F.array(F.lit(0)), spans["stop"])
-    stops = F.concat(spans["start"], F.array(F.length(data)))
-    gaps = F.zip_with(starts, stops, lambda a, b: F.substring(data, a + 1, b - a).cast("string"))
-    return F.array_join(gaps, "").cast("binary")
+
+    def gaps(data: Column, spans: Column) -> Column:
+        starts = F.concat(F.array(F.lit(0)), spans["stop"])
+        stops = F.concat(spans["start"], F.array(F.length(data)))
+        return F.zip_with(starts, stops, lambda a, b: F.substring(data, a + 1, b - a))
+
+    parts = let(data, lambda own_data: let(spans, lambda own_spans: gaps(own_data, own_spans)))
+    return F.array_join(parts.cast("array<string>"), "").cast("binary")
 
 
 def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
@@ -121,7 +114,16 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     A character that a run covers in part goes whole, so the text stays valid. A text that is all
     repeats becomes empty, and a null one stays null.
     """
-    data = utf8("text")
+    own_repeats = spare_name(docs, "own_repeats")
+    found = find_repeats(docs.withColumnRenamed("repeats", own_repeats), search)
+    spans = let(utf8("text"), lambda data: _whole_characters(data, F.col("repeats")))
+    cut = bytes_outside(utf8("text"), spans).cast("string")
+    text = F.when(F.size("repeats") > 0, cut).otherwise(F.col("text"))
+    return found.withColumn("text", text).drop("repeats").toDF(*docs.columns)
+
+
+def _whole_characters(data: Column, spans: Column) -> Column:
+    """The spans, widened so that none begins or ends inside a character of the UTF-8 `data`."""
 
     def to_boundary(position: Column, step: int) -> Column:
         def move(at: Column, _: Column) -> Column:
@@ -134,73 +136,7 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
         start, stop = to_boundary(span["start"], -1), to_boundary(span["stop"], 1)
         return F.struct(start.alias("start"), stop.alias("stop"))
 
-    own_repeats = spare_name(docs, "own_repeats")
-    found = find_repeats(docs.withColumnRenamed("repeats", own_repeats), search)
-    cut = bytes_outside(data, F.transform("repeats", widened)).cast("string")
-    text = F.when(F.size("repeats") > 0, cut).otherwise(F.col("text"))
-    return found.withColumn("text", text).drop("repeats").toDF(*docs.columns)
-
-
-def segments_of(texts: Ragged, window: int, places: int) -> tuple[np.ndarray, ...]:
-    """Cut the texts into segments: each one's row, start, windows, anchor, and if that recurs.
-
-    An anchor is the least hash of the `places` substrings of one length that a window has. Only if
-    it recurs within a segment can the segment repeat one of its own windows.
-    """
-    cuts, anchors, recurs = _anchor_runs(texts.values, window, places)
-    rows = np.flatnonzero(texts.lengths >= window)
-    first, stop = texts.offsets[rows], texts.offsets[rows + 1] - window + 1
-    first_cut = cuts.searchsorted(first, "right") - 1
-    counts = cuts.searchsorted(stop) - first_cut
-    of_text, cut = np.repeat(np.arange(len(rows)), counts), ranges(first_cut, counts)
-    starts = np.maximum(cuts[cut], first[of_text])
-    windows = np.minimum(cuts[cut + 1], stop[of_text]) - starts
-
-    parts = -(-windows // SEGMENT_WINDOWS)
-    whole, skipped = np.repeat(np.arange(len(parts)), parts), ranges(0, parts) * SEGMENT_WINDOWS
-    return (
-        rows[of_text][whole],
-        (starts - first[of_text])[whole] + skipped,
-        np.minimum(windows[whole] - skipped, SEGMENT_WINDOWS),
-        anchors[cut][whole].view(np.int64),
-        recurs[cut][whole],
-    )
-
-
-def _anchor_runs(data: np.ndarray, window: int, places: int) -> tuple[np.ndarray, ...]:
-    """Offsets of the runs of windows that have one anchor, the anchors, and whether they recur."""
-    entries, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-    for at in range(0, len(data) - window + 1, CACHED_WINDOWS):
-        # Starting one window early shows whether the anchor changes between two stretches.
-        early = min(at, 1)
-        hashes = _hashes(data[at - early : at + CACHED_WINDOWS + window - 1], window - places + 1)
-        least = _sliding_minima(hashes, places)
-        entering = np.flatnonzero(changes(least) | (least == hashes[places - 1 :]))[early:]
-        entries.append(entering + at - early)
-        anchors.append(least[entering])
-    entries, anchors = np.concatenate([*entries, [len(data)]]), np.concatenate(anchors)
-    runs = run_offsets(anchors)
-    return entries[runs], anchors[runs[:-1]], np.diff(runs) > 1
-
-
-def _hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A hash of every substring of that length, built up by doubling."""
-    covered = min(length, 8)
-    hashes = mix(eight_bytes_at(data)[: len(data) - covered + 1] & FIRST_BYTES[covered])
-    while covered < length:
-        step = min(covered, length - covered)
-        hashes = hashes[:-step] * (mix(np.array([covered])) | 1) + hashes[step:]
-        covered += step
-    return hashes
-
-
-def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values = np.minimum(values[:-step], values[step:])
-        covered += step
-    return values
+    return F.transform(spans, widened)
 
 
 def _repeated_windows(texts: DataFrame, search: RepeatSearch, places: int) -> DataFrame:
@@ -257,13 +193,15 @@ def _shared_segments(texts: DataFrame, window: int, places: int) -> DataFrame:
     long_enough = texts.where(F.length("data") >= window)
     return (
         lookup(long_enough, wanted.hint("shuffle_hash"), KEY, "inner")
-        .select(*KEY, "is_copied", F.inline(F.transform("cuts", _with_bytes)))
+        .select(*KEY, "is_copied", F.inline(let(F.col("data"), _cuts_with_bytes)))
         .drop("size")
     )
 
 
-def _with_bytes(cut: Column) -> Column:
-    return cut.withField("data", F.substring("data", cut["offset"] + 1, cut["size"]))
+def _cuts_with_bytes(data: Column) -> Column:
+    return F.transform(
+        "cuts", lambda cut: cut.withField("data", F.substring(data, cut["offset"] + 1, cut["size"]))
+    )
 
 
 def _search_shards(batches: Batches, search: RepeatSearch) -> Batches:

@@ -82,9 +82,9 @@ def assign_shards(
     Shards differ by at most one row, and slots run from 0 without gaps. The result depends on the
     rows and the seed but not on how the input is partitioned.
 
-    Rows are numbered by `order_by`, nulls first, and ties by a hash of the whole row, so no column
-    may be a map. Exact copies get a slot each. Columns with the three added names are replaced, and
-    all others are kept. An empty table stays empty.
+    Rows are numbered by `order_by`, nulls first, and ties by a hash of the whole row. Exact copies
+    get a slot each, and the length of a text plays no part. Columns with the three added names are
+    replaced, and all others are kept. An empty table stays empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -93,8 +93,8 @@ def assign_shards(
         rows.select(
             F.struct("*").alias("row"),
             *(F.col(name).alias(key) for name, key in zip(quoted(order_by), keys, strict=True)),
-            F.xxhash64("*").alias("content"),
-            # Only exact copies are still tied. Any order suits them, but they must not share a task.
+            F.xxhash64(F.to_json(F.struct("*"))).alias("content"),
+            # Only exact copies are still tied. Any order will do that spreads them over tasks.
             F.monotonically_increasing_id().alias("copy"),
         )
     )

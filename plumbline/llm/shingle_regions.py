@@ -30,7 +30,7 @@ WHOLE_SET = 0
 # One task counts the shingles of about this much text.
 BUCKET_TEXT_BYTES = 10 << 20
 # A shingle that many documents share would crowd its bucket. A thin probe finds such shingles, and
-# they are ranked by its counts. Any ranking finds the same links, so a misjudged one costs only time.
+# they are ranked by its counts. Any ranking finds the same links, so a mistake costs only time.
 PROBE_EVERY = 100
 PROBE_HITS = 3
 MAX_HOT_SHINGLES = 250_000
@@ -133,8 +133,9 @@ def _deal(batch: pa.RecordBatch, width: int, hot: HotShingles, buckets: int) ->
     tallies = pa.concat_tables(
         [sizes, _tally(holders[is_hot], hot.spreads[place[is_hot]], hot.hubs[place[is_hot]])]
     )
-    any_bucket = (mix(np.arange(len(tallies))) ^ shingles.sum()) % buckets
-    tallies = tallies.append_column("bucket", pa.array(any_bucket.astype(np.int32)))
+    # Any bucket will do for these, but a retried task must choose the same one.
+    lots = sum(mix(column.fill_null(0).to_numpy()) for column in tallies.columns)
+    tallies = tallies.append_column("bucket", pa.array((lots % buckets).astype(np.int32)))
 
     cold = np.flatnonzero(named & ~is_hot)
     by_bucket = np.sort(((shingles[cold] >> 32) * buckets >> 32).view(np.int64) << 32 | cold)

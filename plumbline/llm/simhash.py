@@ -44,7 +44,9 @@ def fingerprint_documents(
     terms = keyed.select("doc_id", "text_key", F.explode(F.array_distinct(words)).alias("term"))
     votes = F.when(F.col("term") == "", 0).otherwise(weight(F.col("term"))).cast("bigint")
     in_favour = [f"sum((hash >>> {bit} & 1) * votes) AS for_{bit}" for bit in range(BITS)]
-    carried = [f"shiftleft(cast(for_{bit} > votes - for_{bit} AS bigint), {bit})" for bit in range(BITS)]
+    carried = [
+        f"shiftleft(cast(for_{bit} > votes - for_{bit} AS bigint), {bit})" for bit in range(BITS)
+    ]
     return (
         terms.withColumns({"hash": F.xxhash64("term"), "votes": votes})
         .groupBy("doc_id", "text_key")
@@ -54,7 +56,7 @@ def fingerprint_documents(
 
 
 def likeness(first: Column, second: Column) -> Column:
-    """The share of bits in which two fingerprints agree: 1 for equal texts, about 0.5 for strangers."""
+    """The share of equal bits in two fingerprints: 1 for equal texts, about 0.5 for strangers."""
     return 1 - F.bit_count(first.bitwiseXOR(second)) / BITS
 
 
@@ -73,7 +75,7 @@ def near_pairs(
 def count_near(
     rows: DataFrame, radius: int = 3, *, blocks: int = 6, tile_size: int = 1024
 ) -> DataFrame:
-    """Per distinct `fingerprint`, `n_near`: how many other rows lie within `radius` bits of a row's.
+    """Per distinct `fingerprint`, `n_near`: how many other rows lie within `radius` bits of it.
 
     No pair is ever a row, so large groups of copies and near copies stay cheap. Null is ignored.
     """

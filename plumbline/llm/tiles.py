@@ -8,8 +8,8 @@ def deal_into_tiles(members: DataFrame, lot: Column, *columns: str) -> DataFrame
     """Rows of `task`, `is_left`, `is_right` and `columns`, partitioned and sorted by `task`.
 
     `members` has a `region`, the flags `is_left` and `is_right`, and into how many `left_tiles` and
-    `right_tiles` its region's sides are cut; null is one. The hash `lot` picks a member's tile. Each
-    left member meets each right member of its region in exactly one task.
+    `right_tiles` its region's sides are cut; null is one. The hash `lot` picks a member's tile.
+    Each left member meets each right member of its region in exactly one task.
     """
     rows, cols = F.col("left_tiles"), F.col("right_tiles")
     members = members.fillna({"left_tiles": 1, "right_tiles": 1}).where(rows * cols > 0)

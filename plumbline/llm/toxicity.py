@@ -30,7 +30,7 @@ SIGNIFICANCE = 15.0
 CONTEXT_BIGRAMS = 10
 # Counted on top of every text's words, so that one word doesn't decide about a very short text.
 PRIOR_WORDS = 50
-# Beyond about this, a ratio counts by its logarithm, so that a few extreme texts don't set the curve.
+# Beyond about this, a ratio counts by its logarithm, so that extreme texts don't set the curve.
 RATIO_SCALE = 0.025
 
 
@@ -78,10 +78,10 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit the two models to the documents for whose `doc_id` the `labels` give `toxic` as 1 or 0.
 
-    `max_examples` bounds the sample of labels, which is broadcast. `max_terms` bounds the vocabulary,
-    and its square the model. Copies and close copies of a text count as one example. Null ids and
-    labels are ignored, and a document labelled both ways is toxic. Without words of both classes
-    nothing can be learned, and the model scores every text 0.5.
+    `max_examples` bounds the sample of labels, which is broadcast. `max_terms` bounds the
+    vocabulary, and its square the model. Copies and close copies of a text count as one example.
+    Null ids and labels are ignored, and a document labelled both ways is toxic. Without words of
+    both classes nothing can be learned, and the model scores every text 0.5.
     """
     labelled = (
         labels.where(F.isnotnull("doc_id") & F.col("toxic").cast("int").isin(0, 1))
@@ -151,7 +151,8 @@ def _distinct_examples(examples: DataFrame) -> DataFrame:
         return {"signature": least * (sets.lengths > 0)}
 
     signed = with_computed(examples, F.col("text"), compute, {"signature": "bigint"})
-    place = F.row_number().over(Window.partitionBy("signature", "toxic").orderBy(F.xxhash64("text")))
+    alike = Window.partitionBy("signature", "toxic")
+    place = F.row_number().over(alike.orderBy(F.xxhash64("text")))
     return store(signed.withColumn("place", place).where("place = 1").select("toxic", "text"))
 
 
@@ -210,7 +211,8 @@ def _choose_vocabulary(examples: DataFrame, max_terms: int) -> Vocabulary | None
     is_typical = (in_toxic > share * F.col("documents")) & (g_statistic >= SIGNIFICANCE)
     smaller_class = min(toxic_words, words - toxic_words)
     is_common = (F.col("words") / words) ** 2 * smaller_class >= CONTEXT_BIGRAMS
-    ranked = terms.where(is_common | is_typical).orderBy(is_common.desc(), g_statistic.desc(), "term")
+    eligible = terms.where(is_common | is_typical)
+    ranked = eligible.orderBy(is_common.desc(), g_statistic.desc(), "term")
     return Vocabulary(HashIndex(ranked.limit(max_terms).toArrow()["term"].to_numpy()))
 
 

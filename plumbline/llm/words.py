@@ -11,7 +11,7 @@ FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def word_spans(texts: Ragged, inside: np.ndarray) -> tuple[Ragged, np.ndarray]:
-    """Where each text's words start, and their lengths. A word is a run of bytes marked `inside`."""
+    """Where each text's words start, and their lengths. A word is a run of `inside` bytes."""
     joined = np.zeros(len(inside) + 1, bool)
     np.logical_and(inside[:-1], inside[1:], out=joined[1:-1])
     joined[texts.offsets] = False

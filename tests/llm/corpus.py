@@ -15,7 +15,9 @@ ODD_TEXTS = [None, "", " ", "\n\t\r", "\x00", "é", "🍕🍕", "a b", "日本
 
 def prose(chance: random.Random, words: int) -> str:
     """Words of one to four syllables, so that short ones recur and long ones are rare."""
-    return " ".join("".join(chance.choices(SYLLABLES, k=chance.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(chance.choices(SYLLABLES, k=chance.randint(1, 4))) for _ in range(words)
+    )
 
 
 def reworded(chance: random.Random, text: str, edits: int) -> str:

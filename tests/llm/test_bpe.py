@@ -43,7 +43,9 @@ def encoded(tokenizer, texts):
 
 def hard_texts():
     chance = random.Random(1)
-    runs = [unit * count for unit in ("a", " ", "é", "10", "-", "\n") for count in (63, 64, 65, 3000)]
+    runs = [
+        unit * count for unit in ("a", " ", "é", "10", "-", "\n") for count in (63, 64, 65, 3000)
+    ]
     noise = ["".join(chance.choices("abcdefgh", k=size)) for size in (2, 30, 64, 65, 5000)]
     return [*runs, *noise, "it's <|endoftext|> they'LL 'tis", prose(chance, 3000)]
 
@@ -65,7 +67,9 @@ def test_every_code_point_has_the_class_that_the_library_gives_it(kind, pattern)
     assert data[byte_classes(data) == kind].tolist() == matcher.encode_ordinary(text)
 
 
-def test_rank_files_encode_as_their_library_does_whatever_is_cached(tokenizer, library, monkeypatch):
+def test_rank_files_encode_as_their_library_does_whatever_is_cached(
+    tokenizer, library, monkeypatch
+):
     texts = hard_texts()
     for capacity in (bpe.CACHED_PIECES, bpe.CACHED_PIECES, 50, 50):
         monkeypatch.setattr(bpe, "CACHED_PIECES", capacity)
@@ -73,7 +77,8 @@ def test_rank_files_encode_as_their_library_does_whatever_is_cached(tokenizer, l
 
 
 def test_json_models_encode_as_their_library_does():
-    library = tokenizers.Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{jobs.TRAINING_VOCABULARY}")
+    path = Path(os.environ["TOKENIZER_DIR"]) / jobs.TRAINING_VOCABULARY
+    library = tokenizers.Tokenizer.from_file(str(path))
     library.encode_special_tokens = True
     expected = [each.ids for each in library.encode_batch(hard_texts(), add_special_tokens=False)]
     assert encoded(bpe.load_tokenizer(jobs.TRAINING_VOCABULARY), hard_texts()) == expected

@@ -67,7 +67,9 @@ def test_a_scan_gives_running_sums_at_every_length(spark):
 
 
 def test_a_bounded_sample_does_not_depend_on_partitioning(spark):
-    samples = [rows_of(bounded_sample(spark.range(5000, numPartitions=n), 30, "id")) for n in (1, 7)]
+    samples = [
+        rows_of(bounded_sample(spark.range(5000, numPartitions=n), 30, "id")) for n in (1, 7)
+    ]
     assert samples[0] == samples[1] and len(samples[0]) == 30
     assert bounded_sample(spark.range(5), 30, "id").count() == 5
 

@@ -20,7 +20,7 @@ def unit(points):
 
 @pytest.fixture(scope="module")
 def points():
-    """Random directions at any scale, each with a partner near the threshold, a crowd, and copies."""
+    """Random vectors, each with a partner near the threshold, a crowd, and copies."""
     chance = np.random.default_rng(1)
     centres = unit(chance.normal(size=(1200, 64)))
     crowd = centres[0] + chance.normal(scale=0.028, size=(400, 64))
@@ -33,7 +33,9 @@ def plain_groups(points):
     directions = unit(points.astype(float))
     linked = (directions @ directions.T >= 0.95) & ~np.eye(len(points), dtype=bool)
     least = components(np.argwhere(np.triu(linked)).tolist())
-    return [(n, int(row.sum()), least.get(n, n), least.get(n, n) == n) for n, row in enumerate(linked)]
+    return [
+        (n, int(row.sum()), least.get(n, n), least.get(n, n) == n) for n, row in enumerate(linked)
+    ]
 
 
 def test_table_lookups_are_within_the_codes_error_of_the_true_distance(points):

@@ -19,7 +19,9 @@ TEXTS = st.lists(
 @settings(max_examples=150, deadline=None)
 @given(TEXTS, st.sampled_from([1, 5, 400]), st.sampled_from([3, 16, 1000]))
 def test_suffixes_and_common_prefixes_are_those_of_a_plain_sort(text, limit, block):
-    blocks = sorted_suffixes(np.array(text, np.uint16), 5, limit, Workspace(block, resident_blocks=2))
+    blocks = sorted_suffixes(
+        np.array(text, np.uint16), 5, limit, Workspace(block, resident_blocks=2)
+    )
     positions, common = (np.concatenate(parts).tolist() for parts in zip(*blocks, strict=True))
     assert positions == sorted(range(len(text)), key=lambda at: text[at:], reverse=True)
     prefixes = (os.path.commonprefix([text[a:], text[b:]]) for a, b in pairwise(positions))

@@ -51,11 +51,18 @@ def space_of(rows, threshold):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("aAÉé\x00 \n\x0b\x1c\xa0", max_size=40) | st.none(), max_size=5), st.integers(1, 5))
+@given(
+    st.lists(st.text("aAÉé\x00 \n\x0b\x1c\xa0", max_size=40) | st.none(), max_size=5),
+    st.integers(1, 5),
+)
 def test_shingle_hashes_are_equal_just_where_the_words_are(texts, width):
-    hashed = list(map(set, shingle_sets(Ragged.of_bytes(strings(texts)), width).to_lists().to_pylist()))
+    hashed = list(
+        map(set, shingle_sets(Ragged.of_bytes(strings(texts)), width).to_lists().to_pylist())
+    )
     plain = [plain_shingles(text, width) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    assert [len(a & b) for a in hashed for b in hashed] == [
+        len(a & b) for a in plain for b in plain
+    ]
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), THRESHOLD, Fraction(9, 10)])
@@ -77,20 +84,30 @@ def test_pivots_leave_few_pairs_of_separate_groups_and_none_of_close_copies():
     originals = [prose(chance, 200) for _ in range(4)]
     space = space_of([(n, reworded(chance, originals[n % 4], 1)) for n in range(400)], THRESHOLD)
     region = Region(np.arange(400), np.arange(400))
-    left = [sum(r.pairs for r in space.split(region, np.arange(8), every)[0]) for every in (True, False)]
+    left = [
+        sum(r.pairs for r in space.split(region, np.arange(8), every)[0]) for every in (True, False)
+    ]
     assert left == [region.pairs // 4, 0]
 
 
 def test_odd_rows_and_borderline_pairs_are_grouped_exactly(spark):
     chance = random.Random(5)
-    words, other, long = ([f"{stem}{n}" for n in range(size)] for stem, size in zip("vwx", (20, 20, 10**5)))
+    words, other, long = (
+        [f"{stem}{n}" for n in range(size)] for stem, size in zip("vwx", (20, 20, 10**5))
+    )
     texts = [
         *ODD_TEXTS * 2,
         *["A  B", "ÉCOLE", "école", "one two three four", "one two three four five"],
         *map(" ".join, [words, words[:16], other, other[:15], long, long[5000:]]),
     ]
     shared = prose(chance, 30)
-    rows = [*enumerate(texts, -3), (None, shared), *[(100, shared)] * 2, (100, "a b"), (101, shared)]
+    rows = [
+        *enumerate(texts, -3),
+        (None, shared),
+        *[(100, shared)] * 2,
+        (100, "a b"),
+        (101, shared),
+    ]
     docs = with_clutter(documents(spark, rows), "region", "hub", "_place", "component_id")
     groups = plain_groups(rows)
     assert_rows(jaccard.group_near_duplicates(docs), groups)
@@ -101,11 +118,12 @@ def test_odd_rows_and_borderline_pairs_are_grouped_exactly(spark):
     assert_rows(kept.select("doc_id", "text"), {row for row in rows if row[0] in leaders})
 
 
-def test_regions_that_are_split_and_tiled_across_tasks_give_the_same_groups(spark, monkeypatch):
+@pytest.mark.parametrize("prefix_filter", [True, False])
+def test_regions_split_across_tasks_give_the_same_groups(spark, monkeypatch, prefix_filter):
     monkeypatch.setattr(shingle_regions, "PROBE_EVERY", 5)
     rows = families(random.Random(6), 300)
-    found = jaccard.group_near_duplicates(documents(spark, rows), JaccardJoin(tile_documents=10))
-    assert_rows(found, plain_groups(rows))
+    join = JaccardJoin(tile_documents=10, prefix_filter=prefix_filter)
+    assert_rows(jaccard.group_near_duplicates(documents(spark, rows), join), plain_groups(rows))
 
 
 def test_every_link_between_different_texts_is_listed_once(spark):

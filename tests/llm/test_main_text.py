@@ -25,7 +25,8 @@ LINKS = '<a href="/">Home</a> | <a href="/n">News</a> | <a href="/s">Sport</a>'
 LAYOUTS = [
     f"<header><h1>Daily Bugle</h1></header><main>{ARTICLE}</main><aside><p>{COMMENT}</p></aside>",
     f'<article>{ARTICLE}<section class="comments"><article><p>{COMMENT}</p></article></section>',
-    f"<article><header><h1>{TITLE}</h1></header><p>{FIRST}<div class=adSlot>{COMMENT}</div><p>{SECOND}",
+    f"<article><header><h1>{TITLE}</h1></header><p>{FIRST}"
+    f"<div class=adSlot>{COMMENT}</div><p>{SECOND}",
     f'<body class="has-sidebar"><div id="content">{ARTICLE}</div><div id="sidebar">{COMMENT}</div>',
     f"<div>{LINKS}</div><div>{ARTICLE}</div><div>© 2024 Daily Bugle. All rights reserved.</div>",
     f"<table><tr><td>{LINKS}<td>{ARTICLE}<h2>Comments</h2><p>{COMMENT}</table>",
@@ -63,7 +64,9 @@ def test_pages_are_cut_into_clean_blocks(page, texts):
 @pytest.mark.parametrize("seed", range(5))
 def test_viterbi_and_forward_backward_agree_with_trying_every_labelling(seed):
     chance = np.random.default_rng(seed)
-    scores, steps, kinds = chance.normal(size=6), chance.normal(size=(2, 2, 2)), chance.integers(2, size=6)
+    scores, steps, kinds = chance.normal(size=6), chance.normal(
+        size=(2, 2, 2)
+    ), chance.integers(2, size=6)
     labellings = np.array(list(product((0, 1), repeat=6)))
     totals = labellings @ scores + [
         sum(steps[kind][pair] for kind, pair in zip(kinds[1:], pairwise(labels), strict=True))
@@ -90,7 +93,9 @@ def test_hand_labelled_pages_decide_what_counts_as_main_text(spark):
     for lines in ([FIRST, SECOND], [COMMENT]):
         rows = [(page, "\n".join(lines))] * 20 + [(None, "x"), (page, None)]
         labelled = table(spark, "html string, main_text string", rows)
-        found = extract_main_text(pages(spark, [(1, page)]), train_extractor(labelled, layout_pages=0))
+        found = extract_main_text(
+            pages(spark, [(1, page)]), train_extractor(labelled, layout_pages=0)
+        )
         assert found.first().text.split("\n") == lines
 
 

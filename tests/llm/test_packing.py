@@ -4,6 +4,7 @@ import random
 import struct
 import zlib
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -25,7 +26,8 @@ def tokenizer():
 
 
 def expected_pieces(rows, longest):
-    library = tokenizers.Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{jobs.TRAINING_VOCABULARY}")
+    path = Path(os.environ["TOKENIZER_DIR"]) / jobs.TRAINING_VOCABULARY
+    library = tokenizers.Tokenizer.from_file(str(path))
     for doc_id, text in rows:
         ids = [*library.encode(text or "", add_special_tokens=False).ids, END]
         for piece, stop in enumerate(range((len(ids) - 1) % longest + 1, len(ids) + 1, longest)):
@@ -36,8 +38,8 @@ def expected_pieces(rows, longest):
 
 def sequence_lengths(placed):
     """Each sequence's piece lengths, once their offsets are seen to leave no gap."""
-    found = []
-    for pieces in grouped(sorted(rows_of(placed.select("sequence_id", "offset", "length")))).values():
+    found, places = [], rows_of(placed.select("sequence_id", "offset", "length"))
+    for pieces in grouped(sorted(places)).values():
         _, offsets, lengths = zip(*pieces, strict=True)
         assert list(offsets) == [0, *accumulate(lengths)][:-1]
         found.append(lengths)

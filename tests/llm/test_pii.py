@@ -66,14 +66,25 @@ def model(spark):
 def test_reliabilities_are_recovered_from_votes_alone():
     chance, true = np.random.default_rng(1), np.array([0.95, 0.9, 0.75, 0.6, 0.55])
     truth = chance.choice([-1, 1], (50_000, 1))
-    votes = np.where(chance.random((50_000, 5)) < true, truth, -truth) * (chance.random((50_000, 5)) < 0.7)
+    is_right, is_cast = chance.random((50_000, 5)) < true, chance.random((50_000, 5)) < 0.7
+    votes = np.where(is_right, truth, -truth) * is_cast
     estimated = pii.estimate_reliabilities(*np.unique(votes, axis=0, return_counts=True))
     assert np.allclose(estimated, true, atol=0.02)
 
 
 def test_base_spans_are_the_plain_patterns_matches(spark, model):
     chance = random.Random(2)
-    parts = ["a@b.co", "_", "@", ".", "1.2.3.4", "0255", "256", "4111 1111 1111 1111", "+1 (212) 555-0187"]
+    parts = [
+        "a@b.co",
+        "_",
+        "@",
+        ".",
+        "1.2.3.4",
+        "0255",
+        "256",
+        "4111 1111 1111 1111",
+        "+1 (212) 555-0187",
+    ]
     parts += ["+", "-", " ", " ", "0", "🍕", "é", "\n", "000000000000", "٣"]
     texts = ["".join(chance.choices(parts, k=chance.randint(1, 12))) for _ in range(1500)]
     rows = [*enumerate([*texts, *ODD_TEXTS, "a@b.c_d@e.f"]), *[(None, "x@y.z")] * 2]
@@ -88,7 +99,9 @@ def test_the_model_adds_spans_that_no_base_pattern_has_and_leaves_harmless_text(
     docs = documents(spark, enumerate([*texts, prose(random.Random(3), 500)]))
     for trained in (model, pii.train_span_model(docs.limit(0))):
         found = pii.find_personal_data(docs, trained).collect()
-        spans = [(row.text[span.start : span.end], span.kind) for row in found for span in row.spans]
+        spans = [
+            (row.text[span.start : span.end], span.kind) for row in found for span in row.spans
+        ]
         assert_rows(spans, [(value, kind) for _, value, kind in ADDED])
 
 
@@ -101,7 +114,13 @@ def test_the_classifier_settles_a_tie_of_the_labelers_by_what_the_corpus_shows(s
 
 
 def test_very_long_runs_and_very_many_spans_are_no_trouble(spark, model):
-    texts = ["7" * 300_000, "a" * 300_000 + " @", "1 " * 100_000, "a@" + "b." * 100_000, "é x@y.zz " * 5000]
+    texts = [
+        "7" * 300_000,
+        "a" * 300_000 + " @",
+        "1 " * 100_000,
+        "a@" + "b." * 100_000,
+        "é x@y.zz " * 5000,
+    ]
     masked = pii.mask_personal_data(documents(spark, enumerate(texts)), model)
     assert_rows(masked, enumerate([*texts[:3], "<EMAIL>.", "é <EMAIL> " * 5000]))
 
@@ -110,7 +129,9 @@ def test_masking_joins_overlapping_spans_and_changes_nothing_else(spark, model):
     texts = ["🍕 to 10.0.0.1@example.org, +1 (212) 555-0187é", "1.2.3.4", *ODD_TEXTS]
     docs = with_clutter(documents(spark, enumerate(texts)), "spans")
     expected = enumerate(["🍕 to <EMAIL>, <PHONE>é", "<IP>", *ODD_TEXTS])
-    assert_rows(pii.mask_personal_data(docs, model), [(*row, "clutter", "clutter") for row in expected])
+    assert_rows(
+        pii.mask_personal_data(docs, model), [(*row, "clutter", "clutter") for row in expected]
+    )
     assert pii.mask_personal_data(docs.limit(0), model).count() == 0
 
 

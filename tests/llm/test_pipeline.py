@@ -17,7 +17,9 @@ TOXIC, ORIGINAL, COPY, NEAR_COPY, QUOTING, ALSO_QUOTING, PRIVATE, REPEATED, LONG
 @pytest.fixture(scope="module")
 def texts():
     chance = random.Random(1)
-    found = {n: prose(chance, 80) + " snarx plonkwit grumblefish" * (n % 5 == 0) for n in range(150)}
+    found = {
+        n: prose(chance, 80) + " snarx plonkwit grumblefish" * (n % 5 == 0) for n in range(150)
+    }
     original, passage = prose(chance, 200), prose(chance, 90)
     return found | {
         TOXIC: f"plonkwit {prose(chance, 60)} grumblefish snarx",
@@ -37,7 +39,9 @@ def texts():
 
 @pytest.fixture(scope="module")
 def source(texts, tmp_path_factory):
-    rows = [{"doc_id": n, "text": texts[n], "n_chars": len(texts[n] or "")} for n in [*texts, REPEATED]]
+    rows = [
+        {"doc_id": n, "text": texts[n], "n_chars": len(texts[n] or "")} for n in [*texts, REPEATED]
+    ]
     labels = [{"doc_id": n, "toxic": int(n % 5 == 0)} for n in range(150)]
     return write_corpus(tmp_path_factory.mktemp("corpus"), documents=rows, labels=labels)
 

@@ -6,9 +6,10 @@ from hashlib import sha256
 import pytest
 
 from plumbline.llm import jobs
+from plumbline.llm.anchors import segments_of
 from plumbline.llm.arrays import Ragged
 from plumbline.llm.external import Workspace
-from plumbline.llm.repeats import RepeatSearch, find_repeats, remove_repeats, segments_of
+from plumbline.llm.repeats import RepeatSearch, find_repeats, remove_repeats
 from tests.llm.corpus import ODD_TEXTS, documents, prose, reworded, strings, with_clutter
 from tests.support import assert_rows, generated, records_of
 
@@ -27,7 +28,10 @@ def plain_repeats(texts, length):
 
 def assert_finds_plain_repeats(docs, rows, search):
     runs = plain_repeats([text for _, text in rows], search.min_bytes)
-    found = [(r.doc_id, r.text, tuple(map(tuple, r.repeats))) for r in find_repeats(docs, search).collect()]
+    found = [
+        (r.doc_id, r.text, tuple(map(tuple, r.repeats)))
+        for r in find_repeats(docs, search).collect()
+    ]
     assert_rows(found, [(*row, own) for row, own in zip(rows, runs, strict=True)])
 
 
@@ -41,13 +45,17 @@ def test_segments_hold_each_window_once_and_equal_windows_have_equal_anchors(win
         for at in range(start, start + count):
             assert anchor_of.setdefault(texts[row][at : at + window], anchor) == anchor
             windows.append((row, at))
-    assert windows == [(n, at) for n, text in enumerate(texts) for at in range(len(text) - window + 1)]
+    assert windows == [
+        (n, at) for n, text in enumerate(texts) for at in range(len(text) - window + 1)
+    ]
 
 
 def test_repeats_of_every_kind_are_found_among_odd_rows(spark):
     chance = random.Random(2)
     passage, original, line = prose(chance, 100), prose(chance, 600), prose(chance, 9) + "\n"
-    exact, short, left, right = (chance.randbytes(200).hex()[:size] for size in (400, 399, 250, 250))
+    exact, short, left, right = (
+        chance.randbytes(200).hex()[:size] for size in (400, 399, 250, 250)
+    )
     texts = [
         *ODD_TEXTS,
         *(reworded(chance, original, 3) for _ in range(4)),
@@ -64,7 +72,10 @@ def test_repeats_of_every_kind_are_found_among_odd_rows(spark):
 def test_crowded_anchors_small_shards_and_little_memory_change_nothing(spark):
     chance = random.Random(3)
     passage = prose(chance, 8)
-    texts = [f"{prose(chance, 5)} {passage[chance.randint(0, 9):]} {prose(chance, 5)}" for _ in range(150)]
+    texts = [
+        f"{prose(chance, 5)} {passage[chance.randint(0, 9):]} {prose(chance, 5)}"
+        for _ in range(150)
+    ]
     texts += ["".join(chance.choices("ab", weights=[9, 1], k=200)) for _ in range(20)]
     search = RepeatSearch(30, shard_bytes=2000, crowded_segments=3, workspace=Workspace(256, 2))
     assert_finds_plain_repeats(documents(spark, enumerate(texts)), list(enumerate(texts)), search)
@@ -81,6 +92,13 @@ def test_removal_takes_whole_characters_and_leaves_all_else(spark):
     assert_rows(cleaned, [(*row, "clutter", "clutter") for row in expected])
 
 
+def test_two_very_long_texts_that_differ_in_many_places_keep_just_those(spark):
+    chance = random.Random(4)
+    parts = [chance.randbytes(2000).hex() for _ in range(1000)]
+    cleaned = remove_repeats(documents(spark, [(1, "<".join(parts)), (2, ">".join(parts))]))
+    assert_rows(cleaned, [(1, "<" * 999), (2, ">" * 999)])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert find_repeats(documents(spark, [])).collect() == []
 

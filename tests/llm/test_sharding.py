@@ -24,7 +24,9 @@ def test_the_network_permutes_its_range_and_runs_backwards(spark, size):
 def test_numbers_of_a_huge_corpus_are_permuted_without_overflow(spark):
     network = FeistelPermutation(10**12 + 1)
     numbers = spark.range(0, network.size, 10**9)
-    assert numbers.where(network.backward(network.forward(F.col("id"))) == F.col("id")).count() == 1001
+    assert (
+        numbers.where(network.backward(network.forward(F.col("id"))) == F.col("id")).count() == 1001
+    )
 
 
 def test_the_order_looks_random_and_changes_with_the_seed(spark):
@@ -42,7 +44,15 @@ def test_odd_rows_fill_equal_shards_whatever_the_partitioning(spark):
         return assign_shards(docs, ["doc_id", "odd.name"], 7, seed=5)
 
     shards = assigned(1)
-    assert shards.columns[2:] == ["row", "copy", "_block", "odd.name", "row_number", "shard", "slot"]
+    assert shards.columns[2:] == [
+        "row",
+        "copy",
+        "_block",
+        "odd.name",
+        "row_number",
+        "shard",
+        "slot",
+    ]
     assert_rows(shards, rows_of(assigned(5)))
     assert_rows(shards.select("doc_id", "text"), rows)
     assert_rows(shards.select("slot", "shard"), [divmod(n, 7) for n in range(len(rows))])
@@ -62,7 +72,9 @@ def test_shards_are_written_in_slot_order(spark, tmp_path):
     write_shards(assign_shards(spark.range(50), ["id"], 2), str(tmp_path / "shards"))
     for shard in range(2):
         files = sorted(Path(tmp_path, "shards", f"shard={shard}").glob("*.parquet"))
-        assert [n for file in files for n in pq.read_table(file)["slot"].to_pylist()] == [*range(25)]
+        assert (
+            [n for file in files for n in pq.read_table(file)["slot"].to_pylist()] == [*range(25)]
+        )
 
 
 def test_the_job_lists_every_document_without_running_python(spark):

@@ -22,9 +22,15 @@ def distance(a, b):
 
 
 def plain_simhash(text, weight=lambda term: min(len(term.encode()), 16)):
-    terms = set(re.split(f"[{re.escape(string.whitespace + string.punctuation)}]", (text or "").lower()))
-    hashes = [(xxhash.xxh64_intdigest(term.encode(), seed=42), weight(term)) for term in terms - {""}]
-    sums = [sum(votes if hash_ >> bit & 1 else -votes for hash_, votes in hashes) for bit in range(64)]
+    terms = set(
+        re.split(f"[{re.escape(string.whitespace + string.punctuation)}]", (text or "").lower())
+    )
+    hashes = [
+        (xxhash.xxh64_intdigest(term.encode(), seed=42), weight(term)) for term in terms - {""}
+    ]
+    sums = [
+        sum(votes if hash_ >> bit & 1 else -votes for hash_, votes in hashes) for bit in range(64)
+    ]
     return signed(sum(1 << bit for bit in range(64) if sums[bit] > 0))
 
 
@@ -76,4 +82,6 @@ def test_no_documents_give_no_fingerprints_and_too_few_blocks_are_refused(spark)
 def test_the_job_counts_each_documents_near_fingerprints(spark):
     found = rows_of(jobs.fingerprint_corpus(spark, generated("sf0.001")))
     assert len(found) == 200 and any(near for *_, near in found)
-    assert all(near == sum(distance(own, row[1]) <= 3 for row in found) - 1 for _, own, near in found)
+    assert all(
+        near == sum(distance(own, row[1]) <= 3 for row in found) - 1 for _, own, near in found
+    )

@@ -33,7 +33,12 @@ def model(spark):
     # Copies of one toxic text must not make its harmless words toxic.
     rows += [(n, "snarx said the harmless gardener") for n in range(400, 900, 5)]
     marks = [(n, int(n % 5 == 0)) for n, _ in rows]
-    odd_rows, odd_marks = [(None, "x"), (-1, None), *rows[:9]], [(None, 1), (-1, 1), (1, None), (0, 0)]
+    odd_rows, odd_marks = [(None, "x"), (-1, None), *rows[:9]], [
+        (None, 1),
+        (-1, 1),
+        (1, None),
+        (0, 0),
+    ]
     docs = with_clutter(documents(spark, rows + odd_rows), "toxic", "signature")
     return train_toxicity(docs, with_clutter(labels(spark, marks + odd_marks), "text"))
 
@@ -52,7 +57,10 @@ def test_kneser_ney_probabilities_are_those_worked_by_hand():
 def test_unseen_texts_are_told_apart(spark, model):
     chance = random.Random(2)
     rows = [(n, (prose if n % 2 else insulting)(chance, 120 + 9 * n)) for n in range(100)]
-    rows += [(101, "said the harmless gardener " * 20), (102, "Such DIMBULBERY, “dimbulbs”! Dimbulbish.")]
+    rows += [
+        (101, "said the harmless gardener " * 20),
+        (102, "Such DIMBULBERY, “dimbulbs”! Dimbulbish."),
+    ]
     scored = score_toxicity(documents(spark, rows), model).collect()
     assert all((row.score >= THRESHOLD) == (row.doc_id % 2 == 0) for row in scored)
 
@@ -86,7 +94,9 @@ def test_the_job_is_accurate_on_held_out_documents(spark):
     truth = {row["doc_id"]: row["toxic"] for row in records_of(source, "labels")}
     found = jobs.score_toxic_documents(spark, source).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in found)
-    judged = [(row.predicted, truth[row.doc_id]) for row in found if row.held_out and row.doc_id in truth]
+    judged = [
+        (row.predicted, truth[row.doc_id]) for row in found if row.held_out and row.doc_id in truth
+    ]
     predicted, toxic = np.array(judged).T
     assert predicted @ toxic >= 0.85 * toxic.sum() and predicted @ toxic >= 0.95 * predicted.sum()
 
