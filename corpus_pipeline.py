@@ -3,7 +3,7 @@
 Toxic documents go, one document of each group of near duplicates stays, long repeated passages are
 cut out, personal data is masked, and what is left is tokenized and packed. Each stage is written
 as Parquet to the shared checkpoint folder and read from there by the next, so a lost executor
-costs only tasks of the stage that is running.
+costs only tasks of the stage that is running. Only the last stage's files outlast the run.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from plumbline.llm import jaccard, jobs, pii, repeats, toxicity
 from plumbline.llm.tables import read_corpus_table
 from plumbline.llm.tasks import store
+from plumbline.sources.scratch import passing_results
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,8 +68,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the documents in `sf_dir` through all stages. No documents give no pieces."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    with passing_results() as result:
+        for _, stage in STAGES:
+            with passing_results() as stage_result:
+                stage_result.append(docs := store(stage(spark, docs, sf_dir)))
+        result.append(docs)
     return docs
 
 
