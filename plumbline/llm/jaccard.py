@@ -7,7 +7,7 @@ compared exactly. Shingles are compared by their 64-bit hashes.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import reduce
 from itertools import pairwise
@@ -28,7 +28,7 @@ from plumbline.llm.tasks import (
     utf8,
     whole_groups,
 )
-from plumbline.llm.tiles import deal_into_tiles
+from plumbline.llm.tiles import deal_into_tiles, fair_share
 from plumbline.llm.voronoi import PROGRESS, SAMPLES, JaccardSpace, Region
 from plumbline.llm.words import shingle_sets
 from plumbline.operators.clusters import connected_components
@@ -58,7 +58,7 @@ class JaccardJoin:
 
     threshold: Fraction = Fraction(3, 4)
     shingle_words: int = 5
-    tile_documents: int = 256
+    tile_documents: int = 512
     tile_bytes: int = 4 << 20
     prefix_filter: bool = True
 
@@ -166,6 +166,7 @@ def _edges(texts: DataFrame, tallies: DataFrame, join: JaccardJoin, every_link:
     """Rows of `doc_id` and `partner`: every link, or just enough to connect the same documents."""
     start = {"is_right": F.lit(True), "parent_work": F.lit(float("inf"))}
     members = store(_first_members(texts, tallies, join).withColumns(start))
+    join = replace(join, tile_documents=fair_share(members, join.tile_documents))
     settled, edges = [], []
     while True:
         large = store(_large_regions(members, join))

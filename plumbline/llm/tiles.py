@@ -3,6 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.session import shuffle_partitions
+
+# Smaller groups are not worth dividing.
+SMALLEST_SHARE = 64
+
+
+def fair_share(stored: DataFrame, most: int) -> int:
+    """How many of the rows one group may bring to a task: a partition's share, up to `most`."""
+    share = stored.count() // shuffle_partitions(stored.sparkSession)
+    return min(max(share, SMALLEST_SHARE), most)
+
 
 def deal_into_tiles(members: DataFrame, lot: Column, *columns: str) -> DataFrame:
     """Rows of `task`, `is_left`, `is_right` and `columns`, partitioned and sorted by `task`.
