@@ -149,7 +149,8 @@ def assign_serial_ids(rows: DataFrame, label: str, tables: Sequence[str], row_id
     rows = rows.where(F.col(label).isin(*tables))
     one_per_table = rows.groupBy(label).agg(F.coalesce(F.max(row_id), F.lit(0)).alias("_greatest"))
     order = rows.drop(label, row_id).columns
-    numbered = number_rows(count_copies(rows.where(F.isnull(row_id))), [label], order, "_position")
+    without_id = rows.where(F.isnull(row_id))
+    numbered = number_rows(count_copies(without_id), [label], order, "_position", probe=without_id)
     return (
         numbered.join(F.broadcast(one_per_table), label)
         .withColumn(row_id, F.col("_greatest") + F.col("_position"))

@@ -166,12 +166,16 @@ def _match_greedily(candidates: DataFrame) -> DataFrame:
     """
     by_left, by_right = Window.partitionBy("left"), Window.partitionBy("right")
     best_first = [F.desc("merit"), "left", "right"]
-    left_rank, right_rank = (F.row_number().over(w.orderBy(*best_first)) for w in (by_left, by_right))
+    left_rank, right_rank = (
+        F.row_number().over(w.orderBy(*best_first)) for w in (by_left, by_right)
+    )
     is_withdrawn = F.max("is_made").over(by_right) | F.max("is_made").over(by_left)
     links = []
     while True:
         ranked = candidates.withColumn("is_made", (left_rank == 1) & (right_rank == 1))
-        judged = materialize(ranked.withColumn("is_open", ~is_withdrawn).where("is_made OR is_open"))
+        judged = materialize(
+            ranked.withColumn("is_open", ~is_withdrawn).where("is_made OR is_open")
+        )
         links.append(judged.where("is_made").select(*candidates.columns))
         candidates = judged.where("is_open").select(*candidates.columns)
         if candidates.isEmpty():

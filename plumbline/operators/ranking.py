@@ -33,13 +33,20 @@ def _share_of_total(share: Fraction) -> Column:
     return -floor_div(F.col("_total") * -share.numerator, share.denominator)
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    probe: DataFrame | None = None,
+) -> DataFrame:
     """Number each key's rows 1, 2, 3 and so on, ascending by `order` with nulls first.
 
     `order` must tell the rows of a key apart. Keys that are all small are numbered by a plain
-    window, otherwise by `number_in_ranges`.
+    window, otherwise by `number_in_ranges`. Where the rows come out of a shuffle, its input as the
+    `probe` for large keys saves running that shuffle twice.
     """
-    if hot_keys(rows, keys) is not None:
+    if hot_keys(rows if probe is None else probe, keys) is not None:
         return number_in_ranges(rows, keys, order, name)
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(name, position.cast("bigint"))

@@ -1,5 +1,6 @@
 """Finding hot keys, and grouping and joining on keys that may be hot."""
 
+import math
 import zlib
 from collections.abc import Callable, Sequence
 
@@ -118,6 +119,24 @@ def salted_lookup(
     return lookup(salted, repeated, [*keys, "_salt"], how, nulls_match=True).drop("_salt")
 
 
+def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may have very many rows on either side or on both.
+
+    Each side of a hot key is salted into parts, and every pair of parts is joined on its own.
+    """
+    hot = hot_keys(left.select(*keys).union(right.select(*keys)), keys)
+    if hot is None:
+        return left.join(right, list(keys))
+    parts = F.when(hot, math.isqrt(SALTS)).otherwise(1)
+
+    def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
+        rows = rows.withColumn(own, F.pmod(F.xxhash64(*rows.columns), parts))
+        return rows.withColumn(other, F.explode(F.sequence(F.lit(0), parts.cast("bigint") - 1)))
+
+    salts = ["_left_salt", "_right_salt"]
+    return salted(left, *salts).join(salted(right, *salts[::-1]), [*keys, *salts]).drop(*salts)
+
+
 def join_children(
     parents: DataFrame, children: DataFrame, keys: Sequence[str], hot: Column | None
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.columns import any_null, named
 from plumbline.functions.dates import time_slot
-from plumbline.operators.skew import hot_keys
+from plumbline.operators.skew import hot_keys, join_many
 
 BLOCK = timedelta(minutes=1)
 EARLIER = (Window.unboundedPreceding, -1)
@@ -134,12 +134,10 @@ def join_within(
     left_time, right_time = map(F.col, times)
     earliest, latest = left_time - F.lit(reach), left_time + F.lit(reach)
     slots = F.array(time_slot(earliest, 2 * reach), time_slot(latest, 2 * reach))
-    return (
-        left.withColumn("_slot", F.explode(slots))
-        .join(right.withColumn("_slot", time_slot(right_time, 2 * reach)), [*keys, "_slot"])
-        .where(right_time.between(earliest, latest))
-        .drop("_slot")
-    )
+    left = left.withColumn("_slot", F.explode(slots))
+    right = right.withColumn("_slot", time_slot(right_time, 2 * reach))
+    neighbours = join_many(left, right, [*keys, "_slot"])
+    return neighbours.where(right_time.between(earliest, latest)).drop("_slot")
 
 
 def validity_periods(

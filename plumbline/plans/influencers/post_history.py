@@ -58,7 +58,8 @@ def post_likes_at_age(
     an aggregate, so a post that was collected very often is never sorted in one task.
     """
     age, likes = epoch_micros("collected_at") - epoch_micros("post_timestamp"), F.col("like_count")
-    counts = read_table(spark, source_dir, COLLECTIONS).where(_has_url() & (likes >= 0) & (age >= 0))
+    is_usable = _has_url() & (likes >= 0) & (age >= 0)
+    counts = read_table(spark, source_dir, COLLECTIONS).where(is_usable)
 
     def neighbours(days: int) -> Column:
         gap = age - days * MICROS_PER_DAY

@@ -13,12 +13,12 @@ from plumbline.sources.schemas import SCHEMAS
 from plumbline.sources.warehouse import StoredTable, TableMissing, Warehouse
 
 INDEXED_POSTS = "influencers.posts_by_account"
-# The id under which collectors file the posts of an unknown account.
+# The placeholder id, under which any posts of an unknown account would be.
 UNKNOWN_ACCOUNT = -1
 
 
 def store_posts(warehouse: Warehouse, posts: DataFrame) -> str:
-    """Replace the stored copy, partitioned by a hash of the user id and sorted by it: its location."""
+    """Replace the stored copy, partitioned and sorted by user id, and return its location."""
     table = warehouse.snapshot(INDEXED_POSTS, schema=SCHEMAS[POSTS], layout=BY_ACCOUNT)
     table.replace(posts)
     return table.path

@@ -113,7 +113,7 @@ def _rebuild(spark: SparkSession, source_dir: str, settings: Settings, sends: St
 
 
 def _sharing(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows that agree in `keys` with one of the others. Null equals null, as in a record key."""
+    """The rows that agree in `keys` with one of the others. Null equals null."""
     return lookup(rows, others.select(*keys).distinct(), keys, "left_semi", nulls_match=True)
 
 

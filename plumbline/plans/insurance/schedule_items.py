@@ -51,9 +51,9 @@ def rebuilt_items(
 ) -> DataFrame:
     """QA: those columns of the distinct scheduled item rows that deduplicated staging gives.
 
-    `staging` holds the five deduplicated tables if they are at hand already, and may hold a stand-in
-    for `pol_ver`. Each item is there once and everything joined to it is distinct, so the wide
-    result needs no deduplication.
+    `staging` holds the five deduplicated tables if they are at hand already, and may hold a
+    stand-in for `pol_ver`. Each item is there once and everything joined to it is distinct, so the
+    wide result needs no deduplication.
     """
     mapped = [mapping.ITEM_SOURCES[name] for name in columns if name in mapping.ITEM_SOURCES]
     needed = {"pol_item_ins": [*LOCATION_KEY, "sch_no", *mapped]}
@@ -69,7 +69,7 @@ def rebuilt_items(
     )
     coverages = _kept_coverages(staging["pol_cov_coding"], staging["pol_cov_amts"])
 
-    # Headers and addresses are found for the bare keys. The wide columns join them once, afterwards.
+    # Headers and addresses are found for the bare keys. The wide columns join them afterwards.
     items = _scheduled(staging["pol_item_ins"], columns)
     placed = _place(items.select(*ITEM_KEY, "pol_ver_planloc_no"), staging, quotes, hot)
     rows = _join_one(placed, items.drop("pol_ver_planloc_no"), hot)
@@ -145,7 +145,9 @@ def _kept_coverages(codings: DataFrame, amounts: DataFrame) -> DataFrame:
     )
 
 
-def _quote_records(spark: SparkSession, source_dir: str, source_system: str) -> dict[str, DataFrame]:
+def _quote_records(
+    spark: SparkSession, source_dir: str, source_system: str
+) -> dict[str, DataFrame]:
     headers = integration_records(spark, source_dir, "quote_header", source_system)
     lines = integration_records(spark, source_dir, "quote_line", source_system)
     return {

@@ -30,7 +30,9 @@ from plumbline.sources.warehouse import Warehouse, load_id_of
 SNAPSHOT_TABLE = "qa.suite_delivered_snapshot"
 COUNTS_TABLE = "qa.suite_counts"
 DUPLICATE_COUNTS = {"qa_duplicate_keys": "qa_rows", "dev_duplicate_keys": "dev_rows"}
-COUNTS_SCHEMA = {"test_name": "string"} | dict.fromkeys([*MATCH_COUNTS, *DUPLICATE_COUNTS], "bigint")
+COUNTS_SCHEMA = (
+    {"test_name": "string"} | dict.fromkeys([*MATCH_COUNTS, *DUPLICATE_COUNTS], "bigint")
+)
 
 
 @dataclass(frozen=True)

@@ -177,6 +177,7 @@ def explain_reconcile_failures(
     row. Each comes with its rows, failure rate, share of all failures and their commonest symptom.
     """
     came = F.col("dev_rows") > 0
+    shown = F.when(came, symptom(settings.start_date)).otherwise("never_delivered")
     attributes = {
         "item_type": F.col(ITEM_TYPE),
         "version_month": month_start(VERSION_TIME),
@@ -197,7 +198,7 @@ def explain_reconcile_failures(
             came.alias("came"),
             (F.least("qa_rows", "dev_rows") == 0).alias("failed"),
             F.when(came, F.col("dev_rows")).otherwise(F.col("qa_rows")).alias("row_count"),
-            F.when(came, symptom(settings.start_date)).otherwise("never_delivered").alias("symptom"),
+            shown.alias("symptom"),
         )
     )
     delivered = tally.where("came")
@@ -248,7 +249,9 @@ def link_unmatched_rows(
     left, right = (
         unmatched.where(F.col(name) > 0).select("record").toDF(name) for name in ("left", "right")
     )
-    same_key = all_of(F.col(f"left.id.{name}") == F.col(f"right.id.{name}") for name in BUSINESS_KEY)
+    same_key = all_of(
+        F.col(f"left.id.{name}") == F.col(f"right.id.{name}") for name in BUSINESS_KEY
+    )
     links = linker.link(left, right, similarity, min_probability)
     return links.where(~same_key.eqNullSafe(True)).select(
         *[F.col(f"left.id.{name}").alias(f"qa_{name}") for name in LINK_ID],

@@ -97,7 +97,7 @@ def validate_schedule_items(
     goes by `match_key`, is appended to `qa.validation_log` under `test_name` and returned.
 
     `run_time` and `user` default to now and the Spark user. A run that was stopped and is started
-    again with the same parameters keeps its time and the tables it had finished, and is logged once.
+    again with the same parameters keeps its time and its finished tables, and is logged once.
     """
     check_match_key(match_key)
     user = user or spark.sparkContext.sparkUser()
@@ -201,7 +201,7 @@ def show_validation_log(
     *,
     test_name: str = TEST_NAME,
 ) -> DataFrame:
-    """Show one test's logged reports, newest first, without writing anything or reading a source."""
+    """Show one test's logged reports, newest first. Reads no source and writes nothing."""
     location = Warehouse(spark, settings.warehouse_dir).location(LOG_TABLE)
     return report_history(StoredTable(spark, location, LOG_SCHEMA), test_name)
 

@@ -51,7 +51,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def passing_results() -> Iterator[list[DataFrame]]:
     """Remove, when the block ends, what `materialize` has stored for this thread during it.
 
-    Results that are added to the yielded list stay, until an enclosing block or the application ends.
+    Results added to the yielded list stay until an enclosing block or the application ends.
     """
     outer, made, kept = _passing.get(), {}, []
     token = _passing.set(made)

@@ -92,7 +92,8 @@ class StoredTable:
         wanted = self.spark.range(0, 1, 1, 1).select(
             F.explode(F.lit(list(values)).cast(f"array<{kind}>")).alias(self.layout.column)
         )
-        return self.read(wanted).where(column.isin(list(values)) | (column.isNull() & (None in values)))
+        is_wanted = column.isin(list(values)) | (column.isNull() & (None in values))
+        return self.read(wanted).where(is_wanted)
 
     def loads(self) -> list[Load]:
         """The finished loads, oldest first."""
@@ -202,7 +203,7 @@ class SnapshotTable(StoredTable):
     def update(self, changes: Mapping[str, Column]) -> DataFrame:
         """Set columns in all rows at once, and return the stored rows.
 
-        Rows stay where they are, so nothing is shuffled and the columns that place them can't be set.
+        Rows stay in place, so nothing is shuffled and the columns that place them can't be set.
         """
         placing = [self.layout.column] if self.layout else self.bucket_by
         if set(changes) & set(placing):

@@ -73,6 +73,14 @@ def test_job_matches_its_sql(comparisons, name):
     comparisons[name].result()
 
 
+@pytest.mark.parametrize(
+    "name", ["build_schedule_items", "schedule_items_from_raw", "keep_last_two_posts"]
+)
+def test_the_paths_for_hot_keys_give_the_same_rows(spark, rough, name):
+    with configured(spark, AS_IF_HUGE):
+        assert_matches_sql(all_jobs()[name](spark, rough), rough, name)
+
+
 @pytest.mark.parametrize("name", OTHER_JOBS)
 def test_other_jobs_give_no_rows_for_empty_tables(empty_runs, name):
     assert empty_runs[name].result() == []

@@ -214,13 +214,15 @@ def test_rows_with_damaged_keys_are_linked_to_their_originals(spark, tmp_path):
 def test_single_damaged_rows_of_an_item_are_linked(spark, tmp_path):
     tables, delivery = faithful_delivery()
     by_item, truth = grouped((tuple(row[name] for name in MATCH_KEY), row) for row in delivery), []
-    # Made-up faults: one row of each item that has several loses its key, and every other its limit.
+    # Made-up faults: in each item with several rows one loses its key, half the time its limit.
     for number, (_, row) in enumerate(rows[-1] for rows in by_item.values() if len(rows) > 1):
         original = tuple(row[name] for name in triage.LINK_ID)
         row.update({ITEM_ID: None} | ({"limit_amount": Decimal(1)} if number % 2 else {}))
         truth.append((*original, None, *original[1:]))
     source = write_sources(tmp_path, **tables, **{DELIVERED: delivery})
-    links = [row[:8] for row in rows_of(triage.link_unmatched_rows(spark, source)) if row[4] is None]
+    links = [
+        row[:8] for row in rows_of(triage.link_unmatched_rows(spark, source)) if row[4] is None
+    ]
     assert len(truth) > 400
     assert_rows(links, truth)
 

@@ -79,7 +79,9 @@ def test_a_label_with_many_addresses_or_a_version_with_many_headers_is_split(
     source = write_sources(
         tmp_path,
         pol_ver=map(staged, policies),
-        pol_item_ins=[staged(p, pol_item_ins_no=n, sch_no=1, **place) for n, p in enumerate(policies)],
+        pol_item_ins=[
+            staged(p, pol_item_ins_no=n, sch_no=1, **place) for n, p in enumerate(policies)
+        ],
         pol_ver_planloc=[
             staged(policy, planloc_no=n, loc_no=f"L{n}", **place)
             for n, policy in enumerate(policies[1:] + policies[:1] * addresses)

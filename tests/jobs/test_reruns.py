@@ -92,7 +92,9 @@ def test_a_new_file_of_posts_is_merged_from_just_what_it_touches(spark, tmp_path
     source = add_file(folder, POSTS, "second", [post(99, 2, 1), post(1, 2, 2), known[1]])
     elsewhere = [
         *stored_files(settings.warehouse_dir, "analytics.account_profiles", "user_id IN (1, 99)"),
-        *stored_files(settings.warehouse_dir, "analytics.merged_posts", "month(post_timestamp) = 2"),
+        *stored_files(
+            settings.warehouse_dir, "analytics.merged_posts", "month(post_timestamp) = 2"
+        ),
     ]
     (part,) = spark.range(99, 100).toDF("user_id").select(BY_ACCOUNT.part(spark)).first()
     with unreadable(file for file in elsewhere if file.parent.name != f"part={part}"):
@@ -113,7 +115,9 @@ def test_a_small_load_of_amounts_reads_only_its_version_weeks(spark, tmp_path, s
     table = "qa.current_coverage_amounts"
     with unreadable(stored_files(settings.warehouse_dir, table, "month(pol_ver_dt) = 5")):
         merged = incremental.upsert_coverage_amounts(spark, second, settings)
-    assert_rows(merged.select("cov_amt", "merge_action"), [(11, "updated"), *[(9, "unchanged")] * 2])
+    assert_rows(
+        merged.select("cov_amt", "merge_action"), [(11, "updated"), *[(9, "unchanged")] * 2]
+    )
 
 
 @pytest.mark.parametrize("mark", [datetime(2024, 6, 10, 12), datetime(2025, 3, 9, 2, 30)])
@@ -142,7 +146,9 @@ def test_stored_posts_are_found_by_location_alone(spark, tmp_path, settings, war
 
 def test_collections_without_a_url_are_set_aside(spark, rough, settings, warehouse):
     post_history.latest_post_counts(spark, rough, settings)
-    _, rows = query(rough, "FROM influencer_post_collection WHERE coalesce(post_media_url, '') = ''")
+    _, rows = query(
+        rough, "FROM influencer_post_collection WHERE coalesce(post_media_url, '') = ''"
+    )
     assert_rows(warehouse.snapshot("quarantine.posts_without_url").read(), rows)
 
 

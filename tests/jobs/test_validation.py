@@ -97,7 +97,9 @@ def test_a_stopped_suite_logs_each_test_once_and_a_single_run_can_repeat_one(
 
 
 def test_keys_that_are_no_columns_are_refused():
-    for wrong in ({"business_key": ()}, {"business_key": ["x"]}, {"record_keys": {"ii_rec": ["x"]}}):
+    for wrong in (
+        {"business_key": ()}, {"business_key": ["x"]}, {"record_keys": {"ii_rec": ["x"]}}
+    ):
         with pytest.raises(ValueError):
             suite.ValidationTest(**wrong)
 

@@ -72,7 +72,11 @@ def test_versions_add_remove_and_change_items(spark, tmp_path):
 
 def test_only_a_last_send_that_differs_from_the_first_is_a_lost_correction(spark, tmp_path):
     corrected = item(1, "Q", MAY, JULY, sch_no=2)
-    taken_back = [item(2, "P", MAY, MAY), item(2, "P", MAY, JUNE, sch_no=5), item(2, "P", MAY, JULY)]
+    taken_back = [
+        item(2, "P", MAY, MAY),
+        item(2, "P", MAY, JUNE, sch_no=5),
+        item(2, "P", MAY, JULY),
+    ]
     items = [item(1), item(1, "P", MAY, JUNE), corrected, corrected, *taken_back]
     lost = staging_audits.item_corrections_lost(spark, write_sources(tmp_path, pol_item_ins=items))
     assert_rows(lost, [(MAY, 1, None, JULY, "pol_no,sch_no", 3)])
@@ -93,8 +97,12 @@ def test_each_item_is_dropped_by_the_first_step_that_it_fails(spark, tmp_path):
             delivered(5, datetime(2024, 3, 14)),
         ],
     )
-    outcomes = staging_audits.item_join_attrition(spark, source).select("pol_item_ins_no", "outcome")
-    assert_rows(outcomes, enumerate(["not_scheduled", "no_version", "no_header", "no_line", "built"], 1))
+    outcomes = staging_audits.item_join_attrition(spark, source).select(
+        "pol_item_ins_no", "outcome"
+    )
+    assert_rows(
+        outcomes, enumerate(["not_scheduled", "no_version", "no_header", "no_line", "built"], 1)
+    )
     surplus = causes.surplus_delivery_causes(spark, source).drop("record_effective_date")
     reasons = [(3, 2, "no_header"), (6, 1, "not_staged"), (None, 1, "null_key")]
     assert_rows(surplus, [*reasons, (5, 1, "before_start_date")])
@@ -184,8 +192,12 @@ def test_a_post_is_a_top_candidate_from_its_own_day_for_thirty_more(spark, tmp_p
     posts += [posts[-1], post(posted=datetime(2024, 5, 31), like_count=9), post(like_count=None)]
     source = write_sources(tmp_path, influencer_instagram=posts)
     lists = {date(2024, 5, day): [6, 5, 4, 3, 2] for day in range(1, 31)}
-    lists |= {date(2024, 5, 31): [9, 6, 5, 4, 3]} | {date(2024, 6, day): [9] for day in range(1, 31)}
-    found = activity.daily_top_posts_backfill(spark, source).select("as_of_date", "place", "like_count")
+    lists |= {date(2024, 5, 31): [9, 6, 5, 4, 3]} | {
+        date(2024, 6, day): [9] for day in range(1, 31)
+    }
+    found = activity.daily_top_posts_backfill(spark, source).select(
+        "as_of_date", "place", "like_count"
+    )
     assert_rows(found, [(day, *entry) for day in lists for entry in enumerate(lists[day], 1)])
 
 
@@ -221,7 +233,12 @@ def pizzeria(tmp_path_factory):
         row = {"entity": "pizza_sales", "sale_id": number, "pizza_type_id": 1, "sale_date": day}
         return row | {"quantity_sold": quantity, "sale_price": price and Decimal(price)}
 
-    kind = {"entity": "pizza_type", "pizza_name": "plain", "base_price": Decimal(9), "category": "veg"}
+    kind = {
+        "entity": "pizza_type",
+        "pizza_name": "plain",
+        "base_price": Decimal(9),
+        "category": "veg",
+    }
     flour = {"ingredient_id": 1, "ingredient_name": "flour", "unit": "kg"}
     recipe = {"entity": "pizza_recipe", "pizza_type_id": 1, "ingredient_id": 1}
     return write_sources(

@@ -1,6 +1,13 @@
 from pyspark.sql import functions as F
 
-from plumbline.operators.skew import hot_keys, join_children, lookup, per_key, salted_lookup
+from plumbline.operators.skew import (
+    hot_keys,
+    join_children,
+    join_many,
+    lookup,
+    per_key,
+    salted_lookup,
+)
 from tests.support import SPLIT_EARLY, assert_rows, configured, executed_plan, largest_share, table
 
 
@@ -64,6 +71,15 @@ def test_the_children_of_a_hot_key_are_spread_over_tasks(spark):
         assert largest_share(joined) < 0.2
 
 
+def test_a_key_with_many_rows_on_both_sides_is_joined_by_many_tasks(spark):
+    left = a_third_on_one_key(spark)
+    right = table(spark, "k bigint, w int", [(-1, 1), (-1, 2), (-1, 2), (1, 3), (None, 4)])
+    with configured(spark, {**SPLIT_EARLY, "spark.sql.adaptive.skewJoin.enabled": "false"}):
+        joined = join_many(left, right, ["k"])
+        assert_rows(joined.groupBy("w").count(), [(1, 30_000), (2, 60_000), (3, 10)])
+        assert joined.columns == ["k", "v", "w"] and largest_share(joined) < 0.2
+
+
 def test_work_per_key_gives_the_plain_result(spark, any_skew):
     keyless = [(None, n % 3) for n in range(9)]
     rows = table(spark, "k int, v int", [*keyless, (1, 1), (1, 1), (2, 5)])
