@@ -35,6 +35,7 @@ from plumbline.llm.tasks import (
     utf8,
     whole_groups,
 )
+from plumbline.llm.tiles import fair_share
 from plumbline.operators.skew import lookup
 from plumbline.session import shuffle_partitions
 from plumbline.sources.scratch import passing_results
@@ -58,13 +59,13 @@ class RepeatSearch:
         min_bytes: The length of a window.
         shard_bytes: About the most bytes in one suffix array. They need not fit in memory, but a
             task takes some 25 times as much spill disk, and small shards sort faster.
-        crowded_segments: How many different segments may share an anchor, and so a task.
+        crowded_segments: The most different segments that may share an anchor, and so a task.
         workspace: The memory that a task sorts in.
     """
 
     min_bytes: int = 400
     shard_bytes: int = 2 << 20
-    crowded_segments: int = 1_000
+    crowded_segments: int = 10_000
     workspace: Workspace = Workspace()
 
     def __post_init__(self) -> None:
@@ -86,11 +87,10 @@ def find_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Data
     key = [F.xxhash64("doc_id"), F.xxhash64(utf8("text"))]
     texts = docs.select(*key, utf8("text"), F.lit(False)).toDF(*KEY, "data", "is_copied")
     names = [spare_name(docs, name) for name in (*KEY, "repeats")]
-    covered = F.struct("start", (F.col("stop") + search.min_bytes - 1).alias("stop"))
+    places = math.ceil(search.min_bytes * (1 - ANCHOR_SHARE))
     with passing_results() as kept:
-        runs = _repeated_windows(texts, search, math.ceil(search.min_bytes * (1 - ANCHOR_SHARE)))
-        spans = runs.groupBy(*KEY).agg(let(F.sort_array(F.collect_set(covered)), _merged))
-        kept.append(found := store(spans.toDF(*names)))
+        kept.append(_repeated_spans(texts, search, places))
+    found = kept[0].toDF(*names)
     same_text = (key[0] == F.col(names[0])) & (key[1] == F.col(names[1]))
     joined = docs.join(found.hint("shuffle_hash"), same_text, "left")
     return joined.withColumn("repeats", F.coalesce(names[2], F.array())).drop(*names)
@@ -139,8 +139,8 @@ def _whole_characters(data: Column, spans: Column) -> Column:
     return F.transform(spans, widened)
 
 
-def _repeated_windows(texts: DataFrame, search: RepeatSearch, places: int) -> DataFrame:
-    """Per `KEY`, runs from `start` to `stop` of the positions at which repeated windows begin.
+def _repeated_spans(texts: DataFrame, search: RepeatSearch, places: int) -> DataFrame:
+    """Per `KEY` that has any, the stored `spans` of the bytes that repeated windows cover.
 
     `texts` has the bytes as `data`, and `is_copied` if they stand for several occurrences.
     """
@@ -149,8 +149,8 @@ def _repeated_windows(texts: DataFrame, search: RepeatSearch, places: int) -> Da
     segment_key = [F.xxhash64(F.lit(seed), "data").alias(name) for seed, name in enumerate(KEY)]
     segments = store(occurrences.groupBy("anchor", "data").agg(several).select("*", *segment_key))
 
-    anchors = segments.groupBy("anchor").count()
-    crowded = store(anchors.where((F.col("count") > search.crowded_segments) & (places > 1)))
+    is_crowded = F.col("count") > fair_share(segments, search.crowded_segments)
+    crowded = store(segments.groupBy("anchor").count().where(is_crowded & (places > 1)))
     ordinary = lookup(segments, crowded, ["anchor"], "left_anti")
     # Sorting takes long for its bytes, so the partitions are kept from being merged.
     dealt = ordinary.repartition(shuffle_partitions(texts.sparkSession), "anchor")
@@ -160,13 +160,18 @@ def _repeated_windows(texts: DataFrame, search: RepeatSearch, places: int) -> Da
         f"{KEY_SCHEMA}, start int, stop int",
     )
     if not crowded.isEmpty():
-        crowd = lookup(segments, crowded, ["anchor"], "left_semi").drop("anchor")
+        crowd = lookup(segments, crowded, ["anchor"], "left_semi").select(texts.columns)
         crowd = store(crowd.repartition(*KEY))
-        runs = runs.union(_repeated_windows(crowd, search, math.ceil(places / NARROWING)))
+        spans = _repeated_spans(crowd, search, math.ceil(places / NARROWING))
+        runs = runs.union(spans.select(*KEY, F.inline("spans")))
 
     placed = occurrences.select(F.struct(*KEY).alias("text"), "offset", *segment_key)
-    return lookup(placed, runs, KEY, "inner").select(
-        "text.*", *((F.col("offset") + F.col(end)).alias(end) for end in ("start", "stop"))
+    in_text = F.struct(*((F.col("offset") + F.col(end)).alias(end) for end in ("start", "stop")))
+    return store(
+        lookup(placed, store(runs), KEY, "inner")
+        .select("text.*", in_text.alias("span"))
+        .groupBy(*KEY)
+        .agg(let(F.sort_array(F.collect_set("span")), _merged).alias("spans"))
     )
 
 
@@ -217,8 +222,8 @@ def _search_shards(batches: Batches, search: RepeatSearch) -> Batches:
             copied = batch["is_copied"].to_numpy(zero_copy_only=False)
             all_copied = np.repeat(np.logical_and.reduceat(copied, groups[:-1]), np.diff(groups))
             whole = batch.filter(all_copied)
-            windows = Ragged.of_bytes(whole["data"]).lengths - search.min_bytes + 1
-            settled.append(_runs(whole, np.zeros_like(windows), windows))
+            sizes = Ragged.of_bytes(whole["data"]).lengths
+            settled.append(_runs(whole, np.zeros_like(sizes), sizes))
             yield batch.filter(~all_copied)
 
     def shard_of(batch: pa.RecordBatch) -> int:
@@ -239,7 +244,7 @@ def _runs(segments: pa.RecordBatch, starts: np.ndarray, stops: np.ndarray) -> pa
 
 
 def _search_shard(batches: Batches, search: RepeatSearch) -> Batches:
-    """Sort the suffixes of one shard's segments, and report the windows that equal another."""
+    """Sort the suffixes of one shard's segments, and report the bytes of repeated windows."""
     space, window, described = search.workspace, search.min_bytes, []
 
     def symbols() -> Iterator[np.ndarray]:
@@ -275,7 +280,7 @@ def _search_shard(batches: Batches, search: RepeatSearch) -> Batches:
         edges = np.flatnonzero(np.diff(weights[block] > 1, prepend=False, append=False))
         first, stop = edges[::2] + block.start, edges[1::2] + block.start
         rows = starts.searchsorted(first, "right") - 1
-        yield _runs(segments.take(rows), first - starts[rows], stop - starts[rows])
+        yield _runs(segments.take(rows), first - starts[rows], stop - starts[rows] + window - 1)
 
 
 def _merged(spans: Column) -> Column:
