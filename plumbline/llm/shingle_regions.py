@@ -34,6 +34,8 @@ BUCKET_TEXT_BYTES = 10 << 20
 PROBE_EVERY = 100
 PROBE_HITS = 3
 MAX_HOT_SHINGLES = 250_000
+# Each class of set sizes begins at this multiple of the one before.
+SIZE_CLASS_RATIO = 4
 
 
 class HotShingles(NamedTuple):
@@ -68,18 +70,24 @@ def first_regions(tallies: DataFrame, threshold: Fraction) -> DataFrame:
     """Rows of `region`, `doc_id` and `is_left`, such that every link joins a left row to another.
 
     Linked sets share at least `threshold` of either's shingles, and 2t / (1 + t) of the smaller
-    one's. So many must therefore rank at or after the first shingle that they share.
+    one's. So many must therefore rank at or after the first shingle that they share. Their sizes
+    are alike too, so each hub has a region per class of sizes, and the smaller set is the left one.
     """
     is_size = F.col("spread") == WHOLE_SET
     counts = (
         tallies.where(F.isnotnull("doc_id"))
         .groupBy("doc_id", "spread", "hub")
-        .agg(F.when(is_size, F.min("shingles")).otherwise(F.sum("shingles")).alias("shingles"))
+        .agg(
+            F.when(is_size, F.min("shingles")).otherwise(F.sum("shingles")).alias("shingles"),
+            F.max("shingles").alias("most"),
+        )
     )
     document = Window.partitionBy("doc_id")
     ranked = counts.withColumns(
         {
             "size": F.min(F.when(is_size, F.col("shingles"))).over(document),
+            # The same as `size`, unless several texts have this id.
+            "largest": F.max(F.when(is_size, F.col("most"))).over(document),
             "from_here": F.sum("shingles").over(document.orderBy(F.desc("spread"), F.desc("hub"))),
         }
     )
@@ -87,13 +95,22 @@ def first_regions(tallies: DataFrame, threshold: Fraction) -> DataFrame:
     def leaves_at_least(share: Fraction) -> Column:
         return F.col("from_here") * share.denominator >= F.col("size") * share.numerator
 
+    def size_class(size: Column) -> Column:
+        return F.floor(F.log(float(SIZE_CLASS_RATIO), F.greatest(size, F.lit(1))))
+
+    smallest_partner = F.floor(F.col("size") * threshold.numerator / threshold.denominator)
+    classes = F.sequence(size_class(smallest_partner), size_class(F.col("largest")))
+    is_own_class = F.col("class") >= size_class(F.col("size"))
+    is_left = is_own_class & leaves_at_least(2 * threshold / (1 + threshold))
     members = store(
         ranked.where(~is_size & leaves_at_least(threshold))
-        .groupBy("doc_id", F.col("hub").alias("region"))
-        .agg(F.max(leaves_at_least(2 * threshold / (1 + threshold))).alias("is_left"))
+        .withColumn("class", F.explode(classes))
+        .groupBy("doc_id", F.xxhash64("hub", "class").alias("region"))
+        .agg(F.max(is_left).alias("is_left"))
     )
-    joinable = members.groupBy("region").agg(((F.count("*") > 1) & F.max("is_left")).alias("is"))
-    return lookup(members, joinable.where(F.col("is")), ["region"], "left_semi")
+    has_pairs = ((F.count("*") > 1) & F.max("is_left")).alias("has_pairs")
+    joinable = members.groupBy("region").agg(has_pairs).where("has_pairs")
+    return lookup(members, joinable, ["region"], "left_semi")
 
 
 def _hot_shingles(probe: DataFrame, width: int) -> HotShingles:

@@ -147,6 +147,20 @@ def test_a_passage_in_every_document_brings_no_two_together(spark):
     assert rows_of(shingle_regions.first_regions(tallies, THRESHOLD)) == []
 
 
+def test_a_long_anthology_is_not_sent_to_the_regions_of_the_texts_it_quotes(spark):
+    parts = [prose(random.Random(seed), 100) for seed in range(40)]
+    texts = documents(spark, enumerate([*parts, " ".join(parts)]))
+    tallies = shingle_regions.tally_shingles(texts, 5)
+    assert rows_of(shingle_regions.first_regions(tallies, THRESHOLD)) == []
+
+
+def test_texts_of_very_few_different_words_and_all_lengths_are_grouped_exactly(spark):
+    chance = random.Random(9)
+    rows = [(n, " ".join(chance.choices("abcde", k=chance.randint(1, 24)))) for n in range(400)]
+    found = jaccard.group_near_duplicates(documents(spark, rows), JaccardJoin(shingle_words=2))
+    assert_rows(found, plain_groups(rows, width=2))
+
+
 def test_no_documents_give_no_groups_and_a_threshold_must_be_a_share(spark):
     assert jaccard.group_near_duplicates(documents(spark, [])).collect() == []
     with pytest.raises(ValueError):
