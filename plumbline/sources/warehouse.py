@@ -88,11 +88,9 @@ class StoredTable:
 
     def find(self, values: Sequence[object]) -> DataFrame:
         """The rows with one of the values in the layout's column, from just their partitions."""
-        column, kind = F.col(self.layout.column), self.schema[self.layout.column]
-        wanted = self.spark.range(0, 1, 1, 1).select(
-            F.explode(F.lit(list(values)).cast(f"array<{kind}>")).alias(self.layout.column)
-        )
-        is_wanted = column.isin(list(values)) | (column.isNull() & (None in values))
+        name, values = self.layout.column, list(values)
+        wanted = self.spark.tvf.explode(F.lit(values)).toDF(name)
+        is_wanted = F.col(name).isin(values) | (F.isnull(name) & (None in values))
         return self.read(wanted).where(is_wanted)
 
     def loads(self) -> list[Load]:
@@ -147,7 +145,9 @@ class StoredTable:
         reader = self.spark.read.schema(ddl(schema)).option("basePath", self.path)
         rows = reader.parquet(*[self.folder(load) for load in loads])
         if self.layout and touched_by is not None:
-            rows = rows.where(self.layout.touched_by(touched_by))
+            column = self.layout.column
+            values = touched_by.select(F.col(column).cast(self.schema[column]))
+            rows = rows.where(self.layout.touched_by(values))
         return rows if PART in self.schema else rows.drop(PART)
 
 
