@@ -35,17 +35,24 @@ IMPLIED_ENDS = {
 }
 # The parts of a page around its article, with the words of class, id and role that name them.
 FURNITURE = {
-    "menu": _words("breadcrumb breadcrumbs menu nav navbar navigation pager pagination toolbar"),
+    "menu": _words(
+        """breadcrumb breadcrumbs links menu nav navbar navigation pager pagination skip subnav
+        toolbar topnav"""
+    ),
     "header": _words("header masthead topbar"),
-    "footer": _words("contentinfo copyright footer legal"),
+    "footer": _words("colophon contentinfo copyright foot footer legal"),
     "sidebar": _words(
         """aside complementary popular recommended related share sharing side sidebar social tags
         teaser trending widget"""
     ),
-    "notice": _words("alert consent cookie cookies dialog gdpr modal notice paywall popup"),
+    "notice": _words(
+        "alert consent cookie cookies dialog disclaimer gdpr modal notice overlay paywall popup"
+    ),
     "advert": _words("ad ads adsbygoogle advert advertisement banner promo sponsor sponsored"),
     "form": _words("form login newsletter search signup subscribe"),
-    "comments": _words("comment comments discussion disqus replies reply respond responses"),
+    "comments": _words(
+        "comment commentlist comments discussion disqus replies reply respond responses"
+    ),
 }
 CONTENT_WORDS = _words("article content entry main post story")
 # A class with one of these words, like "has-sidebar", describes a wrapper and not a part.

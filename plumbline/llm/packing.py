@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.llm.arrays import Ragged, changes, offsets_of, ranges, run_offsets
+from plumbline.llm.arrays import Ragged, offsets_of, ranges, run_offsets
 from plumbline.llm.bpe import Tokenizer
 from plumbline.llm.tasks import Batches, map_batches, portions, ship_library, store, utf8
 
@@ -95,8 +95,8 @@ def pack_documents(
         return placed.append_column("offset", pa.array(offsets))
 
     ship_library(docs.sparkSession)
-    ticket = F.xxhash64("doc_id", "piece", "ids_crc32", "repeat")
-    dealt = pieces.withColumn("group", F.pmod(ticket, F.lit(groups))).drop("repeat")
+    ticket = F.xxhash64("doc_id", "piece", "ids_crc32", "salt")
+    dealt = pieces.withColumn("group", F.pmod(ticket, F.lit(groups))).drop("salt")
     schema = f"{_piece_schema(keep_ids)}, sequence_id bigint, offset bigint"
     return dealt.groupBy("group").applyInArrow(pack_group, schema)
 
@@ -144,7 +144,7 @@ def _piece_schema(keep_ids: bool) -> str:
 def _pieces(
     docs: DataFrame, tokenizer: Tokenizer, end_id: int, longest: int, keep_ids: bool
 ) -> DataFrame:
-    """The pieces, each with a `repeat` number that lets copies of one row go to several groups."""
+    """The pieces, with a `salt` that lets the copies of a row go to different groups."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def cut(batches: Batches) -> Batches:
@@ -156,8 +156,9 @@ def _pieces(
             piece = ranges(0, full_pieces + 1)
             length = np.where(piece == 0, rest[row] + 1, longest)
             bounds = offsets_of(length)
+            holders = np.unique_all(batch["doc_id"].fill_null(0).to_numpy())
             columns = {
-                "repeat": _repeats_before(batch["doc_id"].fill_null(0).to_numpy())[row],
+                "is_repeated": holders.counts[holders.inverse_indices][row] > 1,
                 "doc_id": batch["doc_id"].take(row),
                 "piece": piece.astype(np.int32),
                 "start": rest[row] + 1 + piece * longest - length,
@@ -169,12 +170,6 @@ def _pieces(
             yield pa.record_batch(columns)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"))
-    return map_batches(texts, cut, f"repeat bigint, {_piece_schema(keep_ids)}")
-
-
-def _repeats_before(values: np.ndarray) -> np.ndarray:
-    """How often each value has come before."""
-    order, places = np.argsort(values, kind="stable"), np.arange(len(values))
-    repeats = np.empty_like(places)
-    repeats[order] = places - np.maximum.accumulate(places * changes(values[order]))
-    return repeats
+    pieces = map_batches(texts, cut, f"is_repeated boolean, {_piece_schema(keep_ids)}")
+    salt = F.when(F.col("is_repeated"), F.monotonically_increasing_id()).otherwise(0)
+    return pieces.withColumn("salt", salt).drop("is_repeated")
