@@ -6,15 +6,14 @@ least length that counts. Texts are cut into segments of windows with one anchor
 segments are sharded by anchor. All occurrences of a window thus meet in one shard, and a segment
 whose anchor is unique in the corpus need not be sent at all.
 
-Copies of a segment are sent once, with their count. An anchor with very many different segments,
-as at the edge of a common passage, is not given to one task: its segments are treated as a corpus
-of their own, with longer anchors. Once the anchor is the whole window, it has only one segment.
+Copies of a segment are sent once. An anchor with very many different segments, as at the edge of a
+common passage, is salted over several shards. What one of those can't settle is left over, with
+each window once, and the leftovers are searched as a corpus of their own, with longer anchors. Once
+the anchor is the whole window, it has only one segment.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -22,27 +21,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.llm.anchors import segments_of
-from plumbline.llm.arrays import Ragged, offsets_of
-from plumbline.llm.expressions import let
+from plumbline.llm.arrays import Ragged
+from plumbline.llm.expressions import let, scan
 from plumbline.llm.external import Workspace
-from plumbline.llm.induced_sort import sorted_suffixes
-from plumbline.llm.tasks import (
-    Batches,
-    map_batches,
-    portions,
-    spare_name,
-    store,
-    utf8,
-    whole_groups,
-)
+from plumbline.llm.shard_search import FINDINGS_SCHEMA, KEY, KEY_SCHEMA, search_shards
+from plumbline.llm.tasks import Batches, map_batches, portions, spare_name, store, utf8
 from plumbline.llm.tiles import fair_share
 from plumbline.operators.skew import lookup
 from plumbline.session import shuffle_partitions
 from plumbline.sources.scratch import passing_results
 
-# Two hashes that together identify a text.
-KEY = ["key_1", "key_2"]
-KEY_SCHEMA = "key_1 bigint, key_2 bigint"
 # The first anchors' share of a window. Longer ones are more often unique but make more segments.
 ANCHOR_SHARE = 0.36
 # Each level of longer anchors divides the number of places for an anchor in its window by this.
@@ -59,7 +47,7 @@ class RepeatSearch:
         min_bytes: The length of a window.
         shard_bytes: About the most bytes in one suffix array. They need not fit in memory, but a
             task takes some 25 times as much spill disk, and small shards sort faster.
-        crowded_segments: The most different segments that may share an anchor, and so a task.
+        crowded_segments: About the most segments of one anchor that go to one task.
         workspace: The memory that a task sorts in.
     """
 
@@ -146,33 +134,54 @@ def _repeated_spans(texts: DataFrame, search: RepeatSearch, places: int) -> Data
     """
     occurrences = store(_shared_segments(texts, search.min_bytes, places))
     several = ((F.count("*") > 1) | F.max("is_copied")).alias("is_copied")
-    segment_key = [F.xxhash64(F.lit(seed), "data").alias(name) for seed, name in enumerate(KEY)]
-    segments = store(occurrences.groupBy("anchor", "data").agg(several).select("*", *segment_key))
-
-    is_crowded = F.col("count") > fair_share(segments, search.crowded_segments)
-    crowded = store(segments.groupBy("anchor").count().where(is_crowded & (places > 1)))
-    ordinary = lookup(segments, crowded, ["anchor"], "left_anti")
-    # Sorting takes long for its bytes, so the partitions are kept from being merged.
-    dealt = ordinary.repartition(shuffle_partitions(texts.sparkSession), "anchor")
-    runs = map_batches(
-        dealt.sortWithinPartitions("anchor"),
-        lambda batches: _search_shards(batches, search),
-        f"{KEY_SCHEMA}, start int, stop int",
+    segments = store(occurrences.groupBy("anchor", "data").agg(several).select("*", *_data_key()))
+    most = fair_share(segments, search.crowded_segments) if places > 1 else None
+    found = store(
+        map_batches(
+            _dealt(segments, most),
+            lambda batches: search_shards(
+                batches, search.min_bytes, search.shard_bytes, search.workspace
+            ),
+            FINDINGS_SCHEMA,
+        )
     )
-    if not crowded.isEmpty():
-        crowd = lookup(segments, crowded, ["anchor"], "left_semi").select(texts.columns)
-        crowd = store(crowd.repartition(*KEY))
-        spans = _repeated_spans(crowd, search, math.ceil(places / NARROWING))
-        runs = runs.union(spans.select(*KEY, F.inline("spans")))
-
-    placed = occurrences.select(F.struct(*KEY).alias("text"), "offset", *segment_key)
-    in_text = F.struct(*((F.col("offset") + F.col(end)).alias(end) for end in ("start", "stop")))
-    return store(
-        lookup(placed, store(runs), KEY, "inner")
-        .select("text.*", in_text.alias("span"))
-        .groupBy(*KEY)
-        .agg(let(F.sort_array(F.collect_set("span")), _merged).alias("spans"))
+    runs = found.where(F.isnull("data")).drop("data")
+    leftovers = found.where(F.isnotnull("data")).withColumnRenamed("start", "offset")
+    if not leftovers.isEmpty():
+        as_texts = leftovers.select(*_data_key(), "data", F.lit(False).alias("is_copied"))
+        spans = _repeated_spans(as_texts, search, math.ceil(places / NARROWING))
+        runs = store(runs.union(_in_whole(leftovers, spans.select(*KEY, F.inline("spans")))))
+
+    in_order = F.sort_array(F.collect_set(F.struct("start", "stop")))
+    by_text = _in_whole(occurrences, runs).groupBy(*KEY)
+    return store(by_text.agg(let(in_order, _merged).alias("spans")))
+
+
+def _data_key() -> list[Column]:
+    return [F.xxhash64(F.lit(seed), "data").alias(name) for seed, name in enumerate(KEY)]
+
+
+def _in_whole(parts: DataFrame, runs: DataFrame) -> DataFrame:
+    """Move the runs that were found in each part's `data` to its `offset` in the whole text."""
+    placed = parts.select(F.struct(*KEY).alias("whole"), "offset", *_data_key())
+    ends = [(F.col("offset") + F.col(end)).alias(end) for end in ("start", "stop")]
+    return lookup(placed, runs, KEY, "inner").select("whole.*", *ends)
+
+
+def _dealt(segments: DataFrame, most: int | None) -> DataFrame:
+    """The segments by `group`: their anchor, or a salted part of one with more than `most`."""
+    parts = F.ceil(F.count("*") / most) if most else F.lit(1)
+    crowded = store(segments.groupBy("anchor").agg(parts.alias("parts")).where("parts > 1"))
+    grouped = lookup(segments, crowded, ["anchor"]).select(
+        F.xxhash64("anchor", F.pmod(KEY[0], "parts")).alias("group"),
+        F.isnotnull("parts").alias("is_salted"),
+        "is_copied",
+        "data",
+        *KEY,
     )
+    # Sorting takes long for its bytes, so the partitions are kept from being merged.
+    partitions = shuffle_partitions(segments.sparkSession)
+    return grouped.repartition(partitions, "group").sortWithinPartitions("group")
 
 
 def _shared_segments(texts: DataFrame, window: int, places: int) -> DataFrame:
@@ -209,88 +218,20 @@ def _cuts_with_bytes(data: Column) -> Column:
     )
 
 
-def _search_shards(batches: Batches, search: RepeatSearch) -> Batches:
-    """Cut segments that are sorted by anchor into shards between anchors, and search each.
-
-    An anchor whose segments all have copies leaves nothing to decide and takes no room in a shard.
-    """
-    settled, passed = [], 0
-
-    def undecided() -> Batches:
-        slices = portions(batches, "data", search.workspace.block)
-        for batch, groups in whole_groups(slices, "anchor"):
-            copied = batch["is_copied"].to_numpy(zero_copy_only=False)
-            all_copied = np.repeat(np.logical_and.reduceat(copied, groups[:-1]), np.diff(groups))
-            whole = batch.filter(all_copied)
-            sizes = Ragged.of_bytes(whole["data"]).lengths
-            settled.append(_runs(whole, np.zeros_like(sizes), sizes))
-            yield batch.filter(~all_copied)
-
-    def shard_of(batch: pa.RecordBatch) -> int:
-        nonlocal passed
-        passed += batch["data"].nbytes
-        return passed // search.shard_bytes
-
-    for _, shard in groupby(undecided(), shard_of):
-        yield from _search_shard(shard, search)
-        if settled:
-            yield pa.concat_batches(settled)
-            settled.clear()
-
-
-def _runs(segments: pa.RecordBatch, starts: np.ndarray, stops: np.ndarray) -> pa.RecordBatch:
-    ends = {"start": starts.astype(np.int32), "stop": stops.astype(np.int32)}
-    return pa.record_batch({name: segments[name] for name in KEY} | ends)
-
-
-def _search_shard(batches: Batches, search: RepeatSearch) -> Batches:
-    """Sort the suffixes of one shard's segments, and report the bytes of repeated windows."""
-    space, window, described = search.workspace, search.min_bytes, []
-
-    def symbols() -> Iterator[np.ndarray]:
-        for batch in batches:
-            data = Ragged.of_bytes(batch["data"])
-            described.append(batch.drop_columns("data").append_column("size", data.lengths))
-            shifted = data.values.astype(np.uint16) + FIRST_BYTE
-            yield np.insert(shifted, data.offsets[1:], END_OF_SEGMENT)
-        yield np.zeros(1, np.uint16)
-
-    text = space.spill(symbols(), np.uint16)
-    segments = pa.concat_batches(described)
-    starts = offsets_of(segments["size"].to_numpy() + 1)
-
-    # How many occurrences the window at each position stands for: none, one or several.
-    weights = space.zeros(len(text), np.uint8)
-    copied = segments["is_copied"].to_numpy(zero_copy_only=False)
-    for start, stop, is_copied in zip(starts[:-1], starts[1:] - window, copied, strict=True):
-        weights[start:stop] = 1 + is_copied
-
-    # Equal windows are a stretch of the suffix array in which no common prefix is too short.
-    stretch, last_window, last_stretch = 0, 0, -1
-    for positions, common in sorted_suffixes(text, FIRST_BYTE + 256, window, space):
-        stretches = stretch + np.cumsum(common < window)
-        is_window, stretch = weights[positions] > 0, stretches[-1]
-        windows = np.append(last_window, positions[is_window])
-        stretches = np.append(last_stretch, stretches[is_window])
-        equal = np.flatnonzero(stretches[1:] == stretches[:-1])
-        weights[windows[equal]] = weights[windows[equal + 1]] = 2
-        last_window, last_stretch = windows[-1], stretches[-1]
-
-    for block in space.blocks(len(text)):
-        edges = np.flatnonzero(np.diff(weights[block] > 1, prepend=False, append=False))
-        first, stop = edges[::2] + block.start, edges[1::2] + block.start
-        rows = starts.searchsorted(first, "right") - 1
-        yield _runs(segments.take(rows), first - starts[rows], stop - starts[rows] + window - 1)
-
-
 def _merged(spans: Column) -> Column:
-    """Join the spans that touch or overlap. Their starts ascend, and so do their stops."""
+    """Join the spans that touch or overlap. They are sorted by start."""
+
+    def joined(starts: Column, reached: Column) -> Column:
+        def is_gap_before(at: Column) -> Column:
+            return F.coalesce(F.get(reached, at - 1) < F.get(starts, at), F.lit(True))
 
-    def apart(earlier: Column, later: Column) -> Column:
-        return F.coalesce(earlier["stop"] < later["start"], F.lit(True))
+        opening = F.filter(starts, lambda _, at: is_gap_before(at))
+        closing = F.filter(reached, lambda _, at: is_gap_before(at + 1))
+        return F.zip_with(
+            opening, closing, lambda a, b: F.struct(a.alias("start"), b.alias("stop"))
+        )
 
-    opening = F.filter(spans, lambda span, at: apart(F.get(spans, at - 1), span))
-    closing = F.filter(spans, lambda span, at: apart(span, F.get(spans, at + 1)))
-    return F.zip_with(
-        opening, closing, lambda a, b: F.struct(a["start"].alias("start"), b["stop"].alias("stop"))
+    furthest = scan(spans["stop"], F.greatest)
+    return let(
+        spans["start"], lambda starts: let(furthest, lambda reached: joined(starts, reached))
     )
