@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 from threading import Lock
 from uuid import uuid4
@@ -22,13 +23,17 @@ from plumbline.sources.scratch import materialize, scratch_folder
 
 # How much text is turned into arrays at a time. The arrays take some twenty times as much memory.
 PORTION_BYTES = 2 << 20
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# These hold while a step is stored, unless the session has values of its own.
+STEP_OPTIONS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * PORTION_BYTES),
+}
 
 Batches = Iterator[pa.RecordBatch]
 
 _lock = Lock()
 _shipped_to: WeakSet = WeakSet()
-_stores_running: Counter = Counter()
+_borrowers: Counter = Counter()
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -52,23 +57,31 @@ def store(rows: DataFrame) -> DataFrame:
     """Compute the rows into the shared checkpoint folder, and free the shuffles that led to them.
 
     Spark would otherwise keep the shuffle files of every step until some garbage collection, and a
-    job of many steps would need disk for all of them at once.
+    job of many steps would need disk for all of them at once. Small Arrow batches meanwhile keep
+    down the memory that executors need outside their heap.
     """
-    spark = rows.sparkSession
+    with _step_options(rows.sparkSession):
+        return materialize(rows)
+
+
+@contextmanager
+def _step_options(spark: SparkSession) -> Iterator[None]:
+    """Set the `STEP_OPTIONS` that are unset, until the last thread that needs them is done."""
     with _lock:
-        borrowed = _stores_running[spark] or spark.conf.get(SHUFFLE_CLEANUP, None) is None
-        if borrowed:
-            _stores_running[spark] += 1
-            spark.conf.set(SHUFFLE_CLEANUP, "true")
+        unset = [name for name in STEP_OPTIONS if spark.conf.get(name, None) is None]
+        borrowed = [name for name in STEP_OPTIONS if name in unset or _borrowers[spark, name]]
+        for name in borrowed:
+            _borrowers[spark, name] += 1
+            spark.conf.set(name, STEP_OPTIONS[name])
     try:
-        return materialize(rows)
+        yield
     finally:
-        if borrowed:
-            with _lock:
-                _stores_running[spark] -= 1
-                if not _stores_running[spark]:
-                    del _stores_running[spark]
-                    spark.conf.unset(SHUFFLE_CLEANUP)
+        with _lock:
+            for name in borrowed:
+                _borrowers[spark, name] -= 1
+                if not _borrowers[spark, name]:
+                    del _borrowers[spark, name]
+                    spark.conf.unset(name)
 
 
 def utf8(column: str) -> Column:

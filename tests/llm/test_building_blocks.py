@@ -91,7 +91,7 @@ def test_each_left_member_meets_each_right_member_in_one_tile(spark):
 
 def test_storing_leaves_the_sessions_options_as_they_were(spark):
     assert tasks.store(spark.range(9).repartition(2)).count() == 9
-    assert spark.conf.get(tasks.SHUFFLE_CLEANUP, None) is None
+    assert all(spark.conf.get(name, None) is None for name in tasks.STEP_OPTIONS)
 
 
 def test_executors_get_the_library_from_the_shared_folder(spark):
