@@ -1,6 +1,7 @@
 """Linking records of two tables that have no usable key, by a similarity learned from known pairs.
 
 A record is a struct with an `id` and the array `cells` that `Linker.cells` makes of its columns.
+Any further fields tell an exact copy from a record that is merely alike in every cell.
 """
 
 from collections.abc import Sequence
@@ -103,7 +104,7 @@ class Linker:
             for name in left.schema["left"].dataType["id"].dataType.names
         ]
         merit = F.struct(
-            F.col("left.cells") == F.col("right.cells"),
+            F.col("left").dropFields("id") == F.col("right").dropFields("id"),
             "probability",
             sum(same_fields),
             -F.col("twin_gap"),

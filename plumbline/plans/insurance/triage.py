@@ -231,7 +231,9 @@ def link_unmatched_rows(
     the other columns that differ.
     """
     linker = Linker(LINK_COLUMNS, LINK_SIGNATURES)
-    record = F.struct(F.struct(*LINK_ID).alias("id"), linker.cells().alias("cells"))
+    content = F.xxhash64(F.to_json(packed(c for c in COMPARED_COLUMNS if c not in BUSINESS_KEY)))
+    fields = {"id": F.struct(*LINK_ID), "cells": linker.cells(), "content": content}
+    record = F.struct(*named(fields))
     stacked = compare_items(spark, source_dir, settings).stacked(COMPARED_COLUMNS)
     records = materialize(stacked.select("side", *LINK_ID, record.alias("record")).distinct())
     qa, dev = (records.where(F.col("side") == side) for side in ("QA", "DEV"))
