@@ -57,22 +57,23 @@ def rebuilt_items(
     """
     mapped = [mapping.ITEM_SOURCES[name] for name in columns if name in mapping.ITEM_SOURCES]
     needed = {"pol_item_ins": [*LOCATION_KEY, "sch_no", *mapped]}
-    raw = {name: read_table(spark, source_dir, name) for name in STAGING_TABLES}
+    probed = staging or {name: read_table(spark, source_dir, name) for name in RECORD_RULES}
     quotes = _quote_records(spark, source_dir, settings.source_system)
-    hot = _hot_keys(staging or raw, quotes, ["pol_cov_coding", "ii_rec"])
-    staging = raw | dict(
-        staging
-        or {
-            name: kept_records(spark, source_dir, name, settings.start_date, needed.get(name))
-            for name in RECORD_RULES
-        }
-    )
+    hot = _hot_keys(probed, quotes, ["pol_cov_coding", "ii_rec"])
+    staging = staging or {
+        name: kept_records(spark, source_dir, name, settings.start_date, needed.get(name))
+        for name in RECORD_RULES
+    }
+    staging = {"pol_ver": read_table(spark, source_dir, "pol_ver"), **staging}
     coverages = _kept_coverages(staging["pol_cov_coding"], staging["pol_cov_amts"])
 
-    # Headers and addresses are found for the bare keys. The wide columns join them afterwards.
     items = _scheduled(staging["pol_item_ins"], columns)
-    placed = _place(items.select(*ITEM_KEY, "pol_ver_planloc_no"), staging, quotes, hot)
-    rows = _join_one(placed, items.drop("pol_ver_planloc_no"), hot)
+    if mapping.DESCRIPTIONS.keys().isdisjoint(columns):
+        rows = _place(items, staging, quotes, hot)
+    else:
+        # Headers and addresses are found for the bare keys. The wide columns join them afterwards.
+        placed = _place(items.select(*ITEM_KEY, "pol_ver_planloc_no"), staging, quotes, hot)
+        rows = _join_one(placed, items.drop("pol_ver_planloc_no"), hot)
     return _in_target_shape(_complete(rows, coverages, staging, quotes, hot), settings, columns)
 
 
