@@ -8,7 +8,17 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumbline.sources.files import make_temporary_folder, remove_temporary_folder
+from plumbline.sources.files import make_temporary_folder, qualified, remove_temporary_folder
+
+# A result is read only once its write has returned, so it needs no file that marks it complete.
+WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+# In a mounted folder, Hadoop adds a checksum file to every file and, without its native library,
+# starts a `chmod` process for each. These options leave the checking to Parquet's page checksums.
+MOUNTED_FOLDER_OPTIONS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+READ_OPTIONS = {"parquet.page.verify-checksum.enabled": "true"}
 
 # The results that `materialize` has stored in the innermost `passing_results` block, by folder.
 _passing: ContextVar[dict[str, DataFrame] | None] = ContextVar("passing", default=None)
@@ -40,8 +50,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.parquet(f"{folder}/rows")
-    stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    writer = rows.write.options(**WRITE_OPTIONS)
+    if qualified(spark, folder).startswith("file:"):
+        writer = writer.options(**MOUNTED_FOLDER_OPTIONS)
+    writer.parquet(f"{folder}/rows")
+    stored = spark.read.schema(rows.schema).options(**READ_OPTIONS).parquet(f"{folder}/rows")
     if (made := _passing.get()) is not None:
         made[folder] = stored
     return stored

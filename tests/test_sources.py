@@ -67,6 +67,18 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert all(urlparse(f).path.startswith(urlparse(shared).path) for f in stored.inputFiles())
 
 
+def test_an_intermediate_result_has_no_side_files_and_damage_to_it_is_noticed(spark):
+    with configured(spark, {"spark.sql.parquet.compression.codec": "none"}):
+        stored = materialize(spark.range(10_000, numPartitions=1))
+    (file,) = Path(urlparse(stored.inputFiles()[0]).path).parent.iterdir()
+    # This damage is made up for the test: one bit of a value is flipped.
+    content = bytearray(file.read_bytes())
+    content[len(content) // 2] ^= 1
+    file.write_bytes(content)
+    with pytest.raises(Exception, match="CRC checksum verification failed"):
+        stored.collect()
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
