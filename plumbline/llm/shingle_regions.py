@@ -17,7 +17,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import total
 from plumbline.llm.arrays import HashIndex, Ragged, mix, run_offsets
 from plumbline.llm.tasks import Batches, map_batches, portions, store
 from plumbline.llm.words import shingle_sets
@@ -53,10 +52,9 @@ def tally_shingles(texts: DataFrame, width: int) -> DataFrame:
     and that `hub`. Such rows add up. There is also one `WHOLE_SET` row per input row.
     """
     spark = texts.sparkSession
-    probe = store(texts.sample(1 / PROBE_EVERY, seed=0))
-    text_bytes = probe.agg(total(F.length("text"))).first()[0] * PROBE_EVERY
+    text_bytes, hot_shingles = _probe(texts, width)
     buckets = max(math.ceil(text_bytes / BUCKET_TEXT_BYTES), shuffle_partitions(spark))
-    hot = spark.sparkContext.broadcast(_hot_shingles(probe, width))
+    hot = spark.sparkContext.broadcast(hot_shingles)
 
     def deal(batches: Batches) -> Batches:
         for batch in portions(batches, "text"):
@@ -113,13 +111,19 @@ def first_regions(tallies: DataFrame, threshold: Fraction) -> DataFrame:
     return lookup(members, joinable, ["region"], "left_semi")
 
 
-def _hot_shingles(probe: DataFrame, width: int) -> HotShingles:
+def _probe(texts: DataFrame, width: int) -> tuple[int, HotShingles]:
+    """Estimate, in one job, the bytes of all texts and which shingles are hot."""
+    probed_bytes = texts.sparkSession.sparkContext.accumulator(0)
+
     def postings(batches: Batches) -> Batches:
         for batch in portions(batches, "text"):
-            sets = shingle_sets(Ragged.of_bytes(batch["text"]), width)
+            data = Ragged.of_bytes(batch["text"])
+            probed_bytes.add(len(data.values))
+            sets = shingle_sets(data, width)
             holders = batch["doc_id"].fill_null(0).take(sets.row_of_values())
             yield pa.record_batch({"shingle": sets.values.view(np.int64), "doc_id": holders})
 
+    probe = texts.sample(1 / PROBE_EVERY, seed=0)
     found = (
         map_batches(probe, postings, "shingle bigint, doc_id bigint")
         .groupBy("shingle")
@@ -130,7 +134,8 @@ def _hot_shingles(probe: DataFrame, width: int) -> HotShingles:
         .toArrow()
     )
     shingles, hits, hubs = (column.to_numpy() for column in found.columns)
-    return HotShingles(HashIndex(shingles), hits * PROBE_EVERY, hubs)
+    hot = HotShingles(HashIndex(shingles), hits * PROBE_EVERY, hubs)
+    return probed_bytes.value * PROBE_EVERY, hot
 
 
 def _deal(batch: pa.RecordBatch, width: int, hot: HotShingles, buckets: int) -> pa.Table:

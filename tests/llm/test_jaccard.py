@@ -147,6 +147,14 @@ def test_a_passage_in_every_document_brings_no_two_together(spark):
     assert rows_of(shingle_regions.first_regions(tallies, THRESHOLD)) == []
 
 
+def test_more_text_is_counted_in_more_buckets(spark, monkeypatch):
+    rows = [(n, prose(random.Random(n), 50)) for n in range(300)]
+    text_bytes = sum(len(text.encode()) for _, text in rows)
+    monkeypatch.setattr(shingle_regions, "PROBE_EVERY", 1)
+    monkeypatch.setattr(shingle_regions, "BUCKET_TEXT_BYTES", text_bytes // 10 + 1)
+    assert len(shingle_regions.tally_shingles(documents(spark, rows), 5).inputFiles()) == 10
+
+
 def test_a_long_anthology_is_not_sent_to_the_regions_of_the_texts_it_quotes(spark):
     parts = [prose(random.Random(seed), 100) for seed in range(40)]
     texts = documents(spark, enumerate([*parts, " ".join(parts)]))
