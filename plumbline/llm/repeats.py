@@ -35,8 +35,6 @@ from plumbline.sources.scratch import passing_results
 ANCHOR_SHARE = 0.36
 # Each level of longer anchors divides the number of places for an anchor in its window by this.
 NARROWING = 16
-# In a shard, 0 ends the text, 1 ends a segment, and bytes follow.
-END_OF_SEGMENT, FIRST_BYTE = 1, 2
 
 
 @dataclass(frozen=True)
