@@ -4,6 +4,9 @@ Each distinct vector is coded in the inverted list of its nearest centroid, and
 the next nearest ones. Table lookups give its distance to the coded points. That differs from the
 true distance by at most the code's error, which is stored, so the codes never discard a link; only
 a list that is not probed can hide one. What passes is reranked by the exact cosine.
+
+Two things keep such misses rare at any size. A crowd of near copies has a single list, which tiles
+spread over many tasks, and the number of probes is measured on vectors held out of the fit.
 """
 
 import math
@@ -28,6 +31,8 @@ from plumbline.operators.skew import lookup
 
 # Widens the filter on squared distances by more than single precision can narrow it.
 ROUNDING = 1e-4
+# A tenth of the sample, but no more than this, is held out to measure how many probes it takes.
+MAX_HELD_OUT = 2_000
 
 
 @dataclass(frozen=True)
@@ -36,8 +41,9 @@ class CosineSearch:
 
     Attributes:
         threshold: The least cosine of a link.
-        lists: The number of inverted lists; by default the root of the number of distinct vectors.
-        probes: How many lists a vector asks. A link is found if either end asks the other's list.
+        lists: The most inverted lists; by default the root of the number of distinct vectors.
+        probes: The fewest lists a vector asks. A link is found if either end asks the other's list.
+        recall: More lists are asked if it takes more to find this share of the weakest links.
         subspace_width: How many coordinates share one byte of a code.
         sample_size: The most vectors that the index is fitted to, and so the most lists.
         tile_size: About the most vectors on one side of a task's comparison.
@@ -46,6 +52,7 @@ class CosineSearch:
     threshold: float = 0.95
     lists: int | None = None
     probes: int = 8
+    recall: float = 0.98
     subspace_width: int = 8
     sample_size: int = 100_000
     tile_size: int = 1024
@@ -126,11 +133,12 @@ def _distinct(rows: DataFrame) -> DataFrame:
 
 def _search(distinct: DataFrame, search: CosineSearch) -> DataFrame:
     """Rows that add up to each vector's `links`, with `partner` ids that connect the same ones."""
-    quantizer = distinct.sparkSession.sparkContext.broadcast(_fit(distinct, search))
+    fitted, lists_asked = _fit(distinct, search)
+    quantizer = distinct.sparkSession.sparkContext.broadcast(fitted)
 
     def encode(embeddings: pa.Array) -> dict[str, pa.Array]:
         points = _points(embeddings, quantizer.value.width)
-        probes = quantizer.value.probes(points, search.probes)
+        probes = quantizer.value.probes(points, lists_asked)
         codes, errors = quantizer.value.encode(points, probes[:, 0])
         steps = np.arange(len(points) + 1)
         return {
@@ -170,14 +178,20 @@ def _search(distinct: DataFrame, search: CosineSearch) -> DataFrame:
     return map_batches(tiles, search_tiles, schema)
 
 
-def _fit(distinct: DataFrame, search: CosineSearch) -> ProductQuantizer:
+def _fit(distinct: DataFrame, search: CosineSearch) -> tuple[ProductQuantizer, int]:
+    """The index, and how many of its lists each vector has to ask."""
     sample = bounded_sample(distinct, search.sample_size, "digest")
     drawn = sample.select(F.xxhash64("digest").alias("lot"), "embedding").toArrow().sort_by("lot")
     embeddings = drawn["embedding"].combine_chunks() if len(drawn) else pa.array([[1.0]])
     subspaces = math.ceil(np.median(pc.list_value_length(embeddings)) / search.subspace_width)
     points = _points(embeddings, subspaces * search.subspace_width)
     lists = search.lists or math.isqrt(distinct.count()) + 1
-    return ProductQuantizer.fit(points, lists, search.subspace_width)
+    held_out, learned = np.split(points, [min(len(points) // 10, MAX_HELD_OUT)])
+    # In a crowd, the mean squared distance is at most twice that of the weakest link.
+    crowd_cosine = 2 * search.threshold - 1
+    quantizer = ProductQuantizer.fit(learned, lists, search.subspace_width, crowd_cosine)
+    needed = quantizer.probes_needed(held_out, search.threshold, search.recall)
+    return quantizer, max(search.probes, needed)
 
 
 def _tiles(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -213,12 +227,20 @@ def _links(
     rows, columns = np.nonzero(reranked)
     a, b = asking[columns], listed[rows]
 
-    probes = _matrix(tile["probes"])
     rank = np.lexsort([half.to_numpy() for half in tile["digest"].flatten()]).argsort()
-    ours = (rank[a] < rank[b]) | (probes[b] != probes[a, :1]).all(axis=1)
+    ours = (rank[a] < rank[b]) | ~_asks_list_of(_matrix(tile["probes"]), b, a)
     return a[ours], b[ours]
 
 
+def _asks_list_of(probes: np.ndarray, askers: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Whether each asker probes its owner's list, in memory that more probes don't multiply."""
+    homes, home_of = np.unique(probes[:, 0], return_inverse=True)
+    rows, places = np.nonzero(np.isin(probes, homes))
+    asks = np.zeros((len(probes), len(homes)), bool)
+    asks[rows, homes.searchsorted(probes[rows, places])] = True
+    return asks[askers, home_of[owners]]
+
+
 def _matrix(lists: pa.Array) -> np.ndarray:
     """Lists of one length as the rows of a matrix."""
     return lists.flatten().to_numpy().reshape(len(lists), -1)

@@ -22,9 +22,14 @@ class ProductQuantizer:
     codebooks: np.ndarray
 
     @classmethod
-    def fit(cls, sample: np.ndarray, lists: int, subspace_width: int) -> "ProductQuantizer":
-        """Learn from a sample in random order, whose width is a multiple of `subspace_width`."""
-        centroids = _k_means(sample, lists)
+    def fit(
+        cls, sample: np.ndarray, lists: int, subspace_width: int, crowd_cosine: float = np.inf
+    ) -> "ProductQuantizer":
+        """Learn from unit vectors in random order, whose width is a multiple of `subspace_width`.
+
+        Lists whose vectors have, on average, `crowd_cosine` or more with each other become one.
+        """
+        centroids = _one_per_crowd(_k_means(sample, lists), crowd_cosine)
         sample = sample[: CODEWORDS * POINTS_PER_CENTRE]
         residuals = sample - centroids[_nearest(sample, centroids)]
         parts = np.split(residuals, sample.shape[1] // subspace_width, axis=1)
@@ -43,6 +48,26 @@ class ProductQuantizer:
             found.append(distances.argpartition(range(min(count, len(self.centroids))))[:, :count])
         return np.concatenate(found)
 
+    def probes_needed(self, points: np.ndarray, cosine: float, recall: float) -> int:
+        """How many lists must be asked to find the share `recall` of the pairs at that cosine.
+
+        The `points` are unit vectors in random order that were not learned from. Each is paired
+        with itself turned towards another, so that pairs differ in the ways that the data does.
+        """
+        if not len(points):
+            return 1
+        others = np.roll(points, 1, axis=0)
+        aside = others - points * (others * points).sum(axis=1, keepdims=True)
+        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), np.finfo(np.float32).eps)
+        partners = cosine * points + max(1 - cosine**2, 0) ** 0.5 * aside
+        needed = []
+        for pairs in _blocks(np.stack([points, partners], axis=1), 2 * len(self.centroids)):
+            distances = _distances_less_norm(pairs.swapaxes(0, 1), self.centroids)
+            other_home = distances.argmin(axis=2, keepdims=True)[::-1]
+            no_farther = distances <= np.take_along_axis(distances, other_home, axis=2)
+            needed.append(no_farther.sum(axis=2).min(axis=0))
+        return int(np.quantile(np.concatenate(needed), recall, method="higher"))
+
     def encode(self, points: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The codes of the points' residuals, and how far each code is from its point."""
         parts = np.split(points - self.centroids[lists], len(self.codebooks), axis=1)
@@ -74,6 +99,19 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([_distances_less_norm(block, centres).argmin(axis=1) for block in blocks])
 
 
+def _one_per_crowd(centroids: np.ndarray, crowd_cosine: float) -> np.ndarray:
+    """Keep the first centroid of each crowd of near copies.
+
+    k-means gives a crowd its share of all lists, which may be far more than a vector asks. The
+    product of two centroids is the mean cosine between the vectors of their lists.
+    """
+    kept = np.ones(len(centroids), bool)
+    for number, centroid in enumerate(centroids):
+        if kept[number]:
+            kept[number + 1 :] &= centroids[number + 1 :] @ centroid < crowd_cosine
+    return centroids[kept]
+
+
 def _k_means(points: np.ndarray, count: int) -> np.ndarray:
     points = points[: count * POINTS_PER_CENTRE]
     centres = points[:count].copy()

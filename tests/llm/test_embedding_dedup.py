@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -65,6 +67,27 @@ def test_the_usual_probes_find_nearly_all_links_and_no_false_one(spark, points):
     assert measure_recall(rows, groups) == found[::20].sum() / true[::20].sum()
 
 
+@pytest.mark.parametrize("spread", [0.005, 0.028], ids=["tight", "at the threshold"])
+def test_a_third_of_the_vectors_in_one_crowd_of_near_copies_keep_their_links(spark, spread):
+    chance = np.random.default_rng(2)
+    crowded = unit(chance.normal(size=(9000, 64)))
+    crowded[:3000] = unit(crowded[0] + chance.normal(scale=spread, size=(3000, 64)))
+    rows = vectors(spark, list(enumerate(crowded.astype(np.float32))))
+    assert 0.99 <= measure_recall(rows, group_near_vectors(rows)) <= 1
+
+
+def test_more_lists_are_asked_where_the_usual_probes_would_miss_links(spark):
+    chance = np.random.default_rng(3)
+    centres = unit(chance.normal(size=(6000, 64)))
+    paired = np.vstack([centres, centres + chance.normal(scale=0.11, size=centres.shape)])
+    rows = vectors(spark, list(enumerate(paired.astype(np.float32))))
+    # As in a large table, the index is fitted to few of the vectors and has many lists.
+    search = CosineSearch(0.7, lists=1000, sample_size=1200)
+    searches = [replace(search, recall=0), search]
+    usual, measured = (measure_recall(rows, group_near_vectors(rows, s), s) for s in searches)
+    assert usual < 0.9 and measured >= 0.96
+
+
 def test_unusable_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0, 0], [nan, 1], [inf, 1], [None, 1]] * 2
