@@ -33,11 +33,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every occurrence of each passage of 400 bytes or more that occurs twice.
+    """Cut out every occurrence of each repeated passage of over 50 words or at least 400 bytes.
 
     All rows stay, also those left empty, as repeated rows are. A null text stays null.
     """
-    return _recounted(repeats.remove_repeats(docs))
+    return _recounted(repeats.remove_passages(docs))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ the anchor is the whole window, it has only one segment.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -100,14 +101,54 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     A character that a run covers in part goes whole, so the text stays valid. A text that is all
     repeats becomes empty, and a null one stays null.
     """
+    return _remove_runs(docs, search, lambda data, run: F.lit(True))
+
+
+def remove_passages(docs: DataFrame, min_words: int = 51, min_bytes: int = 400) -> DataFrame:
+    """As `remove_repeats`, for the runs that have at least `min_words` words or `min_bytes` bytes.
+
+    Words are separated by ASCII white space. The window is what so many words of one letter fill,
+    so no passage is too short to be found. Repeats that touch or overlap are judged as one run.
+    """
+
+    def is_long(data: Column, run: Column) -> Column:
+        return (run["stop"] - run["start"] >= min_bytes) | (_words_in(data, run) >= min_words)
+
+    return _remove_runs(docs, RepeatSearch(min(2 * min_words - 1, min_bytes)), is_long)
+
+
+def _remove_runs(
+    docs: DataFrame, search: RepeatSearch, is_cut: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """Cut out the runs that `is_cut` picks, given the text's bytes and the run."""
+
+    def picked(data: Column) -> Column:
+        return _whole_characters(data, F.filter("repeats", lambda run: is_cut(data, run)))
+
     own_repeats = spare_name(docs, "own_repeats")
     found = find_repeats(docs.withColumnRenamed("repeats", own_repeats), search)
-    spans = let(utf8("text"), lambda data: _whole_characters(data, F.col("repeats")))
-    cut = bytes_outside(utf8("text"), spans).cast("string")
+    found = found.withColumn("repeats", let(utf8("text"), picked))
+    cut = bytes_outside(utf8("text"), F.col("repeats")).cast("string")
     text = F.when(F.size("repeats") > 0, cut).otherwise(F.col("text"))
     return found.withColumn("text", text).drop("repeats").toDF(*docs.columns)
 
 
+def _words_in(data: Column, run: Column) -> Column:
+    """How many words a run has, without the piece of one that goes on beyond either end."""
+    start, stop = run["start"], run["stop"]
+
+    def text(first: Column, end: Column) -> Column:
+        first = F.greatest(first, F.lit(0))
+        return F.make_valid_utf8(F.substring(data, first + 1, end - first).cast("string"))
+
+    # A character has up to four bytes, and one that is cut through reads as U+FFFD.
+    letter = r"[\p{L}\p{M}\p{N}\uFFFD]"
+    torn_first = text(start - 4, start).rlike(rf"{letter}\z") & text(start, start + 1).rlike(r"\S")
+    torn_last = text(stop, stop + 4).rlike(rf"\A{letter}") & text(stop - 1, stop).rlike(r"\S")
+    pieces = F.regexp_count(text(start, stop), F.lit(r"\S+"))
+    return pieces - torn_first.cast("int") - torn_last.cast("int")
+
+
 def _whole_characters(data: Column, spans: Column) -> Column:
     """The spans, widened so that none begins or ends inside a character of the UTF-8 `data`."""
 

@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from plumbline.llm.tables import read_corpus_table
 from plumbline.llm.tasks import store
-from tests.llm.corpus import prose, reworded, with_clutter
+from tests.llm.corpus import documents, prose, reworded, with_clutter
 from tests.llm.sources import write_corpus
 from tests.support import assert_rows, rows_of
 
@@ -72,5 +72,25 @@ def test_each_stage_does_its_part_and_leaves_clean_documents_alone(spark, source
     assert_rows(corpus_pipeline.run(spark, source), pieces)
 
 
+def test_repeats_of_over_fifty_words_or_400_bytes_are_cut_and_shorter_ones_stay(spark):
+    chance = random.Random(2)
+
+    def letters(count, separator=" ", alphabet="abcdefghijklmnopqrstuvwxyz"):
+        return separator.join(chance.choices(alphabet, k=count))
+
+    frames = ("one<{}>two", "[{}]")
+    cut = [letters(51), letters(51, "\n"), letters(60, " ", "éöñç"), letters(400, "")]
+    cases = [(frame.format(passage), frame.format("")) for passage in cut for frame in frames]
+    cases += [(letters(51), "")] * 2
+    short = [letters(50, "x "), letters(399, "")]
+    kept = [frame.format(passage) for passage in short for frame in frames]
+    # The words around these fifty are alike only in part.
+    fifty = letters(50)
+    kept += [f"walking {fifty} thé", f"singing {fifty} thè"]
+    texts, expected = zip(*cases, *zip(kept, kept, strict=True), strict=True)
+    found = corpus_pipeline.cut_repeated_passages(spark, documents(spark, enumerate(texts)), "")
+    assert_rows(found.select("doc_id", "text"), enumerate(expected))
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
