@@ -4,6 +4,7 @@ A record is a struct with an `id` and the array `cells` that `Linker.cells` make
 Any further fields tell an exact copy from a record that is merely alike in every cell.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -14,16 +15,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.casts import text_array
-from plumbline.functions.columns import floor_div, quoted
+from plumbline.functions.columns import quoted
 from plumbline.functions.text import fold
 from plumbline.operators.ranking import number_rows
 from plumbline.operators.rows import constant_rows, union_all, union_labelled
+from plumbline.operators.skew import join_many, lookup
 from plumbline.sources.scratch import materialize
 
 RIDGE_PENALTY = 0.001
-# A record is compared with this many before it and after it in each of its blocks.
+# A block is large, and is split before comparing, if both sides have more records in it than this.
 NEIGHBOURS = 16
 BLOCK_LOTS = 256
+# Taken off a least probability, so that rounding never rules out a pair that just reaches it.
+ROUNDING = 1e-9
 
 
 class Similarity(NamedTuple):
@@ -37,6 +41,12 @@ class Similarity(NamedTuple):
         earned = F.zip_with(agreement, F.lit(self.weights), lambda same, weight: same * weight)
         return 1 / (1 + F.exp(-F.aggregate(earned, F.lit(self.bias), lambda a, b: a + b)))
 
+    def slack(self, min_probability: float) -> float:
+        """The most positive weight that two records can differ in and still be that likely."""
+        least = min(min_probability, 1) - ROUNDING
+        needed = math.log(least / (1 - least)) if least > 0 else -math.inf
+        return self.bias + sum(max(weight, 0) for weight in self.weights) - needed
+
 
 @dataclass(frozen=True)
 class Linker:
@@ -94,11 +104,11 @@ class Linker:
     ) -> DataFrame:
         """One-to-one links of `left` and `right` records, with `probability` and `differing`.
 
-        Records are compared within the blocks of those that share a signature. The best links are
-        made first, and a record whose best partner is taken gets its next best. Among equally
-        likely partners the one whose id agrees in more fields wins.
+        Every pair that shares a signature and reaches `min_probability` is considered. The best
+        links are made first, and a record whose best partner is taken gets its next best. Among
+        equally likely partners the one whose id agrees in more fields wins.
         """
-        candidates = self._candidates(left, right)
+        candidates = self._candidates(left, right, similarity, min_probability)
         same_fields = [
             F.equal_null(f"left.id.{name}", f"right.id.{name}").cast("int")
             for name in left.schema["left"].dataType["id"].dataType.names
@@ -116,35 +126,30 @@ class Linker:
         differing = F.filter(F.lit(list(self.columns)), lambda _, at: _agreement()[at] == 0)
         return links.drop("merit").withColumn("differing", differing)
 
-    def _candidates(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        """The distinct pairs of `left` and `right` that are neighbours in some block.
+    def _candidates(
+        self, left: DataFrame, right: DataFrame, similarity: Similarity, min_probability: float
+    ) -> DataFrame:
+        """Distinct pairs of `left` and `right` from one block, among them all that are likely.
 
-        In a small block all records are. A large one is sorted by all columns, from the first and
-        again from the last, and so split into overlapping runs of the most alike. Twins, which are
-        alike in all columns, are numbered so that they pair off instead of wanting one partner.
+        A small block gives all its pairs, and a large one those of its `_sub_blocks`. Twins, which
+        are alike in all columns, are numbered so that they pair off instead of wanting one partner.
         """
         sides = union_labelled({"left": left.toDF("record"), "right": right.toDF("record")}, "side")
         records = materialize(sides.select("*", "record.id", "record.cells"))
         records = materialize(number_rows(records, ["side", "cells"], ["id"], "twin"))
-        orders = F.posexplode(F.array("cells", F.reverse("cells"))).alias("direction", "order")
-        entries = records.select("*", self._signature("record")).select("*", orders)
-        block = ["_signature", "direction"]
-        placed = materialize(
-            number_rows(entries.drop("id", "cells"), block, ["order", "twin", "side"], "position")
-            .withColumn("run", floor_div("position", NEIGHBOURS))
-            .drop("order")
-        )
+        signed = records.select("side", "record", "twin", self._signature("record"))
+        entries = _with_sizes(signed.withColumnRenamed("_signature", "block"))
+        fewer = F.least("lefts", "rights")
+        entries = materialize(entries.where(fewer > 0))
+        split = _sub_blocks(entries.where(fewer > NEIGHBOURS), similarity, min_probability)
+        placed = entries.where(fewer <= NEIGHBOURS).select(*split.columns).union(materialize(split))
 
-        def side(name: str, run: Column) -> DataFrame:
-            own = placed.where(F.col("side") == name).withColumn("run", run)
-            columns = {"record": name, "twin": f"{name}_twin", "position": f"{name}_position"}
-            return own.drop("side").withColumnsRenamed(columns)
+        def side(name: str) -> DataFrame:
+            own = placed.where(F.col("side") == name).drop("side")
+            return own.withColumnsRenamed({"record": name, "twin": f"{name}_twin"})
 
-        nearby_runs = F.explode(F.sequence(F.col("run") - 1, F.col("run") + 1))
         return (
-            side("left", F.col("run"))
-            .join(side("right", nearby_runs), [*block, "run"])
-            .where(F.abs(F.col("left_position") - F.col("right_position")) <= NEIGHBOURS)
+            join_many(side("left"), side("right"), ["block"])
             .select("left", "right", F.expr("abs(left_twin - right_twin) AS twin_gap"))
             .distinct()
         )
@@ -159,11 +164,49 @@ class Linker:
         return F.explode(F.array(*hashes)).alias("_signature")
 
 
+def _with_sizes(entries: DataFrame) -> DataFrame:
+    """Add how many `lefts` and `rights` each entry's `block` has."""
+    counts = [F.count_if(F.col("side") == name).alias(f"{name}s") for name in ("left", "right")]
+    return lookup(entries, materialize(entries.groupBy("block").agg(*counts)), ["block"])
+
+
+def _sub_blocks(entries: DataFrame, similarity: Similarity, min_probability: float) -> DataFrame:
+    """Split each `block` by single cells, so that every likely pair still meets in one part.
+
+    This is a weighted prefix filter. A record goes through its cells from the one that makes the
+    fewest pairs in the block, and enters the part of each until those it has passed outweigh the
+    slack. Two records differ in all cells before the first that they share, so if they are likely,
+    both get that far. A last cell that all have serves pairs that need agree in nothing.
+    """
+    weights = [*enumerate(similarity.weights), (len(similarity.weights), math.inf)]
+    cells = [
+        F.struct(
+            F.xxhash64("whole", F.lit(at), F.get("record.cells", at)).alias("block"),
+            F.lit(at).alias("at"),
+            F.lit(float(weight)).alias("weight"),
+        )
+        for at, weight in weights
+        if weight > 0
+    ]
+    key = ["whole", "side", "likeness", "twin"]
+    keyed = entries.withColumnRenamed("block", "whole")
+    keyed = keyed.withColumn("likeness", F.xxhash64("record.cells"))
+    rarest_first = Window.partitionBy(*key).orderBy(F.col("lefts") * F.col("rights"), "at")
+    passed = F.sum("weight").over(rarest_first.rowsBetween(Window.unboundedPreceding, -1))
+    entered = (
+        _with_sizes(keyed.select(*key, F.inline(F.array(*cells))))
+        .withColumn("passed", F.zeroifnull(passed))
+        .where(F.col("passed") <= similarity.slack(min_probability))
+        .where(F.least("lefts", "rights") > 0)
+    )
+    return keyed.join(entered.select(*key, "block"), key).select("side", "record", "twin", "block")
+
+
 def _match_greedily(candidates: DataFrame) -> DataFrame:
     """The links that taking them one by one, by falling `merit`, would make.
 
     Each round makes all links that are the best of both their records, and withdraws those records'
-    other links. A record has a bounded number of candidates, so its window is small.
+    other links. A window holds the likely partners of a single record.
     """
     by_left, by_right = Window.partitionBy("left"), Window.partitionBy("right")
     best_first = [F.desc("merit"), "left", "right"]

@@ -1,3 +1,8 @@
+import math
+import random
+from itertools import product
+
+import pytest
 from pyspark.sql import functions as F
 
 from plumbline.operators.linkage import NEIGHBOURS, Linker, Similarity
@@ -19,6 +24,15 @@ def linked(spark, left, right):
     return LINKER.link(*sides, SIMILARITY, 0.5).select("left.id.key", "right.id.key")
 
 
+def likely_pairs(left, right, similarity, min_probability):
+    def probability(a, b):
+        earned = [w for w, x, y in zip(similarity.weights, a[1:], b[1:], strict=True) if x == y]
+        return 1 / (1 + math.exp(-similarity.bias - sum(earned)))
+
+    in_one_block = [(a, b) for a, b in product(left, right) if a[1] == b[1]]
+    return {(a[0], b[0]) for a, b in in_one_block if probability(a, b) >= min_probability}
+
+
 def test_two_units_of_one_model_are_told_apart_by_their_other_columns(spark):
     left = [(1, "skiff", 2001, 40, 5), (2, "skiff", 2015, 90, 5)]
     right = [(-2, "skiff", 2015, 90, 6), (-1, "skiff", 2001, 40, 6), (-3, "skiff", 1999, 9, 6)]
@@ -35,7 +49,8 @@ def test_a_large_block_is_split_and_not_dropped(spark):
     left = [(n, "skiff", n, n, n) for n in range(1, 1001)]
     right = [(-n, "skiff", *((0, n, n) if n % 2 else (n, n, 0))) for n in range(1, 1001)]
     assert_rows(linked(spark, left, right), [(n, -n) for n in range(1, 1001)])
-    compared = LINKER._candidates(records(spark, "left", left), records(spark, "right", right))
+    sides = records(spark, "left", left), records(spark, "right", right)
+    compared = LINKER._candidates(*sides, SIMILARITY, 0.5)
     assert compared.count() <= 4 * NEIGHBOURS * len(left)
 
 
@@ -43,3 +58,29 @@ def test_many_records_that_are_all_alike_pair_off(spark):
     left, right = ([(sign * n, "skiff", 1, 1, 1) for n in range(1, 201)] for sign in (1, -1))
     links = linked(spark, left, right).collect()
     assert len({a for a, _ in links}) == len({b for _, b in links}) == len(links) == 200
+
+
+def test_a_large_block_links_records_whose_first_and_last_columns_both_differ(spark):
+    similarity = Similarity(-5.0, [2.0, 1.0, 4.0, 1.0])
+    left = [(n, "skiff", n, n, n) for n in range(1, 201)]
+    # Made-up faults: every record loses its year and its cover.
+    right = [(-n, "skiff", None, n, None) for n in range(1, 201)]
+    sides = records(spark, "left", left), records(spark, "right", right)
+    links = LINKER.link(*sides, similarity, 0.5).select("left.id.key", "right.id.key")
+    expected = likely_pairs(left, right, similarity, 0.5)
+    assert len(expected) == 200
+    assert_rows(links, expected)
+
+
+@pytest.mark.parametrize("min_probability", [0.0, 0.5, 0.9])
+def test_no_likely_pair_of_a_block_goes_uncompared(spark, min_probability):
+    chance, similarity = random.Random(1), Similarity(-1.0, [0.0, 1.0, 3.0, -1.0])
+    models, values = ["skiff"] * 9 + [None] * 9 + ["yawl"], [None, *range(8)]
+    left, right = (
+        [(n, chance.choice(models), *chance.choices(values, k=3)) for n in range(100)]
+        for _ in range(2)
+    )
+    sides = records(spark, "left", left), records(spark, "right", right)
+    compared = LINKER._candidates(*sides, similarity, min_probability)
+    found = set(map(tuple, compared.select("left.id.key", "right.id.key").collect()))
+    assert found >= likely_pairs(left, right, similarity, min_probability) > set()
