@@ -3,15 +3,46 @@
 See Chen and Goodman, "An empirical study of smoothing techniques for language modeling" (1998).
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 
+from plumbline.llm.arrays import HashIndex
+
 DISCOUNT = 0.75
 
 
+@dataclass(frozen=True)
+class ClassModels:
+    """Models that take room only for their words and the bigrams that were seen.
+
+    Attributes:
+        seen: Those bigrams, each as the number of words times the previous word's id plus its own.
+        kept: By class and seen bigram, its share after the discount; then 0 for any other bigram.
+        freed: By class and previous word, the share that is left to back off with.
+        continuations: By class and word, the distribution that is backed off to.
+    """
+
+    seen: HashIndex
+    kept: np.ndarray
+    freed: np.ndarray
+    continuations: np.ndarray
+
+    def probabilities(self, bigrams: np.ndarray) -> np.ndarray:
+        """By class and bigram, seen or not, the probability of its word after the previous one."""
+        previous, words = np.divmod(bigrams, self.freed.shape[1])
+        backed_off = self.freed.take(previous, axis=1) * self.continuations.take(words, axis=1)
+        return self.kept.take(self.seen.find(bigrams), axis=1) + backed_off
+
+
 def class_models(
-    bigrams: np.ndarray, unknown: int | None = None, discount: float = DISCOUNT
-) -> np.ndarray:
-    """From counts by class, previous word and word, the word's probability at the same index.
+    bigrams: np.ndarray,
+    counts: np.ndarray,
+    size: int,
+    unknown: int | None = None,
+    discount: float = DISCOUNT,
+) -> ClassModels:
+    """Models of `size` words, from distinct `bigrams` and their `counts` by class and bigram.
 
     A class's bigrams back off to its continuation counts, the number of different words that a word
     follows. Those back off to the continuation counts of all classes together, so that what one
@@ -19,14 +50,22 @@ def class_models(
 
     The `unknown` word stands for very many, so its bigrams all count as different ones.
     """
+    previous, words = np.divmod(bigrams, size)
+    has_unknown = (previous == unknown) | (words == unknown)
+
+    def summed(ids: np.ndarray, by_class: np.ndarray) -> np.ndarray:
+        return np.array([np.bincount(ids, values, size) for values in by_class])
 
     def continuation_counts(counts: np.ndarray) -> np.ndarray:
-        is_unknown = np.arange(counts.shape[-1]) == unknown
-        return np.where(is_unknown | is_unknown[:, None], counts, counts > 0).sum(axis=-2)
+        return summed(words, np.where(has_unknown, counts, counts > 0))
 
-    shared = _interpolate(continuation_counts(bigrams.sum(axis=0)), 1 / bigrams.shape[-1], discount)
-    continuations = _interpolate(continuation_counts(bigrams), shared, discount)
-    return _interpolate(bigrams, continuations[:, None, :], discount)
+    together = counts.sum(axis=0, keepdims=True)
+    shared = _interpolate(continuation_counts(together), 1 / size, discount)
+    continuations = _interpolate(continuation_counts(counts), shared, discount)
+    kept = np.maximum(counts - discount, 0) / np.maximum(summed(previous, counts), 1)[:, previous]
+    freed = 1 - summed(previous, kept)
+    with_unseen = np.ascontiguousarray(np.pad(kept, [(0, 0), (0, 1)]))
+    return ClassModels(HashIndex(bigrams), with_unseen, freed, continuations)
 
 
 def _interpolate(counts: np.ndarray, lower: np.ndarray | float, discount: float) -> np.ndarray:

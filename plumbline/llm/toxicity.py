@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.llm.arrays import HashIndex, Ragged, changes
-from plumbline.llm.kneser_ney import class_models
+from plumbline.llm.kneser_ney import ClassModels, class_models
 from plumbline.llm.learning import bounded_sample, fit_logistic, sigmoid
 from plumbline.llm.pretokenize import LETTER, NUMBER, byte_classes
 from plumbline.llm.tasks import Batches, map_batches, portions, store, with_computed
@@ -58,10 +58,10 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Per bigram, how much likelier the toxic model finds it; and the curve that gives scores."""
+    """The ordinary and the toxic language model, and the curve that gives scores."""
 
     vocabulary: Vocabulary
-    log_ratios: np.ndarray
+    models: ClassModels
     slope: float = 0.0
     intercept: float = 0.0
 
@@ -69,17 +69,18 @@ class ToxicityModel:
         """Each lower-cased text's length-normalised toxic minus ordinary log-likelihood."""
         bigrams = self.vocabulary.bigrams(texts)
         words = bigrams.lengths
-        sums = np.bincount(bigrams.row_of_values(), self.log_ratios[bigrams.values], len(words))
+        ordinary, toxic = self.models.probabilities(bigrams.values)
+        sums = np.bincount(bigrams.row_of_values(), np.log(toxic / ordinary), len(words))
         return sums / (words + PRIOR_WORDS)
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, *, max_examples: int = 500_000, max_terms: int = 2_000
+    docs: DataFrame, labels: DataFrame, *, max_examples: int = 500_000
 ) -> ToxicityModel:
     """Fit the two models to the documents for whose `doc_id` the `labels` give `toxic` as 1 or 0.
 
-    `max_examples` bounds the sample of labels, which is broadcast. `max_terms` bounds the
-    vocabulary, and its square the model. Copies and close copies of a text count as one example.
+    `max_examples` bounds the sample of labels, which is broadcast. The models hold every eligible
+    term and every bigram seen of them. Copies and close copies of a text count as one example.
     Null ids and labels are ignored, and a document labelled both ways is toxic. Without words of
     both classes nothing can be learned, and the model scores every text 0.5.
     """
@@ -90,14 +91,15 @@ def train_toxicity(
     )
     chosen = F.broadcast(bounded_sample(labelled, max_examples, "doc_id"))
     examples = _distinct_examples(docs.select("doc_id", _lowered("text")).join(chosen, "doc_id"))
-    vocabulary = _choose_vocabulary(examples, max_terms)
+    vocabulary = _choose_vocabulary(examples)
     if vocabulary is None:
-        return ToxicityModel(Vocabulary(HashIndex(np.zeros(0))), np.zeros(4))
-    models = class_models(_count_bigrams(examples, vocabulary), unknown=vocabulary.terms.size)
-    ordinary, toxic = np.log(models)
-    uncalibrated = ToxicityModel(vocabulary, (toxic - ordinary).astype(np.float32).ravel())
-    curve = _calibrate(score_toxicity(examples, uncalibrated))
-    return ToxicityModel(vocabulary, uncalibrated.log_ratios, *curve)
+        empty = Vocabulary(HashIndex(np.zeros(0)))
+        uniform = class_models(np.zeros(0, np.int64), np.zeros((2, 0)), empty.size)
+        return ToxicityModel(empty, uniform)
+    bigrams, counts = _count_bigrams(examples, vocabulary)
+    models = class_models(bigrams, counts, vocabulary.size, unknown=vocabulary.terms.size)
+    curve = _calibrate(score_toxicity(examples, ToxicityModel(vocabulary, models)))
+    return ToxicityModel(vocabulary, models, *curve)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text: str = "text") -> DataFrame:
@@ -187,8 +189,8 @@ def _count_terms(batches: Batches) -> Batches:
         )
 
 
-def _choose_vocabulary(examples: DataFrame, max_terms: int) -> Vocabulary | None:
-    """The common words and then the terms most typical of toxic text; None if a class is empty."""
+def _choose_vocabulary(examples: DataFrame) -> Vocabulary | None:
+    """All common words and all terms typical of toxic text; None if a class is empty."""
     schema = "term bigint, toxic bigint, documents bigint, words bigint"
     sums = {
         "documents": F.sum("documents"),
@@ -211,24 +213,23 @@ def _choose_vocabulary(examples: DataFrame, max_terms: int) -> Vocabulary | None
     is_typical = (in_toxic > share * F.col("documents")) & (g_statistic >= SIGNIFICANCE)
     smaller_class = min(toxic_words, words - toxic_words)
     is_common = (F.col("words") / words) ** 2 * smaller_class >= CONTEXT_BIGRAMS
-    eligible = terms.where(is_common | is_typical)
-    ranked = eligible.orderBy(is_common.desc(), g_statistic.desc(), "term")
-    return Vocabulary(HashIndex(ranked.limit(max_terms).toArrow()["term"].to_numpy()))
+    eligible = terms.where(is_common | is_typical).select("term")
+    return Vocabulary(HashIndex(np.sort(eligible.toArrow()["term"].to_numpy())))
 
 
-def _count_bigrams(examples: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """Counts by class, previous word and word."""
-    cells = vocabulary.size**2
+def _count_bigrams(examples: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """The bigrams that occur, and their counts by class and bigram."""
 
     def count(batches: Batches) -> Batches:
         for toxic, texts in _by_class(batches):
             seen, counts = np.unique(vocabulary.bigrams(texts).values, return_counts=True)
-            yield pa.record_batch({"cell": toxic * cells + seen, "count": counts})
+            by_class = {"ordinary": counts * (1 - toxic), "toxic": counts * toxic}
+            yield pa.record_batch({"bigram": seen} | by_class)
 
-    partial = map_batches(examples, count, "cell bigint, count bigint")
-    summed = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.bincount(summed["cell"], summed["count"], 2 * cells)
-    return counts.reshape(2, vocabulary.size, vocabulary.size)
+    partial = map_batches(examples, count, "bigram bigint, ordinary bigint, toxic bigint")
+    summed = partial.groupBy("bigram").sum("ordinary", "toxic").toArrow().sort_by("bigram")
+    bigrams, *counts = (column.to_numpy() for column in summed.columns)
+    return bigrams, np.array(counts)
 
 
 def _calibrate(scored: DataFrame) -> tuple[float, float]:

@@ -45,7 +45,9 @@ def model(spark):
 
 def test_kneser_ney_probabilities_are_those_worked_by_hand():
     bigrams = np.array([[[2, 1, 0], [0, 1, 0], [0, 0, 0]], [[0, 0, 4], [0, 0, 0], [0, 0, 0]]])
-    models = class_models(bigrams, discount=0.5)
+    seen = np.flatnonzero(bigrams.sum(axis=0))
+    sparse = class_models(seen, bigrams.reshape(2, 9)[:, seen], 3, discount=0.5)
+    models = sparse.probabilities(np.arange(9)).reshape(bigrams.shape)
     # All classes' continuation counts are 1, 2 and 1, and the first class's are 1, 2 and 0.
     shared = np.array([0.5, 1.5, 0.5]) / 4 + 1.5 / 4 / 3
     continuation = np.array([0.5, 1.5, 0]) / 3 + 1 / 3 * shared
@@ -65,6 +67,19 @@ def test_unseen_texts_are_told_apart(spark, model):
     assert all((row.score >= THRESHOLD) == (row.doc_id % 2 == 0) for row in scored)
 
 
+def test_thousands_of_toxic_terms_are_all_learned(spark):
+    # Made-up insults, each in ten toxic texts and too short to share a stem.
+    chance, insults = random.Random(4), [f"x{n}" for n in range(3000)]
+    said = [word for _ in range(10) for word in chance.sample(insults, len(insults))]
+    texts = [f"{' '.join(said[at : at + 50])} {prose(chance, 20)}" for at in range(0, 30_000, 50)]
+    marks = [(n, int(n < len(texts))) for n in range(3000)]
+    texts += [prose(chance, 70) for _ in range(3000 - len(texts))]
+    trained = train_toxicity(documents(spark, enumerate(texts)), labels(spark, marks))
+    unseen = documents(spark, enumerate(f"{word} " * 50 for word in insults))
+    assert score_toxicity(unseen, trained).where("log_ratio > 0").count() == len(insults)
+    assert trained.vocabulary.terms.size >= len(insults)
+
+
 def test_whole_texts_count_and_length_alone_does_not(spark, model):
     chance = random.Random(3)
     clean, toxic = prose(chance, 300_000), insulting(chance, 3000) + " "
