@@ -176,23 +176,25 @@ def _candidates(text: Column) -> Column:
 def _candidates_of(kind: Kind, text: Column) -> Column:
     """Spark's regex functions give no positions, so they are summed up from matches and gaps."""
 
-    def located(values: Column, gaps: Column) -> Column:
+    def located(values: Column, gaps: Column, data: Column) -> Column:
         def steps(value: Column, at: Column) -> Column:
             measures = (F.length, F.octet_length)
             return F.array(*(measure(gaps[at]) + measure(value) for measure in measures))
 
         def described(ends: Column, at: Column) -> Column:
-            value, before = values[at], F.right(gaps[at], F.lit(CONTEXT_CHARACTERS))
+            value = values[at]
+            byte_start = ends[1] - F.octet_length(value)
+            before = _context(data, byte_start)
             fields = {
                 "start": ends[0] - F.length(value),
                 "rank": F.lit(KINDS.index(kind)),
                 "end": ends[0],
-                "byte_start": ends[1] - F.octet_length(value),
+                "byte_start": byte_start,
                 "byte_end": ends[1],
                 "kind": F.lit(kind.name),
                 "is_base": F.lit(kind.is_base),
                 "votes": let(before, lambda context: _votes(kind, value, context)),
-                "traits": _traits(kind, value, before),
+                "traits": let(before, lambda context: _traits(kind, value, context)),
             }
             candidate = F.struct(*named(fields))
             return F.when(kind.plausible(value), candidate) if kind.plausible else candidate
@@ -201,12 +203,23 @@ def _candidates_of(kind: Kind, text: Column) -> Column:
         return F.array_compact(F.transform(ends, described))
 
     def if_any(values: Column) -> Column:
-        found = let(F.split(text, kind.pattern), lambda gaps: located(values, gaps))
+        found = let(
+            F.split(text, kind.pattern),
+            lambda gaps: let(text.cast("binary"), lambda data: located(values, gaps, data)),
+        )
         return F.when(F.size(values) > 0, found).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(kind.pattern), 0), if_any)
 
 
+def _context(data: Column, byte_start: Column) -> Column:
+    """The characters before a place in UTF-8 `data`, without walking there from its beginning."""
+    # A character has at most four bytes, so one that is cut through lies before those returned.
+    length = F.least(byte_start, F.lit(4 * CONTEXT_CHARACTERS))
+    lead = F.substring(data, byte_start - length + 1, length).cast("string")
+    return F.right(F.make_valid_utf8(lead), F.lit(CONTEXT_CHARACTERS))
+
+
 def _votes(kind: Kind, value: Column, before: Column) -> Column:
     """Each labeler's vote: 1 for personal, -1 against, 0 to abstain."""
 

@@ -113,6 +113,19 @@ def test_the_classifier_settles_a_tie_of_the_labelers_by_what_the_corpus_shows(s
     assert not pii.find_personal_data(tied, pii.train_span_model(tied)).first().spans
 
 
+def test_a_cue_counts_within_its_reach_also_in_or_before_an_earlier_match(spark, model):
+    # A made-up credential.
+    secret = "q7Lm2Xv9Rt4Bn8Kc1Zp6Wd3Hs5Jf0Gy7Ua2Ne9Ti"
+    cases = {
+        f"AWS_SECRET_ACCESS_KEY = {secret}": "AWS_SECRET_ACCESS_KEY = <SECRET>",
+        "born 1984-03-09 and 1986-11-02": "born <BIRTH_DATE> and <BIRTH_DATE>",
+        f"{'日' * 50} born{'🍕' * 27} 1984-03-09": f"{'日' * 50} born{'🍕' * 27} <BIRTH_DATE>",
+        f"born{'🍕' * 28} 1984-03-09": f"born{'🍕' * 28} 1984-03-09",
+    }
+    masked = pii.mask_personal_data(documents(spark, enumerate(cases)), model)
+    assert_rows(masked, enumerate(cases.values()))
+
+
 def test_very_long_runs_and_very_many_spans_are_no_trouble(spark, model):
     texts = [
         "7" * 300_000,
