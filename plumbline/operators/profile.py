@@ -1,5 +1,6 @@
 """Describing the contents of a table."""
 
+import math
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
@@ -12,6 +13,9 @@ from plumbline.functions.text import is_blank
 from plumbline.operators.rows import inline_rows, with_every_label
 from plumbline.operators.skew import per_key
 
+# About the most values, of all candidate keys together, that one task counts in memory.
+VALUES_PER_TASK = 500_000
+
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """One row per column, with its nulls, distinct values, commonest value and text lengths.
@@ -43,23 +47,34 @@ def key_candidates(rows: DataFrame, base: Sequence[str], optional: Sequence[str]
     """How well `base` plus each subset of `optional` identifies a distinct row. Null equals null.
 
     One row per candidate, named by its `key_columns`. All candidates contain `base`, so a single
-    shuffle by it serves to drop the repeats and to count every candidate's values.
+    shuffle by it serves to drop the repeats and to count every candidate's values. Each row has a
+    value for every candidate, and the number of tasks grows with those values.
     """
     subsets = [part for size in range(len(optional) + 1) for part in combinations(optional, size)]
     used_by = {name: [at for at, part in enumerate(subsets) if name in part] for name in optional}
     masked = {name: F.when(F.col("_at").isin(used_by[name]), F.col(name)) for name in optional}
+    needed = math.ceil(rows.count() * len(subsets) / VALUES_PER_TASK)
+    tasks = max(needed, rows.sparkSession.sparkContext.defaultParallelism)
+
+    def distinct_rows(part: DataFrame) -> DataFrame:
+        others = packed(part.drop(*base, *optional).columns)
+        return part.select(*base, *optional, others).distinct().select(*base, *optional)
 
     def count_values(part: DataFrame) -> DataFrame:
         return (
-            part.select(*base, *optional, packed(part.drop(*base, *optional).columns))
-            .distinct()
-            .withColumn("_at", F.explode(F.sequence(F.lit(0), F.lit(len(subsets) - 1))))
+            part.withColumn("_at", F.explode(F.sequence(F.lit(0), F.lit(len(subsets) - 1))))
             .groupBy("_at", *base, *named(masked))
             .count()
         )
 
+    def gathered(part: DataFrame) -> DataFrame:
+        return count_values(distinct_rows(part))
+
+    def spread_out(part: DataFrame) -> DataFrame:
+        return count_values(distinct_rows(part).repartition(tasks))
+
     summary = (
-        per_key(rows, base, count_values)
+        per_key(rows, base, gathered, spread_out, partitions=tasks)
         .groupBy("_at")
         .agg(
             F.count("*").alias("distinct_keys"),

@@ -24,17 +24,20 @@ SALTS = 1_000
 Work = Callable[[DataFrame], DataFrame]
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_keys(rows: DataFrame, keys: Sequence[str], partitions: int | None = None) -> Column | None:
     """A condition that is true for keys too large to gather in a task, or None if none is.
 
     A key is hot if it has `MIN_HOT_KEY_ROWS` and would fill half a shuffle partition. One job finds
     them by counting key hashes in a thin random probe. Callers use the answer only to decide how
-    work is divided, so a misjudged key costs time but never changes a result.
+    work is divided, so a misjudged key costs time but never changes a result. The number of
+    `partitions` is the session's unless it is given.
     """
-    return hot_keys_of([(rows, keys)])[0]
+    return hot_keys_of([(rows, keys)], partitions)[0]
 
 
-def hot_keys_of(inputs: Sequence[tuple[DataFrame, Sequence[str]]]) -> list[Column | None]:
+def hot_keys_of(
+    inputs: Sequence[tuple[DataFrame, Sequence[str]]], partitions: int | None = None
+) -> list[Column | None]:
     """`hot_keys` for each of several tables and their keys, all from one job."""
     spark = inputs[0][0].sparkSession
     chosen = spark.conf.get(HOT_KEY_ROWS_OPTION, None)
@@ -51,24 +54,32 @@ def hot_keys_of(inputs: Sequence[tuple[DataFrame, Sequence[str]]]) -> list[Colum
     largest, conditions = frequent.take(MAX_HOT_KEYS + len(inputs)), []
     for number, key_hash in enumerate(key_hashes):
         hits = {value: count for source, value, count in largest if source == number}
-        half_partition = hits.pop(None, 0) / shuffle_partitions(spark) / 2
+        half_partition = hits.pop(None, 0) / (partitions or shuffle_partitions(spark)) / 2
         found = [value for value, count in hits.items() if chosen or count >= half_partition]
         conditions.append(key_hash.isin(found) if found else None)
     return conditions
 
 
 def per_key(
-    rows: DataFrame, keys: Sequence[str], work: Work, hot_work: Work | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    work: Work,
+    hot_work: Work | None = None,
+    *,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Apply `work`, a chain of groupings that all include `keys`, with as few shuffles as is safe.
 
     Ordinary keys are gathered once, after which no step shuffles again. Hot keys are left spread
     out, so that each step merges them before its own shuffle; they get `hot_work` if it is given.
+    Work that multiplies its rows should state the `partitions` to gather in, which Spark then
+    doesn't merge by their size in the shuffle.
     """
-    hot = hot_keys(rows, keys)
+    hot = hot_keys(rows, keys, partitions)
+    layout = [partitions, *keys] if partitions else keys
     if hot is None:
-        return work(rows.repartition(*keys))
-    ordinary = work(rows.where(~hot).repartition(*keys))
+        return work(rows.repartition(*layout))
+    ordinary = work(rows.where(~hot).repartition(*layout))
     return ordinary.unionByName((hot_work or work)(rows.where(hot)))
 
 

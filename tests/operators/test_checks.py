@@ -1,13 +1,14 @@
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from plumbline.operators import constraints
+from plumbline.operators import constraints, profile
 from plumbline.operators.checks import duplicate_keys, join_fanout, null_keys, orphan_keys
 from plumbline.operators.conform import code_targets, conform, translate_codes
 from plumbline.operators.constraints import Field, TableRules
 from plumbline.operators.profile import key_candidates, profile_columns
-from tests.support import assert_rows, table
+from tests.support import assert_rows, executed_plan, table
 
 PART = TableRules(
     "part",
@@ -100,3 +101,15 @@ def test_key_candidates_are_counted_on_distinct_rows(spark, any_skew):
     offered = [(None, 1, "x"), (None, 1, "x"), (None, None, "x"), (None, 2, "x"), (1, 1, "y")]
     candidates = key_candidates(table(spark, "a int, b int, v string", offered), ["a"], ["b"])
     assert_rows(candidates, [("a", 2, 1, 2, False), ("a,b", 4, 0, 0, True)])
+
+
+def test_key_candidates_are_counted_in_more_tasks_as_the_table_grows(spark, monkeypatch):
+    monkeypatch.setattr(profile, "VALUES_PER_TASK", 100, raising=False)
+    cores = spark.sparkContext.defaultParallelism
+    for tasks in (2 * cores, 6 * cores):
+        size = 50 * tasks
+        rows = spark.range(size).selectExpr("id div 2 AS a", "id % 2 AS b", "'x' AS v")
+        candidates = key_candidates(rows, ["a"], ["b"])
+        plan = executed_plan(candidates)
+        assert re.search(rf"hashpartitioning\(a#\w+, {tasks}\), REPARTITION_BY_NUM", plan)
+        assert_rows(candidates, [("a", *[size // 2] * 3, False), ("a,b", size, 0, 0, True)])
