@@ -5,21 +5,23 @@ Any further fields tell an exact copy from a record that is merely alike in ever
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.casts import text_array
-from plumbline.functions.columns import quoted
+from plumbline.functions.columns import all_of, named, quoted
 from plumbline.functions.text import fold
 from plumbline.operators.ranking import number_rows
 from plumbline.operators.rows import constant_rows, union_all, union_labelled
-from plumbline.operators.skew import join_many, lookup
+from plumbline.operators.skew import join_many, lookup, per_key
+from plumbline.session import borrowed_defaults
 from plumbline.sources.scratch import materialize
 
 RIDGE_PENALTY = 0.001
@@ -28,6 +30,11 @@ NEIGHBOURS = 16
 BLOCK_LOTS = 256
 # Taken off a least probability, so that rounding never rules out a pair that just reaches it.
 ROUNDING = 1e-9
+# How many scored pairs a task gathers, beyond twice those it has kept, before it picks again.
+PENDING_PAIRS = 200_000
+# Makes Spark split the code that scores a pair if it is longer than the JVM would compile.
+SCORING_OPTIONS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+SIDES = ("left", "right")
 
 
 class Similarity(NamedTuple):
@@ -36,10 +43,10 @@ class Similarity(NamedTuple):
     bias: float
     weights: list[float]
 
-    def probability(self, agreement: Column) -> Column:
-        """The chance of a true link, from the array that tells which columns agree."""
-        earned = F.zip_with(agreement, F.lit(self.weights), lambda same, weight: same * weight)
-        return 1 / (1 + F.exp(-F.aggregate(earned, F.lit(self.bias), lambda a, b: a + b)))
+    def probability(self, agreement: Sequence[Column]) -> Column:
+        """The chance of a true link, from whether each column agrees."""
+        earned = [same.cast("int") * w for same, w in zip(agreement, self.weights, strict=True)]
+        return 1 / (1 + F.exp(-sum(earned, F.lit(self.bias))))
 
     def slack(self, min_probability: float) -> float:
         """The most positive weight that two records can differ in and still be that likely."""
@@ -73,19 +80,7 @@ class Linker:
         the comparisons it stands for. Examples are counted by their pattern of agreement, so the
         fit itself is small at any scale.
         """
-        lots = F.explode(F.array(F.lit(None), F.pmod(F.xxhash64("left.id"), F.lit(BLOCK_LOTS))))
-        comparisons = F.count("*") * F.least(F.count("*") - 1, F.lit(2 * NEIGHBOURS))
-        mixed_up = (
-            known.select("*", self._signature("left"))
-            .withColumn("_lot", lots)
-            .groupBy("_signature", "_lot")
-            .agg(
-                F.min("left").alias("left"),
-                F.max("right").alias("right"),
-                F.when(F.isnull("_lot"), 1).otherwise(comparisons).alias("count"),
-            )
-            .where(F.col("left.id") != F.col("right.id"))
-        )
+        mixed_up = self._mixed_up(known)
         examples = union_all(
             pairs.select(_agreement().alias("agreement"), F.lit(label).alias("label"), "count")
             for label, pairs in enumerate([mixed_up, known.withColumn("count", F.lit(1))])
@@ -107,76 +102,133 @@ class Linker:
         Every pair that shares a signature and reaches `min_probability` is considered. The best
         links are made first, and a record whose best partner is taken gets its next best. Among
         equally likely partners the one whose id agrees in more fields wins.
+
+        Each round makes all links that are the best of both their records, and the other records
+        that had a partner are compared again. Likely pairs can far outnumber the records, so they
+        are never stored or shuffled.
         """
-        candidates = self._candidates(left, right, similarity, min_probability)
-        same_fields = [
-            F.equal_null(f"left.id.{name}", f"right.id.{name}").cast("int")
-            for name in left.schema["left"].dataType["id"].dataType.names
-        ]
-        merit = F.struct(
-            F.col("left").dropFields("id") == F.col("right").dropFields("id"),
-            "probability",
-            sum(same_fields),
-            -F.col("twin_gap"),
-            F.xxhash64("left", "right"),
-        )
-        scored = candidates.withColumn("probability", similarity.probability(_agreement()))
-        likely = scored.where(F.col("probability") >= min_probability)
-        links = _match_greedily(likely.select("left", "right", "probability", merit.alias("merit")))
+        waiting, linked = _numbered(left, right), []
+        while True:
+            sides = [waiting.where(F.col("side") == name).select("record") for name in SIDES]
+            candidates = self._candidates(*sides, similarity, min_probability)
+            choices = _choices(candidates, similarity, min_probability)
+            with borrowed_defaults(left.sparkSession, SCORING_OPTIONS):
+                judged = materialize(waiting.join(choices, F.expr("record._number = chooser")))
+            linked.append(judged.where("is_made"))
+            waiting = judged.where("NOT is_made").select("side", "record")
+            if waiting.select("side").distinct().count() < len(SIDES):
+                break
+
+        def ends(name: str) -> DataFrame:
+            own = union_all(linked).where(F.col("side") == name)
+            return own.select("left_number", _as_given("record").alias(name), "probability")
+
+        links = ends("left").drop("probability").join(ends("right"), "left_number")
         differing = F.filter(F.lit(list(self.columns)), lambda _, at: _agreement()[at] == 0)
-        return links.drop("merit").withColumn("differing", differing)
+        return links.drop("left_number").withColumn("differing", differing)
+
+    def _mixed_up(self, known: DataFrame) -> DataFrame:
+        """The counter-examples and their `count`, picked by id before any cells are fetched."""
+        lots = F.explode(F.array(F.lit(None), F.pmod(F.xxhash64("id"), F.lit(BLOCK_LOTS))))
+        comparisons = F.count("*") * F.least(F.count("*") - 1, F.lit(2 * NEIGHBOURS))
+
+        def first_and_last(part: DataFrame) -> DataFrame:
+            by_lot = part.withColumn("_lot", lots).groupBy("_signature", "_lot")
+            return by_lot.agg(
+                F.min("id").alias("left_id"),
+                F.max("id").alias("right_id"),
+                F.when(F.isnull("_lot"), 1).otherwise(comparisons).alias("count"),
+            )
+
+        blocks = F.array(*self._blocks("left", self.signatures))
+        signed = known.select("left.id", F.explode(blocks).alias("_signature"))
+        pairs = per_key(signed, ["_signature"], first_and_last).where("left_id != right_id")
+        for name in SIDES:
+            cells = known.select(f"{name}.id", F.struct(f"{name}.cells")).toDF(f"{name}_id", name)
+            pairs = pairs.join(cells, f"{name}_id")
+        return pairs
 
     def _candidates(
         self, left: DataFrame, right: DataFrame, similarity: Similarity, min_probability: float
     ) -> DataFrame:
-        """Distinct pairs of `left` and `right` from one block, among them all that are likely.
+        """Pairs of the distinct `left` and `right` records, among them all that are likely.
 
-        A small block gives all its pairs, and a large one those of its `_sub_blocks`. Twins, which
-        are alike in all columns, are numbered so that they pair off instead of wanting one partner.
+        A small block gives all its pairs, and a large one those of its `_sub_blocks`. A pair comes
+        once for every block that it meets in. Its cells also come as the columns `left_0`,
+        `right_0` and so on, which Spark compares much faster than the elements of two arrays.
         """
-        sides = union_labelled({"left": left.toDF("record"), "right": right.toDF("record")}, "side")
-        records = materialize(sides.select("*", "record.id", "record.cells"))
-        records = materialize(number_rows(records, ["side", "cells"], ["id"], "twin"))
-        signed = records.select("side", "record", "twin", self._signature("record"))
-        entries = _with_sizes(signed.withColumnRenamed("_signature", "block"))
-        fewer = F.least("lefts", "rights")
-        entries = materialize(entries.where(fewer > 0))
-        split = _sub_blocks(entries.where(fewer > NEIGHBOURS), similarity, min_probability)
-        placed = entries.where(fewer <= NEIGHBOURS).select(*split.columns).union(materialize(split))
+        blocks = self._blocks("record", self._narrowed_signatures(similarity, min_probability))
+        placed = union_all(_stacked(left, right).withColumn("block", block) for block in blocks)
+        large = materialize(_sizes(placed).where(F.least("lefts", "rights") > NEIGHBOURS))
+        if not large.isEmpty():
+            crowded, small = (lookup(placed, large, ["block"], how) for how in ("semi", "anti"))
+            split = _sub_blocks(materialize(crowded), similarity, min_probability)
+            placed = small.union(materialize(split))
 
         def side(name: str) -> DataFrame:
-            own = placed.where(F.col("side") == name).drop("side")
-            return own.withColumnsRenamed({"record": name, "twin": f"{name}_twin"})
+            cells = [f"ifnull(record.cells[{n}], 0) {name}_{n}" for n in range(len(self.columns))]
+            own = placed.where(F.col("side") == name)
+            return own.selectExpr("block", f"record AS {name}", *cells)
 
-        return (
-            join_many(side("left"), side("right"), ["block"])
-            .select("left", "right", F.expr("abs(left_twin - right_twin) AS twin_gap"))
-            .distinct()
-        )
+        return join_many(side("left"), side("right"), ["block"]).drop("block")
 
-    def _signature(self, record: str) -> Column:
-        """A generator with a row for the hash of each of the record's signatures."""
+    def _narrowed_signatures(
+        self, similarity: Similarity, min_probability: float
+    ) -> list[list[str]]:
+        """Fewer and finer signatures under which the same likely pairs meet.
+
+        A column that outweighs the slack agrees in every likely pair, so it joins each signature.
+        A signature that then contains another finds nothing new.
+        """
+        slack = max(similarity.slack(min_probability), 0)
+        needed = {n for n, w in zip(self.columns, similarity.weights, strict=True) if w > slack}
+        finer = {frozenset(needed.union(signature)) for signature in self.signatures}
+        return sorted(sorted(one) for one in finer if not any(other < one for other in finer))
+
+    def _blocks(self, record: str, signatures: Sequence[Sequence[str]]) -> list[Column]:
+        """The hash of the record's cells in each signature."""
         cells = F.col(f"{record}.cells")
-        hashes = [
+        return [
             F.xxhash64(F.lit(number), *[cells[self.columns.index(name)] for name in signature])
-            for number, signature in enumerate(self.signatures)
+            for number, signature in enumerate(signatures)
         ]
-        return F.explode(F.array(*hashes)).alias("_signature")
 
 
-def _with_sizes(entries: DataFrame) -> DataFrame:
-    """Add how many `lefts` and `rights` each entry's `block` has."""
-    counts = [F.count_if(F.col("side") == name).alias(f"{name}s") for name in ("left", "right")]
-    return lookup(entries, materialize(entries.groupBy("block").agg(*counts)), ["block"])
+def _stacked(left: DataFrame, right: DataFrame) -> DataFrame:
+    return union_labelled({"left": left.toDF("record"), "right": right.toDF("record")}, "side")
+
+
+def _numbered(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Each `side`'s distinct records, stored with two more fields: a unique `_number` and `_twin`.
+
+    Twins, which are alike in all columns, are counted off so that they pair off instead of wanting
+    one partner.
+    """
+    records = _stacked(left, right).select("*", "record.id", "record.cells")
+    twins = number_rows(records, ["side", "cells"], ["id"], "twin")
+    distinct = twins.groupBy("side", "cells", "record").agg(F.min("twin").alias("twin"))
+    numbered = distinct.withColumn("number", F.monotonically_increasing_id())
+    record = F.col("record").withField("_number", F.col("number")).withField("_twin", F.col("twin"))
+    return materialize(numbered.select("side", record.alias("record")))
+
+
+def _as_given(record: str) -> Column:
+    return F.col(record).dropFields("_number", "_twin")
+
+
+def _sizes(entries: DataFrame) -> DataFrame:
+    """How many `lefts` and `rights` each `block` has."""
+    counts = [F.count_if(F.col("side") == name).alias(f"{name}s") for name in SIDES]
+    return entries.groupBy("block").agg(*counts)
 
 
 def _sub_blocks(entries: DataFrame, similarity: Similarity, min_probability: float) -> DataFrame:
     """Split each `block` by single cells, so that every likely pair still meets in one part.
 
     This is a weighted prefix filter. A record goes through its cells from the one that makes the
-    fewest pairs in the block, and enters the part of each until those it has passed outweigh the
-    slack. Two records differ in all cells before the first that they share, so if they are likely,
-    both get that far. A last cell that all have serves pairs that need agree in nothing.
+    fewest pairs in the block for its weight, and enters the part of each until those it has passed
+    outweigh the slack. Two records differ in all cells before the first that they share, so if they
+    are likely, both get that far. A last cell that all have is for pairs that agree in nothing.
     """
     weights = [*enumerate(similarity.weights), (len(similarity.weights), math.inf)]
     cells = [
@@ -188,42 +240,72 @@ def _sub_blocks(entries: DataFrame, similarity: Similarity, min_probability: flo
         for at, weight in weights
         if weight > 0
     ]
-    key = ["whole", "side", "likeness", "twin"]
+    key = ["whole", "side", "identity"]
     keyed = entries.withColumnRenamed("block", "whole")
-    keyed = keyed.withColumn("likeness", F.xxhash64("record.cells"))
-    rarest_first = Window.partitionBy(*key).orderBy(F.col("lefts") * F.col("rights"), "at")
+    keyed = keyed.withColumn("identity", F.xxhash64("record"))
+    parts = keyed.select(*key, F.inline(F.array(*cells)))
+    cost = F.col("lefts") * F.col("rights") / F.col("weight")
+    rarest_first = Window.partitionBy(*key).orderBy(F.col("weight") == math.inf, cost, "at")
     passed = F.sum("weight").over(rarest_first.rowsBetween(Window.unboundedPreceding, -1))
     entered = (
-        _with_sizes(keyed.select(*key, F.inline(F.array(*cells))))
+        lookup(parts, materialize(_sizes(parts)), ["block"])
         .withColumn("passed", F.zeroifnull(passed))
         .where(F.col("passed") <= similarity.slack(min_probability))
         .where(F.least("lefts", "rights") > 0)
     )
-    return keyed.join(entered.select(*key, "block"), key).select("side", "record", "twin", "block")
+    return keyed.join(entered.select(*key, "block"), key).select("side", "record", "block")
+
 
+def _choices(candidates: DataFrame, similarity: Similarity, min_probability: float) -> DataFrame:
+    """Per `chooser`, a record's number: its best likely pair, which `is_made` if both choose it."""
+    same_cells = [F.expr(f"left_{at} = right_{at}") for at in range(len(similarity.weights))]
+    record = candidates.select(_as_given("left")).schema[0].dataType
+    same_fields = [
+        F.equal_null(f"left.id.{name}", f"right.id.{name}").cast("int")
+        for name in record["id"].dataType.names
+    ]
+    contents = [name for name in record.names if name != "id"]
+    numbers = {f"{name}_number": F.col(f"{name}._number") for name in SIDES}
+    merit = {
+        "is_copy": all_of(F.equal_null(f"left.{name}", f"right.{name}") for name in contents),
+        "probability": similarity.probability(same_cells),
+        "same_fields": sum(same_fields),
+        "twin_nearness": -F.abs(F.col("left._twin") - F.col("right._twin")),
+        "luck": F.xxhash64(*[f"{side}.{name}" for side in SIDES for name in record.names]),
+        **numbers,
+    }
+    likely = candidates.select(*named(merit)).where(F.col("probability") >= min_probability)
+    best = (
+        _best_in_task(likely, list(numbers))
+        .select(F.explode(F.array(*numbers)).alias("chooser"), F.struct(*merit).alias("pair"))
+        .groupBy("chooser")
+        .agg(F.max("pair").alias("pair"))
+        .select("chooser", *[f"pair.{name}" for name in (*numbers, "probability")])
+    )
+    return best.withColumn("is_made", F.count("*").over(Window.partitionBy(*numbers)) == len(SIDES))
 
-def _match_greedily(candidates: DataFrame) -> DataFrame:
-    """The links that taking them one by one, by falling `merit`, would make.
 
-    Each round makes all links that are the best of both their records, and withdraws those records'
-    other links. A window holds the likely partners of a single record.
+def _best_in_task(pairs: DataFrame, ends: Sequence[str]) -> DataFrame:
+    """The pairs that are their task's greatest, column by column, for either of their two `ends`.
+
+    Spark would find the greatest of a struct by sorting, and so spilling, all of a task's pairs.
     """
-    by_left, by_right = Window.partitionBy("left"), Window.partitionBy("right")
-    best_first = [F.desc("merit"), "left", "right"]
-    left_rank, right_rank = (
-        F.row_number().over(w.orderBy(*best_first)) for w in (by_left, by_right)
-    )
-    is_withdrawn = F.max("is_made").over(by_right) | F.max("is_made").over(by_left)
-    links = []
-    while True:
-        ranked = candidates.withColumn("is_made", (left_rank == 1) & (right_rank == 1))
-        judged = materialize(
-            ranked.withColumn("is_open", ~is_withdrawn).where("is_made OR is_open")
-        )
-        links.append(judged.where("is_made").select(*candidates.columns))
-        candidates = judged.where("is_open").select(*candidates.columns)
-        if candidates.isEmpty():
-            return union_all(links)
+    order = pairs.columns
+
+    def pick(parts: list[pd.DataFrame]) -> pd.DataFrame:
+        ranked = pd.concat(parts, ignore_index=True).sort_values(order, ascending=False)
+        return ranked[~(ranked.duplicated(ends[0]) & ranked.duplicated(ends[1]))]
+
+    def keep_best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = []
+        for batch in batches:
+            parts.append(batch)
+            if sum(map(len, parts)) > 2 * len(parts[0]) + PENDING_PAIRS:
+                parts = [pick(parts)]
+        if parts:
+            yield pick(parts)
+
+    return pairs.mapInPandas(keep_best, pairs.schema)
 
 
 def _agreement() -> Column:

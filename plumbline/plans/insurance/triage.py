@@ -235,8 +235,10 @@ def link_unmatched_rows(
     fields = {"id": F.struct(*LINK_ID), "cells": linker.cells(), "content": content}
     record = F.struct(*named(fields))
     stacked = compare_items(spark, source_dir, settings).stacked(COMPARED_COLUMNS)
-    records = materialize(stacked.select("side", *LINK_ID, record.alias("record")).distinct())
-    qa, dev = (records.where(F.col("side") == side) for side in ("QA", "DEV"))
+    records = stacked.select("side", record.alias("record"))
+    by_side = {side: records.where(F.col("side") == side) for side in ("QA", "DEV")}
+    held = materialize(count_by_key(by_side, ["record"])).select("*", "record.id.*")
+    qa, dev = (held.where(F.col(side) > 0) for side in by_side)
     sides = Comparison(qa, dev, BUSINESS_KEY, [*LINK_ID, "record"])
 
     known = sides.pairs(LINK_ID).select("qa.record", "dev.record").toDF("left", "right")
@@ -246,10 +248,10 @@ def link_unmatched_rows(
     table = Warehouse(spark, settings.warehouse_dir).snapshot("models.row_similarity")
     table.replace(constant_rows(spark, weights))
 
-    held = count_by_key({"left": qa, "right": dev}, ["record", *BUSINESS_KEY])
-    unmatched = materialize(held.where((F.least("left", "right") == 0) | any_null(BUSINESS_KEY)))
+    is_unmatched = (F.least(*by_side) == 0) | any_null(BUSINESS_KEY)
     left, right = (
-        unmatched.where(F.col(name) > 0).select("record").toDF(name) for name in ("left", "right")
+        rows.where(is_unmatched).select("record").toDF(name)
+        for name, rows in (("left", qa), ("right", dev))
     )
     same_key = all_of(
         F.col(f"left.id.{name}") == F.col(f"right.id.{name}") for name in BUSINESS_KEY

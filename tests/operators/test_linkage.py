@@ -5,8 +5,9 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from plumbline.operators import linkage
 from plumbline.operators.linkage import NEIGHBOURS, Linker, Similarity
-from tests.support import assert_rows, table
+from tests.support import assert_rows, configured, table
 
 LINKER = Linker(["model", "year", "power", "cover"], [["model"]])
 # Three agreeing columns make a link likely.
@@ -84,3 +85,51 @@ def test_no_likely_pair_of_a_block_goes_uncompared(spark, min_probability):
     compared = LINKER._candidates(*sides, similarity, min_probability)
     found = set(map(tuple, compared.select("left.id.key", "right.id.key").collect()))
     assert found >= likely_pairs(left, right, similarity, min_probability) > set()
+
+
+def test_records_that_are_all_likely_partners_store_rows_per_record_not_per_pair(
+    spark, monkeypatch
+):
+    sizes, materialize = [], linkage.materialize
+
+    def counted(rows):
+        sizes.append((stored := materialize(rows)).count())
+        return stored
+
+    monkeypatch.setattr(linkage, "materialize", counted)
+    # All 40,000 pairs are likely, and every left record would rather have the one of no power.
+    left = [(n, "skiff", n, 0, 5) for n in range(1, 201)]
+    right = [(-n, "skiff", n, n - 1, 5) for n in range(1, 201)]
+    sides = records(spark, "left", left), records(spark, "right", right)
+    links = LINKER.link(*sides, Similarity(-1.0, [1.0, 1.0, 2.0, 1.0]), 0.5)
+    assert_rows(links.select("left.id.key", "right.id.key"), [(n, -n) for n in range(1, 201)])
+    assert max(sizes) <= (len(LINKER.columns) + 1) * len(left + right)
+
+
+def test_a_column_that_must_agree_narrows_the_blocks(spark):
+    linker = Linker(LINKER.columns, [["model"], ["model", "year"]])
+    rows = [(n, "skiff", n, 1, 1) for n in range(10)]
+    sides = records(spark, "left", rows), records(spark, "right", rows)
+    compared = linker._candidates(*sides, Similarity(-5.0, [1.0, 5.0, 1.0, 1.0]), 0.5)
+    assert_rows(compared.select("left.id.key", "right.id.key"), [(n, n) for n in range(10)])
+
+
+def test_links_are_those_of_taking_the_likeliest_pair_again_and_again(spark, monkeypatch):
+    monkeypatch.setattr(linkage, "PENDING_PAIRS", 10)
+    chance, similarity = random.Random(2), Similarity(-2.0, [0.5, 1.0, 2.0, 4.0])
+    kinds = list(product(range(6), range(6), [None, *range(5)]))
+    left, right = (
+        [(sign * n, "skiff", *kind) for n, kind in enumerate(chance.sample(kinds, size), 1)]
+        for sign, size in ((1, 40), (-1, 25))
+    )
+    sides = records(spark, "left", left + left[:3]), records(spark, "right", right)
+    same = [F.col("left.cells")[at] == F.col("right.cells")[at] for at in range(4)]
+    pairs = sides[0].crossJoin(sides[1]).withColumn("probability", similarity.probability(same))
+    ranked = pairs.select("probability", F.xxhash64("left", "right"), "left.id.key", "right.id.key")
+    expected = {}
+    for probability, _, a, b in sorted(ranked.collect(), reverse=True):
+        if probability >= 0.5 and a not in expected and b not in expected.values():
+            expected[a] = b
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        links = LINKER.link(*sides, similarity, 0.5)
+    assert_rows(links.select("left.id.key", "right.id.key"), expected.items())
