@@ -5,6 +5,7 @@ A window is a string of a fixed length, and its anchor is the least hash of its
 """
 
 import numpy as np
+import pandas as pd
 
 from plumbline.llm.arrays import Ragged, changes, eight_bytes_at, mix, ranges, run_offsets
 from plumbline.llm.words import FIRST_BYTES
@@ -41,6 +42,26 @@ def segments_of(texts: Ragged, window: int, places: int) -> tuple[np.ndarray, ..
     )
 
 
+def shared_stretches(texts: Ragged, window: int, is_whole: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The row, start and size of each stretch of windows that may occur twice in the texts.
+
+    Only a window whose hash is unique is left out, and none of a text that `is_whole` marks. Every
+    text must fill a window.
+    """
+    counts = texts.lengths - window + 1
+    rows, positions = np.repeat(np.arange(len(counts)), counts), ranges(texts.offsets[:-1], counts)
+    hashes = np.zeros(len(positions), np.uint64)
+    for at in range(0, len(texts.values) - window + 1, CACHED_WINDOWS):
+        here = slice(*positions.searchsorted([at, at + CACHED_WINDOWS]))
+        data = texts.values[at : at + CACHED_WINDOWS + window - 1]
+        hashes[here] = _hashes(data, window)[positions[here] - at]
+    wanted = pd.Index(hashes).duplicated(keep=False) | is_whole[rows]
+    rows, positions = rows[wanted], positions[wanted]
+    stretches = run_offsets(positions + rows - np.arange(len(rows)))
+    rows, first = rows[stretches[:-1]], positions[stretches[:-1]]
+    return rows, first - texts.offsets[rows], np.diff(stretches) + window - 1
+
+
 def _anchor_runs(data: np.ndarray, window: int, places: int) -> tuple[np.ndarray, ...]:
     """Offsets of the runs of windows that have one anchor, the anchors, and whether they recur."""
     entries, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]

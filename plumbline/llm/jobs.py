@@ -50,15 +50,25 @@ def group_similar_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def measure_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Remove every byte that a repeated string of 400 bytes covers, and report what is left."""
-    found = repeats.find_repeats(read_corpus_table(spark, source_dir, "documents"))
-    removed = F.aggregate("repeats", F.lit(0), lambda n, run: n + run["stop"] - run["start"])
+    """Remove every byte that a repeated string of 400 bytes covers, and report what is left.
+
+    Fifty words often take fewer bytes than that. `n_passages` and `n_passage_bytes` therefore
+    measure all repeated passages of over 50 words or at least 400 bytes.
+    """
+
+    def bytes_in(runs: str) -> Column:
+        total = F.aggregate(runs, F.lit(0), lambda n, run: n + run["stop"] - run["start"])
+        return total.cast("bigint")
+
+    found = repeats.find_repeats_and_passages(read_corpus_table(spark, source_dir, "documents"))
     return found.select(
         "doc_id",
         F.length(utf8("text")).cast("bigint").alias("n_bytes"),
-        removed.cast("bigint").alias("n_removed"),
+        bytes_in("repeats").alias("n_removed"),
         F.size("repeats").cast("bigint").alias("n_spans"),
         F.sha2(repeats.bytes_outside(utf8("text"), F.col("repeats")), 256).alias("kept_sha256"),
+        F.size("passages").cast("bigint").alias("n_passages"),
+        bytes_in("passages").alias("n_passage_bytes"),
     )
 
 

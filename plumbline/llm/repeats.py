@@ -14,7 +14,8 @@ the anchor is the whole window, it has only one segment.
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -71,16 +72,28 @@ def find_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Data
     counts, so repeated rows repeat each other, and `doc_id` may be null or shared. Other columns
     are kept and one named `repeats` is replaced. An empty table stays empty.
     """
-    key = [F.xxhash64("doc_id"), F.xxhash64(utf8("text"))]
-    texts = docs.select(*key, utf8("text"), F.lit(False)).toDF(*KEY, "data", "is_copied")
-    names = [spare_name(docs, name) for name in (*KEY, "repeats")]
-    places = math.ceil(search.min_bytes * (1 - ANCHOR_SHARE))
+    return _with_runs(docs, _runs_of(_texts(docs), search).toDF(*KEY, "repeats"))
+
+
+def find_repeats_and_passages(
+    docs: DataFrame, search: RepeatSearch = RepeatSearch(), min_words: int = 51
+) -> DataFrame:
+    """As `find_repeats`, and add `passages` likewise: the runs that `remove_passages` cuts.
+
+    A passage has at least `min_words` words or `search.min_bytes` bytes, so one of short words is
+    found even though it fills no window. Each occurrence of a repeated window lies within one
+    passage, and so only the passages are searched for `repeats`.
+    """
+    short = replace(search, min_bytes=_passage_window(min_words, search.min_bytes))
     with passing_results() as kept:
-        kept.append(_repeated_spans(texts, search, places))
-    found = kept[0].toDF(*names)
-    same_text = (key[0] == F.col(names[0])) & (key[1] == F.col(names[1]))
-    joined = docs.join(found.hint("shuffle_hash"), same_text, "left")
-    return joined.withColumn("repeats", F.coalesce(names[2], F.array())).drop(*names)
+        runs = _runs_of(_texts(docs), short)
+        repeats = _runs_within(_texts(docs), runs, search).toDF(*KEY, "repeats")
+        kept.append(store(repeats.join(runs.toDF(*KEY, "passages"), KEY, "right")))
+
+    def picked(data: Column) -> Column:
+        return F.filter("passages", lambda run: _is_passage(data, run, min_words, search.min_bytes))
+
+    return _with_runs(docs, kept[0]).withColumn("passages", let(utf8("text"), picked))
 
 
 def bytes_outside(data: Column, spans: Column) -> Column:
@@ -110,11 +123,16 @@ def remove_passages(docs: DataFrame, min_words: int = 51, min_bytes: int = 400)
     Words are separated by ASCII white space. The window is what so many words of one letter fill,
     so no passage is too short to be found. Repeats that touch or overlap are judged as one run.
     """
+    is_long = partial(_is_passage, min_words=min_words, min_bytes=min_bytes)
+    return _remove_runs(docs, RepeatSearch(_passage_window(min_words, min_bytes)), is_long)
+
+
+def _passage_window(min_words: int, min_bytes: int) -> int:
+    return min(2 * min_words - 1, min_bytes)
 
-    def is_long(data: Column, run: Column) -> Column:
-        return (run["stop"] - run["start"] >= min_bytes) | (_words_in(data, run) >= min_words)
 
-    return _remove_runs(docs, RepeatSearch(min(2 * min_words - 1, min_bytes)), is_long)
+def _is_passage(data: Column, run: Column, min_words: int, min_bytes: int) -> Column:
+    return (run["stop"] - run["start"] >= min_bytes) | (_words_in(data, run) >= min_words)
 
 
 def _remove_runs(
@@ -166,6 +184,46 @@ def _whole_characters(data: Column, spans: Column) -> Column:
     return F.transform(spans, widened)
 
 
+def _text_key() -> list[Column]:
+    return [F.xxhash64("doc_id"), F.xxhash64(utf8("text"))]
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(*_text_key(), utf8("text"), F.lit(False)).toDF(*KEY, "data", "is_copied")
+
+
+def _with_runs(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Add the arrays of runs that `found` has by `KEY`. They are empty for all other texts."""
+    spare = {name: spare_name(docs, name) for name in found.columns}
+    first, second = (own == F.col(spare[name]) for name, own in zip(KEY, _text_key(), strict=True))
+    joined = docs.join(found.toDF(*spare.values()).hint("shuffle_hash"), first & second, "left")
+    runs = {name: F.coalesce(spare[name], F.array()) for name in spare if name not in KEY}
+    return joined.withColumns(runs).drop(*spare.values())
+
+
+def _runs_of(texts: DataFrame, search: RepeatSearch) -> DataFrame:
+    """The `_repeated_spans` of a whole search, whose other stored steps are freed."""
+    places = math.ceil(search.min_bytes * (1 - ANCHOR_SHARE))
+    with passing_results() as kept:
+        kept.append(_repeated_spans(texts, search, places))
+    return kept[0]
+
+
+def _runs_within(texts: DataFrame, runs: DataFrame, search: RepeatSearch) -> DataFrame:
+    """As `_runs_of`, given the `runs` of a window that is no longer. Only those are searched."""
+
+    def as_cut(run: Column) -> Column:
+        return F.struct(run["start"].alias("offset"), (run["stop"] - run["start"]).alias("size"))
+
+    cuts = F.filter(F.transform("spans", as_cut), lambda cut: cut["size"] >= search.min_bytes)
+    wanted = runs.select(*KEY, cuts.alias("cuts")).where(F.size("cuts") > 0)
+    parts = store(_cut_out(texts, wanted, search.min_bytes))
+    distinct = parts.groupBy("data").agg((F.count("*") > 1).alias("is_copied"))
+    found = _runs_of(store(distinct.select(*_data_key(), "data", "is_copied")), search)
+    by_text = _in_whole(parts, found.select(*KEY, F.inline("spans"))).groupBy(*KEY)
+    return by_text.agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
+
+
 def _repeated_spans(texts: DataFrame, search: RepeatSearch, places: int) -> DataFrame:
     """Per `KEY` that has any, the stored `spans` of the bytes that repeated windows cover.
 
@@ -243,6 +301,11 @@ def _shared_segments(texts: DataFrame, window: int, places: int) -> DataFrame:
         .groupBy(*KEY)
         .agg(F.collect_set(F.struct("anchor", "offset", "size")).alias("cuts"))
     )
+    return _cut_out(texts, wanted, window)
+
+
+def _cut_out(texts: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
+    """A row with the `data` of each of the `cuts`, a window or longer, that `wanted` lists."""
     long_enough = texts.where(F.length("data") >= window)
     return (
         lookup(long_enough, wanted.hint("shuffle_hash"), KEY, "inner")

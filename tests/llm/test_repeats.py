@@ -1,5 +1,6 @@
 import random
 import re
+import unicodedata
 from collections import Counter
 from hashlib import sha256
 
@@ -9,8 +10,14 @@ from plumbline.llm import jobs
 from plumbline.llm.anchors import segments_of
 from plumbline.llm.arrays import Ragged
 from plumbline.llm.external import Workspace
-from plumbline.llm.repeats import RepeatSearch, find_repeats, remove_repeats
+from plumbline.llm.repeats import (
+    RepeatSearch,
+    find_repeats,
+    find_repeats_and_passages,
+    remove_repeats,
+)
 from tests.llm.corpus import ODD_TEXTS, documents, prose, reworded, strings, with_clutter
+from tests.llm.sources import write_corpus
 from tests.support import assert_rows, generated, records_of
 
 
@@ -26,6 +33,22 @@ def plain_repeats(texts, length):
         yield tuple(run.span() for run in re.finditer(b"x+", covered))
 
 
+def plain_passages(texts):
+    """Each text's repeated runs of over 50 whole words or at least 400 bytes."""
+
+    def is_torn(inside, outside):
+        is_letter = any(c == "\ufffd" or unicodedata.category(c)[0] in "LMN" for c in outside)
+        return is_letter and not inside.isspace()
+
+    def is_long(data, start, stop):
+        torn = is_torn(data[start : start + 1], data[:start].decode(errors="replace")[-1:])
+        torn += is_torn(data[stop - 1 : stop], data[stop:].decode(errors="replace")[:1])
+        return stop - start >= 400 or len(data[start:stop].split()) - torn > 50
+
+    for text, runs in zip(texts, plain_repeats(texts, 101), strict=True):
+        yield tuple(run for run in runs if is_long(text.encode(), *run))
+
+
 def assert_finds_plain_repeats(docs, rows, search):
     runs = plain_repeats([text for _, text in rows], search.min_bytes)
     found = [
@@ -81,6 +104,30 @@ def test_crowded_anchors_small_shards_and_little_memory_change_nothing(spark):
     assert_finds_plain_repeats(documents(spark, enumerate(texts)), list(enumerate(texts)), search)
 
 
+def test_searching_only_the_passages_loses_no_repeat_and_adds_none(spark):
+    chance = random.Random(5)
+    passage, original = prose(chance, 52), prose(chance, 600)
+    exact, short, chain = (chance.randbytes(300).hex()[:size] for size in (400, 399, 600))
+    texts = [
+        *ODD_TEXTS,
+        *(reworded(chance, original, 6) for _ in range(4)),
+        *(f"{mark}{part}{mark}" for part in (exact, short, passage) for mark in "<>"),
+        # The chain is one long passage, though none of its windows is repeated.
+        *[chain, chain[:350], chain[250:]],
+        *["|".join([prose(chance, 90)] * 2), "a" * 400, "b" * 401, "é" * 5000],
+    ]
+    rows = [*enumerate(texts), *[(None, prose(chance, 90))] * 2, (9, prose(chance, 90))]
+    docs = with_clutter(documents(spark, rows), "passages", "_passages", "spans", "cuts")
+    found = [
+        (r.doc_id, r.text, tuple(map(tuple, r.repeats)), tuple(map(tuple, r.passages)))
+        for r in find_repeats_and_passages(docs).collect()
+    ]
+    ids, texts = zip(*rows, strict=True)
+    runs = plain_repeats(texts, 400), plain_passages(texts)
+    assert_rows(found, zip(ids, texts, *runs, strict=True))
+    assert find_repeats_and_passages(documents(spark, [])).collect() == []
+
+
 def test_removal_takes_whole_characters_and_leaves_all_else(spark):
     # The characters on either side of the passage differ only in their outer byte.
     passage = "a passage of some length"
@@ -106,10 +153,28 @@ def test_an_empty_table_stays_empty(spark):
 def test_the_job_reports_what_a_plain_search_would_leave(spark):
     source, expected = generated("sf0.001"), []
     docs = records_of(source, "documents")
-    for doc, runs in zip(docs, plain_repeats([doc["text"] for doc in docs], 400), strict=True):
+    texts = [doc["text"] for doc in docs]
+    found = zip(docs, plain_repeats(texts, 400), plain_passages(texts), strict=True)
+    for doc, runs, passages in found:
         kept = bytearray(data := doc["text"].encode())
         for start, stop in reversed(runs):
             del kept[start:stop]
         sizes = len(data), len(data) - len(kept), len(runs)
-        expected.append((doc["doc_id"], *sizes, sha256(kept).hexdigest()))
+        passage_sizes = len(passages), sum(stop - start for start, stop in passages)
+        expected.append((doc["doc_id"], *sizes, sha256(kept).hexdigest(), *passage_sizes))
     assert_rows(jobs.measure_repeats(spark, source), expected)
+
+
+def test_the_job_reports_passages_of_over_fifty_words_that_fill_no_window(spark, tmp_path):
+    chance = random.Random(6)
+    tiny = " ".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=51))
+    fifty = " ".join(chance.randbytes(2).hex() for _ in range(50))
+    sizes = {tiny: (0, 1, 101), fifty: (0, 0, 0), chance.randbytes(200).hex(): (400, 1, 400)}
+    cases = [(f"{mark}{part}{mark}", own) for part, own in sizes.items() for mark in "<>"]
+    texts, expected = zip(*cases, (prose(chance, 200), (0, 0, 0)), (None, (0, 0, 0)), strict=True)
+    docs = [{"doc_id": n, "text": text} for n, text in enumerate(texts)]
+    found = jobs.measure_repeats(spark, write_corpus(tmp_path, documents=docs))
+    assert_rows(
+        found.select("doc_id", "n_removed", "n_passages", "n_passage_bytes"),
+        [(n, *own) for n, own in enumerate(expected)],
+    )
