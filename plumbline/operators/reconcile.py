run_validation_suite: shuffle whole rows once for all tests

Symptom: The suite wrote 808 MB of shuffle for 65 MB of input.
Evidence: Each of three tests shuffled both 48-column sides again (348 MB), and the rebuild by policy moved wide rows through four more shuffles after deduplicating them (142 MB).
Fix: Tally the delivery and all rebuilds in one shuffle, still by value, and group only keys and counts per test; a rebuild whose items are unique places their bare keys and deduplicates only rows whose policy number may have been cut. No broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1738 -> 1414 s, shuffle 8.71 -> 5.34 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 2.24 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 581 -> 438 MB; at 6 GB of input CPU 5094 -> 4595 s, shuffle 52.46 -> 32.37 GB, spill 8.38 -> 4.46 GB, read 13.92 -> 13.68 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 1174 -> 973 MB; with hot keys, at 1 GB of input CPU 1505 -> 1349 s, shuffle 7.53 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 2.05 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 851 -> 851 MB.

@@ -42,10 +42,14 @@ class Comparison:
         qa, dev = (rows.selectExpr(quoted(columns)) for rows in (self.qa, self.dev))
         return union_labelled({"QA": qa, "DEV": dev}, "side")
 
-    def row_tally(self) -> DataFrame:
-        """Each distinct compared row with its number of `qa_rows` and `dev_rows`."""
+    def row_tally(self, others: Mapping[str, DataFrame] | None = None) -> DataFrame:
+        """Each distinct compared row with its number of `qa_rows` and `dev_rows`.
+
+        `others` are further tables to count in the same shuffle, each under its name.
+        """
         row = packed(self.columns).alias("_row")
-        sides = {"qa_rows": self.qa.select(row), "dev_rows": self.dev.select(row)}
+        tables = {"qa_rows": self.qa, "dev_rows": self.dev, **(others or {})}
+        sides = {name: rows.select(row) for name, rows in tables.items()}
         return count_by_key(sides, ["_row"]).select("_row.*", *sides)
 
     def key_tally(self) -> DataFrame:
@@ -54,14 +58,15 @@ class Comparison:
         counts = count_by_key({"qa_rows": self.qa, "dev_rows": self.dev}, self.keys)
         return counts.withColumn("key_status", first_label(status, "both"))
 
-    def key_agreement(self) -> DataFrame:
+    def key_agreement(self, tally: DataFrame | None = None) -> DataFrame:
         """Each key with its `qa_rows` and `dev_rows`, and how far they agree.
 
         `shared_rows` counts the distinct rows on both sides, and `is_same` tells whether both have
-        the same rows equally often.
+        the same rows equally often. `tally` is the `row_tally` if that is at hand already; only its
+        keys and counts are needed.
         """
         return (
-            self.row_tally()
+            (self.row_tally() if tally is None else tally)
             .groupBy(*self.keys)
             .agg(
                 F.sum("qa_rows").alias("qa_rows"),
@@ -72,15 +77,19 @@ class Comparison:
         )
 
     def match_counts(
-        self, by: Mapping[str, Column] | None = None, more: Mapping[str, Column] | None = None
+        self,
+        by: Mapping[str, Column] | None = None,
+        more: Mapping[str, Column] | None = None,
+        tally: DataFrame | None = None,
     ) -> DataFrame:
         """The `MATCH_COUNTS`: each side's rows, and the distinct keys and rows on both sides.
 
         One row, or one per group of `by`. These expressions may use only the key, so the groups'
-        counts add up to the overall ones. `more` has further aggregates over `key_agreement`.
+        counts add up to the overall ones. `more` has further aggregates over `key_agreement`, to
+        which `tally` is passed on.
         """
         return (
-            self.key_agreement()
+            self.key_agreement(tally)
             .groupBy(*named(by or {}))
             .agg(
                 total("qa_rows").alias("qa_count"),

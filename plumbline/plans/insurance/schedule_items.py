@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import any_null, named
+from plumbline.functions.columns import all_of, any_null, named
 from plumbline.operators.conform import conform
 from plumbline.operators.rows import distinct_wide, union_all
 from plumbline.operators.skew import hot_keys_of, join_children, lookup
@@ -29,6 +29,7 @@ from plumbline.registry import job
 from plumbline.settings import DEFAULTS, Settings
 from plumbline.sources.reader import read_table
 from plumbline.sources.schemas import SCHEMAS
+from plumbline.sources.scratch import materialize
 from plumbline.sources.warehouse import Warehouse
 
 QA_TABLE = "qa.schedule_items"
@@ -71,25 +72,49 @@ def rebuilt_items(
     if mapping.DESCRIPTIONS.keys().isdisjoint(columns):
         rows = _place(items, staging, quotes, hot)
     else:
-        # Headers and addresses are found for the bare keys. The wide columns join them afterwards.
-        placed = _place(items.select(*ITEM_KEY, "pol_ver_planloc_no"), staging, quotes, hot)
-        rows = _join_one(placed, items.drop("pol_ver_planloc_no"), hot)
+        rows = _place_by_key(items, staging, quotes, hot)
     return _in_target_shape(_complete(rows, coverages, staging, quotes, hot), settings, columns)
 
 
 def items_from_sends(
-    spark: SparkSession, source_dir: str, settings: Settings, sends: Mapping[str, DataFrame]
+    spark: SparkSession,
+    source_dir: str,
+    settings: Settings,
+    sends: Mapping[str, DataFrame],
+    unique_by: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
-    """The distinct scheduled item rows from five staging tables in which any key may repeat."""
+    """The distinct scheduled item rows from five staging tables in which any key may repeat.
+
+    `unique_by` has the key of each table that is known to have one row per key. That changes no row
+    but saves shuffles. If each item is thus there once, the rows are built now and kept in scratch.
+    """
+    unique_by = unique_by or {}
+
+    def is_unique(name: str, key: Sequence[str]) -> bool:
+        return name in unique_by and set(unique_by[name]) <= set(key)
+
     raw = {name: read_table(spark, source_dir, name) for name in STAGING_TABLES}
     staging = raw | {name: rows.drop(LOAD_TIME) for name, rows in sends.items()}
     quotes = _quote_records(spark, source_dir, settings.source_system)
     hot = _hot_keys(raw, quotes, ["pol_item_ins", "pol_cov_coding", "pol_cov_amts", "ii_rec"])
-    codings = staging["pol_cov_coding"].distinct()
-    coverages = join_children(codings, staging["pol_cov_amts"], COVERAGE_KEY, hot.items)
-    items = _scheduled(staging["pol_item_ins"], TARGET_COLUMNS).distinct()
-    rows = _complete(_place(items, staging, quotes, hot), coverages, staging, quotes, hot)
-    return distinct_wide(_in_target_shape(rows, settings, TARGET_COLUMNS))
+    codings, amounts = staging["pol_cov_coding"], staging["pol_cov_amts"]
+    amount_key = unique_by.get("pol_cov_amts")
+    if is_unique("pol_cov_amts", COVERAGE_KEY) and is_unique("pol_cov_coding", amount_key):
+        coverages = _kept_coverages(codings, amounts, amount_key)
+    else:
+        coverages = join_children(codings.distinct(), amounts, COVERAGE_KEY, hot.items)
+
+    def completed(placed: DataFrame) -> DataFrame:
+        rows = _complete(placed, coverages, staging, quotes, hot)
+        return _in_target_shape(rows, settings, TARGET_COLUMNS)
+
+    items = _scheduled(staging["pol_item_ins"], TARGET_COLUMNS)
+    if not is_unique("pol_item_ins", ITEM_KEY):
+        return distinct_wide(completed(_place(items.distinct(), staging, quotes, hot)))
+    rows = materialize(completed(_place_by_key(items, staging, quotes, hot)))
+    # An item's own rows are distinct. Two items look alike only if their policy numbers were cut.
+    may_repeat = F.length("quote_policy_number") >= mapping.WIDTHS["quote_policy_number"]
+    return rows.where(~may_repeat).union(distinct_wide(rows.where(may_repeat)))
 
 
 @job
@@ -131,16 +156,19 @@ def schedule_items_from_raw(
     )
 
 
-def _kept_coverages(codings: DataFrame, amounts: DataFrame) -> DataFrame:
+def _kept_coverages(
+    codings: DataFrame,
+    amounts: DataFrame,
+    record_key: Sequence[str] = tuple(RECORD_RULES["pol_cov_coding"].key),
+) -> DataFrame:
     """Each deduplicated coverage with its amounts, if those are filed under the same item.
 
     Both tables are unique and already partitioned by their common record key. Joining on just that
-    key and comparing the item afterwards saves shuffling either again.
+    key and comparing the rest of the coverage's key afterwards saves shuffling either again.
     """
-    record_key = RECORD_RULES["pol_cov_coding"].key
-    filed_under = {"pol_no": "amount_policy", "pol_item_ins_no": "amount_item"}
-    same_item = F.struct(*filed_under) == F.struct(*filed_under.values())
-    return codings.join(amounts.withColumnsRenamed(filed_under), record_key, "left").select(
+    filed_under = {name: f"amount_{name}" for name in COVERAGE_KEY if name not in record_key}
+    same_item = all_of(F.col(own) == F.col(other) for own, other in filed_under.items())
+    return codings.join(amounts.withColumnsRenamed(filed_under), list(record_key), "left").select(
         *COVERAGE_KEY,
         *[F.when(same_item, F.col(name)).alias(name) for name in ("cov_amt", "deduct_amt")],
     )
@@ -195,6 +223,17 @@ def _place(
     return join_children(rows, addresses, LOCATION_KEY, hot.locations)
 
 
+def _place_by_key(
+    items: DataFrame,
+    staging: Mapping[str, DataFrame],
+    quotes: Mapping[str, DataFrame],
+    hot: HotKeys,
+) -> DataFrame:
+    """`_place` the bare keys of items that are each there once, and join the wide columns after."""
+    placed = _place(items.select(*ITEM_KEY, "pol_ver_planloc_no"), staging, quotes, hot)
+    return _join_one(placed, items.drop("pol_ver_planloc_no"), hot)
+
+
 def _join_one(rows: DataFrame, one_per_item: DataFrame, hot: HotKeys) -> DataFrame:
     if hot.items is None:
         return rows.join(one_per_item, ITEM_KEY)

@@ -95,33 +95,66 @@ def run_validation_suite(
     parameters = (user, *map(repr, tests), *run_scope(spark, source_dir, settings))
     with resumable_run(warehouse, settings, parameters, run_time) as run:
         delivered = checked_delivery(spark, source_dir, settings)
-        dev, rebuilds = warehouse.snapshot(SNAPSHOT_TABLE).replace(delivered, run.id), {}
-        load_ids = [load_id_of(run.id, test.name) for test in tests]
-        for test, load_id in zip(tests, load_ids, strict=True):
-            if not counts.has_load(load_id):
-                keys = frozenset((name, frozenset(key)) for name, key in test.record_keys.items())
-                if keys not in rebuilds:
-                    rebuilds[keys] = materialize(_rebuild(spark, source_dir, settings, test))
-                counts.append(_counts(rebuilds[keys], dev, test), load_id)
+        dev = warehouse.snapshot(SNAPSHOT_TABLE).replace(delivered, run.id)
+        load_ids = {test.name: load_id_of(run.id, test.name) for test in tests}
+        left = [test for test in tests if not counts.has_load(load_ids[test.name])]
+        due = _count_all(spark, source_dir, settings, dev, left) if left else {}
+        for name, load_id in load_ids.items():
+            if name in due:
+                counts.append(due[name], load_id)
             own = counts.read_load(load_id)
-            log.append(report(own, run.time, user, settings.source_system, test.name), load_id)
-        steps = verdicts(counts.read_load(*load_ids))
+            log.append(report(own, run.time, user, settings.source_system, name), load_id)
+        steps = verdicts(counts.read_load(*load_ids.values()))
         return steps.select(*steps.drop(*DUPLICATE_COUNTS).columns, *DUPLICATE_COUNTS)
 
 
+def _count_all(
+    spark: SparkSession,
+    source_dir: str,
+    settings: Settings,
+    dev: DataFrame,
+    tests: Sequence[ValidationTest],
+) -> dict[str, DataFrame]:
+    """Each test's counts by its name, from one shuffle of the delivery and of every rebuild.
+
+    Whether two rows are equal doesn't depend on the business key. So whole rows are tallied once,
+    with a count column for each rebuild, and a test groups just its keys and those counts.
+    """
+    columns, rebuilds, column_of = {}, {}, {}
+    for test in tests:
+        keys = frozenset((name, frozenset(key)) for name, key in test.record_keys.items())
+        if keys not in columns:
+            columns[keys] = f"qa_rows_{len(columns)}" if columns else "qa_rows"
+            rebuilds[columns[keys]] = _rebuild(spark, source_dir, settings, test)
+        column_of[test.name] = columns[keys]
+
+    all_keys = sorted({name for test in tests for name in test.business_key})
+    sides = Comparison(rebuilds["qa_rows"], dev, all_keys, COMPARED_COLUMNS)
+    tally = materialize(sides.row_tally(rebuilds).select(*all_keys, "dev_rows", *rebuilds))
+    counts = {}
+    for test in tests:
+        column = column_of[test.name]
+        own = tally.withColumn("qa_rows", F.col(column)).where("qa_rows + dev_rows > 0")
+        counts[test.name] = _counts(rebuilds[column], dev, test, own)
+    return counts
+
+
 def _rebuild(
     spark: SparkSession, source_dir: str, settings: Settings, test: ValidationTest
 ) -> DataFrame:
     if not test.record_keys:
-        return rebuilt_items(spark, source_dir, settings)
-    kept = {}
+        return materialize(rebuilt_items(spark, source_dir, settings))
+    kept, keys = {}, {}
     for name, rule in RECORD_RULES.items():
         sends = since(read_table(spark, source_dir, name), settings.start_date)
-        kept[name] = rule.keep_one(sends, test.record_keys.get(name))
-    return items_from_sends(spark, source_dir, settings, kept)
+        # The joins name their keys in table order, and can reuse a shuffle only in that order.
+        key = test.record_keys.get(name, rule.key)
+        keys[name] = [column for column in SCHEMAS[name] if column in key]
+        kept[name] = rule.keep_one(sends, keys[name])
+    return items_from_sends(spark, source_dir, settings, kept, keys)
 
 
-def _counts(qa: DataFrame, dev: DataFrame, test: ValidationTest) -> DataFrame:
+def _counts(qa: DataFrame, dev: DataFrame, test: ValidationTest, tally: DataFrame) -> DataFrame:
     repeated = {name: F.count_if(F.col(rows) > 1) for name, rows in DUPLICATE_COUNTS.items()}
-    counts = Comparison(qa, dev, test.business_key, COMPARED_COLUMNS).match_counts(more=repeated)
-    return counts.withColumn("test_name", F.lit(test.name))
+    sides = Comparison(qa, dev, test.business_key, COMPARED_COLUMNS)
+    return sides.match_counts(more=repeated, tally=tally).withColumn("test_name", F.lit(test.name))
