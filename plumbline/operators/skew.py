@@ -130,12 +130,15 @@ def salted_lookup(
     return lookup(salted, repeated, [*keys, "_salt"], how, nulls_match=True).drop("_salt")
 
 
-def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_many(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], both: DataFrame | None = None
+) -> DataFrame:
     """An inner join in which a key may have very many rows on either side or on both.
 
-    Each side of a hot key is salted into parts, and every pair of parts is joined on its own.
+    Each side of a hot key is salted into parts, and every pair of parts is joined on its own. If
+    the sides are parts of one table, give that as `both`, and hot keys are found in a single scan.
     """
-    hot = hot_keys(left.select(*keys).union(right.select(*keys)), keys)
+    hot = hot_keys(left.select(*keys).union(right.select(*keys)) if both is None else both, keys)
     if hot is None:
         return left.join(right, list(keys))
     parts = F.when(hot, math.isqrt(SALTS)).otherwise(1)

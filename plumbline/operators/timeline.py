@@ -124,19 +124,29 @@ def as_of_join(probes: DataFrame, states: DataFrame, keys: Sequence[str], time:
 
 
 def join_within(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], times: Sequence[str], reach: timedelta
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    times: Sequence[str],
+    reach: timedelta,
+    both: DataFrame | None = None,
 ) -> DataFrame:
     """Inner join of the rows with equal keys whose two `times` are at most `reach` apart.
 
     A time slot joins the key, so a hot key spreads over many tasks and a row is compared only with
     its neighbours in time. Slots are twice the reach wide; a left row is tried in two of them.
+    `both` is as for `join_many`; the left time is null in its rows of the right side.
     """
     left_time, right_time = map(F.col, times)
     earliest, latest = left_time - F.lit(reach), left_time + F.lit(reach)
     slots = F.array(time_slot(earliest, 2 * reach), time_slot(latest, 2 * reach))
+    right_slot = time_slot(right_time, 2 * reach)
     left = left.withColumn("_slot", F.explode(slots))
-    right = right.withColumn("_slot", time_slot(right_time, 2 * reach))
-    neighbours = join_many(left, right, [*keys, "_slot"])
+    right = right.withColumn("_slot", right_slot)
+    if both is not None:
+        own_slots = F.when(left_time.isNull(), F.array(right_slot)).otherwise(slots)
+        both = both.withColumn("_slot", F.explode(own_slots))
+    neighbours = join_many(left, right, [*keys, "_slot"], both)
     return neighbours.where(right_time.between(earliest, latest)).drop("_slot")
 
 

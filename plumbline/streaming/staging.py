@@ -1,9 +1,9 @@
 """Following the insurance staging tables as they are loaded."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions.aggregates import latest_row
@@ -18,6 +18,7 @@ from plumbline.session import run_together
 from plumbline.settings import DEFAULTS, Settings
 from plumbline.sources.layout import ByHash, ByWeek
 from plumbline.sources.schemas import SCHEMAS, TIMESTAMP
+from plumbline.sources.scratch import materialize
 from plumbline.sources.warehouse import LogTable, SnapshotTable
 from plumbline.streaming.runner import StreamRun
 from plumbline.streaming.state import append_unseen, extend_sessions
@@ -107,15 +108,25 @@ def stream_coverage_pairing(
     pairs = run.warehouse.log("live.coverage_pairs", PAIR_SCHEMA)
 
     def pair_up(batch: DataFrame, load_id: str) -> None:
-        arrived.append(count_copies(batch), load_id)
+        span = _store_loads(arrived, batch, load_id)
         new, old = arrived.read_load(load_id), arrived.read_others(load_id)
-        pairs.append(_new_pairs(new, old, reach), load_id)
+        pairs.append(_new_pairs(new, old, reach, **span), load_id)
 
     run.drain(stream, pair_up, [arrived, pairs])
     unpaired = _update_unpaired(run.warehouse.snapshot("live.unpaired_coverages"), arrived, pairs)
     return pairs.read().unionByName(unpaired, allowMissingColumns=True)
 
 
+def _store_loads(arrived: LogTable, batch: DataFrame, load_id: str) -> dict[str, datetime | None]:
+    """Append a batch unless it is there already, and return its `first` and `last` load time."""
+    ends = F.min(LOAD_TIME).alias("first"), F.max(LOAD_TIME).alias("last")
+    if arrived.has_load(load_id):
+        return arrived.read_load(load_id).agg(*ends).first().asDict()
+    span = Observation()
+    arrived.append(count_copies(batch).observe(span, *ends), load_id)
+    return span.get
+
+
 def _update_unpaired(table: SnapshotTable, arrived: LogTable, pairs: LogTable) -> DataFrame:
     """Bring the unpaired codings up to date from just the batches since they were stored."""
     batches = [NO_BATCH, *(load.load_id for load in pairs.loads())]
@@ -133,23 +144,27 @@ def _codings(loads: DataFrame) -> DataFrame:
     return codings.withColumnRenamed(LOAD_TIME, "coding_loaded")
 
 
-def _new_pairs(new: DataFrame, old: DataFrame, reach: timedelta) -> DataFrame:
+def _new_pairs(
+    new: DataFrame, old: DataFrame, reach: timedelta, first: datetime | None, last: datetime | None
+) -> DataFrame:
     """The pairs with a new load in them. Of the old loads, only those within reach are read."""
-    first, last = new.agg(F.min(LOAD_TIME), F.max(LOAD_TIME)).first()
     loads = new.withColumn("is_new", F.lit(True))
     if first is not None:
         in_reach = F.col(LOAD_TIME).between(
             timestamp_literal(first) - F.lit(reach), timestamp_literal(last) + F.lit(reach)
         )
         new_keys = new.select(*COVERAGE_KEY).distinct()
-        partners = lookup(old.where(in_reach), new_keys, COVERAGE_KEY, "left_semi")
+        # Stored, or the hot key probe and each side of the join would search the old loads anew.
+        partners = materialize(lookup(old.where(in_reach), new_keys, COVERAGE_KEY, "left_semi"))
         loads = loads.unionByName(partners.withColumn("is_new", F.lit(False)))
     amounts = loads.where(F.col("side") == "amount").withColumnsRenamed(
         {LOAD_TIME: "amount_loaded", "is_new": "amount_is_new", "copies": "amount_copies"}
     )
     times = ("coding_loaded", "amount_loaded")
+    coding_time = F.when(F.col("side") == "coding", F.col(LOAD_TIME))
+    both = loads.withColumns({"coding_loaded": coding_time, "amount_loaded": F.col(LOAD_TIME)})
     paired = (
-        join_within(_codings(loads), amounts, COVERAGE_KEY, times, reach)
+        join_within(_codings(loads), amounts, COVERAGE_KEY, times, reach, both)
         .where(F.col("is_new") | F.col("amount_is_new"))
         .select(*PAIR_SCHEMA, (F.col("copies") * F.col("amount_copies")).alias("copies"))
     )

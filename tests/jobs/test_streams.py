@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from plumbline.operators.skew import HOT_KEY_ROWS_OPTION
 from plumbline.registry import all_jobs
 from plumbline.sources.schemas import SCHEMAS
 from plumbline.sources.warehouse import KeyedTable
@@ -16,6 +17,7 @@ from tests.support import (
     arrow_table,
     assert_matches_sql,
     assert_rows,
+    executed_plan,
     query,
     rows_of,
     stored_files,
@@ -100,6 +102,39 @@ def test_a_pairing_run_reads_no_earlier_pairs_and_an_idle_one_nothing(spark, tmp
     assert_rows(hours, [("A", 1), ("B", 2), ("B", 2), ("C", None), ("C", None)])
 
 
+def test_earlier_loads_are_searched_once_and_not_again_by_the_join(
+    spark, tmp_path, settings, monkeypatch, any_skew
+):
+    add_file(tmp_path, "pol_cov_coding", "a", [staged(2, n, pol_cov_no="A") for n in range(4)])
+    add_file(tmp_path, "pol_cov_amts", "a", [])
+    staging.stream_coverage_pairing(spark, str(tmp_path), settings)
+    earlier, join = stored_files(settings.warehouse_dir, "live.coverage_loads"), staging.join_within
+
+    def join_without_earlier_loads(*arguments):
+        with unreadable(earlier):
+            joined = join(*arguments)
+            is_salted = "_left_salt" in executed_plan(joined)
+        assert is_salted == bool(spark.conf.get(HOT_KEY_ROWS_OPTION, None))
+        return joined
+
+    monkeypatch.setattr(staging, "join_within", join_without_earlier_loads)
+    add_file(tmp_path, "pol_cov_amts", "b", [staged(2, 9, pol_cov_no="A")])
+    found = staging.stream_coverage_pairing(spark, str(tmp_path), settings)
+    hours = found.selectExpr("hour(coding_loaded)", "hour(amount_loaded)")
+    assert_rows(hours, [(n, 9) for n in range(4)])
+
+
+def test_pairing_passes_over_batches_without_a_usable_row(spark, tmp_path, settings):
+    coding, amount = staged(2, pol_cov_no="A"), staged(2, 23, pol_cov_no="A")
+    odd = [amount | {"pol_cov_no": None}, amount | {staging.LOAD_TIME: None}]
+    batches = [([coding] * 2, []), (odd, odd), ([], []), ([], [amount] * 2)]
+    for file, (codings, amounts) in zip("abcd", batches, strict=True):
+        add_file(tmp_path, "pol_cov_coding", file, codings)
+        add_file(tmp_path, "pol_cov_amts", file, amounts)
+        found = staging.stream_coverage_pairing(spark, str(tmp_path), settings)
+    assert_rows(found.select("amount_loaded"), [(amount[staging.LOAD_TIME],)] * 4)
+
+
 def test_coverages_are_paired_once(spark, rough, settings, stopped):
     stop = stopped("live.coverage_pairs", nth=2)
     resumed(spark, rough, settings, stop, "stream_coverage_pairing")
