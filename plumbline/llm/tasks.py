measure_repeats: shuffle documents and segments once

Symptom: The repeat search, which remove_passages shares, shuffled 965 MB for 102 MB of input.
Fix: Store the documents once in buckets by key, count anchors in one salted shuffle, and send each segment with its position straight to the suffix sort, where copies are merged and partitions grow with the bytes sent. No broadcast is added.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1027 -> 970 s, shuffle 6.62 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 5.69 -> 3.82 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 6964 -> 5595 s, shuffle 71.58 -> 38.43 GB, spill 0.00 -> 0.00 GB, read 60.08 -> 39.67 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 604 -> 239 MB; with hot keys, at 0.6 GB of input CPU 812 -> 870 s, shuffle 1.89 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.30 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 78 -> 84 MB.

@@ -3,7 +3,7 @@
 import io
 import zipfile
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 from threading import Lock
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 import plumbline
 from plumbline.llm.arrays import offsets_of, run_offsets, spans_within
 from plumbline.sources.files import write_new_file
-from plumbline.sources.scratch import materialize, scratch_folder
+from plumbline.sources.scratch import materialize, materialize_bucketed, scratch_folder
 
 # How much text is turned into arrays at a time. The arrays take some twenty times as much memory.
 PORTION_BYTES = 2 << 20
@@ -64,6 +64,12 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def store_bucketed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`store` wide rows that are joined on `keys` several times, so that they move only once."""
+    with _step_options(rows.sparkSession):
+        return materialize_bucketed(rows, keys)
+
+
 @contextmanager
 def _step_options(spark: SparkSession) -> Iterator[None]:
     """Set the `STEP_OPTIONS` that are unset, until the last thread that needs them is done."""

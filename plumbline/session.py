@@ -1,5 +1,6 @@
 """Starting a Spark session and running independent actions on it side by side."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -64,6 +65,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, size: int) -> int:
+    """The `shuffle_partitions`, or more if `size` bytes would give a task more than a scan does."""
+    return max(shuffle_partitions(spark), math.ceil(size / spark._jconf.filesMaxPartitionBytes()))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that one's last tasks don't idle the cluster.
 

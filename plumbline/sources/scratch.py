@@ -1,13 +1,14 @@
 """Intermediate results in the cluster's shared checkpoint folder."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plumbline.session import shuffle_partitions
 from plumbline.sources.files import make_temporary_folder, qualified, remove_temporary_folder
 
 # A result is read only once its write has returned, so it needs no file that marks it complete.
@@ -60,6 +61,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def materialize_bucketed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """As `materialize`, with a hash bucket of the `keys` for each shuffle partition.
+
+    The rows are shuffled here, and by no later join on those keys. Spark learns of buckets only
+    from the catalog, so an external table is entered in the current schema and dropped at once.
+    """
+    spark = rows.sparkSession
+    folder, table = scratch_folder(spark), f"plumbline_{uuid4().hex}"
+    buckets, options = shuffle_partitions(spark), WRITE_OPTIONS | READ_OPTIONS
+    if qualified(spark, folder).startswith("file:"):
+        options |= MOUNTED_FOLDER_OPTIONS
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+    writer.saveAsTable(table, "parquet", path=qualified(spark, f"{folder}/rows"), **options)
+    stored = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    if (made := _passing.get()) is not None:
+        made[folder] = stored
+    return stored
+
+
 @contextmanager
 def passing_results() -> Iterator[list[DataFrame]]:
     """Remove, when the block ends, what `materialize` has stored for this thread during it.

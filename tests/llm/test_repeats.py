@@ -5,8 +5,9 @@ from collections import Counter
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
-from plumbline.llm import jobs
+from plumbline.llm import jobs, repeats
 from plumbline.llm.anchors import segments_of
 from plumbline.llm.arrays import Ragged
 from plumbline.llm.external import Workspace
@@ -18,7 +19,7 @@ from plumbline.llm.repeats import (
 )
 from tests.llm.corpus import ODD_TEXTS, documents, prose, reworded, strings, with_clutter
 from tests.llm.sources import write_corpus
-from tests.support import assert_rows, generated, records_of
+from tests.support import assert_rows, configured, generated, records_of
 
 
 def plain_repeats(texts, length):
@@ -104,6 +105,40 @@ def test_crowded_anchors_small_shards_and_little_memory_change_nothing(spark):
     assert_finds_plain_repeats(documents(spark, enumerate(texts)), list(enumerate(texts)), search)
 
 
+def test_stored_documents_stay_in_place_and_a_segment_is_shuffled_once(spark, monkeypatch):
+    chance, steps, store = random.Random(7), [], repeats.store
+    passage = prose(chance, 120)
+    docs = documents(spark, [(n, f"{prose(chance, 20)} {passage}") for n in range(3)])
+    monkeypatch.setattr(repeats, "store", lambda rows: steps.append(rows) or store(rows))
+    tables = spark.catalog.listTables()
+    found = find_repeats_and_passages(docs)
+    assert spark.catalog.listTables() == tables
+
+    explain = spark._jvm.PythonSQLUtils.explainString
+    plans = "".join(explain(rows._jdf.queryExecution(), "formatted") for rows in [*steps, found])
+    shuffled = re.findall(r"\) Exchange\nInput .*", plans)
+    # One for each of the two windows.
+    assert sum(bool(re.search(r"\b(data|text)#", columns)) for columns in shuffled) == 2
+
+
+@pytest.mark.parametrize("window", [1, 30])
+def test_many_copies_with_null_or_equal_ids_are_all_found(spark, window):
+    chance = random.Random(8)
+    copied, other = prose(chance, 12), prose(chance, 12)
+    rows = [(doc_id, copied) for n in range(150) for doc_id in (n, None, 7)]
+    rows += [(7, None), (None, None), (None, ""), (7, other), (8, f"{copied[:40]}#")]
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 20}):
+        search = RepeatSearch(window, crowded_segments=50)
+        assert_finds_plain_repeats(documents(spark, rows), rows, search)
+
+
+def test_other_columns_keep_their_names_types_and_order(spark):
+    others = {"a, b=(c)": F.lit("x"), "nothing": F.lit(None), "tags": F.array(F.lit(1))}
+    docs = documents(spark, [(1, "short")]).withColumns(others)
+    cleaned = remove_repeats(docs)
+    assert cleaned.dtypes == docs.dtypes and cleaned.collect() == docs.collect()
+
+
 def test_searching_only_the_passages_loses_no_repeat_and_adds_none(spark):
     chance = random.Random(5)
     passage, original = prose(chance, 52), prose(chance, 600)
